@@ -1,0 +1,106 @@
+"""Streaming jobs on the effect feed: re-sent rows, hourly counts and customer visits."""
+
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from tillhouse.concurrency import run_together
+from tillhouse.functions.money import TOTAL, total_or_zero
+from tillhouse.functions.parsing import parse_time
+from tillhouse.functions.retail import CUSTOMER, effect_discount
+from tillhouse.functions.times import hour_start, interval, week_key_sql
+from tillhouse.operators.intervals import activity_spans, merge_spans
+from tillhouse.schemas import EFFECTS, TIME
+from tillhouse.storage.merge import Match
+from tillhouse.storage.scratch import materialize
+from tillhouse.storage.store import Draft, TableStore
+from tillhouse.storage.table import Field, Table
+from tillhouse.streaming.sink import publish_batches
+
+MESSAGES = Table("effect_messages", EFFECTS.fields)
+HOURLY_EFFECTS = Table(
+    "hourly_effects",
+    (
+        Field("hour_start", TIME),
+        Field("effect_type"),
+        Field("effect_count", "bigint"),
+        Field("late_count", "bigint"),
+        Field("discount", TOTAL),
+    ),
+    key=("hour_start", "effect_type"),
+    slice_by=week_key_sql("hour_start"),
+)
+SET_ASIDE_EFFECTS = Table("set_aside_effects", (*EFFECTS.raw.fields, Field("reason")))
+VISITS = Table(
+    "customer_visits",
+    (Field(CUSTOMER), Field("visit_start", TIME), Field("visit_end", TIME), Field("row_count", "bigint")),
+    key=(CUSTOMER, "visit_start"),
+    slice_by=week_key_sql("visit_end"),
+)
+
+
+def pass_new_messages(store: TableStore, effects: DataFrame) -> DataStreamWriter:
+    """Append each combination of feed values to `MESSAGES` when it is first seen.
+
+    `dropDuplicates` would shuffle every copy to one task. An aggregation folds copies before the
+    shuffle, and a message is new exactly when its first and its last batch are the same.
+    """
+    sightings = effects.withColumn("batch_time", F.current_timestamp()).groupBy(*EFFECTS.columns)
+    changed = sightings.agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+
+    def append(draft: Draft, batch: DataFrame) -> None:
+        draft.append(MESSAGES, batch.where("is_new"))
+
+    return publish_batches(changed, store, MESSAGES.name, append, mode="update")
+
+
+def count_hourly(store: TableStore, effects: DataFrame, grace: timedelta = timedelta(hours=72)) -> DataStreamWriter:
+    """Add each batch to the counts per hour of event time and type.
+
+    A row that was loaded more than `grace` after it fired counts as late. Late rows and rows
+    without a usable time are also kept in `SET_ASIDE_EFFECTS`.
+    """
+    is_late = F.col("_load_ts") > F.col("fired_at") + interval(grace)
+    timed = effects.withColumn("fired_at", parse_time("created_ts")).withColumn("is_late", is_late)
+
+    def add(draft: Draft, batch: DataFrame) -> None:
+        counts = batch.groupBy(hour_start("fired_at").alias("hour_start"), F.trim("effect_type").alias("effect_type")).agg(
+            F.expr("count_if(NOT is_late) AS effect_count"),
+            F.expr("count_if(is_late) AS late_count"),
+            total_or_zero(F.when(~F.col("is_late"), effect_discount())).alias("discount"),
+        )
+        counts = materialize(counts, draft.spark).where("hour_start IS NOT NULL")
+        known = Match(draft, HOURLY_EFFECTS, counts)
+        sums = (F.sum(name).alias(name) for name in HOURLY_EFFECTS.values)
+        known.replace_with(counts.unionByName(known.rows).groupBy(*HOURLY_EFFECTS.key).agg(*sums))
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        aside = batch.where("is_late IS NOT FALSE").selectExpr("*", "if(is_late, 'late', 'no_time') AS reason")
+        run_together(draft.spark, partial(add, draft, batch), partial(draft.append, SET_ASIDE_EFFECTS, aside))
+
+    return publish_batches(timed, store, HOURLY_EFFECTS.name, apply)
+
+
+def track_visits(store: TableStore, effects: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataStreamWriter:
+    """Group each customer's effects into visits that end after more than `gap` of silence.
+
+    `session_window` would need a watermark and sort a shared profile's rows in one task. Instead
+    each batch is condensed to spans and merged with the stored visits that lie within its reach.
+    """
+    events = effects.where(F.col(CUSTOMER).isNotNull()).select(CUSTOMER, parse_time("created_ts").alias("fired_at"))
+    in_reach = F.expr(
+        f"stored.{CUSTOMER} = probe.{CUSTOMER} AND stored.visit_end >= probe.earliest AND stored.visit_start <= probe.latest"
+    )
+
+    def merge(draft: Draft, batch: DataFrame) -> None:
+        spans = materialize(activity_spans(batch.dropna(), CUSTOMER, "fired_at", gap), draft.spark)
+        reach = spans.groupBy(CUSTOMER).agg(
+            (F.min("start") - interval(gap)).alias("earliest"), (F.max("end") + interval(gap)).alias("latest")
+        )
+        near = Match(draft, VISITS, reach, in_reach)
+        near.replace_with(merge_spans(spans.union(near.rows), CUSTOMER, gap).toDF(*VISITS.columns))
+
+    return publish_batches(events, store, VISITS.name, merge)
