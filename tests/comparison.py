@@ -25,7 +25,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
     for (found, found_floats), (wanted, wanted_floats) in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert found == wanted
-        assert found_floats == pytest.approx(wanted_floats, rel=1e-9, abs=1e-9), found
+        assert found_floats == [_about(value) for value in wanted_floats], found
 
 
 def bag(rows: DataFrame, *columns: str) -> Counter:
@@ -39,6 +39,10 @@ def by_key(rows: DataFrame, key: str, column: str) -> dict:
     return dict(found)
 
 
+def _about(value: float | None):
+    return None if value is None else pytest.approx(value, rel=1e-9, abs=1e-9)
+
+
 def _type_name(data_type: pa.DataType) -> str:
     return f"list<{data_type.value_type}>" if pa.types.is_list(data_type) else str(data_type)
 

@@ -45,6 +45,8 @@ EXPECTED_SQL = {
     quality.bronze_top_effect_types: quality_sql.TOP_EFFECT_TYPES,
     quality.bronze_orphan_effects: quality_sql.ORPHAN_EFFECTS,
     quality.bronze_duplicate_sessions: quality_sql.DUPLICATE_SESSIONS,
+    quality.bronze_delivery_delays: quality_sql.DELIVERY_DELAYS,
+    quality.silver_delivery_impact: quality_sql.DELIVERY_IMPACT,
     quality.silver_state_channel_mix: quality_sql.STATE_CHANNEL_MIX,
     quality.silver_discount_sanity: quality_sql.IMPLAUSIBLE_DISCOUNTS,
     quality.silver_reconciliation: quality_sql.LOAD_RECONCILIATION,
@@ -54,6 +56,7 @@ EXPECTED_SQL = {
     quality.parse_failure_report: quality_sql.PARSE_FAILURES,
     quality.gold_dimension_coverage: quality_sql.DIMENSION_COVERAGE,
     quality.latest_rows_peek: quality_sql.NEWEST_ROW_KEYS,
+    maintenance.warehouse_nightly_run: maintenance_sql.REPORTING_AFTER_DELIVERY,
     maintenance.silver_sessions_upsert: maintenance_sql.MERGED_SESSIONS,
     maintenance.silver_effects_upsert: maintenance_sql.MERGED_SUMMARY,
     maintenance.gold_fact_refresh: maintenance_sql.CHANGED_FACT_DAYS,

@@ -5,7 +5,7 @@ time, so each cast is guarded by the one format that is allowed. Only spaces cou
 stray tab or carriage return makes a value unparsable.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import MONEY, TIME
@@ -53,6 +53,15 @@ def fold(column: str) -> Column:
     return F.lower(F.rtrim(column))
 
 
+def parsed_once(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, planned so that filters on the parsed `column` do not parse it again.
+
+    Spark pushes a filter below a projection by copying the projected expression into each of its
+    comparisons, so a date range would parse every time four times. A generator's output is never copied.
+    """
+    return rows.withColumn(column, F.explode(F.array(column)))
+
+
 def _time_text(column: str) -> Column:
     return F.replace(F.trim(column), F.lit(" UTC"))
 

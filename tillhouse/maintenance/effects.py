@@ -4,62 +4,69 @@ A sum does not tell which part of it a later effect supersedes, so the effects t
 stored beside the summary. A merge rolls up again only the sessions that its delivery names.
 """
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
-from tillhouse.functions.times import week_key_sql
+from tillhouse.plans.bronze import stage_quarantine
 from tillhouse.plans.delivery import Delivery
-from tillhouse.plans.silver import effects_summary, latest_effects, roll_up_effects
-from tillhouse.plans.silver_load import quarantine, quarantined
+from tillhouse.plans.silver import DEFAULT_RULES, Rules, effects_summary, latest_effects, quarantined, roll_up_effects
+from tillhouse.plans.silver_load import quarantine
 from tillhouse.schemas import EFFECTS, EFFECTS_SUMMARY, MONEY
-from tillhouse.storage.merge import Match
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.merge import Match, sliced_by_week
 from tillhouse.storage.store import Draft, Snapshot, TableStore
 from tillhouse.storage.table import Field, Table
 
-COUNTED_EFFECTS = replace(EFFECTS.raw, name="counted_effects")
-MERGED_SUMMARY = replace(EFFECTS_SUMMARY, name="merged_summary", slice_by=week_key_sql("_src_load_ts"))
-LAST_MERGE = Table("merged_summary_changes", (Field("session_id"), Field("previous_discount_usd", MONEY)))
+WEEKLY_SUMMARY = sliced_by_week(EFFECTS_SUMMARY, "_src_load_ts")
+# Each merge appends its survivors, so even a hot session has one row per type and delivery.
+COUNTED_EFFECTS = Table("counted_effects", EFFECTS.survivor_fields)
+# The sessions that the last merge named, with the discount they had before it.
+SUMMARY_CHANGES = Table("effects_summary_changes", (Field("session_id"), Field("previous_discount_usd", MONEY)))
 
 
-def start_summary(store: TableStore, raw: DataFrame) -> None:
-    """Store the summary of all loads so far, as the target of later merges."""
-    with store.publishing() as draft:
-        draft.replace_all({COUNTED_EFFECTS: latest_effects(raw), quarantine(EFFECTS): quarantined(raw, EFFECTS)})
-        draft.replace(MERGED_SUMMARY, roll_up_effects(draft.read(COUNTED_EFFECTS)))
+def start_summary(draft: Draft, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
+    """Write the summary of all loads so far, laid out as the target of later merges."""
+    draft.drop(SUMMARY_CHANGES)
+    draft.replace_all(
+        {COUNTED_EFFECTS: latest_effects(raw, rules), quarantine(EFFECTS): quarantined(raw, EFFECTS, rules)}
+    )
+    draft.replace(WEEKLY_SUMMARY, roll_up_effects(draft.read(COUNTED_EFFECTS), rules))
+
+
+def merge_effects(draft: Draft, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
+    """Let each of the `raw` effects replace the earlier one of its session and type in the summary."""
+    earlier = draft.folders(COUNTED_EFFECTS)
+    draft.append(COUNTED_EFFECTS, latest_effects(raw, rules))
+    sent = draft.read(COUNTED_EFFECTS, draft.folders(COUNTED_EFFECTS)[len(earlier) :])
+    of_named_sessions = draft.read(COUNTED_EFFECTS).join(sent, "session_fk", "left_semi")
+    fresh = draft.scratch.materialize(effects_summary(of_named_sessions, rules))
+
+    known = Match(draft, WEEKLY_SUMMARY, fresh)
+    previous = known.rows.selectExpr("session_id", "discount_amount_usd AS previous_discount_usd")
+    changes = fresh.join(previous, "session_id", "left")
+    run_together(draft.spark, partial(known.replace_with, fresh), partial(draft.replace, SUMMARY_CHANGES, changes))
 
 
-def merge_effects(store: TableStore, delivery: Delivery) -> None:
-    """Let each delivered effect replace the earlier one of its session and type in the summary."""
+def upsert_effects(store: TableStore, delivery: Delivery) -> Snapshot:
+    """Merge a delivery's effects and quarantine its bad rows, all at once; a repeat changes nothing."""
     raw = delivery.accepted(EFFECTS)
+    bad_rows = quarantined(raw, EFFECTS).unionByName(delivery.over_long(EFFECTS))
 
-    def merge(draft: Draft) -> None:
-        draft.append(COUNTED_EFFECTS, latest_effects(raw))
-        named = raw.select("session_fk").distinct()
-        fresh = materialize(effects_summary(draft.read(COUNTED_EFFECTS).join(named, "session_fk", "left_semi")))
-        known = Match(draft, MERGED_SUMMARY, fresh)
-        previous = known.rows.selectExpr("session_id", "discount_amount_usd AS previous_discount_usd")
-        left_out = quarantined(raw, EFFECTS).unionByName(delivery.over_long(EFFECTS))
-        run_together(
-            store.spark,
-            partial(known.replace_with, fresh),
-            partial(draft.replace, LAST_MERGE, fresh.join(previous, "session_id", "left")),
-            partial(draft.append, quarantine(EFFECTS), left_out),
-        )
+    def apply(draft: Draft) -> None:
+        set_aside = partial(draft.append, quarantine(EFFECTS), bad_rows)
+        run_together(draft.spark, partial(merge_effects, draft, raw), set_aside)
 
-    delivery.apply_once(store, MERGED_SUMMARY, merge)
+    return delivery.apply_once(store, WEEKLY_SUMMARY, apply)
 
 
 def summary_with_previous(published: Snapshot) -> DataFrame:
     """The whole summary, each row with its discount before the last merge; null if it is new."""
-    changes = published.read(LAST_MERGE).selectExpr("*", "true AS merged")
+    changes = published.read(SUMMARY_CHANGES).withColumn("merged", F.lit(True))
     return (
-        published.read(MERGED_SUMMARY)
+        published.read(WEEKLY_SUMMARY)
         .join(changes, "session_id", "left")
-        .selectExpr(
-            *EFFECTS_SUMMARY.columns, "if(merged, previous_discount_usd, discount_amount_usd) AS previous_discount_usd"
-        )
+        .withColumn("previous_discount_usd", F.expr("if(merged, previous_discount_usd, discount_amount_usd)"))
+        .drop("merged")
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.retail import STORE
 from tillhouse.schemas import MONEY, RATIO
-from tillhouse.storage.scratch import broadcast_if_small, materialize
 from tillhouse.storage.store import TableStore
 from tillhouse.storage.table import Field, Table
 
@@ -41,10 +40,11 @@ def export_star(store: TableStore, fact: DataFrame, dim_date: DataFrame, dim_sto
 
     The new export takes the place of the earlier one only once it is complete.
     """
-    stores = broadcast_if_small(materialize(dim_store))
-    wide = fact.join(broadcast_if_small(dim_date), "date_key", "left").join(stores, STORE, "left")
-    monthly = EXTRACT.conform(wide).withColumn("month", F.expr("date_key div 100"))
     with store.publishing() as draft:
+        # The calendar has one row per day however much data there is; the stores are measured.
+        days, stores = F.broadcast(dim_date), draft.scratch.lookup(dim_store).rows
+        wide = fact.join(days, "date_key", "left").join(stores, STORE, "left")
+        monthly = EXTRACT.conform(wide).withColumn("month", F.expr("date_key div 100"))
         draft.notes[EXTRACT.name] = folder = f"{EXTRACT.name}/{uuid4().hex}"
         monthly.write.partitionBy("month").option("maxRecordsPerFile", ROWS_PER_FILE).csv(
             f"{store.root}/{folder}", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT

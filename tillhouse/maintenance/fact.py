@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total_or_zero
+from tillhouse.functions.parsing import parsed_once
 from tillhouse.operators.stack import stack, union_all
 from tillhouse.period import DEFAULT_PERIOD, Period
 from tillhouse.plans.delivery import Delivery
 from tillhouse.plans.gold import fact_orders
-from tillhouse.plans.silver import customer_sessions, with_discounts
+from tillhouse.plans.silver import customer_sessions, latest_effects, latest_reports, with_discounts
 from tillhouse.schemas import EFFECTS, SESSIONS, Feed
 from tillhouse.storage.merge import Match
-from tillhouse.storage.scratch import materialize
-from tillhouse.storage.store import Snapshot, TableStore
+from tillhouse.storage.scratch import Lookup
+from tillhouse.storage.store import Snapshot, TableStore, slice_of
 from tillhouse.storage.table import Table
 
 # The session id is stored too, so that a refresh can find the rows that a delivery replaces.
@@ -21,7 +22,7 @@ DAILY_FACT = Table("fact_orders", key=("session_id",), slice_by="date_key")
 
 def start_fact(store: TableStore, sessions: DataFrame, effects: DataFrame, period: Period = DEFAULT_PERIOD) -> None:
     """Store the fact of all loads so far."""
-    store.replace(DAILY_FACT, _fact_rows(sessions, effects, period))
+    store.replace_all({DAILY_FACT: _fact_rows(sessions, effects, period)})
 
 
 def refresh_fact(
@@ -33,36 +34,51 @@ def refresh_fact(
     these sessions are rewritten, and only days that now hold one receive rows. A repeat finds
     nothing to change.
     """
-    keys = (delivery.accepted(feed).select(feed.session_key).toDF("session_id") for feed in delivery.staged)
-    named = materialize(union_all(keys).distinct())
-
-    def history(raw: DataFrame, feed: Feed) -> DataFrame:
-        earlier = raw.join(named.toDF(feed.session_key), feed.session_key, "left_semi")
-        return earlier.unionByName(delivery.accepted(feed)) if feed in delivery.staged else earlier
-
-    fresh = _fact_rows(history(sessions, SESSIONS), history(effects, EFFECTS), period)
+    keys = (delivery.accepted(feed).select(feed.session_key).toDF("session_id") for feed in delivery.feeds)
     before = store.snapshot()
     with store.publishing() as after:
-        Match(after, DAILY_FACT, named).replace_with(fresh)
+        named = after.scratch.lookup(union_all(keys).distinct())
+        fresh = _fact_rows(
+            _whole_history(sessions, SESSIONS, delivery, named),
+            _whole_history(effects, EFFECTS, delivery, named),
+            period,
+        )
+        Match(after, DAILY_FACT, named.rows).replace_with(fresh)
     return changed_days(before, after)
 
 
 def changed_days(before: Snapshot, after: Snapshot) -> DataFrame:
     """Rows and net revenue of each day whose fact rows differ, as multisets, between two versions."""
-    days = after.slices_changed_since(before, DAILY_FACT)
-    both = stack({"before": before.read(DAILY_FACT, days), "after": after.read(DAILY_FACT, days)}, "version")
-    copies = both.groupBy(*both.drop("version", "session_id").columns).agg(
-        F.expr("count_if(version = 'before') AS before"), F.expr("count_if(version = 'after') AS after")
+    days = set(map(slice_of, set(before.folders(DAILY_FACT)) ^ set(after.folders(DAILY_FACT))))
+
+    def rewritten(version: Snapshot) -> DataFrame:
+        return version.read(DAILY_FACT, version.folders(DAILY_FACT, days)).drop("session_id")
+
+    both = stack({"before": rewritten(before), "after": rewritten(after)}, "version")
+    copies = both.groupBy(*both.drop("version").columns).agg(
+        F.expr("count_if(version = 'before')").alias("before"), F.expr("count_if(version = 'after')").alias("after")
     )
     per_day = copies.groupBy("date_key").agg(
-        F.expr("sum(before) AS rows_before"),
-        F.expr("sum(after) AS rows_after"),
+        F.sum("before").alias("rows_before"),
+        F.sum("after").alias("rows_after"),
         total_or_zero(F.expr("net_revenue * before")).alias("net_before"),
         total_or_zero(F.expr("net_revenue * after")).alias("net_after"),
-        F.expr("bool_or(before != after) AS differs"),
+        F.expr("bool_or(before != after)").alias("differs"),
     )
     return per_day.where("differs").drop("differs")
 
 
+def _whole_history(raw: DataFrame, feed: Feed, delivery: Delivery, named: Lookup) -> DataFrame:
+    """The earlier and the delivered raw rows of the `named` sessions."""
+    if not named.is_small:
+        # The join will shuffle, so a hot session is first cut down to its survivors.
+        raw = latest_reports(raw) if feed is SESSIONS else latest_effects(raw)
+    earlier = raw.join(named.rows.toDF(feed.session_key), feed.session_key, "left_semi")
+    if feed not in delivery.feeds:
+        return earlier
+    return earlier.unionByName(delivery.accepted(feed), allowMissingColumns=True)
+
+
 def _fact_rows(sessions: DataFrame, effects: DataFrame, period: Period) -> DataFrame:
-    return fact_orders(with_discounts(customer_sessions(sessions), effects), period, carry=("session_id",))
+    reporting = parsed_once(with_discounts(customer_sessions(sessions), effects), "created_at")
+    return fact_orders(reporting, period, carry=("session_id",))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.plans.silver import latest_reports, typed_reports
-from tillhouse.schemas import Feed
+from tillhouse.operators.latest import latest_per_key
+from tillhouse.plans.silver import admitted, typed_reports
+from tillhouse.schemas import SESSIONS, Feed
 from tillhouse.storage.table import Table
 
 SESSION_HISTORY = Table("session_history", key=("session_id", "version_no"))
@@ -20,7 +21,7 @@ def session_versions(raw: DataFrame, tracked: tuple[str, ...] = TRACKED_COLUMNS)
 
     Reports are first cut to one per load, so even a hot session has no more rows than there are loads.
     """
-    reports = typed_reports(latest_reports(raw, within=("_load_ts",)))
+    reports = typed_reports(latest_per_key(admitted(raw, SESSIONS), ["session_id", "_load_ts"], "_load_ts"))
     in_load_order = Window.partitionBy("session_id").orderBy("_load_ts")
     changes = (
         reports.select("session_id", "_load_ts", F.struct(*tracked).alias("values"))
@@ -34,14 +35,14 @@ def session_versions(raw: DataFrame, tracked: tuple[str, ...] = TRACKED_COLUMNS)
         F.col("_load_ts").alias("valid_from"),
         F.lead("_load_ts").over(in_load_order).alias("valid_to"),
     )
-    return versions.selectExpr("*", "valid_to IS NULL AS is_current")
+    return versions.withColumn("is_current", F.isnull("valid_to"))
 
 
 def compact(raw: DataFrame, feed: Feed) -> DataFrame:
     """Fold rows that were sent more than once into their last copy, which is all that silver needs."""
     folded = raw.groupBy(*feed.columns).agg(
-        F.expr("max((_load_ts, _file_name)) AS last_copy"),
-        F.expr("min(_load_ts) AS first_load_ts"),
-        F.expr("count(*) AS copy_count"),
+        F.max(F.struct("_load_ts", "_file_name")).alias("last_copy"),
+        F.min("_load_ts").alias("first_load_ts"),
+        F.count("*").alias("copy_count"),
     )
     return folded.select(*feed.columns, "last_copy._file_name", "last_copy._load_ts", "first_load_ts", "copy_count")

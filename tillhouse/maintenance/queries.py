@@ -2,31 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.maintenance import backfill, effects, export, fact, history, sessions, stores
+from tillhouse.maintenance import backfill, effects, export, fact, history, nightly, sessions, stores
 from tillhouse.period import Period
 from tillhouse.plans import gold, silver
-from tillhouse.plans.layers import Layers
-from tillhouse.schemas import EFFECTS, SESSIONS
+from tillhouse.plans.bronze import adopt_bronze
+from tillhouse.plans.layers import REPORT_COLUMNS, Layers
+from tillhouse.plans.warehouse import Warehouse
+from tillhouse.schemas import EFFECTS, SESSIONS, SESSIONS_WITH_DISCOUNTS
 from tillhouse.storage.scratch import materialize, scratch_folder
 from tillhouse.storage.store import TableStore
 
 BACKFILL_QUARTERS = (Period.quarter(2024, 4), Period.quarter(2025, 1), Period.quarter(2025, 2))
 
 
+def warehouse_nightly_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Build silver from the loads so far, run the nightly job on the delivery, and return the reporting table."""
+    data, warehouse = Layers(spark, folder), Warehouse.temporary(spark)
+    adopt_bronze(warehouse.bronze, data.raw_paths())
+    nightly.update_silver(warehouse)
+    return nightly.run_nightly(warehouse, data.delivery()).read(SESSIONS_WITH_DISCOUNTS)
+
+
 def silver_sessions_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Store the clean sessions, merge the staged delivery, and show what that did to each."""
     data, store = Layers(spark, folder), TableStore.temporary(spark)
-    sessions.start_sessions(store, data.sessions)
-    sessions.merge_sessions(store, data.delivery(SESSIONS))
-    return sessions.sessions_with_actions(store.snapshot())
+    with store.publishing() as draft:
+        sessions.start_sessions(draft, data.sessions)
+    return sessions.sessions_with_actions(sessions.upsert_sessions(store, data.delivery(SESSIONS)))
 
 
 def silver_effects_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Store the discount summary, merge the staged delivery, and show discounts before and after."""
     data, store = Layers(spark, folder), TableStore.temporary(spark)
-    effects.start_summary(store, data.effects)
-    effects.merge_effects(store, data.delivery(EFFECTS))
-    return effects.summary_with_previous(store.snapshot())
+    with store.publishing() as draft:
+        effects.start_summary(draft, data.effects)
+    return effects.summary_with_previous(effects.upsert_effects(store, data.delivery(EFFECTS)))
 
 
 def gold_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,13 +67,17 @@ def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_quarter_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Store the star schema of the reporting quarter and its two neighbours; report each one."""
-    reporting = materialize(Layers(spark, folder).reporting().drop("session_id", *Layers.CARRIED))
-    figures = backfill.backfill(reporting, scratch_folder(spark, "stars"), BACKFILL_QUARTERS)
+    figures = backfill.backfill(_stored_reporting(spark, folder), scratch_folder(spark), BACKFILL_QUARTERS)
     return figures.withColumnRenamed("period_start", "quarter_start")
 
 
 def gold_star_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the star schema as monthly CSV extracts and return the rows as read back."""
-    data, store = Layers(spark, folder), TableStore.temporary(spark)
-    export.export_star(store, data.fact(), gold.dim_date(spark), gold.dim_store(data.clean_sessions()))
+    reporting, store = _stored_reporting(spark, folder), TableStore.temporary(spark)
+    export.export_star(store, gold.fact_orders(reporting), gold.dim_date(spark), gold.dim_store(reporting))
     return export.read_export(store)
+
+
+def _stored_reporting(spark: SparkSession, folder: str) -> DataFrame:
+    """What gold needs of the reporting table, derived once for both the fact and the stores."""
+    return materialize(Layers(spark, folder).reporting().drop("session_id", *REPORT_COLUMNS))

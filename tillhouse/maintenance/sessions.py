@@ -1,61 +1,73 @@
 """Keep clean sessions current by merging deliveries, without going back to bronze."""
 
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import week_key_sql
+from tillhouse.concurrency import run_together
 from tillhouse.plans.delivery import Delivery
-from tillhouse.plans.silver import customer_sessions
-from tillhouse.plans.silver_load import quarantine, quarantined
+from tillhouse.plans.silver import DEFAULT_RULES, Rules, customer_sessions, quarantined
+from tillhouse.plans.silver_load import quarantine
 from tillhouse.schemas import CUSTOMER_SESSIONS, SESSIONS
-from tillhouse.storage.merge import Match
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.merge import Match, sliced_by_week
 from tillhouse.storage.store import Draft, Snapshot, TableStore
 from tillhouse.storage.table import Field, Table
 
-# Corrections follow a report within weeks, so a merge leaves the slices of older loads alone.
-MERGED_SESSIONS = replace(CUSTOMER_SESSIONS, name="merged_sessions", slice_by=week_key_sql("_src_load_ts"))
-LAST_MERGE = Table("merged_sessions_changes", (*CUSTOMER_SESSIONS.fields, Field("merge_action")))
+WEEKLY_SESSIONS = sliced_by_week(CUSTOMER_SESSIONS, "_src_load_ts")
+# The sessions that the last merge named, as they are now.
+SESSION_CHANGES = Table("customer_sessions_changes", (*CUSTOMER_SESSIONS.fields, Field("merge_action")))
 
 
-def start_sessions(store: TableStore, raw: DataFrame) -> None:
-    """Store the clean sessions of all loads so far, as the target of later merges."""
-    store.replace_all({MERGED_SESSIONS: customer_sessions(raw), quarantine(SESSIONS): quarantined(raw, SESSIONS)})
+def start_sessions(draft: Draft, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
+    """Write the clean sessions of all loads so far, laid out as the target of later merges."""
+    draft.drop(SESSION_CHANGES)
+    draft.replace_all(
+        {WEEKLY_SESSIONS: customer_sessions(raw, rules), quarantine(SESSIONS): quarantined(raw, SESSIONS, rules)}
+    )
+
+
+def merge_sessions(draft: Draft, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
+    """Insert the new sessions among `raw` rows and replace known ones, unless those were loaded later."""
+    sent = draft.scratch.materialize(customer_sessions(raw, rules))
+    known = Match(draft, WEEKLY_SESSIONS, sent)
+    draft.replace(SESSION_CHANGES, _merged(sent, known.rows))
+    known.replace_with(draft.read(SESSION_CHANGES))
 
 
-def merge_sessions(store: TableStore, delivery: Delivery) -> None:
-    """Insert the new sessions of a delivery and replace known ones, unless those were loaded later."""
+def upsert_sessions(store: TableStore, delivery: Delivery) -> Snapshot:
+    """Merge a delivery's sessions and quarantine its bad rows, all at once; a repeat changes nothing."""
     raw = delivery.accepted(SESSIONS)
 
-    def merge(draft: Draft) -> None:
-        delivered = materialize(customer_sessions(raw))
-        known = Match(draft, MERGED_SESSIONS, delivered)
-        draft.replace(LAST_MERGE, _merged(delivered, known.rows))
-        known.replace_with(draft.read(LAST_MERGE))
-        draft.append(quarantine(SESSIONS), quarantined(raw, SESSIONS))
+    def apply(draft: Draft) -> None:
+        set_aside = partial(draft.append, quarantine(SESSIONS), quarantined(raw, SESSIONS))
+        run_together(draft.spark, partial(merge_sessions, draft, raw), set_aside)
 
-    delivery.apply_once(store, MERGED_SESSIONS, merge)
+    return delivery.apply_once(store, WEEKLY_SESSIONS, apply)
 
 
 def sessions_with_actions(published: Snapshot) -> DataFrame:
     """All stored sessions, each with what the last merge did to it."""
-    actions = published.read(LAST_MERGE).select("session_id", "merge_action")
-    return published.read(MERGED_SESSIONS).join(actions, "session_id", "left").fillna({"merge_action": "unchanged"})
+    actions = published.read(SESSION_CHANGES).select("session_id", "merge_action")
+    return published.read(WEEKLY_SESSIONS).join(actions, "session_id", "left").fillna({"merge_action": "unchanged"})
 
 
-def _merged(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The row that each delivered session ends up with. A newer load time alone is no update."""
-    values = F.struct(*(name for name in CUSTOMER_SESSIONS.columns if name not in ("session_id", "_src_load_ts")))
+def _merged(sent: DataFrame, stored: DataFrame) -> DataFrame:
+    """The row that each sent session ends up with. A newer load time alone is no update."""
+    values = F.struct(*(name for name in CUSTOMER_SESSIONS.values if name != "_src_load_ts"))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("session_id", values.alias(name), F.col("_src_load_ts").alias(f"{name}_load_ts"))
 
-    both = side(delivered, "sent").join(side(stored, "stored"), "session_id", "left")
-    return both.selectExpr("*", "if(stored_load_ts > sent_load_ts, stored, sent) AS kept").selectExpr(
-        "session_id",
-        "kept.*",
-        "greatest(stored_load_ts, sent_load_ts) AS _src_load_ts",
-        "CASE WHEN stored IS NULL THEN 'inserted' WHEN kept <=> stored THEN 'unchanged' ELSE 'updated' END AS merge_action",
+    action = F.when(F.isnull("stored"), "inserted").when(F.equal_null("kept", "stored"), "unchanged")
+    return (
+        side(sent, "sent")
+        .join(side(stored, "stored"), "session_id", "left")
+        .withColumn("kept", F.expr("if(stored_load_ts > sent_load_ts, stored, sent)"))
+        .select(
+            "session_id",
+            "kept.*",
+            F.greatest("stored_load_ts", "sent_load_ts").alias("_src_load_ts"),
+            action.otherwise("updated").alias("merge_action"),
+        )
     )

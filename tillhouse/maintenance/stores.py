@@ -13,6 +13,7 @@ STORE_MEMBERS = Table(
     (Field(STORE, required=True), Field("is_online", "boolean"), Field("first_seen", TIME), Field("last_seen", TIME)),
     key=(STORE,),
 )
+_SPAN = [STORE, "first_seen", "last_seen"]
 
 
 def merge_stores(store: TableStore, sessions: DataFrame) -> DataFrame:
@@ -20,16 +21,21 @@ def merge_stores(store: TableStore, sessions: DataFrame) -> DataFrame:
 
     Returns every member with its `merge_action`. The first call starts the dimension.
     """
-    sightings = sessions.select(store_key().alias(STORE), "created_at").dropna()
-    seen = sightings.selectExpr(
-        STORE, f"{STORE} = '{ONLINE_STORE}' AS is_online", "created_at AS first_seen", "created_at AS last_seen"
-    )
+    sightings = sessions.select(store_key().alias(STORE), "created_at", "created_at").toDF(*_SPAN).dropna()
     with store.publishing() as draft:
-        before = draft.read(STORE_MEMBERS)
-        widest = F.expr("min(first_seen) AS first_seen"), F.expr("max(last_seen) AS last_seen")
-        draft.replace(STORE_MEMBERS, seen.unionByName(before).groupBy(STORE, "is_online").agg(*widest))
-    earlier = before.selectExpr(STORE, "(first_seen, last_seen) AS earlier")
-    action = """CASE WHEN earlier IS NULL THEN 'inserted'
-                     WHEN earlier = (first_seen, last_seen) THEN 'unchanged'
-                     ELSE 'updated' END AS merge_action"""
-    return draft.read(STORE_MEMBERS).join(earlier, STORE, "left").selectExpr(*STORE_MEMBERS.columns, action)
+        before = draft.read(STORE_MEMBERS).select(_SPAN)
+        members = (
+            sightings.union(before)
+            .groupBy(STORE)
+            .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+            .withColumn("is_online", F.col(STORE) == ONLINE_STORE)
+        )
+        draft.replace(STORE_MEMBERS, members)
+    return _with_actions(draft.read(STORE_MEMBERS), before)
+
+
+def _with_actions(members: DataFrame, before: DataFrame) -> DataFrame:
+    times = F.struct("first_seen", "last_seen")
+    action = F.when(F.isnull("earlier"), "inserted").when(F.col("earlier") == times, "unchanged").otherwise("updated")
+    compared = members.join(before.select(STORE, times.alias("earlier")), STORE, "left")
+    return compared.withColumn("merge_action", action).drop("earlier")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.retail import STORE
+from tillhouse.functions.retail import STORE, if_closed
 from tillhouse.period import DEFAULT_PERIOD, Period
 from tillhouse.reports.stores import store_days
 from tillhouse.storage.scratch import materialize
@@ -21,7 +21,7 @@ def forecast_gmv(fact: DataFrame, since: date, period: Period = DEFAULT_PERIOD,
     median of its last `level_days` open days without the weekday effect, so a total sent in cents
     does not move it. Only days before `since` are used.
     """
-    days = materialize(store_days(fact, "if(state = 'closed', total_usd, NULL)", "actual_gmv", period))
+    days = materialize(store_days(fact, if_closed("total_usd"), "actual_gmv", period))
     days = days.selectExpr("*", "weekday(full_date) AS weekday", f"datediff(DATE '{since}', full_date) AS days_ago")
     training = days.where("days_ago > 0")
 

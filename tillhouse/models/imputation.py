@@ -32,7 +32,7 @@ def estimate_totals(sessions: DataFrame, train_before: date) -> DataFrame:
     residuals = training.withColumn("residual", F.log("total_usd") - mean)
     of_basket = broadcast_if_small(_effects(residuals, _BASKET, "basket_effect"))
     residuals = residuals.join(of_basket, _BASKET).withColumn("residual", F.expr("residual - basket_effect"))
-    of_customer = _effects(residuals.dropna(subset=CUSTOMER), [CUSTOMER], "customer_effect")
+    of_customer = materialize(_effects(residuals.dropna(subset=CUSTOMER), [CUSTOMER], "customer_effect"))
 
     wanted = rows.where("row_kind != 'training'").join(of_basket, _BASKET, "left").join(of_customer, CUSTOMER, "left")
     estimate = F.exp(F.expr("coalesce(basket_effect, 0) + coalesce(customer_effect, 0)") + mean)
@@ -40,4 +40,4 @@ def estimate_totals(sessions: DataFrame, train_before: date) -> DataFrame:
 
 
 def _effects(residuals: DataFrame, keys: list[str], name: str) -> DataFrame:
-    return materialize(residuals.groupBy(*keys).agg(F.expr(f"sum(residual) / (count(*) + {_SHRINKAGE}) AS {name}")))
+    return residuals.groupBy(keys).agg((F.sum("residual") / (F.count("*") + _SHRINKAGE)).alias(name))

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.parsing import parsed_once
 from tillhouse.models import conversion, forecast, imputation, recommendations, response, segments
 from tillhouse.plans.layers import Layers
 from tillhouse.storage.scratch import materialize, scratch_folder
@@ -15,7 +16,7 @@ FORECAST_START = date(2025, 3, 18)
 def conversion_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learn from the earlier sessions how likely a cart is to close, and score the later ones."""
     reporting = materialize(Layers(spark, folder).reporting().select(conversion.INPUT_COLUMNS))
-    path = f"{scratch_folder(spark, 'model')}/conversion"
+    path = f"{scratch_folder(spark)}/conversion"
     conversion.train_conversion_model(reporting, HOLDOUT_START, path)
     return conversion.score_conversion(reporting, HOLDOUT_START, path)
 
@@ -32,7 +33,8 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def promotion_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Five new promotions for each customer."""
-    return recommendations.recommend_promotions(Layers(spark, folder).effect_details(), HOLDOUT_START)
+    details = parsed_once(Layers(spark, folder).effect_details(), "created_at")
+    return recommendations.recommend_promotions(details, HOLDOUT_START)
 
 
 def store_gmv_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,7 +51,7 @@ def promotion_uplift(reporting: DataFrame, details: DataFrame, period: Period =
         .groupBy("name", "stratum")
         .agg(F.expr("count(*) AS treated"), *(F.sum(name).alias(name) for name in _OUTCOMES))
     )
-    cells = treated.join(broadcast_if_small(materialize(strata)), "stratum")
+    cells = treated.join(broadcast_if_small(strata), "stratum")
     estimates = []
     for name in _OUTCOMES:
         estimates += [

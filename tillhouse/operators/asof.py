@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import interval, time_cell
-from tillhouse.operators.stack import union_all
 
 
 def join_next(
@@ -25,28 +24,30 @@ def join_next(
     Rows and events are sorted together, one `cell` of time per key at a go, so a hot key spreads
     over many tasks. Each cell also receives the first event of the cells after it.
     """
-    payload = F.struct(time, *(name for name in events.columns if name not in (key, time)))
+    event = F.struct(time, *(name for name in events.columns if name not in (key, time)))
     place = [key, time, time_cell(time, cell).alias("_cell")]
     timeline = rows.select(*place, F.struct(*rows.columns).alias("_row")).unionByName(
-        events.select(*place, payload.alias("_event")), allowMissingColumns=True
+        events.select(*place, event.alias("_event")), allowMissingColumns=True
     )
-
-    later_cells = Window.partitionBy(key).orderBy(F.desc("_cell")).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        timeline.groupBy(key, "_cell")
-        .agg(F.expr("min(_event) AS _event"), F.expr("count(_row) > 0 AS _wanted"))
-        .withColumn("_event", F.min("_event").over(later_cells))
-        .where("_wanted AND _event IS NOT NULL")
-        .select(key, f"_event.{time}", "_cell", F.lit(None).alias("_row"), "_event")
-    )
-
     # Going back in time, rows come before the events of their own instant and so never see them.
-    backwards = Window.partitionBy(key, "_cell").orderBy(F.desc(time), F.col("_row").isNull())
-    upcoming = F.min("_event").over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+    backwards = Window.partitionBy(key, "_cell").orderBy(F.desc(time), F.isnull("_row"))
+    upcoming = F.min("_event").over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     in_reach = F.col(f"_event.{time}") <= F.col(time) + interval(within)
     return (
-        union_all([timeline, carried])
+        timeline.unionByName(_events_after_cells(timeline, key, time), allowMissingColumns=True)
         .withColumn("_event", upcoming)
         .where("_row IS NOT NULL")
         .select("_row.*", F.when(in_reach, F.col("_event")).alias("next"))
     )
+
+
+def _events_after_cells(timeline: DataFrame, key: str, time: str) -> DataFrame:
+    """For each cell with rows, the first event of any later cell. A key has one row per cell here."""
+    later_cells = Window.partitionBy(key).orderBy(F.desc("_cell")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        timeline.groupBy(key, "_cell")
+        .agg(F.min("_event").alias("_event"), F.count("_row").alias("_row_count"))
+        .withColumn("_event", F.min("_event").over(later_cells))
+        .where("_row_count > 0 AND _event IS NOT NULL")
+        .select(key, f"_event.{time}", "_cell", "_event")
+    )

@@ -2,10 +2,10 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,30 +16,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
     together cost a small multiple of the first. Hubs are safe: minima are pre-aggregated, and all
     joins read materialized tables, whose skewed partitions adaptive execution splits.
     """
-    merges = []
-    edges = materialize(edges.select("a", "b"))
-    for seed in count():
-        merges.append(materialize(_merge_targets(edges, seed)))
-        edges = materialize(_contract(edges, merges[-1]))
-        if edges.isEmpty():
-            break
-
-    roots = merges.pop()
-    for earlier in reversed(merges):
-        followed = earlier.join(roots.toDF("target", "root"), "target", "left")
-        roots = followed.selectExpr("node", "coalesce(root, target) AS target")
-    roots = materialize(roots)
-    components = materialize(roots.groupBy("target").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size")))
-    return roots.join(components, "target").drop("target")
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.materialize(edges.select("a", "b"))
+        passes = []
+        for seed in count():
+            passes.append(scratch.materialize(_merge_targets(edges, seed)))
+            edges = scratch.materialize(_contract(edges, passes[-1]))
+            if edges.isEmpty():
+                break
+        roots = materialize(_final_targets(passes))
+    components = roots.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return roots.join(materialize(components), "target").drop("target")
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Per node, the one with the least hash among itself and its neighbours."""
-    lesser_end = f"least(struct(xxhash64({seed}, a) AS draw, a AS target), struct(xxhash64({seed}, b) AS draw, b AS target))"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lesser_end} AS offer")
-    return offers.groupBy("node").agg(F.expr("min(offer).target AS target"))
+    """Per `node`, its `target`: the one with the least hash among itself and its neighbours."""
+
+    def draw(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("target"))
+
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(draw("a"), draw("b")).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["target"].alias("target"))
 
 
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    moved = edges.join(targets.toDF("a", "from_a"), "a").join(targets.toDF("b", "from_b"), "b")
-    return moved.where("from_a != from_b").selectExpr("least(from_a, from_b) AS a", "greatest(from_a, from_b) AS b").distinct()
+    """The edges that remain between different targets."""
+    return (
+        edges.join(targets.toDF("a", "target_a"), "a")
+        .join(targets.toDF("b", "target_b"), "b")
+        .where("target_a != target_b")
+        .selectExpr("least(target_a, target_b) AS a", "greatest(target_a, target_b) AS b")
+        .distinct()
+    )
+
+
+def _final_targets(passes: list[DataFrame]) -> DataFrame:
+    """Follow each node through all passes. Going backwards keeps every join as small as its pass."""
+    roots = passes[-1]
+    for earlier in reversed(passes[:-1]):
+        followed = earlier.join(roots.toDF("target", "root"), "target", "left")
+        roots = followed.selectExpr("node", "coalesce(root, target) AS target")
+    return roots

@@ -1,4 +1,7 @@
-"""Key, not-null and length constraints, which Parquet files do not enforce by themselves."""
+"""Key, not-null and length constraints, which Parquet files do not enforce by themselves.
+
+A set of *rules* maps the name of each rule to an SQL condition that is true for offending rows.
+"""
 
 from collections.abc import Iterable, Mapping
 
@@ -23,28 +26,24 @@ def null_rules(names: Iterable[str]) -> dict[str, str]:
 
 
 def length_rules(fields: Iterable[Field]) -> dict[str, str]:
-    return {
-        f"{field.name}_too_long": f"length(`{field.name}`) > {field.max_length}"
-        for field in fields
-        if field.max_length
-    }
+    limited = (field for field in fields if field.max_length)
+    return {f"{field.name}_too_long": f"length(`{field.name}`) > {field.max_length}" for field in limited}
 
 
 def breaks_any(rules: Mapping[str, str]) -> Column:
-    """Whether a row breaks one of `rules`, which map names to SQL that is true for offenders."""
+    """Whether a row breaks one of `rules`; never null."""
     return F.expr(f"({_any_of(rules)}) IS TRUE")
 
 
 def passing(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """The rows that break no rule."""
-    return rows.where(~breaks_any(rules))
+    return rows.where(" AND ".join(f"({condition}) IS NOT TRUE" for condition in rules.values()) or "true")
 
 
 def failing(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """The rows that break a rule, with the name of the first as `reason`."""
-    reasons = [f"if({condition}, '{name}', NULL)" for name, condition in rules.items()]
-    reason = f"coalesce({', '.join([*reasons, 'CAST(NULL AS string)'])}) AS reason"
-    return rows.where(_any_of(rules)).selectExpr("*", reason)
+    reasons = (F.when(F.expr(condition), name) for name, condition in rules.items())
+    return rows.where(_any_of(rules)).withColumn("reason", F.coalesce(*reasons, F.expr("string(NULL)")))
 
 
 def count_violations(rows: DataFrame, rules: Mapping[str, str], key: tuple[str, ...] = ()) -> DataFrame:
@@ -54,31 +53,23 @@ def count_violations(rows: DataFrame, rules: Mapping[str, str], key: tuple[str,
     """
     counts = {"rows_checked": "count(*)"} | {name: f"count_if({test})" for name, test in rules.items()}
     if key:
-        complete = " AND ".join(f"`{name}` IS NOT NULL" for name in key)
-        counts[f"{'_'.join(key)}_repeated"] = f"if({complete}, count(*) - 1, 0)"
+        counts[f"{'_'.join(key)}_repeated"] = f"if({_any_of(null_rules(key))}, 0, count(*) - 1)"
     found = rows.groupBy(*key).agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
     if key:
         found = found.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in counts))
     return found.unpivot("rows_checked", None, "rule", "violations").select("rule", "rows_checked", "violations")
 
 
-def constraint_report(tables: Mapping[Table, DataFrame], lengths: bool = True) -> DataFrame:
-    """The violations of each table's declared key, required columns and, if asked, length limits."""
-
-    def check(table: Table, rows: DataFrame) -> DataFrame:
-        rules = null_rules(field.name for field in table.fields if field.required)
-        return count_violations(rows, rules | (length_rules(table.fields) if lengths else {}), table.key)
-
-    return stack({table.name: check(table, rows) for table, rows in tables.items()}, "table_name")
+def enforce_constraints(tables: Mapping[Table, DataFrame]) -> None:
+    """Raise `ConstraintViolation` if rows break their table's key, required columns or length limits."""
 
+    def check(table: Table) -> DataFrame:
+        required = null_rules(field.name for field in table.fields if field.required)
+        return count_violations(tables[table], required | length_rules(table.fields), table.key)
 
-def enforce(report: DataFrame) -> dict[str, int]:
-    """Raise if a constraint report holds any violation; else return the rows checked per table."""
-    results = report.collect()
-    broken = {(row.table_name, row.rule): row.violations for row in results if row.violations}
+    broken = stack({table.name: check(table) for table in tables}, "table_name").where("violations > 0").collect()
     if broken:
-        raise ConstraintViolation(broken)
-    return {row.table_name: row.rows_checked for row in results}
+        raise ConstraintViolation({(row.table_name, row.rule): row.violations for row in broken})
 
 
 def _any_of(rules: Mapping[str, str]) -> str:

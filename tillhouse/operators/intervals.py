@@ -12,10 +12,14 @@ def activity_spans(events: DataFrame, key: str, time: str, gap: timedelta) -> Da
     """Condense events to spans (`start`, `end`, `row_count`), one per key and `gap` of time.
 
     Events that share such a stretch cannot be a gap apart, so nothing is lost, and the spans of a
-    key are bounded by the calendar however many events it has.
+    key are bounded by the calendar however many events it has. Events without a time fall out.
     """
-    cells = events.groupBy(key, time_cell(time, gap).alias("_cell"))
-    return cells.agg(F.min(time).alias("start"), F.max(time).alias("end"), F.expr("count(*) AS row_count")).drop("_cell")
+    return (
+        events.groupBy(key, time_cell(time, gap).alias("_cell"))
+        .agg(F.min(time).alias("start"), F.max(time).alias("end"), F.count(time).alias("row_count"))
+        .where("row_count > 0")
+        .drop("_cell")
+    )
 
 
 def merge_spans(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:

@@ -6,36 +6,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_per_key(
-    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int
-) -> DataFrame:
-    """The first `count` rows of each key by `order`, numbered in `position` from 1.
+def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """One row per key: the one with the greatest `version`.
 
-    Spark applies the limit in every task before the shuffle (for counts up to
-    `spark.sql.optimizer.windowGroupLimitThreshold`), so a hot key sends `count` rows per task.
+    All rows of a load share their version, so ties are the rule. They go to the greatest values,
+    column by column with null lowest, which makes the choice independent of row order, partitioning
+    and task retries. This is an aggregation, so a hot key shuffles one row per task.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("position", position).where(f"position <= {count}")
+    latest = F.max(_ranking(rows, keys, version))
+    return rows.groupBy(*keys).agg(latest.alias("_latest")).select(*keys, "_latest.*").select(rows.columns)
+
 
+def latest_per_key_as_of(rows: DataFrame, keys: Sequence[str], version: str, cut_offs: Sequence[Column]) -> DataFrame:
+    """`latest_per_key` among the versions before each of `cut_offs`, all from a single shuffle.
 
-def latest_per_key(
-    rows: DataFrame,
-    keys: Sequence[Column | str],
-    version: str,
-    tiebreak: Sequence[str] | None = None,
-) -> DataFrame:
-    """One row per key: that with the greatest `version`.
+    The added column `cut_off` is the position in `cut_offs`, from 0. A key that is not yet known at
+    a cut-off has no row for it.
+    """
+    ranking = _ranking(rows, keys, version)
+    per_cut_off = F.array(*(F.max(F.when(F.col(version) < cut_off, ranking)) for cut_off in cut_offs))
+    return (
+        rows.groupBy(*keys)
+        .agg(per_cut_off.alias("_per_cut_off"))
+        .select(*keys, F.posexplode("_per_cut_off").alias("cut_off", "_latest"))
+        .where("_latest IS NOT NULL")
+        .select("cut_off", *keys, "_latest.*")
+    )
+
+
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first `count` rows of each key by `order`, numbered in `position` from 1.
 
-    All rows of a load share their version, so ties are the rule. They go to the greatest values
-    of `tiebreak` (by default all columns), null lowest, which makes the choice independent of row
-    order, partitioning and task retries.
+    Spark applies the limit in every task before the shuffle (for counts up to
+    `spark.sql.optimizer.windowGroupLimitThreshold`), so a hot key sends `count` rows per task.
     """
-    settled = {version, *(key for key in keys if isinstance(key, str))}
-    others = [name for name in (tiebreak or rows.columns) if name not in settled]
-    return top_per_key(rows, keys, [F.desc(name) for name in (version, *others)], 1).drop("position")
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """The first `count` rows overall, numbered in `position`; only these reach the last task."""
     first = rows.orderBy(*order).limit(count).withColumn("_task", F.spark_partition_id())
     return top_per_key(first, ["_task"], order, count).drop("_task")
+
+
+def _ranking(rows: DataFrame, keys: Sequence[str], version: str) -> Column:
+    """All columns outside the key as one comparable value, led by the version."""
+    names = dict.fromkeys([version, *rows.columns])
+    return F.struct(*(name for name in names if name not in keys))

@@ -1,49 +1,61 @@
-"""Exact ranks and percentiles of groups that are too large to sort in one task."""
+"""Exact percentiles of groups that are far too large to sort in one task."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import broadcast_if_small
 
 # Values are split into bands about 0.4% wide; any decimal or bigint falls in one of 45,000 bands.
 _BANDS_PER_LOG_UNIT = 256
 
 
-def histogram(rows: DataFrame, keys: Sequence[str], value: str, *more: Column) -> DataFrame:
-    """The `frequency` of each value within each group, and any `more` aggregates, materialized."""
-    return materialize(rows.groupBy(*keys, value).agg(F.expr("count(*) AS frequency"), *more))
+def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+    """Per group, the non-null values that stand at the given percent of its size, rounded up.
 
+    `percents` maps output columns to whole percentages from 1 to 100. Groups with only nulls give
+    no row. `rows` are scanned twice, so they should be stored or materialized.
 
-def with_ranks(frequencies: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add to each non-null value of a `histogram` the rows `below` it and its group's `size`.
-
-    Each band of values is sorted on its own. The totals of the bands, which are few, say how many
-    rows come before each band.
+    No group is ever sorted. The first scan counts the rows in narrow bands of values, which tells
+    the band that holds each percentile. The second ranks the distinct values of those bands only.
     """
-    number = F.col(value).cast("double")
-    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
-    banded = frequencies.where(F.col(value).isNotNull()).withColumns({"_group": F.struct(*keys), "_band": band})
-    bands = banded.groupBy("_group", "_band").agg(F.expr("sum(frequency) AS rows_in_band"))
-    offsets = bands.selectExpr(
-        "_group",
-        "_band",
-        "sum(rows_in_band) OVER (PARTITION BY _group ORDER BY _band) - rows_in_band AS _before",
-        "sum(rows_in_band) OVER (PARTITION BY _group) AS size",
+    banded = rows.where(F.isnotnull(value)).select(
+        F.struct(*keys).alias("group"), _band(value).alias("band"), F.col(value).alias("value")
+    )
+    in_band = Window.partitionBy("group", "band").orderBy("value")
+    ranked = (
+        banded.join(broadcast_if_small(_deciding_bands(banded, list(percents.values()))), ["group", "band"])
+        .groupBy("group", "size", "band", "rows_below", "value")
+        .count()
+        .withColumn("last_position", F.col("rows_below") + F.sum("count").over(in_band))
+    )
+    picks = [
+        F.min(F.when(F.col("last_position") >= _position(percent), F.col("value"))).alias(name)
+        for name, percent in percents.items()
+    ]
+    return ranked.groupBy("group").agg(*picks).select("group.*", *percents)
+
+
+def _deciding_bands(banded: DataFrame, percents: list[int]) -> DataFrame:
+    """The bands that hold a percentile, each with the `rows_below` it and its group's `size`."""
+    group = Window.partitionBy("group")
+    bands = (
+        banded.groupBy("group", "band")
+        .count()
+        .withColumn("size", F.sum("count").over(group))
+        .withColumn("rows_below", F.sum("count").over(group.orderBy("band")) - F.col("count"))
     )
-    within_band = F.sum("frequency").over(Window.partitionBy("_group", "_band").orderBy(value))
-    ranked = banded.join(offsets, ["_group", "_band"]).withColumn("below", within_band + F.expr("_before - frequency"))
-    return ranked.drop("_group", "_band", "_before")
+    positions = F.array(*map(_position, percents))
+    holds_one = F.exists(positions, lambda position: (position - F.col("rows_below")).between(1, F.col("count")))
+    return bands.where(holds_one).drop("count")
 
 
-def exact_percentiles(
-    frequencies: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
-) -> DataFrame:
-    """Per group of a `histogram`, the values at the given percent of its size, rounded up.
+def _band(value: str) -> Column:
+    number = F.col(value).cast("double")
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
 
-    `percents` maps output columns to whole percentages. Groups with only nulls give no row.
-    """
-    reached = "(below + frequency) * 100 >= size"
-    picks = (F.expr(f"min(if({reached} * {percent}, `{value}`, NULL)) AS {name}") for name, percent in percents.items())
-    return with_ranks(frequencies, keys, value).groupBy(*keys).agg(*picks)
+
+def _position(percent: int) -> Column:
+    """That percent of the group's size, rounded up in whole-number arithmetic."""
+    return F.expr(f"(size * {percent} + 99) div 100")

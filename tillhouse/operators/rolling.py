@@ -13,18 +13,27 @@ _LOOKBACKS_PER_CELL = 12
 def rolling_counts(rows: DataFrame, key: str, time: str, lookback: timedelta) -> DataFrame:
     """Per key and distinct time: its `row_count`, and the `rolling_count` over the last `lookback`.
 
-    Both ends of the stretch count. Times are whole milliseconds and not null.
+    Both ends of the stretch count. Times are whole milliseconds; rows without one fall out.
 
     A key's time line is cut into cells that are counted independently; the end of each cell is
     copied into the next. The count is the difference of two running sums, because Spark would add
     up a sliding frame anew for every row.
     """
     reach = lookback // MILLISECOND
-    length = reach * _LOOKBACKS_PER_CELL
-    instants = rows.groupBy(key, time).agg(F.expr("count(*) AS row_count")).withColumn("_at", epoch_millis(time))
-    cells = instants.selectExpr("*", f"explode(sequence(floor(_at / {length}), floor((_at + {reach}) / {length}))) AS _cell")
+    cell_length = reach * _LOOKBACKS_PER_CELL
+    own_cell = F.floor(F.col("_at") / cell_length)
+    last_cell_reached = F.floor((F.col("_at") + reach) / cell_length)
+
     in_cell = Window.partitionBy(key, "_cell").orderBy("_at")
-    so_far = F.sum("row_count").over(in_cell.rangeBetween(Window.unboundedPreceding, 0))
+    so_far = F.sum("row_count").over(in_cell.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     expired = F.sum("row_count").over(in_cell.rangeBetween(Window.unboundedPreceding, -reach - 1))
-    counted = cells.withColumn("rolling_count", so_far - F.coalesce(expired, F.lit(0)))
-    return counted.where(f"_cell = floor(_at / {length})").drop("_at", "_cell")
+    return (
+        rows.groupBy(key, time)
+        .agg(F.count(time).alias("row_count"))
+        .where("row_count > 0")
+        .withColumn("_at", epoch_millis(time))
+        .withColumn("_cell", F.explode(F.sequence(own_cell, last_cell_reached)))
+        .withColumn("rolling_count", so_far - F.zeroifnull(expired))
+        .where(F.col("_cell") == own_cell)
+        .drop("_at", "_cell")
+    )

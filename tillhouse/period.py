@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import Self
 
 
 @dataclass(frozen=True)
@@ -16,7 +17,7 @@ class Period:
             raise ValueError(f"a period must end after it starts, got {self.start} to {self.end}")
 
     @classmethod
-    def quarter(cls, year: int, number: int) -> "Period":
+    def quarter(cls, year: int, number: int) -> Self:
         """The calendar quarter `number` (1 to 4) of `year`."""
         return cls(date(year, 3 * number - 2, 1), date(year + number // 4, 3 * number % 12 + 1, 1))
 
@@ -24,10 +25,6 @@ class Period:
     def last_day(self) -> date:
         return self.end - timedelta(days=1)
 
-    @property
-    def day_count(self) -> int:
-        return (self.end - self.start).days
-
     def covers(self, column: str) -> str:
         """SQL predicate on a zoneless timestamp, in a form that Parquet scans can skip data by."""
         return f"{column} >= TIMESTAMP_NTZ '{self.start}' AND {column} < TIMESTAMP_NTZ '{self.end}'"

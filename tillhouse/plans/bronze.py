@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
@@ -12,10 +12,10 @@ from tillhouse.functions.times import load_time, time_literal
 from tillhouse.operators.stack import row_count, stack
 from tillhouse.plans.delivery import Delivery
 from tillhouse.plans.steps import StepLog
-from tillhouse.schemas import FEEDS, Feed
+from tillhouse.schemas import Feed
 from tillhouse.sources.csv_files import assemble_records, read_lines
-from tillhouse.sources.csv_records import is_sound, max_line_feeds, with_fields
-from tillhouse.storage.scratch import broadcast_if_small, materialize
+from tillhouse.sources.csv_records import is_sound, max_lines, with_fields
+from tillhouse.storage.scratch import Scratch
 from tillhouse.storage.store import Draft, Snapshot, TableStore
 from tillhouse.storage.table import Field, Table
 
@@ -31,7 +31,6 @@ def file_log(feed: Feed) -> Table:
             Field("faulty_records", "bigint"),
             Field("first_faulty_line", "bigint"),
         ),
-        sort_by=("refused",),
     )
 
 
@@ -52,7 +51,7 @@ def load_bronze(
 
     def load(draft: Draft, feed: Feed) -> None:
         with log.step(f"bronze.{feed.raw.name}") as step:
-            files, rows = screen_files(read_lines(store.spark, paths[feed]), feed, load_ts)
+            files, rows = screen_files(read_lines(store.spark, paths[feed]), feed, load_ts, draft.scratch)
             writes = partial(draft.replace, feed.raw, rows), partial(draft.replace, file_log(feed), files)
             step.row_count, _ = run_together(store.spark, *writes)
 
@@ -67,22 +66,22 @@ def is_loaded(bronze: Snapshot, paths: Mapping[Feed, str], load_ts: datetime) ->
     return bronze.notes.get("loaded") == _load_note(paths, load_ts)
 
 
-def screen_files(
-    lines: DataFrame, feed: Feed, load_ts: datetime, spark: SparkSession | None = None
-) -> tuple[DataFrame, DataFrame]:
+def screen_files(lines: DataFrame, feed: Feed, load_ts: datetime, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The `file_log` rows of the files in `lines`, and the bronze rows of those that are sound."""
-    records = assemble_records(lines, max_line_feeds(feed), spark)
-    judged = records.withColumn("faulty", F.expr("line_no > 1") & ~is_sound(feed))
-    files = materialize(
-        judged.groupBy("file_name").agg(
-            F.expr("bool_or(faulty) AS refused"),
-            F.expr("count_if(line_no > 1) AS data_records"),
-            F.expr("count_if(faulty) AS faulty_records"),
-            F.expr("min(if(faulty, line_no, NULL)) AS first_faulty_line"),
+    records = assemble_records(lines, max_lines(feed), scratch)
+    is_data = F.expr("line_no > 1")
+    verdicts = (
+        records.withColumn("faulty", is_data & ~is_sound(feed))
+        .groupBy("file_name")
+        .agg(
+            F.bool_or("faulty").alias("refused"),
+            F.count_if(is_data).alias("data_records"),
+            F.count_if("faulty").alias("faulty_records"),
+            F.expr("min(line_no) FILTER (WHERE faulty)").alias("first_faulty_line"),
         )
     )
-    refused = broadcast_if_small(files).where("refused")
-    accepted = records.where("line_no > 1").join(refused, "file_name", "left_anti")
+    files = scratch.lookup(verdicts).rows
+    accepted = records.where(is_data).join(files.where("refused"), "file_name", "left_anti")
     lineage = {"_file_name": F.col("file_name"), "_load_ts": time_literal(load_ts)}
     return files, with_fields(accepted, feed).withColumns(lineage).select(feed.raw.columns)
 
@@ -99,41 +98,39 @@ def load_summary(bronze: Snapshot, feeds: tuple[Feed, ...]) -> DataFrame:
     return stack({feed.raw.name: summary(feed) for feed in feeds}, "table_name")
 
 
-def land_delivery(store: TableStore, delivery: Delivery) -> DataFrame:
-    """Add a delivery to bronze exactly once, and report per table how its row count changed.
+def adopt_bronze(store: TableStore, paths: Mapping[Feed, str]) -> Snapshot:
+    """Let bronze start as existing Parquet tables of earlier loads, without copying them."""
+    with store.publishing() as draft:
+        for feed, path in paths.items():
+            draft.adopt(feed.raw, path)
+        draft.notes.pop("loaded", None)
+    return draft
+
+
+def land_delivery(store: TableStore, delivery: Delivery) -> Snapshot:
+    """Add a delivery to bronze exactly once, all its feeds together.
 
     Rows that are too long for bronze go to the feed's `stage_quarantine`; nothing is cut short.
     """
+    additions = {feed.raw: delivery.accepted(feed) for feed in delivery.feeds}
+    too_long = {stage_quarantine(feed): delivery.over_long(feed) for feed in delivery.feeds if feed.unbounded_in_stage}
+    return delivery.apply_once(store, delivery.feeds[0].raw, lambda draft: draft.append_all(additions | too_long))
 
-    def land(draft: Draft) -> None:
-        writes = [partial(draft.append, feed.raw, delivery.accepted(feed)) for feed in delivery.staged]
-        writes += [
-            partial(draft.append, stage_quarantine(feed), delivery.over_long(feed))
-            for feed in delivery.staged
-            if feed.unbounded_in_stage
-        ]
-        run_together(store.spark, *writes)
-
-    before = store.snapshot()
-    first_feed = next(feed for feed in FEEDS if feed in delivery.staged)
-    delivery.apply_once(store, first_feed.raw, land)
-    after = store.snapshot()
-
-    def change(feed: Feed) -> DataFrame:
-        counts = store.spark.range(1).select(
-            row_count(before.read(feed.raw)).alias("rows_before"),
-            row_count(after.read(feed.raw)).alias("rows_after"),
-            row_count(before.read(stage_quarantine(feed))).alias("quarantined_before"),
-            row_count(after.read(stage_quarantine(feed))).alias("quarantined_after"),
-        )
-        return counts.selectExpr(
-            "rows_before",
-            "rows_after - rows_before AS rows_landed",
-            "quarantined_after - quarantined_before AS rows_quarantined",
-            "rows_after",
-        )
 
-    return stack({feed.raw.name: change(feed) for feed in delivery.staged}, "table_name")
+def landing_summary(before: Snapshot, after: Snapshot, feeds: tuple[Feed, ...]) -> DataFrame:
+    """Per bronze table, its rows at two versions and the rows landed and quarantined in between."""
+
+    def summary(feed: Feed) -> DataFrame:
+        parts = {
+            "rows_before": before.read(feed.raw),
+            "rows_landed": after.read_added_since(before, feed.raw),
+            "rows_quarantined": after.read_added_since(before, stage_quarantine(feed)),
+            "rows_after": after.read(feed.raw),
+        }
+        labelled = stack({name: rows.select() for name, rows in parts.items()}, "part")
+        return labelled.agg(*(F.count_if(F.col("part") == name).alias(name) for name in parts))
+
+    return stack({feed.raw.name: summary(feed) for feed in feeds}, "table_name")
 
 
 def _load_note(paths: Mapping[Feed, str], load_ts: datetime) -> dict:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import load_time, time_literal
 from tillhouse.operators.constraints import failing, length_rules, passing
 from tillhouse.operators.stack import stack
-from tillhouse.schemas import Feed
-from tillhouse.storage.store import Draft, TableStore
+from tillhouse.schemas import FEEDS, Feed
+from tillhouse.storage.store import Draft, Snapshot, TableStore
 from tillhouse.storage.table import Table
 
 
@@ -20,8 +20,9 @@ class Delivery:
     """Staged rows of one or both feeds. The load time defaults to the present, in UTC."""
 
     def __init__(self, staged: Mapping[Feed, DataFrame], load_ts: datetime | None = None, name: str | None = None):
-        self.staged = dict(staged)
+        self.feeds = tuple(feed for feed in FEEDS if feed in staged)
         self.load_ts = load_time(load_ts)
+        self._staged = dict(staged)
         self._name = name
 
     @cached_property
@@ -30,7 +31,7 @@ class Delivery:
         if self._name:
             return self._name
         digest = ["count(*) AS row_count", "sum(CAST(xxhash64(to_json(struct(*))) AS decimal(28,0))) AS digest"]
-        per_feed = stack({feed.name: rows.selectExpr(*digest) for feed, rows in self.staged.items()}, "feed")
+        per_feed = stack({feed.name: rows.selectExpr(*digest) for feed, rows in self._staged.items()}, "feed")
         return hashlib.sha256(repr(sorted(map(tuple, per_feed.collect()))).encode()).hexdigest()[:32]
 
     def accepted(self, feed: Feed) -> DataFrame:
@@ -41,17 +42,18 @@ class Delivery:
         """The other rows, whole, with their `reason`."""
         return failing(self._stamped(feed), bronze_fit_rules(feed))
 
-    def apply_once(self, store: TableStore, target: Table, apply: Callable[[Draft], None]) -> bool:
-        """Publish what `apply` writes, unless `target` has had this delivery; tell whether it ran."""
-        if self.name in store.snapshot().applied(target):
-            return False
+    def apply_once(self, store: TableStore, target: Table, apply: Callable[[Draft], None]) -> Snapshot:
+        """Publish what `apply` writes, unless `target` has had this delivery; return the store's state."""
+        published = store.snapshot()
+        if self.name in published.applied(target):
+            return published
         with store.publishing() as draft:
             apply(draft)
             draft.mark_applied(target, self.name)
-        return True
+        return draft
 
     def _stamped(self, feed: Feed) -> DataFrame:
-        return self.staged[feed].select(
+        return self._staged[feed].select(
             *feed.columns,
             F.lit(f"{feed.stem}.csv").alias("_file_name"),
             time_literal(self.load_ts).alias("_load_ts"),

@@ -17,11 +17,13 @@ from tillhouse.quality.bronze import check_bronze
 from tillhouse.quality.gold import check_gold
 from tillhouse.quality.silver import check_silver
 from tillhouse.schemas import EFFECTS, SESSIONS, Feed
+from tillhouse.storage.store import Snapshot
 from tillhouse.storage.table import Table
 
 BRONZE_CHECKS = Table("bronze_checks")
 SILVER_CHECKS = Table("silver_checks")
 GOLD_CHECKS = Table("gold_checks")
+CHECK_TABLES = (BRONZE_CHECKS, SILVER_CHECKS, GOLD_CHECKS)
 RUN_STEPS = Table("run_steps")
 
 
@@ -45,17 +47,23 @@ def run_warehouse(
         bronze = target.bronze.snapshot()
         if not (resume and is_loaded(bronze, source, load_ts)):
             bronze = load_bronze(target.bronze, source, load_ts, log)
-        sessions, effects = bronze.read(SESSIONS.raw), bronze.read(EFFECTS.raw)
-        silver = load_silver(target.silver, sessions, effects, rules, log)
+        load_silver(target.silver, bronze.read(SESSIONS.raw), bronze.read(EFFECTS.raw), rules, log)
         with log.step("gold") as step:
             gold.build_gold(target, period)
             step.row_count = target.table("gold.fact_orders").count()
         with log.step("checks"):
-            target.audit.replace_all(
-                {
-                    BRONZE_CHECKS: check_bronze(sessions, effects),
-                    SILVER_CHECKS: check_silver(silver, sessions),
-                    GOLD_CHECKS: check_gold(*target.tables(*gold.VIEWS).values()),
-                }
-            )
-    return target.audit.replace(RUN_STEPS, log.to_frame(target.spark).coalesce(1))
+            run_checks(target)
+    return target.audit.replace(RUN_STEPS, log.to_frame(target.spark))
+
+
+def run_checks(warehouse: Warehouse) -> Snapshot:
+    """Check all three layers as published, and write one row for each to the audit store."""
+    bronze = warehouse.bronze.snapshot()
+    sessions, effects = bronze.read(SESSIONS.raw), bronze.read(EFFECTS.raw)
+    return warehouse.audit.replace_all(
+        {
+            BRONZE_CHECKS: check_bronze(sessions, effects),
+            SILVER_CHECKS: check_silver(warehouse.silver.snapshot(), sessions),
+            GOLD_CHECKS: check_gold(*warehouse.tables(*gold.VIEWS).values()),
+        }
+    )

@@ -51,7 +51,7 @@ def kpis(fact: DataFrame, *by: Column | str) -> DataFrame:
     discount is not net; `reports.kpis.kpi_bridge` explains the difference.
     """
     return fact.groupBy(*by).agg(
-        F.expr("count(*) AS order_count"),
+        F.count("*").alias("order_count"),
         F.count_if(is_closed()).alias("closed_count"),
         total(if_closed("total_usd")).alias("gmv"),
         total("discount_amount_usd").alias("discount"),
@@ -61,7 +61,7 @@ def kpis(fact: DataFrame, *by: Column | str) -> DataFrame:
 
 def summed_kpis() -> list[Column]:
     """Aggregates that add up groups of `kpis` to the figures of a coarser group."""
-    counts = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in KPI_COUNTS]
+    counts = [F.zeroifnull(F.sum(name)).alias(name) for name in KPI_COUNTS]
     return counts + [total(name).alias(name) for name in KPI_AMOUNTS]
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.parsing import parsed_once
 from tillhouse.functions.retail import CUSTOMER
 from tillhouse.period import DEFAULT_PERIOD, Period
 from tillhouse.plans import gold, silver
@@ -11,19 +12,21 @@ from tillhouse.sources.csv_archive import restore_files
 from tillhouse.sources.dataset import NEXT_LOAD_TIME, Dataset
 from tillhouse.storage.scratch import scratch_folder
 
+# Raw columns that silver does not keep, but that customer and duration reports need.
+REPORT_COLUMNS = (CUSTOMER, "closedat", "cancelledat")
 
-class Layers(Dataset):
-    """A dataset seen through the layers. Columns that a query leaves unused cost nothing."""
 
-    CARRIED = (CUSTOMER, "closedat", "cancelledat")
+class Layers(Dataset):
+    """A dataset seen through the layers."""
 
     def clean_sessions(self) -> DataFrame:
         """The clean sessions, each with the customer and the end times of its surviving report."""
-        return silver.customer_sessions(self.sessions, carry=self.CARRIED)
+        return parsed_once(silver.customer_sessions(self.sessions, carry=REPORT_COLUMNS), "created_at")
 
     def reporting(self) -> DataFrame:
         """`clean_sessions` with discount, net revenue and discount depth."""
-        return silver.with_discounts(self.clean_sessions(), self.effects)
+        sessions = silver.customer_sessions(self.sessions, carry=REPORT_COLUMNS)
+        return parsed_once(silver.with_discounts(sessions, self.effects), "created_at")
 
     def effect_details(self) -> DataFrame:
         return silver.effect_details(self.effects)
@@ -31,12 +34,21 @@ class Layers(Dataset):
     def fact(self, period: Period = DEFAULT_PERIOD) -> DataFrame:
         return gold.fact_orders(self.reporting(), period)
 
+    def raw_paths(self) -> dict[Feed, str]:
+        """Where the loads so far are stored."""
+        return {feed: self.path(feed.raw.name) for feed in FEEDS}
+
     def delivery(self, *feeds: Feed) -> Delivery:
         """The staged rows of `feeds`, by default of both, as the next load."""
-        return Delivery({feed: self.stage(feed) for feed in feeds or FEEDS}, NEXT_LOAD_TIME)
+        staged = {feed: self.stage(feed) for feed in feeds or FEEDS}
+        return Delivery(staged, NEXT_LOAD_TIME, name=f"stage of {NEXT_LOAD_TIME}")
+
+    def raw_with_delivery(self, feed: Feed) -> DataFrame:
+        """What bronze would hold once the staged rows are landed."""
+        return self.raw(feed).unionByName(self.delivery(feed).accepted(feed))
 
     def csv_files(self, feed: Feed) -> str:
         """Restore the archived files of a feed to scratch space and return their folder."""
-        folder = f"{scratch_folder(self.spark, 'csv')}/{feed.stem}"
+        folder = f"{scratch_folder(self.spark)}/{feed.stem}"
         restore_files(self.archive(feed), folder)
         return folder

@@ -47,8 +47,9 @@ def bronze_load_effects(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_land_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Add the staged delivery to the earlier loads and account for its rows."""
     data, store = Layers(spark, folder), TableStore.temporary(spark)
-    store.replace_all({feed.raw: data.raw(feed) for feed in FEEDS})
-    return bronze.land_delivery(store, data.delivery())
+    before = bronze.adopt_bronze(store, data.raw_paths())
+    after = bronze.land_delivery(store, data.delivery())
+    return bronze.landing_summary(before, after, FEEDS)
 
 
 def silver_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,8 +72,7 @@ def gold_build(spark: SparkSession, folder: str) -> DataFrame:
     loads.load_silver(warehouse.silver, data.sessions, data.effects)
     gold.build_gold(warehouse)
     before = materialize(row_counts(warehouse.tables(*gold.VIEWS), "view_name", "rows_before"))
-    delivery = data.delivery()
-    loads.load_silver(warehouse.silver, *(data.raw(feed).unionByName(delivery.accepted(feed)) for feed in FEEDS))
+    loads.load_silver(warehouse.silver, *map(data.raw_with_delivery, FEEDS))
     return before.join(row_counts(warehouse.tables(*gold.VIEWS), "view_name", "rows_after"), "view_name")
 
 

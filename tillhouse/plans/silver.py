@@ -1,6 +1,7 @@
 """Silver: typed rows, one per session, with the discounts that promotions gave them.
 
-These are the transformations; `silver_load` publishes them.
+These are the transformations; `silver_load` publishes them. Survivors are always chosen among the
+raw rows first, so only the rows that are kept get parsed.
 """
 
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import retail
 from tillhouse.functions.money import must_fit
 from tillhouse.functions.parsing import blank_to_null, fold, parse_amount, parse_integer, parse_time
-from tillhouse.operators.constraints import null_rules, passing
+from tillhouse.operators.constraints import failing, null_rules, passing
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.schemas import (
     CUSTOMER_SESSIONS,
@@ -49,13 +50,34 @@ class Rules:
     caseless: bool = False
     strict: bool = False
 
+    def quarantine_rules(self, feed: Feed) -> dict[str, str]:
+        return {} if self.strict else QUARANTINE_RULES[feed]
+
 
 DEFAULT_RULES = Rules()
 
 
-def latest_reports(raw: DataFrame, rules: Rules = DEFAULT_RULES, within: tuple[str, ...] = ()) -> DataFrame:
-    """The surviving raw row of each session, or of each session and value of `within`."""
-    return _survivors(raw, SESSIONS, rules, within)
+def admitted(raw: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The raw rows that silver can hold, with the feed's columns and the load time."""
+    return passing(raw, rules.quarantine_rules(feed)).select(*feed.columns, "_load_ts")
+
+
+def quarantined(raw: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The other raw rows, whole, with their `reason`."""
+    return failing(raw, rules.quarantine_rules(feed))
+
+
+def latest_reports(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The surviving raw row of each session."""
+    return _survivors(raw, SESSIONS, rules)
+
+
+def latest_effects(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The raw effects that count: per session, the latest of each identity.
+
+    Types compare as sent, so a padded spelling survives next to the plain one.
+    """
+    return _survivors(raw, EFFECTS, rules, *rules.effect_identity)
 
 
 def typed_reports(raw: DataFrame) -> DataFrame:
@@ -63,7 +85,7 @@ def typed_reports(raw: DataFrame) -> DataFrame:
     return raw.withColumns(
         {
             "created_at": parse_time("created"),
-            "state": F.expr("lower(trim(state))"),
+            "state": F.lower(F.trim("state")),
             "total_usd": parse_amount("total_usd"),
             "number_of_cart_items": parse_integer("number_of_cart_items"),
             "store_integration_id": blank_to_null("store_integration_id"),
@@ -78,22 +100,13 @@ def customer_sessions(raw: DataFrame, rules: Rules = DEFAULT_RULES, carry: tuple
     return typed_reports(latest_reports(raw, rules)).select(*CUSTOMER_SESSIONS.columns, *carry)
 
 
-def latest_effects(raw: DataFrame, rules: Rules = DEFAULT_RULES, within: tuple[str, ...] = ()) -> DataFrame:
-    """The raw effects that count: per session, the latest of each identity.
-
-    Types compare as sent, so a padded spelling survives next to the plain one.
-    """
-    identity = tuple(fold(name) if rules.caseless else name for name in rules.effect_identity)
-    return _survivors(raw, EFFECTS, rules, identity + within)
-
-
 def roll_up_effects(latest: DataFrame, rules: Rules = DEFAULT_RULES, *more: Column) -> DataFrame:
     """Sum up `latest_effects` per session, along with any `more` aggregates."""
     discount = F.sum(retail.effect_discount(rules.discount_types, rules.caseless))
     return latest.groupBy(F.col("session_fk").alias("session_id")).agg(
         must_fit(discount, MONEY, "discount_amount_usd").alias("discount_amount_usd"),
-        F.expr("max(trim(effect_type)) AS representative_effect_type"),
-        F.expr("max(_load_ts) AS _src_load_ts"),
+        F.max(F.trim("effect_type")).alias("representative_effect_type"),
+        F.max("_load_ts").alias("_src_load_ts"),
         *more,
     )
 
@@ -103,11 +116,19 @@ def effects_summary(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return roll_up_effects(latest_effects(raw, rules), rules)
 
 
+def session_discounts(raw: DataFrame) -> DataFrame:
+    """The amounts of `effects_summary` for the sessions that have a discount.
+
+    Effects of other types cannot change an amount, so they are never shuffled.
+    """
+    return effects_summary(raw.where(retail.is_discount())).select("session_id", "discount_amount_usd")
+
+
 def with_metrics(sessions: DataFrame) -> DataFrame:
     """Read a missing discount as 0, and add the net revenue and discount depth that follow from it."""
     return sessions.withColumns(
         {
-            "discount_amount_usd": F.expr("coalesce(discount_amount_usd, 0)"),
+            "discount_amount_usd": F.zeroifnull("discount_amount_usd"),
             "net_revenue": retail.net_revenue(),
             "discount_depth": retail.discount_depth(),
         }
@@ -119,7 +140,7 @@ def join_discounts(sessions: DataFrame, summary: DataFrame, how: str = "left") -
     joined = sessions.join(summary.withColumnRenamed("_src_load_ts", "_effects_load_ts"), "session_id", how)
     discounted = (
         with_metrics(joined)
-        .withColumn("_src_load_ts", F.expr("coalesce(_effects_load_ts, _src_load_ts)"))
+        .withColumn("_src_load_ts", F.coalesce("_effects_load_ts", "_src_load_ts"))
         .drop("representative_effect_type", "_effects_load_ts")
     )
     declared = SESSIONS_WITH_DISCOUNTS.columns
@@ -132,18 +153,14 @@ def sessions_with_discounts(raw_sessions: DataFrame, raw_effects: DataFrame, rul
 
 
 def with_discounts(sessions: DataFrame, raw_effects: DataFrame) -> DataFrame:
-    """Reporting rows for clean sessions, without `_src_load_ts`.
-
-    Nothing else in them depends on effects that are no discounts, so those are never shuffled.
-    """
-    summary = effects_summary(raw_effects.where(retail.is_discount()))
-    return join_discounts(sessions, summary).drop("_src_load_ts")
+    """Reporting rows for clean sessions, more cheaply and therefore without `_src_load_ts`."""
+    return with_metrics(sessions.drop("_src_load_ts").join(session_discounts(raw_effects), "session_id", "left"))
 
 
 def effect_details(raw: DataFrame) -> DataFrame:
     """The latest typed version of every single effect."""
-    latest = latest_per_key(passing(raw, DETAIL_QUARANTINE_RULES), ["effect_id"], "_load_ts", EFFECTS.columns)
-    typed = latest.withColumns(
+    keyed = passing(raw, DETAIL_QUARANTINE_RULES).select(*EFFECTS.columns, "_load_ts")
+    typed = latest_per_key(keyed, ["effect_id"], "_load_ts").withColumns(
         {
             "session_id": F.col("session_fk"),
             "created_at": parse_time("created_ts"),
@@ -156,11 +173,11 @@ def effect_details(raw: DataFrame) -> DataFrame:
     return typed.select(EFFECT_DETAILS.columns)
 
 
-def _survivors(raw: DataFrame, feed: Feed, rules: Rules, within: tuple[Column | str, ...]) -> DataFrame:
-    """The latest row per session and `within`. Ties are broken on the values as sent, never folded."""
-    rows = raw if rules.strict else passing(raw, QUARANTINE_RULES[feed])
-    key, tiebreak = feed.session_key, feed.columns
-    if rules.caseless:
-        rows = rows.withColumns({"_key_as_sent": F.col(key), key: fold(key)})
-        tiebreak = ["_key_as_sent" if name == key else name for name in tiebreak]
-    return latest_per_key(rows, [key, *within], "_load_ts", tiebreak).drop("_key_as_sent")
+def _survivors(raw: DataFrame, feed: Feed, rules: Rules, *identity: str) -> DataFrame:
+    """The latest row per session and `identity`. Ties are broken on the values as sent, never folded."""
+    rows, keys = admitted(raw, feed, rules), [feed.session_key, *identity]
+    if not rules.caseless:
+        return latest_per_key(rows, keys, "_load_ts")
+    folded = {f"folded_{name}": fold(name) for name in keys}
+    latest = latest_per_key(rows.withColumns(folded), list(folded), "_load_ts")
+    return latest.withColumn(feed.session_key, F.col(f"folded_{feed.session_key}")).drop(*folded)

@@ -1,5 +1,6 @@
 """The jobs that publish silver, each with the quarantine of the rows it had to leave out."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
 from tillhouse.functions.money import total
-from tillhouse.operators.constraints import constraint_report, enforce, failing
+from tillhouse.operators.constraints import enforce_constraints, failing
 from tillhouse.operators.stack import stack
 from tillhouse.plans import silver
-from tillhouse.plans.silver import DEFAULT_RULES, QUARANTINE_RULES, Rules
+from tillhouse.plans.silver import DEFAULT_RULES, Rules, quarantined
 from tillhouse.plans.steps import StepLog
 from tillhouse.schemas import (
     CUSTOMER_SESSIONS,
@@ -39,10 +40,6 @@ def quarantine(feed: Feed) -> Table:
     return Table(f"{feed.stem}_quarantine", (*feed.raw.fields, Field("reason")))
 
 
-def quarantined(raw: DataFrame, feed: Feed) -> DataFrame:
-    return failing(raw, QUARANTINE_RULES[feed])
-
-
 def load_silver(
     store: TableStore,
     raw_sessions: DataFrame,
@@ -56,34 +53,29 @@ def load_silver(
     the caller while readers keep the earlier tables. `log` receives each step's rows and seconds.
     """
     log = log or StepLog()
-
-    def write(draft: Draft, table: Table, rows: DataFrame) -> None:
-        with log.step(f"silver.{table.name}") as step:
-            step.row_count = draft.replace(table, rows)
-
     from_bronze = {
         CUSTOMER_SESSIONS: silver.customer_sessions(raw_sessions, rules),
         EFFECTS_SUMMARY: silver.effects_summary(raw_effects, rules),
+        quarantine(SESSIONS): quarantined(raw_sessions, SESSIONS, rules),
+        quarantine(EFFECTS): quarantined(raw_effects, EFFECTS, rules),
     }
-    for feed, raw in ((SESSIONS, raw_sessions), (EFFECTS, raw_effects)):
-        from_bronze[quarantine(feed)] = failing(raw, {} if rules.strict else QUARANTINE_RULES[feed])
-
     with log.step("silver"), store.publishing() as draft:
-        run_together(store.spark, *(partial(write, draft, table, rows) for table, rows in from_bronze.items()))
+        _write_steps(draft, from_bronze, log)
         reporting = silver.join_discounts(draft.read(CUSTOMER_SESSIONS), draft.read(EFFECTS_SUMMARY))
-        write(draft, SESSIONS_WITH_DISCOUNTS, reporting)
+        _write_steps(draft, {SESSIONS_WITH_DISCOUNTS: reporting}, log)
         with log.step("silver.verify"):
-            enforce(constraint_report({table: draft.read(table) for table in SILVER_TABLES}, lengths=rules.strict))
+            enforce_constraints({table: draft.read(table) for table in SILVER_TABLES})
     return draft
 
 
 def control_totals(published: Snapshot) -> DataFrame:
     """The row count and the control total of each silver table."""
 
-    def totals(table: Table, amount: str) -> DataFrame:
-        return published.read(table).agg(F.expr("count(*) AS row_count"), total(amount).alias("control_total"))
+    def totals(table: Table) -> DataFrame:
+        amount = CONTROL_COLUMNS[table]
+        return published.read(table).agg(F.count("*").alias("row_count"), total(amount).alias("control_total"))
 
-    return stack({f"silver.{table.name}": totals(table, amount) for table, amount in CONTROL_COLUMNS.items()}, "table_name")
+    return stack({f"silver.{table.name}": totals(table) for table in SILVER_TABLES}, "table_name")
 
 
 def load_customer_sessions(store: TableStore, raw: DataFrame) -> DataFrame:
@@ -100,5 +92,16 @@ def load_effects_summary(store: TableStore, raw: DataFrame) -> DataFrame:
 
 def load_effect_details(store: TableStore, raw: DataFrame) -> DataFrame:
     """Replace the table of single effects and return it as stored."""
-    tables = {EFFECT_DETAILS: silver.effect_details(raw), DETAIL_QUARANTINE: failing(raw, silver.DETAIL_QUARANTINE_RULES)}
+    keyless = failing(raw, silver.DETAIL_QUARANTINE_RULES)
+    tables = {EFFECT_DETAILS: silver.effect_details(raw), DETAIL_QUARANTINE: keyless}
     return store.replace_all(tables).read(EFFECT_DETAILS)
+
+
+def _write_steps(draft: Draft, tables: Mapping[Table, DataFrame], log: StepLog) -> None:
+    """Write independent tables side by side, each as a step of its own."""
+
+    def write(table: Table) -> None:
+        with log.step(f"silver.{table.name}") as step:
+            step.row_count = draft.replace(table, tables[table])
+
+    run_together(draft.spark, *(partial(write, table) for table in tables))

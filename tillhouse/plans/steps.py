@@ -41,4 +41,6 @@ class StepLog:
             self._on_step(step)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(pa.Table.from_pylist([asdict(step) for step in self.steps], _STEP_SCHEMA))
+        """The finished steps, a dozen rows or so, in the order in which they ended."""
+        steps = pa.Table.from_pylist([asdict(step) for step in self.steps], _STEP_SCHEMA)
+        return spark.createDataFrame(steps).coalesce(1)

@@ -2,13 +2,16 @@
 
 import re
 from functools import partial
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import BRONZE_TABLES, SILVER_TABLES
+from tillhouse.storage.files import Location
 from tillhouse.storage.scratch import scratch_folder
-from tillhouse.storage.store import Snapshot, TableStore
+from tillhouse.storage.store import Snapshot, TableStore, is_adopted
+from tillhouse.storage.table import Table
 
 LAYERS = ("bronze", "silver", "gold")
 _DECLARED = {"bronze": BRONZE_TABLES, "silver": SILVER_TABLES}
@@ -25,7 +28,7 @@ class Warehouse:
         if not re.fullmatch(r"\w*", prefix, re.ASCII):
             raise ValueError(f"a catalog prefix holds only letters, digits and underscores: {prefix!r}")
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = Location(spark, root).qualified()
         self.prefix = prefix
         self.bronze = TableStore(spark, f"{self.root}/bronze", partial(self._expose, "bronze"))
         self.silver = TableStore(spark, f"{self.root}/silver", partial(self._expose, "silver"))
@@ -40,9 +43,9 @@ class Warehouse:
         self._expose("silver", self.silver.snapshot())
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
+    def temporary(cls, spark: SparkSession) -> Self:
         """An empty warehouse in shared scratch space, under catalog names of its own."""
-        return cls(spark, scratch_folder(spark, "warehouse"), prefix=f"tillhouse_{uuid4().hex[:12]}_")
+        return cls(spark, scratch_folder(spark), prefix=f"tillhouse_{uuid4().hex[:12]}_")
 
     def name(self, table: str) -> str:
         """The catalog name of a table such as 'silver.effects_summary'."""
@@ -60,6 +63,13 @@ class Warehouse:
 
     def _expose(self, layer: str, snapshot: Snapshot) -> None:
         for table in _DECLARED[layer]:
-            folders = ",".join(snapshot.folders(table))
-            stored = f"SELECT * FROM parquet.`{snapshot.root}/{{{folders}}}`"
-            self.define_view(f"{layer}.{table.name}", stored if folders else table.empty_sql)
+            self.define_view(f"{layer}.{table.name}", _published_sql(snapshot, table))
+
+
+def _published_sql(snapshot: Snapshot, table: Table) -> str:
+    """SQL that reads exactly the folders of a table at one version."""
+    paths = [folder for folder in snapshot.folders(table) if is_adopted(folder)]
+    if own := [folder for folder in snapshot.folders(table) if not is_adopted(folder)]:
+        paths.append(snapshot.path_of("{" + ",".join(own) + "}"))
+    scans = (f"SELECT {', '.join(table.columns)} FROM parquet.`{path}`" for path in paths)
+    return " UNION ALL ".join(scans) or table.empty_sql

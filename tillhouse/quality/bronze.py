@@ -1,12 +1,11 @@
 """What the feeds sent, examined before any cleaning."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
 from tillhouse.functions.parsing import parse_amount, parse_integer, parse_precise_time
 from tillhouse.functions.retail import DISCOUNT_TYPES, is_discount
-from tillhouse.operators.stack import union_all
 from tillhouse.schemas import EFFECTS, SESSIONS, Feed
 
 # The columns that silver and the reports parse, and how.
@@ -45,15 +44,15 @@ def check_bronze(sessions: DataFrame, effects: DataFrame) -> DataFrame:
         from_sessions.unionByName(from_effects, allowMissingColumns=True)
         .groupBy("session_id")
         .agg(
-            F.expr("count_if(is_session) AS reports"),
-            F.expr("count_if(NOT is_session) AS effects"),
-            F.expr("count_if(state = 'closed') AS closed"),
-            F.expr("count_if(state = 'open') AS still_open"),
-            F.expr("sum(total_usd) AS total_usd"),
-            F.expr("min(created_at) AS earliest"),
-            F.expr("max(created_at) AS latest"),
-            F.expr("count_if(is_discount AND is_numeric) AS numeric_discounts"),
-            F.expr("count_if(NOT is_numeric) AS non_numeric"),
+            F.expr("count_if(is_session)").alias("reports"),
+            F.expr("count_if(NOT is_session)").alias("effects"),
+            F.expr("count_if(state = 'closed')").alias("closed"),
+            F.expr("count_if(state = 'open')").alias("still_open"),
+            F.expr("count_if(is_discount AND is_numeric)").alias("numeric_discounts"),
+            F.expr("count_if(NOT is_numeric)").alias("non_numeric"),
+            F.sum("total_usd").alias("total_usd"),
+            F.min("created_at").alias("earliest"),
+            F.max("created_at").alias("latest"),
         )
     )
     return per_key.agg(
@@ -62,10 +61,10 @@ def check_bronze(sessions: DataFrame, effects: DataFrame) -> DataFrame:
         _count("closed").alias("orders_closed"),
         _count("still_open").alias("sessions_open"),
         total("total_usd").alias("sum_total_usd"),
-        F.expr("min(earliest) AS min_created"),
-        F.expr("max(latest) AS max_created"),
-        F.expr("count_if(reports > 1) AS duplicate_session_ids"),
-        F.expr("count_if(effects > 0 AND session_id IS NOT NULL) AS distinct_sessions_referenced"),
+        F.min("earliest").alias("min_created"),
+        F.max("latest").alias("max_created"),
+        F.expr("count_if(reports > 1)").alias("duplicate_session_ids"),
+        F.expr("count_if(effects > 0 AND session_id IS NOT NULL)").alias("distinct_sessions_referenced"),
         _count("numeric_discounts").alias("discount_rows_numeric"),
         _count("non_numeric").alias("non_numeric_value_rows"),
         _count("if(reports = 0 OR session_id IS NULL, effects, 0)").alias("effects_without_matching_session"),
@@ -73,28 +72,47 @@ def check_bronze(sessions: DataFrame, effects: DataFrame) -> DataFrame:
 
 
 def orphan_effects(sessions: DataFrame, effects: DataFrame) -> DataFrame:
-    """The session keys of effects that no session row has; a null key matches nothing."""
+    """The session keys of effects that no session row has; a null key matches nothing.
+
+    Both sides are cut to one row per key before they meet, so hot keys do not skew the join.
+    """
     per_key = effects.groupBy("session_fk").agg(
-        F.expr("count(*) AS effect_rows"),
-        F.expr("min(_load_ts) AS first_load_ts"),
-        F.expr("max(_load_ts) AS last_load_ts"),
+        F.count("*").alias("effect_rows"),
+        F.min("_load_ts").alias("first_load_ts"),
+        F.max("_load_ts").alias("last_load_ts"),
     )
     return per_key.join(sessions.selectExpr("session_id AS session_fk").distinct(), "session_fk", "left_anti")
 
 
+def delivery_delays(raw: DataFrame, event_time: str) -> DataFrame:
+    """A feed's rows by the calendar days from `event_time` to their load, and the share loaded by then.
+
+    This tells how long to wait before closing a period. Rows without a usable time have null
+    `days_late` and no share; a clock that runs ahead gives negative days.
+    """
+    days_late = F.datediff(F.col("_load_ts").cast("date"), parse_precise_time(event_time).cast("date"))
+    # The windows see one row per day of delay.
+    per_day = raw.groupBy(days_late.alias("days_late")).agg(F.count("*").alias("row_count"))
+    alike = Window.partitionBy(F.isnull("days_late"))
+    share = F.sum("row_count").over(alike.orderBy("days_late")) / F.sum("row_count").over(alike)
+    return per_day.withColumn("share_loaded", F.when(F.isnotnull("days_late"), share))
+
+
 def parse_failures(sessions: DataFrame, effects: DataFrame) -> DataFrame:
     """Per parsed column, how many values are null, parse or fail, and the most frequent failure.
 
     An effect's value is only expected to be an amount where the effect is a discount.
     """
-    in_scope = F.expr("column_name != 'value'") | is_discount()
-    cells = union_all(
-        rows.select("column_name", "parsed", "failed_text")
-        for rows in (_parse_outcomes(sessions, SESSIONS), _parse_outcomes(effects, EFFECTS).where(in_scope))
-    )
-    counts = cells.groupBy("column_name", "parsed", "failed_text").agg(F.expr("count(*) AS cells"))
+    # Other values are made null here and their cells dropped, so they are neither parsed nor counted.
+    discounts = effects.withColumns({"is_discount": is_discount(), "value": F.when(is_discount(), F.col("value"))})
+    of_effects = _parse_outcomes(discounts, EFFECTS).where("column_name != 'value' OR is_discount")
+    outcome = ["column_name", "parsed", "failed_text"]
+    counts = _parse_outcomes(sessions, SESSIONS).select(outcome).union(of_effects.select(outcome))
+    counts = counts.groupBy(outcome).agg(F.count("*").alias("cells"))
+
     names = [name for parsers in PARSERS.values() for name in parsers]
     every_column = sessions.sparkSession.range(1).select(F.explode(F.lit(names)).alias("column_name"))
+    most_frequent = F.expr("min_by(failed_text, (-cells, failed_text)) FILTER (WHERE failed_text IS NOT NULL)")
     return (
         counts.unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_name")
@@ -102,9 +120,7 @@ def parse_failures(sessions: DataFrame, effects: DataFrame) -> DataFrame:
             _count("if(NOT parsed AND failed_text IS NULL, cells, 0)").alias("null_count"),
             _count("if(parsed, cells, 0)").alias("parsed_count"),
             _count("if(failed_text IS NOT NULL, cells, 0)").alias("failed_count"),
-            F.expr("min_by(failed_text, (-cells, failed_text)) FILTER (WHERE failed_text IS NOT NULL)").alias(
-                "top_failed_text"
-            ),
+            most_frequent.alias("top_failed_text"),
         )
     )
 
@@ -112,10 +128,10 @@ def parse_failures(sessions: DataFrame, effects: DataFrame) -> DataFrame:
 def _parse_outcomes(raw: DataFrame, feed: Feed) -> DataFrame:
     """One row per cell of the parsed columns. Only failing text is kept, so the rest aggregates away."""
     cells = [
-        F.struct(F.lit(name).alias("column_name"), parse(name).isNotNull().alias("parsed"), F.col(name).alias("text"))
+        F.struct(F.lit(name).alias("column_name"), F.isnotnull(parse(name)).alias("parsed"), F.col(name).alias("text"))
         for name, parse in PARSERS[feed].items()
     ]
-    return raw.select("*", F.inline(F.array(*cells))).selectExpr("*", "if(parsed, NULL, text) AS failed_text")
+    return raw.select("*", F.inline(F.array(*cells))).withColumn("failed_text", F.expr("if(parsed, NULL, text)"))
 
 
 def _count(partial_counts: str) -> Column:

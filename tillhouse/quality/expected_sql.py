@@ -9,6 +9,7 @@ from tillhouse.plans.expected_sql import (
     EFFECTS_SUMMARY,
     KPI_COLUMNS,
     ORDER_FACT,
+    REPORTING_AFTER_DELIVERY,
     SESSION_FIELDS,
     SESSIONS_WITH_DISCOUNTS,
     STORE_DIMENSION,
@@ -183,3 +184,31 @@ DIMENSION_COVERAGE = f"""
            CASE WHEN is_online THEN 'online' WHEN NOT is_online THEN 'physical' ELSE 'missing' END AS member_kind,
            {KPI_COLUMNS}
     FROM ({ORDER_FACT}) LEFT JOIN ({STORE_DIMENSION}) USING (store_integration_id) GROUP BY ALL"""
+
+DELIVERY_DELAYS = f"""
+    WITH delays AS (
+        SELECT 'sessions' AS feed, _load_ts::DATE - ({time_of("created", rounded=False)})::DATE AS days
+        FROM customer_sessions_raw
+        UNION ALL SELECT 'effects', _load_ts::DATE - ({time_of("created_ts", rounded=False)})::DATE FROM effects_raw)
+    SELECT feed, days::INTEGER AS days_late, count(*) AS row_count,
+           (SELECT avg((other.days <= d.days)::INTEGER) FROM delays other WHERE other.feed = d.feed) AS share_loaded
+    FROM delays d GROUP BY feed, days"""
+
+_REPORTING_VALUES = (
+    "created_at state number_of_cart_items store_integration_id channel total_usd discount_amount_usd net_revenue "
+    "discount_depth _src_load_ts"
+).split()
+_UPDATES_PER_COLUMN = " UNION ALL ".join(
+    f"""SELECT 'updated', '{name}', count(*) FROM earlier JOIN later USING (session_id)
+        WHERE earlier.{name} IS DISTINCT FROM later.{name}"""
+    for name in _REPORTING_VALUES
+)
+DELIVERY_IMPACT = f"""
+    WITH earlier AS ({SESSIONS_WITH_DISCOUNTS}), later AS ({REPORTING_AFTER_DELIVERY})
+    SELECT 'inserted' AS change, NULL::VARCHAR AS column_name, count(*) AS key_count
+    FROM later ANTI JOIN earlier USING (session_id)
+    UNION ALL SELECT 'deleted', NULL, count(*) FROM earlier ANTI JOIN later USING (session_id)
+    UNION ALL SELECT 'updated', NULL, count(*)
+    FROM (FROM later EXCEPT FROM earlier) SEMI JOIN earlier USING (session_id)
+    UNION ALL SELECT 'unchanged', NULL, count(*) FROM (FROM later INTERSECT FROM earlier)
+    UNION ALL {_UPDATES_PER_COLUMN}"""

@@ -17,7 +17,7 @@ def check_gold(dim_date: DataFrame, dim_store: DataFrame, fact: DataFrame) -> Da
         "unknown_store_rows": f"known_store IS NULL AND {STORE} IS NOT NULL",
         "no_store_rows": f"{STORE} IS NULL",
     }
-    lost = [F.expr(f"coalesce(sum(if({test}, order_count, 0)), 0) AS {name}") for name, test in losses.items()]
+    lost = [F.expr(f"coalesce(sum(order_count) FILTER (WHERE {test}), 0)").alias(name) for name, test in losses.items()]
     return looked_up.agg(*summed_kpis(), *lost)
 
 

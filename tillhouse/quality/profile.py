@@ -13,7 +13,7 @@ class SchemaMismatch(Exception):
 
 def frequencies(rows: DataFrame, *by: Column | str) -> DataFrame:
     """The number of rows, `cnt`, per value; null is a value."""
-    return rows.groupBy(*by).agg(F.expr("count(*) AS cnt"))
+    return rows.groupBy(*by).agg(F.count("*").alias("cnt"))
 
 
 def most_frequent(rows: DataFrame, column: str, count: int) -> DataFrame:
@@ -34,6 +34,31 @@ def newest_rows(rows: DataFrame, time: str, key: str, count: int = 5) -> DataFra
     )
 
 
+def compare_versions(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
+    """How many keys of `table` were inserted, deleted, updated or left unchanged between two versions.
+
+    `column_name` is null on these four rows. One more 'updated' row per column counts the keys
+    whose value in that column differs, null equalling null.
+    """
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*table.key, F.struct(*table.values).alias(name))
+
+    def tally(change: str, column_name: str | None, condition: str) -> Column:
+        return F.struct(F.lit(change), F.lit(column_name).cast("string"), F.count_if(F.expr(condition)))
+
+    in_both = "old IS NOT NULL AND new IS NOT NULL"
+    tallies = F.array(
+        tally("inserted", None, "old IS NULL"),
+        tally("deleted", None, "new IS NULL"),
+        tally("updated", None, f"{in_both} AND NOT old <=> new"),
+        tally("unchanged", None, "old <=> new"),
+        *(tally("updated", name, f"{in_both} AND NOT old.`{name}` <=> new.`{name}`") for name in table.values),
+    )
+    both = side(before, "old").join(side(after, "new"), list(table.key), "full")
+    return both.agg(tallies.alias("tallies")).select(F.inline("tallies")).toDF("change", "column_name", "key_count")
+
+
 def schema_listing(rows: DataFrame, table: Table) -> DataFrame:
     """The declared columns beside the longest value and the nulls found, from a single scan.
 

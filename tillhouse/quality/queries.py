@@ -11,7 +11,7 @@ from tillhouse.quality import bronze as bronze_checks
 from tillhouse.quality import gold as gold_checks
 from tillhouse.quality import intake, profile
 from tillhouse.quality import silver as silver_checks
-from tillhouse.schemas import EFFECTS, FEEDS, SESSIONS
+from tillhouse.schemas import EFFECTS, FEEDS, SESSIONS, SESSIONS_WITH_DISCOUNTS
 from tillhouse.sources.csv_archive import data_records
 from tillhouse.storage.store import TableStore
 
@@ -77,9 +77,27 @@ def bronze_duplicate_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return profile.duplicate_keys(Layers(spark, folder).sessions, "session_id")
 
 
+def bronze_delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed, how many days after the event its rows are loaded, and the share that is in by then."""
+    data = Layers(spark, folder)
+    delays = {
+        SESSIONS.name: bronze_checks.delivery_delays(data.sessions, "created"),
+        EFFECTS.name: bronze_checks.delivery_delays(data.effects, "created_ts"),
+    }
+    return stack(delays, "feed")
+
+
+def silver_delivery_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What loading the staged delivery would change in the reporting table, by row and by column."""
+    data = Layers(spark, folder)
+    before = silver.sessions_with_discounts(data.sessions, data.effects)
+    after = silver.sessions_with_discounts(*map(data.raw_with_delivery, FEEDS))
+    return profile.compare_versions(before, after, SESSIONS_WITH_DISCOUNTS)
+
+
 def silver_state_channel_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Clean sessions per state and channel."""
-    return profile.frequencies(Layers(spark, folder).clean_sessions(), "state", "channel")
+    return profile.frequencies(silver.customer_sessions(Layers(spark, folder).sessions), "state", "channel")
 
 
 def silver_discount_sanity(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +115,7 @@ def silver_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def discount_understatement(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions whose discount is off because only one effect per type is kept."""
     data = Layers(spark, folder)
-    return silver_checks.discount_understatement(silver.effects_summary(data.effects), data.effect_details())
+    return silver_checks.discount_understatement(silver.session_discounts(data.effects), data.effect_details())
 
 
 def csv_rejected_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import TOTAL, total
 from tillhouse.functions.retail import is_closed, net_revenue
-from tillhouse.operators.constraints import breaks_any
+from tillhouse.operators.constraints import breaks_any, passing
 from tillhouse.operators.stack import row_count, stack
 from tillhouse.plans.silver import QUARANTINE_RULES
 from tillhouse.schemas import CUSTOMER_SESSIONS, EFFECTS, EFFECTS_SUMMARY, SESSIONS, SESSIONS_WITH_DISCOUNTS, Feed
@@ -20,19 +20,19 @@ def check_silver(silver: Snapshot, raw_sessions: DataFrame) -> DataFrame:
     sessions, summary = silver.read(CUSTOMER_SESSIONS), silver.read(EFFECTS_SUMMARY)
     of_reporting = silver.read(SESSIONS_WITH_DISCOUNTS).agg(
         F.struct(
-            F.expr("count(*) AS silver_swd"),
+            F.count("*").alias("silver_swd"),
             F.count_if(_has_implausible_discount()).alias("discount_violations"),
             F.count_if(_has_drifted()).alias("net_revenue_mismatches"),
         )
     )
     of_sessions = sessions.agg(
-        F.expr("count(*) AS silver_sessions"),
-        F.expr("min(created_at) AS min_created"),
-        F.expr("max(created_at) AS max_created"),
+        F.count("*").alias("silver_sessions"),
+        F.min("created_at").alias("min_created"),
+        F.max("created_at").alias("max_created"),
         total("total_usd").alias("sum_total_usd"),
         F.count_if(is_closed()).alias("closed_cnt"),
-        *(F.expr(f"count_if({name} IS NULL) AS null_{name}") for name in ("created_at", "state", "total_usd")),
-        F.expr("count_if(total_usd < 0) AS negative_total_usd"),
+        *(F.count_if(F.isnull(name)).alias(f"null_{name}") for name in ("created_at", "state", "total_usd")),
+        F.count_if(F.col("total_usd") < 0).alias("negative_total_usd"),
     )
     return of_sessions.withColumn("reporting", of_reporting.scalar()).select(
         "silver_sessions",
@@ -72,27 +72,29 @@ def reconcile_loads(sessions: DataFrame, effects: DataFrame) -> DataFrame:
 
 def discount_understatement(summary: DataFrame, details: DataFrame) -> DataFrame:
     """The sessions whose single effects add up to another discount than the summary reports."""
-    itemised = details.groupBy("session_id").agg(F.expr("count(*) AS effects"), F.expr("sum(discount_usd) AS amount"))
-    compared = summary.join(itemised, "session_id", "left").selectExpr(
+    itemised = details.groupBy("session_id").agg(F.count("*").alias("effects"), F.sum("discount_usd").alias("amount"))
+    compared = summary.join(itemised, "session_id", "left").select(
         "session_id",
-        "discount_amount_usd AS reported_usd",
-        "coalesce(effects, 0) AS effect_count",
-        f"CAST(coalesce(amount, 0) AS {TOTAL}) AS itemised_usd",
-        f"CAST(coalesce(amount, 0) - discount_amount_usd AS {TOTAL}) AS gap_usd",
+        F.col("discount_amount_usd").alias("reported_usd"),
+        F.zeroifnull("effects").alias("effect_count"),
+        F.zeroifnull("amount").cast(TOTAL).alias("itemised_usd"),
+        (F.zeroifnull("amount") - F.col("discount_amount_usd")).cast(TOTAL).alias("gap_usd"),
     )
     return compared.where("gap_usd != 0")
 
 
 def _reconcile(raw: DataFrame, feed: Feed, key: list[str]) -> DataFrame:
     """A key's survivor lies in its last load whichever row wins the tie, so no row is ranked."""
-    quarantined = breaks_any(QUARANTINE_RULES[feed])
-    loads = raw.groupBy("_load_ts").agg(F.expr("count(*) AS raw_rows"), F.count_if(quarantined).alias("quarantined_rows"))
-    last_loads = raw.where(~quarantined).groupBy(*key).agg(F.expr("max(_load_ts) AS _load_ts"))
-    kept = last_loads.groupBy("_load_ts").agg(F.expr("count(*) AS kept"))
-    return loads.join(kept, "_load_ts", "left").selectExpr(
-        "* EXCEPT (kept)",
-        "coalesce(kept, 0) AS kept_rows",
-        "raw_rows - quarantined_rows - coalesce(kept, 0) AS superseded_rows",
+    rules = QUARANTINE_RULES[feed]
+    loads = raw.groupBy("_load_ts").agg(
+        F.count("*").alias("raw_rows"), F.count_if(breaks_any(rules)).alias("quarantined_rows")
+    )
+    last_loads = passing(raw, rules).groupBy(*key).agg(F.max("_load_ts").alias("_load_ts"))
+    kept = last_loads.groupBy("_load_ts").agg(F.count("*").alias("kept_rows"))
+    return (
+        loads.join(kept, "_load_ts", "left")
+        .fillna({"kept_rows": 0})
+        .withColumn("superseded_rows", F.expr("raw_rows - quarantined_rows - kept_rows"))
     )
 
 

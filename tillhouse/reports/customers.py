@@ -2,26 +2,26 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import TOTAL, total_or_zero
 from tillhouse.functions.retail import CUSTOMER, is_closed
 from tillhouse.operators.asof import join_next
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.quantiles import exact_percentiles, histogram
+from tillhouse.operators.quantiles import exact_percentiles
 from tillhouse.operators.rolling import rolling_counts
 from tillhouse.period import DEFAULT_PERIOD, Period
 from tillhouse.storage.scratch import materialize
 
 # What each score is taken of, turned so that more is better.
 _MERITS = {"recency_score": "-recency_days", "frequency_score": "order_count", "spend_score": "net"}
-_FIFTHS = {"p20": 20, "p40": 40, "p60": 60, "p80": 80}
+_QUINTILES = {"p20": 20, "p40": 40, "p60": 60, "p80": 80}
 
 
 def customer_orders(reporting: DataFrame) -> DataFrame:
     """The closed sessions that name a customer."""
-    return reporting.where(is_closed() & F.col(CUSTOMER).isNotNull())
+    return reporting.where(is_closed() & F.isnotnull(CUSTOMER))
 
 
 def value_scores(reporting: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -35,64 +35,68 @@ def value_scores(reporting: DataFrame, period: Period = DEFAULT_PERIOD) -> DataF
         .where(period.covers("created_at"))
         .groupBy(CUSTOMER)
         .agg(
-            F.expr(f"datediff(DATE '{period.end}', to_date(max(created_at))) AS recency_days"),
-            F.expr("count(*) AS order_count"),
+            F.datediff(F.lit(period.end), F.to_date(F.max("created_at"))).alias("recency_days"),
+            F.count("*").alias("order_count"),
             total_or_zero("net_revenue").alias("net"),
         )
     )
-    merits = buyers.selectExpr(*(f"CAST({merit} AS {TOTAL}) AS {score}" for score, merit in _MERITS.items()))
-    frequencies = histogram(merits.unpivot([], None, "score", "merit"), ["score"], "merit")
-    quintiles = exact_percentiles(frequencies, ["score"], "merit", _FIFTHS)
-    cuts = quintiles.selectExpr(f"map_from_entries(collect_list((score, ({', '.join(_FIFTHS)}))))")
-    scores = (
-        "1 + " + " + ".join(f"int({merit} > cuts['{score}'].{fifth})" for fifth in _FIFTHS) + f" AS {score}"
-        for score, merit in _MERITS.items()
-    )
-    return buyers.withColumn("cuts", cuts.scalar()).selectExpr(*buyers.columns, *scores)
+    merits = buyers.select([F.expr(merit).cast(TOTAL).alias(score) for score, merit in _MERITS.items()])
+    quintiles = exact_percentiles(merits.unpivot([], None, "score", "merit"), ["score"], "merit", _QUINTILES)
+    cut_points = {score: cuts for score, *cuts in quintiles.collect()}
+
+    def scored(score: str) -> Column:
+        beaten = ((F.expr(_MERITS[score]) > cut).cast("int") for cut in cut_points.get(score, []))
+        return sum(beaten, start=F.lit(1))
+
+    return buyers.withColumns({score: scored(score) for score in _MERITS})
 
 
 def cohort_retention(reporting: DataFrame) -> DataFrame:
-    """Per week of first order and whether it was discounted, the share of buyers active in later weeks."""
+    """Per week of first order and whether it was discounted, the share of buyers active in later weeks.
+
+    Orders are first cut to one row per customer and week, which bounds every window by the calendar.
+    """
     weeks = (
         customer_orders(reporting)
         .where("created_at IS NOT NULL")
-        .groupBy(CUSTOMER, F.expr("trunc(to_date(created_at), 'week') AS week"))
-        .agg(F.expr("min_by(discount_amount_usd > 0, (created_at, session_id)) AS opened_with_discount"))
+        .groupBy(CUSTOMER, F.trunc(F.to_date("created_at"), "week").alias("week"))
+        .agg(F.min_by(F.col("discount_amount_usd") > 0, F.struct("created_at", "session_id")).alias("discounted"))
     )
     since_first_week = Window.partitionBy(CUSTOMER).orderBy("week")
     cohort = ["cohort_week", "first_discounted"]
-    active = (
+    return (
         weeks.withColumn("cohort_week", F.first("week").over(since_first_week))
-        .withColumn("first_discounted", F.first("opened_with_discount").over(since_first_week))
-        .groupBy(*cohort, F.expr("int(datediff(week, cohort_week) div 7) AS week_offset"))
-        .agg(F.expr("count(*) AS active_customers"))
+        .withColumn("first_discounted", F.first("discounted").over(since_first_week))
+        .groupBy(*cohort, (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
+        .agg(F.count("*").alias("active_customers"))
+        .withColumn("cohort_size", F.first("active_customers").over(Window.partitionBy(cohort).orderBy("week_offset")))
+        .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
     )
-    size = F.first("active_customers").over(Window.partitionBy(*cohort).orderBy("week_offset"))
-    return active.withColumn("cohort_size", size).selectExpr("*", "active_customers / cohort_size AS retention")
 
 
 def cart_recovery(sessions: DataFrame, within: timedelta = timedelta(days=7)) -> DataFrame:
     """Each cart left open, with the same customer's next order if it follows soon enough."""
-    dated = materialize(
-        sessions.where(f"state IN ('open', 'closed') AND {CUSTOMER} IS NOT NULL").select(
-            "session_id", CUSTOMER, "created_at", "channel", "total_usd", "state"
-        )
-    ).where("created_at IS NOT NULL")
-    carts = dated.where("state = 'open'").select("session_id", CUSTOMER, "created_at")
-    linked = join_next(carts, dated.where(is_closed()).drop("state"), CUSTOMER, "created_at", within)
-    of_order = (f"next.{name} AS order_{name}" for name in ("session_id", "created_at", "channel", "total_usd"))
-    return linked.selectExpr(*carts.columns, *of_order)
+    of_order = ["session_id", "created_at", "channel", "total_usd"]
+    known = sessions.where("state IN ('open', 'closed')").dropna(subset=[CUSTOMER, "created_at"])
+    known = materialize(known.select(CUSTOMER, "state", *of_order))
+    carts = known.where("state = 'open'").select("session_id", CUSTOMER, "created_at")
+    linked = join_next(carts, known.where(is_closed()).drop("state"), CUSTOMER, "created_at", within)
+    return linked.select(*carts.columns, *(F.col(f"next.{name}").alias(f"order_{name}") for name in of_order))
 
 
 def refusal_bursts(details: DataFrame, within: timedelta = timedelta(minutes=10), at_least: int = 5) -> DataFrame:
     """The customers who seem to guess coupon codes: many refusals in a short time."""
-    refusals = details.where("effect_type = 'couponRefused'").dropna(subset=[CUSTOMER, "created_at"])
-    peaks = rolling_counts(refusals, CUSTOMER, "created_at", within).groupBy(CUSTOMER).agg(
-        F.expr("max(rolling_count) AS peak_burst"),
-        F.expr("min_by(created_at, (-rolling_count, created_at)) AS peak_at"),
-        F.expr("sum(row_count) AS refusal_count"),
+    refusals = details.where("effect_type = 'couponRefused'").where(F.isnotnull(CUSTOMER))
+    return (
+        rolling_counts(refusals, CUSTOMER, "created_at", within)
+        .groupBy(CUSTOMER)
+        .agg(
+            F.max("rolling_count").alias("peak_burst"),
+            F.min_by("created_at", F.struct(-F.col("rolling_count"), "created_at")).alias("peak_at"),
+            F.sum("row_count").alias("refusal_count"),
+        )
+        .where(F.col("peak_burst") >= at_least)
     )
-    return peaks.where(F.col("peak_burst") >= at_least)
 
 
 def identity_groups(raw_sessions: DataFrame, raw_effects: DataFrame) -> DataFrame:
@@ -102,14 +106,12 @@ def identity_groups(raw_sessions: DataFrame, raw_effects: DataFrame) -> DataFram
     as linking every two would.
     """
     appearances = raw_sessions.select("session_id", CUSTOMER).union(raw_effects.select("session_fk", CUSTOMER))
-    placed = materialize(appearances.dropna(subset=CUSTOMER).distinct())
-    linking = placed.where("session_id != ''")
-    hubs = linking.groupBy("session_id").agg(F.min(CUSTOMER).alias("a"), F.expr("count(*) AS profiles"))
-    edges = linking.join(materialize(hubs.where("profiles > 1")), "session_id").withColumnRenamed(CUSTOMER, "b")
-    groups = connected_components(edges.where("a != b")).withColumnRenamed("node", CUSTOMER)
-    return (
-        placed.select(CUSTOMER)
-        .distinct()
-        .join(groups, CUSTOMER, "left")
-        .selectExpr(CUSTOMER, f"coalesce(component, {CUSTOMER}) AS group_id", "coalesce(size, 1) AS group_size")
+    placed = materialize(appearances.where(F.isnotnull(CUSTOMER)).distinct())
+    linking = placed.where("session_id != ''").toDF("session_id", "b")
+    shared = linking.groupBy("session_id").agg(F.min("b").alias("a"), F.count("*").alias("profiles"))
+    edges = linking.join(materialize(shared.where("profiles > 1")), "session_id").where("a != b")
+    groups = connected_components(edges).withColumnRenamed("node", CUSTOMER)
+    profiles = placed.select(CUSTOMER).distinct().join(groups, CUSTOMER, "left")
+    return profiles.select(
+        CUSTOMER, F.coalesce("component", CUSTOMER).alias("group_id"), F.coalesce("size", F.lit(1)).alias("group_size")
     )

@@ -1,6 +1,7 @@
 """Cheap estimates from mergeable sketches: only summaries of bounded size are shuffled or stored."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,31 +23,34 @@ _MERGE_GROUPS = 64
 
 def distinct_sessions(effects: DataFrame) -> DataFrame:
     """Exact rows and estimated distinct session keys of raw effects, per type and in total."""
-    per_type = effects.groupBy(F.expr("trim(effect_type) AS effect_type")).agg(
-        F.expr("count(*) AS row_count"), _distinct_sketch("session_fk").alias("sketch")
+    per_type = effects.groupBy(F.lit(False).alias("is_total"), F.trim("effect_type").alias("effect_type")).agg(
+        F.count("*").alias("row_count"), _distinct_sketch("session_fk").alias("sketch")
     )
-    overall = per_type.selectExpr(
-        "true AS is_total",
-        "string(NULL) AS effect_type",
-        "coalesce(sum(row_count), 0) AS row_count",
-        "hll_union_agg(sketch) AS sketch",
+    overall = per_type.agg(
+        F.lit(True).alias("is_total"),
+        F.zeroifnull(F.sum("row_count")).alias("row_count"),
+        F.hll_union_agg("sketch").alias("sketch"),
     )
-    both = overall.unionByName(per_type.selectExpr("false AS is_total", "*"))
-    return both.selectExpr("* EXCEPT (sketch)", "hll_sketch_estimate(sketch) AS session_estimate")
+    both = per_type.unionByName(overall, allowMissingColumns=True)
+    return both.withColumn("session_estimate", F.hll_sketch_estimate("sketch")).drop("sketch")
 
 
 def daily_reach(sessions: DataFrame) -> DataFrame:
     """One sketch of the customers with a session per day and channel."""
-    visits = sessions.selectExpr("to_date(created_at) AS day", "channel", CUSTOMER).dropna()
+    visits = sessions.select(F.to_date("created_at").alias("day"), "channel", CUSTOMER).dropna()
     return visits.groupBy("day", "channel").agg(_distinct_sketch(CUSTOMER).alias("sketch"))
 
 
 def rolling_reach(daily: DataFrame, dim_date: DataFrame, days: int = 28) -> DataFrame:
     """Distinct customers per calendar day and over the last `days`, from `daily_reach` alone."""
-    spread = daily.selectExpr("*", f"explode(sequence(day, date_add(day, {days - 1}))) AS full_date")
-    estimates = spread.groupBy("full_date", "channel").agg(
-        F.expr("hll_sketch_estimate(hll_union_agg(if(day = full_date, sketch, NULL))) AS customers_1d"),
-        F.expr(f"hll_sketch_estimate(hll_union_agg(sketch)) AS customers_{days}d"),
+    of_same_day = F.when(F.col("day") == F.col("full_date"), F.col("sketch"))
+    estimates = (
+        daily.withColumn("full_date", F.explode(F.sequence("day", F.date_add("day", days - 1))))
+        .groupBy("full_date", "channel")
+        .agg(
+            F.hll_sketch_estimate(F.hll_union_agg(of_same_day)).alias("customers_1d"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(f"customers_{days}d"),
+        )
     )
     return dim_date.select("full_date", each_channel()).join(estimates, ["full_date", "channel"], "left").fillna(0)
 
@@ -56,16 +60,17 @@ def order_quantiles(sessions: DataFrame, period: Period = DEFAULT_PERIOD) -> Dat
 
     The sketch holds whole cents rather than doubles, so each result is a total that really occurs.
     """
-    orders = sessions.where(is_closed()).where(f"total_usd IS NOT NULL AND {period.covers('created_at')}")
+    orders = sessions.where(is_closed() & F.isnotnull("total_usd")).where(period.covers("created_at"))
     sketches = orders.groupBy(store_key().alias(STORE)).agg(
-        F.expr("count(*) AS order_count"),
-        F.expr(f"kll_sketch_agg_bigint(bigint(total_usd * 100), {_RANK_SKETCH_SIZE}) AS sketch"),
+        F.count("*").alias("order_count"),
+        F.kll_sketch_agg_bigint(F.expr("bigint(total_usd * 100)"), _RANK_SKETCH_SIZE).alias("sketch"),
     )
-    percentiles = (
-        f"CAST(kll_sketch_get_quantile_bigint(sketch, {percent / 100}D) * 0.01 AS {MONEY}) AS p{percent}_usd"
-        for percent in (50, 90, 99)
-    )
-    return sketches.selectExpr(STORE, "order_count", *percentiles)
+
+    def percentile(percent: int) -> Column:
+        cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100))
+        return (cents * F.lit(Decimal("0.01"))).cast(MONEY).alias(f"p{percent}_usd")
+
+    return sketches.select(STORE, "order_count", *map(percentile, (50, 90, 99)))
 
 
 def hot_keys(rows: DataFrame, columns: tuple[str, ...], share: float = 0.001) -> DataFrame:
@@ -74,22 +79,23 @@ def hot_keys(rows: DataFrame, columns: tuple[str, ...], share: float = 0.001) ->
     A frequent-items sketch overcounts by less than a quarter of that share. Reporting from three
     quarters of it therefore misses no such value and names none that is below half the share.
     """
-    tracked = math.ceil(12 / share)
-    cells = rows.select(*columns, (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
-    partial = (
-        cells.unpivot("merge_group", list(columns), "key_column", "key_value")
+    tracked = F.lit(math.ceil(12 / share))
+    accumulated = F.call_function("approx_top_k_accumulate", "key_value", tracked)
+    combined = F.call_function("approx_top_k_combine", "sketch", tracked)
+    estimated = F.call_function("approx_top_k_estimate", "sketch", tracked)
+    return (
+        rows.select(*columns, (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .unpivot("merge_group", list(columns), "key_column", "key_value")
         .groupBy("key_column", "merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(key_value, {tracked}) AS sketch"), F.expr("count(*) AS row_count"))
-    )
-    merged = partial.groupBy("key_column").agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(row_count) AS row_count")
-    )
-    found = merged.selectExpr("key_column", "row_count", f"inline(approx_top_k_estimate(sketch, {tracked}))")
-    return found.where(f"item IS NOT NULL AND count >= row_count * {0.75 * share}").selectExpr(
-        "key_column", "item AS key_value", "count AS row_estimate"
+        .agg(accumulated.alias("sketch"), F.count("*").alias("row_count"))
+        .groupBy("key_column")
+        .agg(combined.alias("sketch"), F.sum("row_count").alias("row_count"))
+        .select("key_column", "row_count", F.inline(estimated).alias("key_value", "row_estimate"))
+        .where(F.isnotnull("key_value") & (F.col("row_estimate") >= F.col("row_count") * (0.75 * share)))
+        .drop("row_count")
     )
 
 
 def _distinct_sketch(column: str) -> Column:
     """Values are hashed first, because the sketch would skip empty text."""
-    return F.expr(f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {_REGISTER_BITS})")
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _REGISTER_BITS)

@@ -1,31 +1,38 @@
-"""The headline figures by month, day and store, and as they were known at earlier dates."""
+"""The headline figures by month, day and store, and as they were known at earlier dates.
+
+`month` is the month of the year, so the monthly reports take a fact of at most one year.
+"""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import retail
 from tillhouse.functions.money import TOTAL, total_or_zero
-from tillhouse.functions.retail import STORE, each_channel
-from tillhouse.functions.times import month_of_key
+from tillhouse.functions.parsing import parsed_once
+from tillhouse.functions.retail import STORE, each_channel, effect_discount, is_discount
+from tillhouse.functions.times import month_of_key, time_literal
+from tillhouse.operators.latest import latest_per_key_as_of
 from tillhouse.period import DEFAULT_PERIOD, Period
 from tillhouse.plans import silver
 from tillhouse.plans.gold import KPI_AMOUNTS, KPI_COUNTS, fact_orders, kpis, summed_kpis
+from tillhouse.schemas import EFFECTS, SESSIONS
+
+# What each column of the bridge adds up.
+_BRIDGE = {
+    "gmv": "if(state = 'closed', total_usd, NULL)",
+    "discount": "discount_amount_usd",
+    "discount_not_closed": "if(state = 'closed', NULL, discount_amount_usd)",
+    "discount_without_total": "if(state = 'closed' AND total_usd IS NULL, discount_amount_usd, NULL)",
+    "discount_realised": "if(state = 'closed' AND total_usd IS NOT NULL, discount_amount_usd, NULL)",
+    "net": "net_revenue",
+}
 
 
 def kpi_bridge(fact: DataFrame) -> DataFrame:
     """Per month, the discount split into the part that lowered net revenue and the two that did not."""
-    parts = {
-        "gmv": "if(state = 'closed', total_usd, NULL)",
-        "discount": "discount_amount_usd",
-        "discount_not_closed": "if(state = 'closed', NULL, discount_amount_usd)",
-        "discount_without_total": "if(state = 'closed' AND total_usd IS NULL, discount_amount_usd, NULL)",
-        "discount_realised": "if(state = 'closed' AND total_usd IS NOT NULL, discount_amount_usd, NULL)",
-        "net": "net_revenue",
-    }
-    sums = (total_or_zero(F.expr(amount)).alias(name) for name, amount in parts.items())
+    sums = (total_or_zero(F.expr(amount)).alias(name) for name, amount in _BRIDGE.items())
     return fact.groupBy(month_of_key().alias("month")).agg(*sums)
 
 
@@ -41,7 +48,10 @@ def kpi_cube(fact: DataFrame) -> DataFrame:
 
 
 def daily_kpis(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """The figures of every calendar day and channel, with net revenue to date and over seven days."""
+    """The figures of every calendar day and channel, with net revenue to date and over seven days.
+
+    The fact is summed per day first, so the windows see the calendar and not the orders.
+    """
     grid = dim_date.select("date_key", "full_date", each_channel())
     days = grid.join(kpis(fact, "date_key", "channel"), ["date_key", "channel"], "left").fillna(0)
     by_day = Window.partitionBy("channel").orderBy("full_date")
@@ -56,34 +66,24 @@ def daily_kpis(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def restated_kpis(
-    sessions: DataFrame, effects: DataFrame, cut_offs: Sequence[date], period: Period = DEFAULT_PERIOD
+    raw_sessions: DataFrame, raw_effects: DataFrame, closes: Sequence[date], period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """The monthly figures from the raw rows loaded before each cut-off, and the change in net.
+    """The monthly figures from the raw rows loaded before each of the days `closes`, and the change in net.
 
-    Bronze is shuffled once for all cut-offs: a row survives among those loaded between the same
-    two cut-offs, and then counts until a later survivor takes over.
+    Bronze is scanned and shuffled once for all of these days together.
     """
-    cut_offs = sorted(cut_offs)
-    reports = silver.latest_reports(_with_first_close(sessions, cut_offs), within=("close",))
-    clean = silver.typed_reports(reports).select(
-        "session_id", "close", "created_at", "state", "channel", STORE, "number_of_cart_items", "total_usd"
-    )
-    counted = silver.latest_effects(_with_first_close(effects.where(retail.is_discount()), cut_offs), within=("close",))
-    amounts = counted.select(
-        F.col("session_fk").alias("session_id"), "close", "effect_type", retail.effect_discount().alias("amount")
+    closes = sorted(closes)
+    cut_offs = [time_literal(datetime.combine(day, time.min)) for day in closes]
+    reports = latest_per_key_as_of(silver.admitted(raw_sessions, SESSIONS), ["session_id"], "_load_ts", cut_offs)
+    sessions = (
+        silver.typed_reports(reports)
+        .join(_discounts_as_of(raw_effects, cut_offs), "session_id", "left")
+        .withColumn("discount_amount_usd", F.get("discounts", "cut_off"))
     )
-    discounts = (
-        _at_each_close(amounts, ["session_id", "effect_type"], len(cut_offs))
-        .groupBy("session_id", "close")
-        .agg(F.expr("sum(amount) AS discount_amount_usd"))
-    )
-    reporting = silver.with_metrics(
-        _at_each_close(clean, ["session_id"], len(cut_offs)).join(discounts, ["session_id", "close"], "left")
-    )
-    monthly = kpis(fact_orders(reporting, period, carry=("close",)), "close", month_of_key().alias("month"))
-    previous_net = F.max("net").over(Window.partitionBy("month").orderBy("close").rangeBetween(-1, -1))
-    return monthly.select(
-        F.get(F.lit(cut_offs), "close").alias("as_of"),
+    fact = fact_orders(parsed_once(silver.with_metrics(sessions), "created_at"), period, carry=("cut_off",))
+    previous_net = F.max("net").over(Window.partitionBy("month").orderBy("cut_off").rangeBetween(-1, -1))
+    return kpis(fact, "cut_off", month_of_key().alias("month")).select(
+        F.get(F.lit(closes), "cut_off").alias("as_of"),
         "month",
         *KPI_COUNTS,
         *KPI_AMOUNTS,
@@ -91,14 +91,9 @@ def restated_kpis(
     )
 
 
-def _with_first_close(raw: DataFrame, cut_offs: Sequence[date]) -> DataFrame:
-    """Add `close`, the position of the first cut-off that knows a row; later rows fall out."""
-    passed = " + ".join(f"int(_load_ts >= TIMESTAMP_NTZ '{day}')" for day in cut_offs)
-    return raw.where(f"_load_ts < TIMESTAMP_NTZ '{cut_offs[-1]}'").selectExpr("*", f"{passed} AS close")
-
-
-def _at_each_close(survivors: DataFrame, key: list[str], close_count: int) -> DataFrame:
-    """Repeat each survivor for every close at which it is the latest of its key."""
-    superseded_at = F.lead("close", default=close_count).over(Window.partitionBy(*key).orderBy("close"))
-    spans = survivors.withColumn("superseded_at", superseded_at)
-    return spans.withColumn("close", F.expr("explode(sequence(close, superseded_at - 1))")).drop("superseded_at")
+def _discounts_as_of(raw_effects: DataFrame, cut_offs: list[Column]) -> DataFrame:
+    """Per session, the array of its `discounts` as known at each cut-off."""
+    effects = silver.admitted(raw_effects, EFFECTS).where(is_discount())
+    counted = latest_per_key_as_of(effects, ["session_fk", "effect_type"], "_load_ts", cut_offs)
+    sums = (F.sum(F.when(F.col("cut_off") == position, effect_discount())) for position in range(len(cut_offs)))
+    return counted.groupBy(F.col("session_fk").alias("session_id")).agg(F.array(*sums).alias("discounts"))

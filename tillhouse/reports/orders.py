@@ -8,72 +8,77 @@ from tillhouse.functions.parsing import parse_time
 from tillhouse.functions.retail import is_closed
 from tillhouse.functions.times import millis_between
 from tillhouse.operators.latest import top_per_key
-from tillhouse.operators.quantiles import exact_percentiles, histogram
+from tillhouse.operators.quantiles import exact_percentiles
 from tillhouse.period import DEFAULT_PERIOD, Period
 from tillhouse.plans.silver import with_discounts
-from tillhouse.storage.scratch import broadcast_if_small, materialize
+from tillhouse.storage.scratch import materialize
 
-# The bands of discount depth with their inclusive upper bounds; 'negative' and 'excess' lie outside.
-DEPTH_BANDS = {"none": "0", "low": "0.10", "medium": "0.25", "high": "1"}
+# The bands of discount depth; upper bounds are inclusive.
+_DEPTH_BAND = """
+    CASE WHEN discount_depth < 0 THEN 'negative'
+         WHEN discount_depth = 0 THEN 'none'
+         WHEN discount_depth <= 0.10 THEN 'low'
+         WHEN discount_depth <= 0.25 THEN 'medium'
+         WHEN discount_depth <= 1 THEN 'high'
+         ELSE 'excess' END
+"""
 
 
 def depth_bands(fact: DataFrame) -> DataFrame:
     """Per channel and band of discount depth: orders, value, mean basket and exact median total."""
-    bounded = " ".join(f"WHEN discount_depth <= {bound} THEN '{name}'" for name, bound in DEPTH_BANDS.items())
-    band = f"CASE WHEN discount_depth < 0 THEN 'negative' {bounded} ELSE 'excess' END AS depth_band"
     keys = ["channel", "depth_band"]
-    totals = histogram(
-        fact.where("discount_depth IS NOT NULL").selectExpr("*", band),
-        keys,
-        "total_usd",
-        F.expr("sum(discount_amount_usd) AS discount"),
-        F.expr("sum(items) AS items"),
-        F.expr("count(items) AS baskets"),
+    banded = fact.where("discount_depth IS NOT NULL").withColumn("depth_band", F.expr(_DEPTH_BAND))
+    orders = materialize(banded.select(*keys, "total_usd", "discount_amount_usd", "items"))
+    figures = orders.groupBy(keys).agg(
+        F.count("*").alias("order_count"),
+        total("total_usd").alias("gmv"),
+        total("discount_amount_usd").alias("discount"),
+        F.avg("items").alias("mean_items"),
     )
-    figures = totals.groupBy(*keys).agg(
-        F.expr("sum(frequency) AS order_count"),
-        total(F.expr("total_usd * frequency")).alias("gmv"),
-        total("discount").alias("discount"),
-        F.expr("try_divide(sum(items), sum(baskets)) AS mean_items"),
-    )
-    return figures.join(exact_percentiles(totals, keys, "total_usd", {"median_total_usd": 50}), keys)
+    return figures.join(exact_percentiles(orders, keys, "total_usd", {"median_total_usd": 50}), keys)
 
 
 def closing_times(sessions: DataFrame) -> DataFrame:
     """Exact percentiles of the milliseconds until a session was closed or cancelled, per channel.
 
-    `sessions` are clean sessions that carry `closedat` and `cancelledat`.
+    `sessions` are clean sessions that carry `closedat` and `cancelledat`. A duration is unusable
+    if either end is unknown or it is negative.
     """
-    ended = (
+    keys = ["channel", "state"]
+    ended = materialize(
         sessions.where("state IN ('closed', 'cancelled')")
-        .selectExpr("*", "if(state = 'closed', closedat, cancelledat) AS ended")
+        .withColumn("ended", F.expr("if(state = 'closed', closedat, cancelledat)"))
         .withColumn("ended_at", parse_time("ended"))
-        .withColumn("elapsed", millis_between("created_at", "ended_at"))
+        .select(*keys, millis_between("created_at", "ended_at").alias("duration"))
     )
-    keys = ["channel", "state"]
-    durations = histogram(ended.selectExpr(*keys, "if(elapsed >= 0, elapsed, NULL) AS duration"), keys, "duration")
-    counts = durations.groupBy(*keys).agg(
-        F.expr("sum(frequency) AS session_count"), F.expr("sum(if(duration IS NULL, frequency, 0)) AS unusable_count")
+    counts = ended.groupBy(keys).agg(
+        F.count("*").alias("session_count"),
+        F.count_if(F.expr("duration IS NULL OR duration < 0")).alias("unusable_count"),
     )
-    percentiles = exact_percentiles(durations, keys, "duration", {"p50_ms": 50, "p90_ms": 90, "p99_ms": 99})
-    return counts.join(percentiles, keys, "left")
+    percents = {"p50_ms": 50, "p90_ms": 90, "p99_ms": 99}
+    return counts.join(exact_percentiles(ended.where("duration >= 0"), keys, "duration", percents), keys, "left")
 
 
 def audit_sample(
     sessions: DataFrame, raw_effects: DataFrame, period: Period = DEFAULT_PERIOD, size: int = 25, salt: str = "audit:"
 ) -> DataFrame:
-    """Per month and channel, the closed orders whose salted id has the smallest SHA-256 digest.
+    """Per month and channel, the `size` closed orders whose salted id has the smallest SHA-256 digest.
 
     Anyone can draw the same sample again. `weight` is the number of orders that each one stands
     for. Discounts are worked out only for the orders drawn.
     """
     stratum = ["month_start", "channel"]
-    orders = sessions.where(is_closed()).where(period.covers("created_at"))
-    orders = orders.selectExpr("*", "trunc(to_date(created_at), 'month') AS month_start")
-    weights = orders.groupBy(*stratum).agg(F.expr(f"count(*) / least(count(*), {size}) AS weight"))
-    drawn = top_per_key(orders, stratum, [F.sha2(F.concat(F.lit(salt), "session_id"), 256)], size)
-    drawn = materialize(drawn.join(weights, stratum))
-    their_keys = broadcast_if_small(drawn.selectExpr("session_id AS session_fk"))
-    return with_discounts(drawn, raw_effects.join(their_keys, "session_fk", "left_semi")).selectExpr(
-        "session_id", "month(month_start) AS month", "channel", "total_usd", "discount_amount_usd", "weight"
+    orders = (
+        sessions.where(is_closed())
+        .where(period.covers("created_at"))
+        .withColumn("month_start", F.trunc(F.to_date("created_at"), "month"))
+        .select("session_id", "state", "total_usd", *stratum)
+    )
+    weights = orders.groupBy(stratum).agg((F.count("*") / F.least(F.count("*"), F.lit(size))).alias("weight"))
+    digest = F.sha2(F.concat(F.lit(salt), "session_id"), 256)
+    drawn = materialize(top_per_key(orders, stratum, [digest], size).join(weights, stratum))
+    # At most `size` keys per month and channel.
+    their_keys = F.broadcast(drawn.selectExpr("session_id AS session_fk"))
+    return with_discounts(drawn, raw_effects.join(their_keys, "session_fk", "left_semi")).select(
+        "session_id", F.month("month_start").alias("month"), "channel", "total_usd", "discount_amount_usd", "weight"
     )

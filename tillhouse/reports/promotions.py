@@ -1,5 +1,8 @@
 """Promotion reports, from single effects rather than from the summary per session."""
 
+import math
+from fractions import Fraction
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +19,14 @@ def promotion_performance(details: DataFrame, sessions: DataFrame, period: Perio
     Effects are summed per session and promotion before the join, so a session counts once per
     promotion and a hot session brings no more rows than there are promotions.
     """
-    reached = details.groupBy("session_id", "name").agg(
-        F.expr("count(*) AS effects"), F.expr("sum(discount_usd) AS given")
-    )
     return (
-        reached.join(sessions.where(period.covers("created_at")), "session_id")
+        details.groupBy("session_id", "name")
+        .agg(F.count("*").alias("effects"), F.sum("discount_usd").alias("given"))
+        .join(sessions.where(period.covers("created_at")), "session_id")
         .groupBy("name")
         .agg(
-            F.expr("sum(effects) AS effect_count"),
-            F.expr("count(*) AS session_count"),
+            F.sum("effects").alias("effect_count"),
+            F.count("*").alias("session_count"),
             F.count_if(is_closed()).alias("closed_count"),
             total_or_zero(if_closed("total_usd")).alias("gmv"),
             total_or_zero(if_closed("given")).alias("discount"),
@@ -32,27 +34,34 @@ def promotion_performance(details: DataFrame, sessions: DataFrame, period: Perio
     )
 
 
-def frequent_sets(details: DataFrame, min_percent: int = 1, min_sessions: int = 5) -> DataFrame:
+def frequent_sets(details: DataFrame, min_share: Fraction = Fraction(1, 100), min_sessions: int = 5) -> DataFrame:
     """The sets of two or more promotions that often fire in one session, with their lift.
 
-    A rare promotion is in no frequent set, so only frequent ones enter the baskets. That bounds
-    every basket, a hot session's included, by the number of frequent promotions.
+    A session's promotions are its basket. A rare promotion is in no frequent set, so only frequent
+    ones enter the baskets. That bounds every basket, a hot session's included, by their number.
     """
     members = materialize(details.select("session_id", "name").dropna().distinct())
     basket_count = members.select("session_id").distinct().count()
-    threshold = max(min_sessions, -(-basket_count * min_percent // 100))
-    singles = materialize(members.groupBy("name").agg(F.expr("count(*) AS baskets")).where(f"baskets >= {threshold}"))
-    singles = broadcast_if_small(singles)
-    baskets = materialize(
-        members.join(singles, "name", "left_semi").groupBy("session_id").agg(F.collect_list("name").alias("items")).select("items")
+    threshold = max(min_sessions, math.ceil(basket_count * min_share))
+    singles = members.groupBy("name").agg(F.count("*").alias("baskets"))
+    singles = broadcast_if_small(singles.where(F.col("baskets") >= threshold))
+
+    sets = _sets_in_baskets(members.join(singles, "name", "left_semi"), threshold)
+    share_by_chance = F.product(F.col("baskets") / basket_count)
+    return (
+        sets.withColumn("name", F.explode("names"))
+        .join(singles, "name")
+        .groupBy("names", F.size("names").alias("set_size"), "session_count")
+        .agg((F.col("session_count") / basket_count / share_by_chance).alias("lift"))
     )
+
+
+def _sets_in_baskets(members: DataFrame, threshold: int) -> DataFrame:
+    """The `names` of two or more members that at least `threshold` sessions share, by FP-growth."""
+    baskets = members.groupBy("session_id").agg(F.collect_list("name").alias("items"))
+    baskets = materialize(baskets.select("items").where("size(items) >= 2"))
     # FP-growth takes a share and rounds it up to a count; half a basket less lands on the threshold.
     support = min(1.0, (threshold - 0.5) / max(baskets.count(), 1))
-    found = FPGrowth(minSupport=support).fit(baskets).freqItemsets.where("size(items) >= 2")
-    per_member = found.selectExpr("sort_array(items) AS names", "freq AS session_count", "explode(items) AS name")
-    expected_share = F.product(F.col("baskets") / basket_count)
-    return (
-        per_member.join(singles, "name")
-        .groupBy("names", F.expr("size(names) AS set_size"), "session_count")
-        .agg((F.col("session_count") / basket_count / expected_share).alias("lift"))
-    )
+    found = FPGrowth(minSupport=support).fit(baskets).freqItemsets
+    frequent = found.where((F.size("items") >= 2) & (F.col("freq") >= threshold))
+    return frequent.select(F.sort_array("items").alias("names"), F.col("freq").alias("session_count"))

@@ -1,6 +1,6 @@
 """Store reports. The fact is always summed per store first, so windows see stores, not orders."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import TOTAL, total_or_zero
@@ -15,7 +15,7 @@ _THRESHOLD_SLACK = 1 + 1e-12
 def monthly_ranking(fact: DataFrame) -> DataFrame:
     """Per month, each store's net revenue with its rank, its share and its change from last month."""
     months = (
-        fact.where(F.col(STORE).isNotNull())
+        fact.where(F.isnotnull(STORE))
         .groupBy(F.expr("date_key div 10000 AS year"), month_of_key().alias("month"), STORE)
         .agg(total_or_zero("net_revenue").alias("net"))
     )
@@ -31,21 +31,21 @@ def monthly_ranking(fact: DataFrame) -> DataFrame:
     )
 
 
-def store_days(fact: DataFrame, amount: str, name: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """For each store and every day of the period, its `row_count` and the sum of the SQL `amount`."""
-    sparse = (
-        fact.where(F.col(STORE).isNotNull())
-        .groupBy(STORE, "date_key")
-        .agg(F.struct(F.expr("count(*) AS row_count"), total_or_zero(F.expr(amount)).alias("amount")).alias("figures"))
-    )
-    # One entry per calendar day at most.
+def store_days(fact: DataFrame, amount: Column | str, name: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """For each store and every day of the period, its `row_count` and, as `name`, the sum of `amount`."""
+    figures = F.struct(F.count("*").alias("row_count"), total_or_zero(amount).alias("amount"))
+    # The map has one entry per calendar day at most.
     by_day = F.map_from_entries(F.collect_list(F.struct(date_of_key(), "figures")))
-    dense = sparse.groupBy(STORE).agg(by_day.alias("by_day")).selectExpr("*", f"explode({period.days()}) AS full_date")
-    return dense.selectExpr(
-        STORE,
-        "full_date",
-        "coalesce(by_day[full_date].row_count, 0) AS row_count",
-        f"coalesce(by_day[full_date].amount, 0) AS {name}",
+    that_day = F.try_element_at("by_day", "full_date")
+    return (
+        fact.where(F.isnotnull(STORE))
+        .groupBy(STORE, "date_key")
+        .agg(figures.alias("figures"))
+        .groupBy(STORE)
+        .agg(by_day.alias("by_day"))
+        .withColumn("full_date", F.explode(F.expr(period.days())))
+        .withColumns({"row_count": F.zeroifnull(that_day["row_count"]), name: F.zeroifnull(that_day["amount"])})
+        .drop("by_day")
     )
 
 

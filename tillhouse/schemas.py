@@ -10,13 +10,18 @@ TIME = "timestamp_ntz"
 
 MAX_STATE_LENGTH = 20
 
-LINEAGE_FIELDS = (Field("_file_name", max_length=260), Field("_load_ts", TIME, required=True))
+FILE_FIELD = Field("_file_name", max_length=260)
+LOAD_FIELD = Field("_load_ts", TIME, required=True)
 SOURCE_LOAD_FIELD = Field("_src_load_ts", TIME, required=True)
 
 
 @dataclass(frozen=True)
 class Feed:
-    """One of the two all-text exports of the promotion service."""
+    """One of the two all-text exports of the promotion service.
+
+    `stem` starts the names of its files and tables. `unbounded_in_stage` names the fields whose
+    limit only bronze enforces, so that a staged delivery may break it.
+    """
 
     name: str
     stem: str
@@ -36,7 +41,12 @@ class Feed:
     @property
     def raw(self) -> Table:
         """The bronze table: the feed's text as sent, with file name and load time."""
-        return Table(f"{self.stem}_raw", self.fields + LINEAGE_FIELDS)
+        return Table(f"{self.stem}_raw", (*self.fields, FILE_FIELD, LOAD_FIELD))
+
+    @property
+    def survivor_fields(self) -> tuple[Field, ...]:
+        """What must be kept of a raw row for it to compete with later ones."""
+        return (*self.fields, LOAD_FIELD)
 
 
 # The fields of both feeds in file order, with their limits in characters.

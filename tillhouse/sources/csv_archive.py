@@ -19,12 +19,14 @@ def restore_files(archive: DataFrame, folder: str, subfolders: Mapping[str, Colu
     `subfolders` are named expressions over `file_name` that sort the files into further folders.
     """
     subfolders = dict(subfolders or {})
-    header = F.expr(r"max(if(record_no = 1, replace(record_text, '\n', ' '), '')) AS record_text")
-    headers = archive.groupBy("file_name").agg(header)
+    header_line = F.expr(r"if(record_no = 1, replace(record_text, '\n', ' '), '')")
+    headers = archive.groupBy("file_name").agg(F.max(header_line).alias("record_text"))
     records = data_records(archive).unionByName(headers, allowMissingColumns=True).withColumns(subfolders)
     order = [*subfolders, "file_name", F.asc_nulls_first("record_no"), "record_id"]
+    # Opening files takes time however small they are, so the writers are not coalesced by size.
+    writers = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        records.repartitionByRange(*order)
+        records.repartitionByRange(writers, *order)
         .sortWithinPartitions(*order)
         .select(*subfolders, "file_name", "record_text")
         .write.partitionBy(*subfolders, "file_name")

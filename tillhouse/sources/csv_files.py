@@ -2,8 +2,8 @@
 
 Spark's `multiLine` option gives each file to a single task. Here files are read as plain lines,
 block by block, and only the lines of multi-line records are shuffled and put together again. Such
-a record starts on a line with an odd number of quotes and ends on the next one, so counting those
-lines from the start of the file tells exactly which lines belong together.
+a record starts on a line with an odd number of quotes and ends on the next one, so counting these
+*odd lines* from the start of the file tells exactly which lines belong together.
 
 A file is either a plain file or a folder `file_name=<name>` that holds it in consecutive parts.
 """
@@ -11,11 +11,12 @@ A file is either a plain file or a folder `file_name=<name>` that holds it in co
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.storage.scratch import broadcast_if_small, materialize
+from tillhouse.storage.scratch import Scratch
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _LINE_COLUMNS = ("_metadata.file_path AS path", "_metadata.file_block_start AS block_start", "value AS line")
 _BLOCK = ["path", "block_start"]
+_RECORD_COLUMNS = ["file_name", "line_no", "record_text"]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -28,76 +29,76 @@ def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.options(**_TEXT_OPTIONS).text(folder).selectExpr(*_LINE_COLUMNS)
 
 
-def assemble_records(lines: DataFrame, max_line_feeds: int, spark: SparkSession | None = None) -> DataFrame:
+def assemble_records(lines: DataFrame, max_lines: int, scratch: Scratch) -> DataFrame:
     """Turn freshly read `lines` into `file_name`, `line_no` and `record_text`, one row per record.
 
-    Line 1 is the header, whatever it holds. A quote that stays open over more than
-    `max_line_feeds` lines cannot be part of a sound record. Its lines are passed on one by one,
-    where the unbalanced quote shows as a fault, rather than gathered into one boundless value.
+    Line 1 is the header, whatever it holds. A quote that stays open for more than `max_lines` lines
+    cannot be part of a sound record. Its text is passed on in pieces, of which at least one is still
+    too long, rather than gathered into one boundless value.
     """
-    lines = _numbered(lines, spark)
-    odd = "line_no > 1 AND odd_quotes"
-    ends = materialize(_paired(lines.where(odd)))
-    spans = (
-        ends.groupBy("file_name", "span")
-        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
-        .where(f"last_line - first_line BETWEEN 2 AND {max_line_feeds}")
-    )
-    inside = materialize(
-        spans.selectExpr("file_name", "span", "explode(sequence(first_line + 1, last_line - 1)) AS line_no")
-    )
-    even = lines.where(f"NOT ({odd})").select("file_name", "line_no", "line")
-    single = even.join(inside, ["file_name", "line_no"], "left_anti").withColumnRenamed("line", "record_text")
-    return single.unionByName(_joined(ends.unionByName(even.join(inside, ["file_name", "line_no"]))))
+    # Staged first, because neither blocks nor counters need be the same in a second scan.
+    lines = _placed_in_files(scratch.materialize(_counted_in_task(lines)), scratch)
+    is_piece = F.expr("line_no > 1 AND (is_odd OR odd_before % 2 = 1)")
+    pieces = lines.where(is_piece).selectExpr(*_RECORD_COLUMNS, "odd_before div 2 AS span", "1 AS line_count")
+    runs = _concatenated(pieces, run=F.floor(F.col("line_no") / (max_lines + 1)))
+    records = _concatenated(runs, run=F.when(F.col("line_count") > max_lines, F.col("run")))
+    return lines.where(~is_piece).select(_RECORD_COLUMNS).union(scratch.materialize(records.select(_RECORD_COLUMNS)))
 
 
-def _numbered(lines: DataFrame, spark: SparkSession | None) -> DataFrame:
-    """Number the lines of each file without shuffling them, from one summary row per block.
+def _counted_in_task(lines: DataFrame) -> DataFrame:
+    """Add `is_odd`, and how many lines and odd lines the task has read before each one.
 
-    The lines are written down first, because neither the blocks nor the ids that count up within
-    them need be the same when the files are scanned a second time.
+    Every `monotonically_increasing_id` is a counter of its own that advances only when it is
+    evaluated. One in each branch of a condition gives a running count without sorting anything.
     """
-    lines = materialize(
-        lines.selectExpr(
-            "*",
-            "monotonically_increasing_id() AS line_id",
-            """(octet_length(line) - octet_length(replace(line, '"'))) & 1 = 1 AS odd_quotes""",
-        ),
-        spark,
+    counter = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
+    return (
+        lines.selectExpr("*", """(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1 AS is_odd""")
+        .selectExpr("*", f"{counter} AS lines_read", f"if(is_odd, {counter}, {counter}) AS alike_read")
+        .selectExpr("* EXCEPT (alike_read)", "if(is_odd, alike_read, lines_read - alike_read) AS odd_read")
     )
+
+
+def _placed_in_files(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Turn the counts per task into `line_no` and `odd_before` per file, from one summary row per block."""
     blocks = lines.groupBy(*_BLOCK).agg(
-        F.expr("count(*) AS line_count"),
-        F.expr("count_if(odd_quotes) AS odd_count"),
-        F.expr("min(line_id) AS first_id"),
-        F.expr("int(min_by(odd_quotes, line_id)) AS first_is_odd"),
+        F.count("*").alias("line_count"),
+        F.count_if("is_odd").alias("odd_count"),
+        F.min("lines_read").alias("lines_read"),
+        F.min("odd_read").alias("odd_read"),
+        F.min_by("is_odd", "lines_read").cast("int").alias("first_is_odd"),
     )
-    in_file = "OVER (PARTITION BY file_name ORDER BY length(path), path, block_start)"
-    offsets = blocks.withColumn("file_name", _file_name()).selectExpr(
+    in_file = Window.partitionBy("file_name").orderBy(F.length("path"), *_BLOCK)
+    totals = blocks.withColumn("file_name", _file_name()).select(
+        "*",
+        F.sum("line_count").over(in_file).alias("lines_so_far"),
+        F.sum("odd_count").over(in_file).alias("odd_so_far"),
+        F.first("first_is_odd").over(in_file).alias("odd_headers"),
+    )
+    shifts = totals.selectExpr(
         *_BLOCK,
         "file_name",
-        f"sum(line_count) {in_file} - line_count - first_id + 1 AS id_to_line_no",
-        # Quotes in the header open nothing, so later blocks must not count that line.
-        f"greatest(sum(odd_count) {in_file} - odd_count - first(first_is_odd) {in_file}, 0) AS odd_before",
+        "lines_so_far - line_count - lines_read AS line_shift",
+        # A quote in the header opens nothing, so that line does not count as odd.
+        "odd_so_far - odd_count - odd_read - odd_headers AS odd_shift",
+    )
+    return lines.join(scratch.lookup(shifts).rows, _BLOCK).selectExpr(
+        "file_name",
+        "lines_read + line_shift + 1 AS line_no",
+        "line AS record_text",
+        "is_odd",
+        "odd_read + odd_shift AS odd_before",
     )
-    located = lines.join(broadcast_if_small(materialize(offsets)), _BLOCK)
-    return located.selectExpr("*", "line_id + id_to_line_no AS line_no")
-
-
-def _paired(odd_lines: DataFrame) -> DataFrame:
-    """Give the first and the last line of each multi-line record the same `span` number."""
-    in_block = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("line_no"))
-    span = F.shiftright(F.col("odd_before") + in_block - 1, 1)
-    return odd_lines.select("file_name", span.alias("span"), "line_no", "line")
 
 
-def _joined(pieces: DataFrame) -> DataFrame:
-    """Join the lines of each span; one that was too long to fill in falls apart into its two ends."""
-    spans = pieces.groupBy("file_name", "span").agg(
-        F.expr("sort_array(collect_list(struct(line_no, line AS record_text))) AS pieces"),
-        F.expr("max(line_no) - min(line_no) + 1 = count(*) AS complete"),
+def _concatenated(pieces: DataFrame, run: Column) -> DataFrame:
+    """Join, in line order, the pieces that share their span and their `run`."""
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "record_text")))
+    return pieces.groupBy("file_name", "span", run.alias("run")).agg(
+        F.min("line_no").alias("line_no"),
+        F.sum("line_count").alias("line_count"),
+        F.array_join(in_order["record_text"], "\n").alias("record_text"),
     )
-    whole = r"array(struct(pieces[0].line_no AS line_no, array_join(pieces.record_text, '\n') AS record_text))"
-    return spans.selectExpr("file_name", f"inline(if(complete, {whole}, pieces))")
 
 
 def _file_name() -> Column:

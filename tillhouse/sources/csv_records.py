@@ -3,7 +3,7 @@
 A field is either bare, without quotes or line feeds, or wholly quoted with inner quotes doubled.
 Spark's CSV parser repairs what breaks this rule, such as a stray quote or a record cut off inside
 quotes, even in FAILFAST mode. A load that tolerates no error has to see those faults, so records
-are matched against the rule itself.
+are first matched against the rule itself, and only sound ones are given to the parser.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,47 +11,57 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import Feed
 
-# Possessive throughout: a field of any length is matched without backtracking or recursion.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\n]*+)'
-_LIMITED_FIELD = r'(?:"(?:[^"]|""){{0,{limit}}}+"|[^",\n]{{0,{limit}}}+)'
-
 
 def is_sound(feed: Feed) -> Column:
     """Whether `record_text` holds exactly the feed's fields, each within its limit."""
-    fields = ",".join(_LIMITED_FIELD.format(limit=field.max_length) for field in feed.fields)
-    return _content().rlike(rf"\A{fields}\z")
+    return _has_fields([field.max_length for field in feed.fields])
 
 
-def max_line_feeds(feed: Feed) -> int:
-    """The most line feeds that a sound record can hold: one for every character of every field."""
-    return sum(field.max_length for field in feed.fields)
+def max_lines(feed: Feed) -> int:
+    """The most lines that a sound record can take, if every character of it is a line feed."""
+    return 1 + sum(field.max_length for field in feed.fields)
 
 
 def with_fields(records: DataFrame, feed: Feed) -> DataFrame:
-    """Add the feed's columns. A bare empty field is null, a quoted one is empty text."""
-    text = _content()
-    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    fields = F.when(text.contains('"'), quoted).otherwise(F.split(text, ","))
-    values = (f"{_unquoted(f'get(_fields, {index})')} AS `{name}`" for index, name in enumerate(feed.columns))
-    return records.withColumn("_fields", fields).selectExpr("*", *values).drop("_fields")
+    """Add the feed's columns to sound records. A bare empty field is null, a quoted one is empty text."""
+    # Both markers are longer than any sound value, so no value can be mistaken for them. `from_csv`
+    # needs one to tell null from empty text, and one for U+FFFF, which it would take for a line end.
+    filler = "-" * max(field.max_length for field in feed.fields)
+    null_marker, stand_in = f"<{filler}>", f"[{filler}]"
+    options = {"escape": '"', "charToEscapeQuoteEscaping": '"', "nullValue": null_marker, "emptyValue": ""}
+
+    reserved, replacement = F.lit("\uffff"), F.lit(stand_in)
+    fields = F.from_csv(F.replace(_content(), reserved, replacement), feed.stage.ddl, options)
+    values = {name: F.replace(f"_fields.{name}", replacement, reserved) for name in feed.columns}
+    return records.withColumn("_fields", fields).withColumns(values).drop("_fields")
 
 
 def faulty_records(records: DataFrame, feed: Feed) -> DataFrame:
-    """The records that are not sound, with `reason` and, if a value is too long, `column_name`."""
-    well_formed = _content().rlike(rf"\A{','.join([_FIELD] * len(feed.fields))}\z")
-    too_long = " ".join(f"WHEN length(`{f.name}`) > {f.max_length} THEN '{f.name}'" for f in feed.fields)
-    return with_fields(records.where(~is_sound(feed)), feed).select(
-        *records.columns,
+    """The records that are not sound, with `reason` and, if a value is too long, its `column_name`."""
+    unlimited = [None] * len(feed.fields)
+    well_formed = _has_fields(unlimited)
+    too_long = [
+        F.when(~_has_fields([*unlimited[:place], field.max_length, *unlimited[place + 1 :]]), field.name)
+        for place, field in enumerate(feed.fields)
+    ]
+    return records.where(~is_sound(feed)).select(
+        "*",
         F.when(well_formed, "too_long").otherwise("malformed").alias("reason"),
-        F.when(well_formed, F.expr(f"CASE {too_long} END")).alias("column_name"),
+        F.when(well_formed, F.coalesce(*too_long)).alias("column_name"),
     )
 
 
+def _has_fields(limits: list[int | None]) -> Column:
+    """Whether the record has one well-formed field for each of `limits`, and none is longer."""
+    return _content().rlike(rf"\A{','.join(map(_field_pattern, limits))}\z")
+
+
+def _field_pattern(limit: int | None) -> str:
+    """Possessive throughout, so a field of any length is matched without backtracking or recursion."""
+    repeated = "*+" if limit is None else f"{{0,{limit}}}+"
+    return rf'(?:"(?:[^"]|""){repeated}"|[^",\n]{repeated})'
+
+
 def _content() -> Column:
     """The record without the carriage return of a Windows line ending."""
     return F.expr(r"if(endswith(record_text, '\r'), left(record_text, length(record_text) - 1), record_text)")
-
-
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN startswith({field}, '"') THEN {inner} WHEN {field} != '' THEN {field} END"""

@@ -34,7 +34,7 @@ class Dataset:
 
     def raw_as_stored(self, feed: Feed) -> DataFrame:
         """The same with the schema found in the files, to compare it with the declared one."""
-        return self.spark.read.parquet(self._path(feed.raw.name))
+        return self.spark.read.parquet(self.path(feed.raw.name))
 
     def stage(self, feed: Feed) -> DataFrame:
         """The next delivery of a feed."""
@@ -44,8 +44,8 @@ class Dataset:
         """CSV files of a feed, kept as one row per record."""
         return self._read(f"{feed.name}_csv", ARCHIVE_DDL)
 
-    def _read(self, name: str, ddl: str) -> DataFrame:
-        return self.spark.read.schema(ddl).parquet(self._path(name))
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def _read(self, table: str, ddl: str) -> DataFrame:
+        return self.spark.read.schema(ddl).parquet(self.path(table))

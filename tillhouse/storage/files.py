@@ -14,6 +14,10 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The path with its scheme, which means the same from any working directory."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -21,20 +25,9 @@ class Location:
         """The entries directly inside this folder."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
-    def size(self) -> int:
-        """The bytes in all files below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self, label: str) -> str:
-        """Create a new folder inside this one that lasts until the Spark application ends."""
-        folder = Location(self.spark, f"{self.path.rstrip('/')}/{label}-{uuid4().hex}")
-        folder.make_folder()
-        folder._fs.deleteOnExit(folder._path)
-        return folder.path
-
     def move_to(self, target: str) -> None:
         """Rename this file or folder; `target` must not exist."""
         destination = Location(self.spark, target)
@@ -57,3 +50,19 @@ class Location:
         finally:
             stream.close()
         draft.move_to(self.path)
+
+
+class TemporaryFolder(Location):
+    """A newly made folder inside `parent` that lasts until the Spark application ends at most.
+
+    Folders of this kind are the only thing that the library ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/tillhouse-{uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -1,14 +1,22 @@
 """Row-level changes to a sliced table that rewrite only the slices concerned."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import week_key_sql
 from tillhouse.storage.store import Draft
 from tillhouse.storage.table import Table
 
 
+def sliced_by_week(table: Table, time: str) -> Table:
+    """`table` laid out for merges. Corrections follow within weeks, so older slices are left alone."""
+    return replace(table, slice_by=week_key_sql(time))
+
+
 class Match:
-    """The stored rows that meet a row of `probe`, found so that they can be replaced.
+    """The stored rows that meet a row of `probe`, found so that they can be read and replaced.
 
     `on` may name the two sides as `stored` and `probe`; by default rows meet on the table's key,
     null equalling null. Finding them scans only the columns that `on` and the slicing use. `probe`
@@ -20,33 +28,32 @@ class Match:
         self._table = table
         self._probe = probe.alias("probe")
         self._on = _same_key(table) if on is None else on
-        self.slices = self._find_slices()
-        self._candidates = draft.read(table, self.slices)
+        self._folders = self._find_folders()
+        self._candidates = draft.read(table, self._folders)
 
     @property
     def rows(self) -> DataFrame:
+        """The matched rows as they were stored when the match was made."""
         return self._join(self._candidates, "left_semi")
 
     def replace_with(self, rows: DataFrame) -> None:
         """Remove the matched rows from the draft and add `rows`."""
         retained = self._join(self._candidates, "left_anti")
-        self._draft.replace_slices(self._table, self.slices, rows, retained)
+        self._draft.rewrite(self._table, self._folders, rows, retained)
 
-    def _find_slices(self) -> set[int]:
-        """At most one number per calendar day comes back, whatever the size of the table."""
+    def _find_folders(self) -> list[str]:
+        """Slices are calendar keys, so at most one number per day is collected at any table size."""
         if not self._draft.folders(self._table):
-            return set()
+            return []
+        if not self._draft.is_sliced_like(self._table):
+            raise ValueError(f"{self._table.name} is not stored in the slices that a merge needs")
         matched = self._join(self._draft.read(self._table), "left_semi")
-        return {row[0] for row in matched.selectExpr(self._table.slice_by).distinct().collect()}
+        slices = {key for (key,) in matched.selectExpr(self._table.slice_by).distinct().collect()}
+        return self._draft.folders(self._table, slices)
 
     def _join(self, stored: DataFrame, how: str) -> DataFrame:
         return stored.alias("stored").join(self._probe, self._on, how)
 
 
-def upsert(draft: Draft, table: Table, rows: DataFrame) -> None:
-    """Insert materialized `rows`, replacing the stored rows that have the same key."""
-    Match(draft, table, rows).replace_with(rows)
-
-
 def _same_key(table: Table) -> Column:
     return F.expr(" AND ".join(f"stored.`{name}` <=> probe.`{name}`" for name in table.key))

@@ -1,34 +1,73 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from typing import NamedTuple, Self
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.storage.files import Location
+from tillhouse.storage.files import TemporaryFolder
 
-BROADCAST_ROW_LIMIT = 1_000_000
+# Rows are measured as JSON text, which is close to what they take up in a join's hash table.
+BROADCAST_LIMIT_BYTES = 128 * 2**20
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new empty folder under `spark.checkpoint.dir`, removed when the application ends."""
-    return Location(spark, _shared_folder(spark)).make_temporary_folder(f"tillhouse-{label}")
+class Lookup(NamedTuple):
+    """Materialized `rows` to join against. They are marked for broadcast only if `is_small`."""
 
+    rows: DataFrame
+    is_small: bool
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once and read them back, in `spark` if another session is to use them.
 
-    This cuts the lineage, and gives the optimizer a true size to choose join strategies by.
+class Scratch:
+    """A new folder under `spark.checkpoint.dir`.
+
+    As a context manager it is removed at the end of the block; otherwise when the application ends.
     """
-    spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folder = TemporaryFolder(spark, _shared_folder(spark))
+        self.path = self._folder.path
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._folder.remove()
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once and read them back.
+
+        This cuts the lineage, and gives the optimizer a true size to choose join strategies by.
+        """
+        folder = f"{self.path}/{uuid4().hex}"
+        rows.write.parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def lookup(self, rows: DataFrame) -> Lookup:
+        """Materialize `rows` and measure them on the way. Beyond the broadcast limit, joins shuffle."""
+        measured = Observation()
+        size = F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0) AS bytes")
+        stored = self.materialize(rows.observe(measured, size))
+        is_small = measured.get["bytes"] <= BROADCAST_LIMIT_BYTES
+        return Lookup(F.broadcast(stored) if is_small else stored, is_small)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new empty folder that lasts until the application ends."""
+    return Scratch(spark).path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """`Scratch.materialize` for rows that must stay readable until the application ends."""
+    return Scratch(rows.sparkSession).materialize(rows)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark narrow, materialized rows for broadcast if they count few; otherwise joins shuffle them."""
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROW_LIMIT else stored
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows of a `Scratch.lookup` that must stay readable until the application ends."""
+    return Scratch(rows.sparkSession).lookup(rows).rows
 
 
 def _shared_folder(spark: SparkSession) -> str:

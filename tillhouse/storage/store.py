@@ -2,13 +2,14 @@
 
 Spark writes each table to a new folder. One small numbered manifest then names the folders that
 make up every table, and readers follow the highest manifest. So tables written together appear
-together, a failed job leaves no trace that readers could see, and nothing is ever overwritten.
+together, a failed job leaves nothing that readers could see, and no file is ever overwritten.
 """
 
 import json
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,119 +18,117 @@ from pyspark.sql.types import StructType
 
 from tillhouse.concurrency import run_together
 from tillhouse.storage.files import Location
-from tillhouse.storage.scratch import scratch_folder
+from tillhouse.storage.scratch import Scratch, scratch_folder
 from tillhouse.storage.table import Table
 
-SLICE = "slice"
+_SLICE = "slice"
 
 
 class Snapshot:
     """The tables of a store at one version. `notes` are small facts published along with them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: int):
         self.spark = spark
         self.root = root
-        self.version = self._latest_version()
-        manifest = json.loads(self._manifest(self.version).read_text()) if self.version else {}
+        self.version = version
+        manifest = json.loads(_manifest(spark, root, version).read_text()) if version else {}
         self.notes: dict = manifest.get("notes", {})
         self._tables: dict = manifest.get("tables", {})
 
-    def has(self, table: Table) -> bool:
-        return table.name in self._tables
+    def read(self, table: Table, folders: Collection[str] | None = None) -> DataFrame:
+        """A table, or only some of its `folders`. A declared table that was never written is empty."""
+        paths = [self.path_of(folder) for folder in (self.folders(table) if folders is None else folders)]
+        if not paths and table.fields:
+            return self.spark.sql(table.empty_sql)
+        if table.name not in self._tables:
+            raise LookupError(f"{table.name} has not been published in {self.root}")
+        return self.spark.read.schema(StructType.fromJson(self._entry(table)["schema"])).parquet(*paths)
+
+    def read_added_since(self, earlier: "Snapshot", table: Table) -> DataFrame:
+        """The rows that were appended to a table after an `earlier` version."""
+        return self.read(table, sorted(set(self.folders(table)) - set(earlier.folders(table))))
 
     def folders(self, table: Table, slices: Collection[int] | None = None) -> list[str]:
-        """The folders of a table or of some of its slices, relative to the root."""
-        folders = self._tables[table.name]["folders"] if self.has(table) else []
-        if slices is None:
-            return folders
-        return [folder for folder in folders if _slice_of(folder) in slices]
+        """The folders that hold a table or some of its slices."""
+        folders = self._entry(table).get("folders", [])
+        return [folder for folder in folders if slices is None or slice_of(folder) in slices]
 
-    def slices_changed_since(self, earlier: "Snapshot", table: Table) -> set[int]:
-        return {_slice_of(folder) for folder in set(self.folders(table)) ^ set(earlier.folders(table))}
+    def path_of(self, folder: str) -> str:
+        return folder if is_adopted(folder) else f"{self.root}/{folder}"
+
+    def is_sliced_like(self, table: Table) -> bool:
+        """Whether the stored table has the slices that `table` declares."""
+        return self._entry(table).get("slice_by") == table.slice_by
 
     def applied(self, table: Table) -> list[str]:
         """The names of the changes that were marked as applied since the table was last replaced."""
-        return self._tables.get(table.name, {}).get("applied", [])
+        return self._entry(table).get("applied", [])
 
-    def read(self, table: Table, slices: Collection[int] | None = None) -> DataFrame:
-        """A table or some of its slices. A declared table that was never written is empty."""
-        paths = [f"{self.root}/{folder}" for folder in self.folders(table, slices)]
-        if not paths and table.fields:
-            return self.spark.sql(table.empty_sql)
-        if not self.has(table):
-            raise LookupError(f"{table.name} has not been published in {self.root}")
-        schema = StructType.fromJson(self._tables[table.name]["schema"])
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _manifest(self, version: int) -> Location:
-        return Location(self.spark, f"{self.root}/_manifests/{version:012d}.json")
-
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so bisection finds the last without listing a long history."""
-        present, absent = 0, 1
-        while self._manifest(absent).exists():
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            present, absent = (middle, absent) if self._manifest(middle).exists() else (present, middle)
-        return present
+    def _entry(self, table: Table) -> dict:
+        return self._tables.get(table.name, {})
 
 
 class Draft(Snapshot):
     """The next version of a store. It reads its own writes; nobody else does until it is published.
 
     Writes return the number of rows written. Different tables may be written from different threads.
+    `scratch` holds intermediate results until the draft is published or abandoned.
     """
 
+    def __init__(self, spark: SparkSession, root: str, version: int, scratch: Scratch):
+        super().__init__(spark, root, version)
+        self.scratch = scratch
+
+    def drop(self, table: Table) -> None:
+        """Leave a table out of the next version. Its files stay for the readers of earlier ones."""
+        self._tables.pop(table.name, None)
+
     def replace(self, table: Table, rows: DataFrame) -> int:
-        row_count = self._write(table, rows, kept_folders=[])
-        self._tables[table.name].pop("applied", None)
-        return row_count
+        self.drop(table)
+        return self.append(table, rows)
 
     def replace_all(self, tables: Mapping[Table, DataFrame]) -> None:
-        """Write independent tables side by side."""
         run_together(self.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
 
-    def mark_applied(self, table: Table, change: str) -> None:
-        self._tables[table.name]["applied"] = [*self.applied(table), change]
-
     def append(self, table: Table, rows: DataFrame) -> int:
-        return self._write(table, rows, self.folders(table))
+        return self.rewrite(table, [], rows)
 
     def append_all(self, tables: Mapping[Table, DataFrame]) -> None:
         run_together(self.spark, *(partial(self.append, table, rows) for table, rows in tables.items()))
 
-    def replace_slices(
-        self, table: Table, slices: Collection[int], rows: DataFrame, retained: DataFrame | None = None
-    ) -> int:
-        """Drop `slices`, but for their `retained` rows, and add `rows` to whichever slice they fall in."""
-        dropped = set(self.folders(table, slices))
-        return self._write(table, rows, [name for name in self.folders(table) if name not in dropped], retained)
-
-    def _write(
-        self, table: Table, rows: DataFrame, kept_folders: list[str], retained: DataFrame | None = None
+    def rewrite(
+        self, table: Table, folders: Collection[str], rows: DataFrame, retained: DataFrame | None = None
     ) -> int:
+        """Take `folders` out of a table, but for their `retained` rows, and add `rows`."""
+        if table.name in self._tables and not self.is_sliced_like(table):
+            raise ValueError(f"{table.name} is stored with other slices; it can only be replaced")
         rows = table.conform(rows)
-        schema = rows.schema.jsonValue()
         folder = f"{table.name}/{uuid4().hex}"
-        location = Location(self.spark, f"{self.root}/{folder}")
-        slicing = [SLICE] if table.slice_by else []
-        if slicing:
-            # Only new rows are shuffled: retained ones come from files that are already sliced.
-            rows = rows.withColumn(SLICE, F.expr(table.slice_by)).hint("rebalance", SLICE)
-            if retained is not None:
-                rows = rows.unionByName(retained.withColumn(SLICE, F.expr(table.slice_by)))
-        if order := [*slicing, *table.sort_by]:
-            rows = rows.sortWithinPartitions(*order)
-        written = Observation()
-        rows.observe(written, F.expr("count(*) AS row_count")).write.partitionBy(*slicing).parquet(location.path)
-        added = [f"{folder}/{name}" for name in location.names() if name.startswith(SLICE)] if slicing else [folder]
-        self._tables.setdefault(table.name, {}).update(schema=schema, folders=kept_folders + added)
-        return written.get["row_count"]
+        row_count = _write_parquet(table, rows, retained, self.path_of(folder))
+        added = [folder] if row_count else []
+        if added and table.slice_by:
+            names = Location(self.spark, self.path_of(folder)).names()
+            added = [f"{folder}/{name}" for name in names if name.startswith(_SLICE)]
+        dropped = set(folders)
+        self._record(table, rows.schema, [name for name in self.folders(table) if name not in dropped] + added)
+        return row_count
+
+    def adopt(self, table: Table, path: str) -> None:
+        """Let a table start as the Parquet data in `path`, which is neither copied nor ever changed."""
+        self.drop(table)
+        self._record(table, StructType.fromDDL(table.ddl), [Location(self.spark, path).qualified()])
+
+    def mark_applied(self, table: Table, change: str) -> None:
+        self._tables[table.name]["applied"] = [*self.applied(table), change]
+
+    def _record(self, table: Table, schema: StructType, folders: list[str]) -> None:
+        entry = self._tables.setdefault(table.name, {})
+        entry.update(schema=schema.jsonValue(), slice_by=table.slice_by, folders=folders)
 
     def _publish(self) -> None:
         manifest = json.dumps({"tables": self._tables, "notes": self.notes})
-        self._manifest(self.version + 1).create_text(manifest)
+        _manifest(self.spark, self.root, self.version + 1).create_text(manifest)
+        self.version += 1
 
 
 class TableStore:
@@ -141,15 +140,15 @@ class TableStore:
         self._on_publish = on_publish
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "TableStore":
+    def temporary(cls, spark: SparkSession) -> Self:
         """An empty store in shared scratch space."""
-        return cls(spark, scratch_folder(spark, "store"))
+        return cls(spark, scratch_folder(spark))
 
-    def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self.root)
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The tables as published now, or at an earlier `version`. Later writes do not change it."""
+        return Snapshot(self.spark, self.root, self._latest_version() if version is None else version)
 
     def read(self, table: Table) -> DataFrame:
-        """The table as published now; later versions do not change the returned rows."""
         return self.snapshot().read(table)
 
     @contextmanager
@@ -158,9 +157,10 @@ class TableStore:
 
         If another writer published in the meantime, this one fails with `FileExistsError`.
         """
-        draft = Draft(self.spark, self.root)
-        yield draft
-        draft._publish()
+        with Scratch(self.spark) as scratch:
+            draft = Draft(self.spark, self.root, self._latest_version(), scratch)
+            yield draft
+            draft._publish()
         if self._on_publish:
             self._on_publish(draft)
 
@@ -174,6 +174,51 @@ class TableStore:
             draft.replace_all(tables)
         return draft
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many small appends have scattered into files of a good size."""
+        with self.publishing() as draft:
+            draft.rewrite(table, draft.folders(table), draft.read(table).hint("rebalance"))
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so bisection finds the last without listing a long history."""
+
+        def exists(version: int) -> bool:
+            return _manifest(self.spark, self.root, version).exists()
+
+        present, absent = 0, 1
+        while exists(absent):
+            present, absent = absent, absent * 2
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            present, absent = (middle, absent) if exists(middle) else (present, middle)
+        return present
+
 
-def _slice_of(folder: str) -> int:
+def slice_of(folder: str) -> int:
+    """The key of the slice that a folder of a sliced table belongs to."""
     return int(folder.rpartition("=")[2])
+
+
+def is_adopted(folder: str) -> bool:
+    """A store names its own folders relative to its root, and adopted ones with their scheme."""
+    return ":/" in folder
+
+
+def _manifest(spark: SparkSession, root: str, version: int) -> Location:
+    return Location(spark, f"{root}/_manifests/{version:012d}.json")
+
+
+def _write_parquet(table: Table, rows: DataFrame, retained: DataFrame | None, path: str) -> int:
+    slicing = {_SLICE: F.expr(table.slice_by)} if table.slice_by else {}
+    if slicing:
+        # Rebalancing gathers small slices into few files and spreads a large one over many tasks.
+        rows = rows.withColumns(slicing).hint("rebalance", _SLICE)
+    if retained is not None:
+        # Retained rows come from files that are sliced already, so they need no shuffle.
+        rows = rows.unionByName(retained.withColumns(slicing))
+    written = Observation()
+    rows = rows.observe(written, F.expr("count(*) AS row_count"))
+    if order := [*slicing, *table.sort_by]:
+        rows = rows.sortWithinPartitions(*order)
+    rows.write.partitionBy(*slicing).parquet(path)
+    return written.get["row_count"]

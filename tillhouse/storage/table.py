@@ -1,5 +1,6 @@
 """Declarations of stored tables: columns, constraints and file layout."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,11 @@ class Field:
     default: str | None = None
 
 
+def ddl_of(fields: Iterable[Field]) -> str:
+    """Columns in the text form that Spark takes as a schema."""
+    return ", ".join(f"`{field.name}` {field.data_type}" for field in fields)
+
+
 @dataclass(frozen=True)
 class Table:
     """A named table. Without `fields` it takes the columns of the rows written to it.
@@ -42,7 +48,7 @@ class Table:
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"`{field.name}` {field.data_type}" for field in self.fields)
+        return ddl_of(self.fields)
 
     @property
     def empty_sql(self) -> str:

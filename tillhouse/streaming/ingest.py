@@ -18,7 +18,7 @@ def ingest_files(store: TableStore, feed: Feed, folder: str) -> DataStreamWriter
     """
 
     def land(draft: Draft, lines: DataFrame) -> None:
-        files, rows = screen_files(lines, feed, load_time(), store.spark)
+        files, rows = screen_files(lines, feed, load_time(), draft.scratch)
         draft.append_all({feed.raw: rows, file_log(feed): files})
 
     return publish_batches(watch_lines(store.spark, folder), store, f"ingest_{feed.name}", land)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.parsing import parse_time
+from tillhouse.functions.parsing import parse_time, parsed_once
 from tillhouse.functions.times import MILLISECOND, millis_between, time_cell
 from tillhouse.streaming.sink import checkpoint_folder
 
@@ -23,10 +23,10 @@ def match_early_effects(
     The join key includes a stretch of time as long as `within`. A start reaches only its own and
     the next one, so the state of a session that never ends is spread out and never searched whole.
     """
-    starts = _distinct(sessions.select("session_id", parse_time("created").alias("session_at")))
-    firings = _distinct(
-        effects.select(F.col("session_fk").alias("session_id"), "effect_id", parse_time("created_ts").alias("effect_at"))
-    )
+    starts = sessions.select("session_id", parse_time("created").alias("session_at"))
+    firings = effects.select("session_fk", "effect_id", parse_time("created_ts").alias("effect_at"))
+    starts = _distinct(parsed_once(starts, "session_at"))
+    firings = _distinct(parsed_once(firings, "effect_at")).withColumnRenamed("session_fk", "session_id")
     own_cell = time_cell("session_at", within)
     matches = (
         starts.withColumn("cell", F.explode(F.array(own_cell, own_cell + 1)))

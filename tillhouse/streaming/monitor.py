@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.parsing import parse_amount, parse_precise_time
 from tillhouse.schemas import TIME
-from tillhouse.storage.store import TableStore
+from tillhouse.storage.store import Draft, TableStore
 from tillhouse.storage.table import Field, Table
 from tillhouse.streaming.sink import publish_batches
 
@@ -22,19 +22,25 @@ def load_quality(sessions: DataFrame, alert_percent: int = 3) -> DataFrame:
     """Per load, the raw rows without a key, time or total, and an alert if they are too many."""
     faults = sessions.select(
         "_load_ts",
-        F.col("session_id").isNull().alias("null_key"),
-        parse_precise_time("created").isNull().alias("bad_time"),
-        parse_amount("total_usd").isNull().alias("bad_total"),
+        F.isnull("session_id").alias("null_key"),
+        F.isnull(parse_precise_time("created")).alias("bad_time"),
+        F.isnull(parse_amount("total_usd")).alias("bad_total"),
     )
     counts = faults.groupBy("_load_ts").agg(
-        F.expr("count(*) AS row_count"),
-        *(F.expr(f"count_if({fault}) AS {fault}_rows") for fault in ("null_key", "bad_time", "bad_total")),
-        F.expr("count_if(null_key OR bad_time OR bad_total) AS bad_rows"),
+        F.count("*").alias("row_count"),
+        F.count_if("null_key").alias("null_key_rows"),
+        F.count_if("bad_time").alias("bad_time_rows"),
+        F.count_if("bad_total").alias("bad_total_rows"),
+        F.count_if(F.expr("null_key OR bad_time OR bad_total")).alias("bad_rows"),
     )
-    return counts.selectExpr("*", f"bad_rows * 100 > row_count * {alert_percent} AS alert")
+    return counts.withColumn("alert", F.col("bad_rows") * 100 > F.col("row_count") * alert_percent)
 
 
 def monitor_loads(store: TableStore, sessions: DataFrame, alert_percent: int = 3) -> DataStreamWriter:
-    """Publish `load_quality` of a raw stream after each batch. It has one row per load, so it is replaced whole."""
-    figures = load_quality(sessions, alert_percent)
-    return publish_batches(figures, store, LOAD_QUALITY.name, lambda draft, rows: draft.replace(LOAD_QUALITY, rows), "complete")
+    """Publish `load_quality` of a raw stream after each batch."""
+    return publish_batches(load_quality(sessions, alert_percent), store, LOAD_QUALITY.name, _replace, mode="complete")
+
+
+def _replace(draft: Draft, figures: DataFrame) -> None:
+    """The table has one row per load, so it is cheapest to write it whole."""
+    draft.replace(LOAD_QUALITY, figures)

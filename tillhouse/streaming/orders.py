@@ -1,6 +1,5 @@
 """Daily order figures that correct themselves when a session is reported again."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,12 +13,14 @@ from tillhouse.operators.stack import union_all
 from tillhouse.plans.silver import latest_reports, typed_reports
 from tillhouse.schemas import SESSIONS
 from tillhouse.storage.merge import Match
-from tillhouse.storage.scratch import materialize
 from tillhouse.storage.store import Draft, TableStore
 from tillhouse.storage.table import Field, Table
 from tillhouse.streaming.sink import publish_batches
 
-COUNTED_REPORTS = replace(SESSIONS.raw, name="counted_reports", key=("session_id",), slice_by=week_key_sql("_load_ts"))
+# The surviving raw report of every session so far, which is what the figures are made of.
+COUNTED_REPORTS = Table(
+    "counted_reports", SESSIONS.survivor_fields, key=("session_id",), slice_by=week_key_sql("_load_ts")
+)
 DAILY_ORDERS = Table(
     "daily_orders",
     (
@@ -41,21 +42,25 @@ def maintain_daily_orders(store: TableStore, sessions: DataFrame) -> DataStreamW
 
 def _apply(draft: Draft, batch: DataFrame) -> None:
     """Withdraw what the batch's sessions contributed so far, and add what their survivors do now."""
-    arrived = materialize(latest_reports(batch), draft.spark)
+    arrived = draft.scratch.materialize(latest_reports(batch))
     known = Match(draft, COUNTED_REPORTS, arrived)
     survivors = latest_reports(arrived.unionByName(known.rows))
-    changes = [draft.read(DAILY_ORDERS), _contributions(survivors, 1), _contributions(known.rows, -1)]
-    sums = (F.sum(name).alias(name) for name in DAILY_ORDERS.values)
-    figures = union_all(changes).groupBy(*DAILY_ORDERS.key).agg(*sums).where("order_count > 0 AND order_date IS NOT NULL")
+    figures = (
+        union_all([draft.read(DAILY_ORDERS), _contributions(survivors, sign=1), _contributions(known.rows, sign=-1)])
+        .groupBy(*DAILY_ORDERS.key)
+        .agg(*(F.sum(name).alias(name) for name in DAILY_ORDERS.values), F.count("order_date").alias("dated"))
+        .where("order_count > 0 AND dated > 0")
+    )
     run_together(draft.spark, partial(known.replace_with, survivors), partial(draft.replace, DAILY_ORDERS, figures))
 
 
 def _contributions(reports: DataFrame, sign: int) -> DataFrame:
-    return typed_reports(reports).selectExpr(
+    signed = typed_reports(reports).withColumn("sign", F.lit(sign))
+    return signed.selectExpr(
         "to_date(created_at) AS order_date",
         "channel",
-        f"{sign} AS order_count",
-        f"if(state = 'closed', {sign}, 0) AS closed_count",
-        f"if(state = 'cancelled', {sign}, 0) AS cancelled_count",
-        f"if(state = 'closed', {sign} * coalesce(total_usd, 0), 0) AS gmv",
+        "sign AS order_count",
+        "if(state = 'closed', sign, 0) AS closed_count",
+        "if(state = 'cancelled', sign, 0) AS cancelled_count",
+        "if(state = 'closed', sign * coalesce(total_usd, 0), 0) AS gmv",
     )

@@ -10,7 +10,7 @@ from tillhouse.schemas import EFFECTS
 from tillhouse.sources.dataset import Dataset
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.store import TableStore
-from tillhouse.streaming import effects, ingest, matches, monitor, orders, reporting
+from tillhouse.streaming import hourly, ingest, matches, messages, monitor, orders, reporting, visits
 from tillhouse.streaming.replay import FileReplay, TableReplay, play
 
 
@@ -39,20 +39,20 @@ def stream_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
 def stream_effect_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """Pass each effect on once however often it is sent, and let corrections through."""
     store, feed = TableStore.temporary(spark), TableReplay(Dataset(spark, folder).effects)
-    play(effects.pass_new_messages(store, feed.stream), [feed])
-    return store.read(effects.MESSAGES)
+    play(messages.pass_new_messages(store, feed.stream), [feed])
+    return store.read(messages.MESSAGES)
 
 
 def stream_hourly_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Count effects and their discount per hour and type, keeping late deliveries apart."""
     store, feed = TableStore.temporary(spark), TableReplay(Dataset(spark, folder).effects)
-    play(effects.count_hourly(store, feed.stream), [feed])
-    return store.read(effects.HOURLY_EFFECTS)
+    play(hourly.count_hourly(store, feed.stream), [feed])
+    return store.read(hourly.HOURLY_EFFECTS)
 
 
 def stream_session_effect_join(spark: SparkSession, folder: str) -> DataFrame:
     """Match each session's start to the effects of its first half hour."""
-    data, root = Dataset(spark, folder), scratch_folder(spark, "matches")
+    data, root = Dataset(spark, folder), scratch_folder(spark)
     feeds = _replays(
         data.sessions.select("session_id", "created", "_load_ts"),
         data.effects.select("session_fk", "effect_id", "created_ts", "_load_ts"),
@@ -65,8 +65,8 @@ def stream_customer_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Group each customer's effects into visits that end after half an hour of silence."""
     store = TableStore.temporary(spark)
     feed = TableReplay(Dataset(spark, folder).effects.select(CUSTOMER, "created_ts", "_load_ts"))
-    play(effects.track_visits(store, feed.stream), [feed])
-    return store.read(effects.VISITS)
+    play(visits.track_visits(store, feed.stream), [feed])
+    return store.read(visits.VISITS)
 
 
 def stream_load_monitor(spark: SparkSession, folder: str) -> DataFrame:

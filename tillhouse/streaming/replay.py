@@ -20,7 +20,7 @@ class Replay:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        folder = scratch_folder(spark, "replay")
+        folder = scratch_folder(spark)
         self._pending = f"{folder}/pending"
         self.watched = f"{folder}/watched"
         Location(spark, self.watched).make_folder()

@@ -15,20 +15,19 @@ from tillhouse.concurrency import run_together
 from tillhouse.functions.retail import is_discount
 from tillhouse.functions.times import week_key_sql
 from tillhouse.plans import silver
-from tillhouse.plans.silver_load import quarantine, quarantined
+from tillhouse.plans.silver_load import quarantine
 from tillhouse.schemas import EFFECTS, SESSIONS, SESSIONS_WITH_DISCOUNTS
 from tillhouse.storage.merge import Match
-from tillhouse.storage.scratch import materialize
 from tillhouse.storage.store import Draft, TableStore
-from tillhouse.storage.table import Field, Table
+from tillhouse.storage.table import Field, Table, ddl_of
 from tillhouse.streaming.sink import publish_batches
 
 LIVE_SESSIONS = Table(
     "live_sessions_with_discounts",
     (
         *SESSIONS_WITH_DISCOUNTS.fields,
-        Field("report", f"struct<{SESSIONS.raw.ddl}>"),
-        Field("effects", f"array<struct<{EFFECTS.raw.ddl}>>"),
+        Field("report", f"struct<{ddl_of(SESSIONS.survivor_fields)}>"),
+        Field("effects", f"array<struct<{ddl_of(EFFECTS.survivor_fields)}>>"),
     ),
     key=("session_id",),
     slice_by=week_key_sql("_src_load_ts"),
@@ -40,7 +39,7 @@ def maintain_reporting(store: TableStore, sessions: DataFrame, effects: DataFram
     both = sessions.selectExpr("session_id", "struct(*) AS report").unionByName(
         effects.selectExpr("session_fk AS session_id", "struct(*) AS effect"), allowMissingColumns=True
     )
-    return publish_batches(both, store, "reporting", _apply)
+    return publish_batches(both, store, LIVE_SESSIONS.name, _apply)
 
 
 def live_reporting(store: TableStore) -> DataFrame:
@@ -49,14 +48,16 @@ def live_reporting(store: TableStore) -> DataFrame:
 
 
 def _apply(draft: Draft, batch: DataFrame) -> None:
-    batch = materialize(batch, draft.spark)
-    reports, effects = _unpack(batch, "report"), _unpack(batch, "effect")
-    known = Match(draft, LIVE_SESSIONS, batch.select("session_id").distinct())
-    rows = _derive(
-        _unpack(known.rows, "report").unionByName(reports), known.rows.select(F.inline("effects")).unionByName(effects)
-    )
-    left_out = {quarantine(SESSIONS): quarantined(reports, SESSIONS), quarantine(EFFECTS): quarantined(effects, EFFECTS)}
-    run_together(draft.spark, partial(known.replace_with, rows), partial(draft.append_all, left_out))
+    arrived = {SESSIONS: _unpack(batch, "report"), EFFECTS: _unpack(batch, "effect")}
+
+    def upsert() -> None:
+        known = Match(draft, LIVE_SESSIONS, draft.scratch.materialize(batch.select("session_id").distinct()))
+        reports = _unpack(known.rows, "report").unionByName(arrived[SESSIONS], allowMissingColumns=True)
+        effects = known.rows.select(F.inline("effects")).unionByName(arrived[EFFECTS], allowMissingColumns=True)
+        known.replace_with(_derive(reports, effects))
+
+    left_out = {quarantine(feed): silver.quarantined(rows, feed) for feed, rows in arrived.items()}
+    run_together(draft.spark, upsert, partial(draft.append_all, left_out))
 
 
 def _derive(reports: DataFrame, effects: DataFrame) -> DataFrame:
@@ -65,11 +66,11 @@ def _derive(reports: DataFrame, effects: DataFrame) -> DataFrame:
     Effects that are no discounts only lend their load time, so they compete as one type. A session
     thus keeps one effect per spelling of a discount type and one more, however many it has had.
     """
-    sessions = silver.typed_reports(silver.latest_reports(reports).selectExpr("*", "struct(*) AS report"))
+    sessions = silver.typed_reports(silver.latest_reports(reports).withColumn("report", F.struct("*")))
     counted = silver.latest_effects(effects.withColumn("effect_type", F.when(is_discount(), F.col("effect_type"))))
-    kept = F.collect_list(F.struct(*EFFECTS.raw.columns)).alias("effects")
+    kept = F.collect_list(F.struct(*counted.columns)).alias("effects")
     return silver.join_discounts(sessions, silver.roll_up_effects(counted, silver.DEFAULT_RULES, kept), "full")
 
 
 def _unpack(rows: DataFrame, column: str) -> DataFrame:
-    return rows.where(f"{column} IS NOT NULL").select(f"{column}.*")
+    return rows.where(F.isnotnull(column)).select(f"{column}.*")
