@@ -4,7 +4,7 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from tests.rows import night, write_dataset
+from tests.rows import csv_record, night, write_dataset
 from tillhouse.schemas import EFFECTS, SESSIONS, Feed
 
 ODD_TIMES = [
@@ -25,7 +25,8 @@ ODD_TIMES = [
     "2025-03-30 02:30:00\r",
 ]
 ODD_AMOUNTS = [None, "", "n/a", "0", "-0.004", "-12.5", "+7.", ".505", " 3 ", "2e2", "5,00", "4.00\r", "9" * 17]
-STATES = ["closed"] * 8 + ["open"] * 5 + ["cancelled", " Closed ", "OPEN", "closed\t", "GEPRÜFT", "", None, "x" * 21, 'a,"b"\n']
+ODD_STATES = [" Closed ", "OPEN", "closed\t", "GEPRÜFT", "", None, "x" * 21, 'a,"b"\n']
+STATES = ["closed"] * 8 + ["open"] * 5 + ["cancelled", *ODD_STATES]
 STORES = ["A"] * 4 + ["B", "B", " B ", "b", "ONLINE", "online", "", "  ", None, None, "😀", "ｚ", "NULL", 'q"\\', "\tT\r"]
 CHANNELS = ["ecom", "In-Store", "ecom store", "ECOM_APP", "kiosk", "", None, "app\r"]
 TYPES = (
@@ -34,7 +35,8 @@ TYPES = (
     + ["setDiscountPerAdditionalCost", " setDiscountPerItem", "setDiscountPerItem ", "setdiscountperitem"]
     + ["grantPoints", " couponRefused", "", " ", None, "😀", "ｚ"]
 )
-NAMES = ["Alpha", "Beta", "Gamma", " Alpha", "ALPHA", 'Say "hi", all', "Two\nlines", "a\n\nb,c,d,e,f,g,h\ni", "春灯", "", None]
+ODD_NAMES = [" Alpha", "ALPHA", 'Say "hi", all', "Two\nlines", "a\n\nb,c,d,e,f,g,h\ni", "春灯", "", None]
+NAMES = ["Alpha", "Beta", "Gamma", *ODD_NAMES]
 
 
 class _Maker:
@@ -71,8 +73,8 @@ class _Maker:
             values = [self.session(), self.time(), self.time(), self.time(), self.pick(STATES), self.amount(41)]
             values += [self.customer(), self.pick(STORES), items, self.pick(CHANNELS)]
         else:
-            values = [self.sometimes(str(self.random.randrange(2500)), [None, ""], 0.03), self.session(), self.customer()]
-            values += [self.time(), self.pick(TYPES), self.pick(NAMES), self.amount(11)]
+            values = [self.sometimes(str(self.random.randrange(2500)), [None, ""], 0.03), self.session()]
+            values += [self.customer(), self.time(), self.pick(TYPES), self.pick(NAMES), self.amount(11)]
         return dict(zip(feed.columns, values)) | self.lineage()
 
     def rows(self, feed: Feed, count: int) -> list[dict]:
@@ -81,18 +83,12 @@ class _Maker:
         return rows
 
     def record(self, feed: Feed, quote_all: bool) -> str:
-        def field(value: str | None) -> str:
-            if value is None:
-                return ""
-            needs_quotes = quote_all or value == "" or any(mark in value for mark in '",\n\r')
-            return '"' + value.replace('"', '""') + '"' if needs_quotes else value
-
-        row = self.row(feed)
-        return ",".join(field(row[name]) for name in feed.columns)
+        return csv_record(map(self.row(feed).get, feed.columns), quote_all)
 
     def files(self, feed: Feed) -> dict[str, list[str]]:
         def sound(count: int, quote_all: bool = False, ending: str = "") -> list[str]:
-            return [text + ending for text in (",".join(feed.columns), *(self.record(feed, quote_all) for _ in range(count)))]
+            records = [",".join(feed.columns), *(self.record(feed, quote_all) for _ in range(count))]
+            return [text + ending for text in records]
 
         commas = "," * (len(feed.columns) - 1)
         return {

@@ -1,6 +1,8 @@
-"""Compare Spark's results with DuckDB's."""
+"""Ways to look at results: against DuckDB's, as plain Python values, and as plans."""
 
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -39,6 +41,12 @@ def by_key(rows: DataFrame, key: str, column: str) -> dict:
     return dict(found)
 
 
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def _about(value: float | None):
     return None if value is None else pytest.approx(value, rel=1e-9, abs=1e-9)
 

@@ -13,6 +13,10 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving time, on which no result may depend."""
     settings = {
         "spark.driver.memory": "6g",
+        # Tests run thousands of short plans, on which the optimising compiler only costs time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "3000",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -22,6 +26,20 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """A function that changes a Spark setting until the end of the test."""
+    earlier = {}
+
+    def change(name: str, value: object) -> None:
+        earlier.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, str(value))
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]

@@ -1,5 +1,6 @@
 """Builders of small tables. All ids, names and amounts in the tests are made up."""
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -9,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import EFFECTS, FEEDS, SESSIONS, Feed
 
-_ARCHIVE = pa.schema({"record_id": pa.int64(), "file_name": pa.string(), "record_no": pa.int64(), "record_text": pa.string()})
+_ARCHIVE = pa.schema(
+    {"record_id": pa.int64(), "file_name": pa.string(), "record_no": pa.int64(), "record_text": pa.string()}
+)
 
 
 def night(number: int) -> datetime:
@@ -25,8 +28,8 @@ def report(session_id: str | None = "s1", load: int = 10, **values) -> dict:
 
 def effect(session_fk: str | None = "s1", load: int = 10, **values) -> dict:
     """A raw effect row: a discount of 5.00 unless `values` say otherwise."""
-    usual = {"effect_id": "1", "created_ts": "2025-01-10 12:05:00 UTC", "effect_type": "setDiscountPerItem", "value": "5.00"}
-    return {"session_fk": session_fk, "_load_ts": night(load), **usual, **values}
+    usual = {"created_ts": "2025-01-10 12:05:00 UTC", "effect_type": "setDiscountPerItem", "value": "5.00"}
+    return {"effect_id": "1", "session_fk": session_fk, "_load_ts": night(load), **usual, **values}
 
 
 def raw_table(feed: Feed, rows: list[dict]) -> pa.Table:
@@ -45,7 +48,29 @@ def raw_effects(spark: SparkSession, *rows: dict) -> DataFrame:
 def archive_table(files: dict[str, list[str]]) -> pa.Table:
     """CSV files, given as lists of records with the header first, as an archive."""
     records = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, start=1)]
-    return pa.Table.from_pylist([dict(zip(_ARCHIVE.names, (id_, *record))) for id_, record in enumerate(records)], _ARCHIVE)
+    rows = [dict(zip(_ARCHIVE.names, (record_id, *record))) for record_id, record in enumerate(records)]
+    return pa.Table.from_pylist(rows, _ARCHIVE)
+
+
+def csv_record(values: Iterable[str | None], quote_all: bool = False) -> str:
+    def field(value: str | None) -> str:
+        if value is None:
+            return ""
+        needs_quotes = quote_all or value == "" or any(mark in value for mark in '",\n\r')
+        return '"' + value.replace('"', '""') + '"' if needs_quotes else value
+
+    return ",".join(map(field, values))
+
+
+def write_csv(path: Path, *records: str, header: str = "header") -> Path:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{text}\n" for text in (header, *records)).encode())
+    return path
+
+
+def write_feed(path: Path, feed: Feed, rows: list[dict]) -> Path:
+    records = (csv_record(map(row.get, feed.columns)) for row in rows)
+    return write_csv(path, *records, header=",".join(feed.columns))
 
 
 def write_dataset(folder: Path, raw: dict | None = None, stage: dict | None = None, files: dict | None = None) -> str:

@@ -67,7 +67,8 @@ def test_hot_keys(spark, folder, column):
     counts = dict(connect(folder).sql(f"SELECT {column}, count(*) FROM effects_raw GROUP BY 1").fetchall())
     rows = sum(counts.values())
     counts.pop(None, None)
-    found = by_key(queries.approx_hot_keys(spark, folder).where(f"key_column = '{column}'"), "key_value", "row_estimate")
+    reported = queries.approx_hot_keys(spark, folder).where(f"key_column = '{column}'")
+    found = by_key(reported, "key_value", "row_estimate")
     assert found.keys() >= {key for key, count in counts.items() if count >= 0.001 * rows}
     for key, estimate in found.items():
         assert counts[key] >= 0.0005 * rows and abs(estimate - counts[key]) <= 0.0005 * rows

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import bag, by_key, connect
 from tests.rows import effect, raw_effects, raw_sessions, report
-from tillhouse.models import conversion, forecast, imputation, queries, recommendations, response, segments
+from tillhouse.models import conversion, forecast, imputation, queries, recommendations, response, segments, uplift
 from tillhouse.plans import expected_sql as sql
 from tillhouse.plans import gold, silver
 from tillhouse.plans.layers import Layers
@@ -57,8 +57,9 @@ def test_conversion_ignores_the_labels_of_scored_sessions(spark, awkward_folder,
     relabelled = reporting.withColumn("state", F.expr("if(created_at >= TIMESTAMP_NTZ '2025-03-01', 'open', state)"))
 
     def probabilities(rows, name):
-        conversion.train_conversion_model(rows, MARCH.date(), str(tmp_path / name))
-        scored = conversion.score_conversion(rows, MARCH.date(), str(tmp_path / name))
+        labelled = conversion.labelled_sessions(rows)
+        conversion.train_conversion_model(labelled, MARCH.date(), str(tmp_path / name))
+        scored = conversion.score_conversion(labelled, MARCH.date(), str(tmp_path / name))
         return by_key(scored, "session_id", "close_probability")
 
     assert probabilities(relabelled, "second") == pytest.approx(probabilities(reporting, "first"))
@@ -79,9 +80,11 @@ def test_imputation_beats_the_training_median(spark, folder, has_signal):
 
 def test_imputation_ignores_the_amounts_it_is_judged_on(spark, awkward_folder):
     sessions = Layers(spark, awkward_folder).clean_sessions()
-    inflated = sessions.withColumn("total_usd", F.expr("total_usd * if(created_at >= TIMESTAMP_NTZ '2025-03-01', 9, 1)"))
+    factor = F.expr("if(created_at >= TIMESTAMP_NTZ '2025-03-01', 9, 1)")
+    inflated = sessions.withColumn("total_usd", F.col("total_usd") * factor)
     first, second = (
-        by_key(imputation.estimate_totals(rows, MARCH.date()), "session_id", "estimate_usd") for rows in (sessions, inflated)
+        by_key(imputation.estimate_totals(rows, MARCH.date()), "session_id", "estimate_usd")
+        for rows in (sessions, inflated)
     )
     assert second == pytest.approx(first)
 
@@ -137,7 +140,7 @@ def test_recommendations_beat_the_most_popular_promotions(spark, folder, has_sig
 def test_recommendations_follow_taste_and_ignore_later_effects(spark):
     tastes = {"a1": "AX", "a2": "AX", "a3": "A", "b1": "BY", "b2": "BY", "b3": "B"}
     met = [(who, name, visit) for who, names in tastes.items() for visit, name in enumerate(names[0] + names)]
-    rows = [effect(f"{who}{visit}", effect_id=f"{who}{visit}", name=name, **{CUSTOMER: who}) for who, name, visit in met]
+    rows = [effect(f"{who}{n}", effect_id=f"{who}{n}", name=name, **{CUSTOMER: who}) for who, name, n in met]
     rows.append(effect("late", effect_id="late", name="Z", created_ts="2025-03-01", **{CUSTOMER: "a1"}))
     details = silver.effect_details(raw_effects(spark, *rows))
     ranked = recommendations.recommend_promotions(details, MARCH.date()).orderBy("position").toPandas()
@@ -173,7 +176,8 @@ def test_forecast_resists_outliers_notices_shut_stores_and_ignores_later_orders(
         reports.append(report(f"steady{day}", load=99, created=day, store_integration_id="steady", total_usd="99999"))
     ahead = forecast.forecast_gmv(gold.fact_orders(reporting_of(spark, reports)), queries.FORECAST_START)
     rounded = ahead.withColumn("forecast_gmv", F.round("forecast_gmv"))
-    assert bag(rounded, "store_integration_id", "forecast_gmv") == {("steady", 100): 14, ("new", 100): 14, ("shut", 0): 14}
+    expected = {("steady", 100): 14, ("new", 100): 14, ("shut", 0): 14}
+    assert bag(rounded, "store_integration_id", "forecast_gmv") == expected
 
 
 def test_basket_response_of_a_constant_basket_is_flat(spark):
@@ -194,14 +198,15 @@ def test_uplift_finds_a_planted_effect_and_sees_through_a_channel_bias(spark):
             kind = "setDiscountPerItem" if name else "couponRefused"
             effects += [effect(key, effect_id=f"{key}/{copy}", name=name or "Real", effect_type=kind) for copy in "ab"]
     details = silver.effect_details(raw_effects(spark, *effects))
-    uplift = {row.name: row for row in response.promotion_uplift(reporting_of(spark, reports, effects), details).collect()}
-
-    assert uplift["Real"].extra_orders == pytest.approx(10)
-    assert uplift["Real"].extra_net_revenue == pytest.approx(30 * 95 - 20 * 100)
-    assert 2 * uplift["Real"].extra_orders_se < 10
-    assert uplift["Idle"].extra_orders == pytest.approx(0)
-    assert uplift["Idle"].extra_net_revenue == pytest.approx(-40 * 5)
-    assert (uplift["Everyone"].matched_sessions, uplift["Everyone"].extra_orders) == (0, None)
+    estimates = uplift.promotion_uplift(reporting_of(spark, reports, effects), details)
+    found = {row.name: row for row in estimates.collect()}
+
+    assert found["Real"].extra_orders == pytest.approx(10)
+    assert found["Real"].extra_net_revenue == pytest.approx(30 * 95 - 20 * 100)
+    assert 2 * found["Real"].extra_orders_se < 10
+    assert found["Idle"].extra_orders == pytest.approx(0)
+    assert found["Idle"].extra_net_revenue == pytest.approx(-40 * 5)
+    assert (found["Everyone"].matched_sessions, found["Everyone"].extra_orders) == (0, None)
 
 
 def test_uplift_covers_every_granted_promotion(spark, folder):

@@ -4,7 +4,7 @@ Several built-ins (`date_trunc`, `timestampdiff`, `unix_millis`) first read such
 session's time zone and go wrong around daylight saving changes. Nothing here does.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ def load_time(moment: datetime | None = None) -> datetime:
     return moment.replace(tzinfo=None, microsecond=moment.microsecond // 1000 * 1000)
 
 
-def time_literal(moment: datetime) -> Column:
+def time_literal(moment: date | datetime) -> Column:
+    """A zoneless time as a constant; a day stands for its start."""
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 

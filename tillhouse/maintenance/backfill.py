@@ -22,7 +22,7 @@ def period_folder(root: str, period: Period) -> str:
     return f"{root}/{period.start}_{period.end}"
 
 
-def backfill(reporting: DataFrame, root: str, periods: Sequence[Period], rebuild: bool = False) -> DataFrame:
+def backfill_periods(reporting: DataFrame, root: str, periods: Sequence[Period], rebuild: bool = False) -> DataFrame:
     """Write the star schema of each period from the stored reporting table; report its figures.
 
     Every period is published on its own. Those that are already there are skipped, so a stopped

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
-from tillhouse.plans.bronze import stage_quarantine
 from tillhouse.plans.delivery import Delivery
 from tillhouse.plans.silver import DEFAULT_RULES, Rules, effects_summary, latest_effects, quarantined, roll_up_effects
 from tillhouse.plans.silver_load import quarantine
@@ -37,9 +36,7 @@ def start_summary(draft: Draft, raw: DataFrame, rules: Rules = DEFAULT_RULES) ->
 
 def merge_effects(draft: Draft, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
     """Let each of the `raw` effects replace the earlier one of its session and type in the summary."""
-    earlier = draft.folders(COUNTED_EFFECTS)
-    draft.append(COUNTED_EFFECTS, latest_effects(raw, rules))
-    sent = draft.read(COUNTED_EFFECTS, draft.folders(COUNTED_EFFECTS)[len(earlier) :])
+    sent = draft.append(COUNTED_EFFECTS, latest_effects(raw, rules))
     of_named_sessions = draft.read(COUNTED_EFFECTS).join(sent, "session_fk", "left_semi")
     fresh = draft.scratch.materialize(effects_summary(of_named_sessions, rules))
 

@@ -6,10 +6,10 @@ from tillhouse.maintenance import backfill, effects, export, fact, history, nigh
 from tillhouse.period import Period
 from tillhouse.plans import gold, silver
 from tillhouse.plans.bronze import adopt_bronze
-from tillhouse.plans.layers import REPORT_COLUMNS, Layers
+from tillhouse.plans.layers import Layers
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schemas import EFFECTS, SESSIONS, SESSIONS_WITH_DISCOUNTS
-from tillhouse.storage.scratch import materialize, scratch_folder
+from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.store import TableStore
 
 BACKFILL_QUARTERS = (Period.quarter(2024, 4), Period.quarter(2025, 1), Period.quarter(2025, 2))
@@ -67,17 +67,13 @@ def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_quarter_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Store the star schema of the reporting quarter and its two neighbours; report each one."""
-    figures = backfill.backfill(_stored_reporting(spark, folder), scratch_folder(spark), BACKFILL_QUARTERS)
+    reporting = Layers(spark, folder).stored_reporting()
+    figures = backfill.backfill_periods(reporting, scratch_folder(spark), BACKFILL_QUARTERS)
     return figures.withColumnRenamed("period_start", "quarter_start")
 
 
 def gold_star_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the star schema as monthly CSV extracts and return the rows as read back."""
-    reporting, store = _stored_reporting(spark, folder), TableStore.temporary(spark)
+    reporting, store = Layers(spark, folder).stored_reporting(), TableStore.temporary(spark)
     export.export_star(store, gold.fact_orders(reporting), gold.dim_date(spark), gold.dim_store(reporting))
     return export.read_export(store)
-
-
-def _stored_reporting(spark: SparkSession, folder: str) -> DataFrame:
-    """What gold needs of the reporting table, derived once for both the fact and the stores."""
-    return materialize(Layers(spark, folder).reporting().drop("session_id", *REPORT_COLUMNS))

@@ -2,58 +2,58 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.storage.scratch import materialize
+from tillhouse.functions.retail import ONLINE
+from tillhouse.functions.times import time_literal
+from tillhouse.storage.scratch import Scratch
 
-INPUT_COLUMNS = [
-    "session_id",
-    "state",
-    "created_at",
-    "channel",
-    "store_integration_id",
-    "total_usd",
-    "discount_amount_usd",
-]
-
-# Every feature is a category, null being one, so that no row is dropped and outliers do no harm.
+# Few and coarse features, so that a short history does not overfit and an outlier does no harm. A
+# feature that is null counts as 0; `has_total` tells a missing total from a small one.
 _FEATURES = {
-    "channel_discounted": "concat(channel, discount_amount_usd > 0)",
-    "store": "store_integration_id",
-    "total_band": "floor(log2(total_usd))",
-    "quarter_of_day": "hour(created_at) div 6",
+    "online": f"channel = '{ONLINE}'",
+    "discounted": "discount_amount_usd > 0",
+    "at_night": "hour(created_at) < 6",
+    "has_total": "total_usd > 0",
+    "log_total": "round(ln(total_usd), 1)",
 }
 
 
-def train_conversion_model(reporting: DataFrame, before: date, path: str) -> None:
+def labelled_sessions(reporting: DataFrame) -> DataFrame:
+    """Each reporting row as its `session_id`, `created_at`, the label `is_closed` and the features."""
+    features = (F.zeroifnull(F.expr(value).cast("double")).alias(name) for name, value in _FEATURES.items())
+    return reporting.select("session_id", "created_at", F.expr("state <=> 'closed'").alias("is_closed"), *features)
+
+
+def train_conversion_model(labelled: DataFrame, before: date, path: str) -> None:
     """Fit a logistic regression to the sessions created `before` a day and save it in the new `path`.
 
     Sessions with equal features are folded into weighted rows first. The fit is the same, but its
-    iterations pass over the distinct combinations rather than over all sessions.
+    iterations pass over a few thousand combinations at most rather than over all sessions.
     """
-    earlier = _with_features(reporting.where(f"created_at < TIMESTAMP_NTZ '{before}'"))
-    cells = earlier.groupBy(*_FEATURES, F.expr("int(is_closed) AS label")).agg(F.expr("count(*) AS weight"))
+    spark = labelled.sparkSession
+    combinations = (
+        labelled.where(F.col("created_at") < time_literal(before))
+        .groupBy(*_FEATURES, F.col("is_closed").cast("int").alias("label"))
+        .agg(F.count("*").alias("weight"))
+    )
     # Half a session of each outcome, without features, keeps the fit defined on any history.
-    prior = reporting.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "0.5D AS weight")
-    stages = [
-        FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1 << 14),
-        LogisticRegression(weightCol="weight", regParam=0.01, maxIter=20, tol=1e-4),
-    ]
-    Pipeline(stages=stages).fit(materialize(cells.unionByName(prior, allowMissingColumns=True))).save(path)
+    prior = spark.range(2, numPartitions=1).selectExpr("id AS label", "0.5D AS weight")
+    with Scratch(spark) as scratch:
+        examples = scratch.materialize(combinations.unionByName(prior, allowMissingColumns=True).fillna(0))
+        regression = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=25, tol=1e-5)
+        regression.fit(_with_vector(examples)).save(path)
 
 
-def score_conversion(reporting: DataFrame, since: date, path: str) -> DataFrame:
+def score_conversion(labelled: DataFrame, since: date, path: str) -> DataFrame:
     """The `close_probability` of the sessions created `since` a day, by the model saved in `path`."""
-    later = _with_features(reporting.where(f"created_at >= TIMESTAMP_NTZ '{since}'"))
-    scored = PipelineModel.load(path).transform(later)
+    later = _with_vector(labelled.where(F.col("created_at") >= time_literal(since)))
+    scored = LogisticRegressionModel.load(path).transform(later)
     return scored.select("session_id", "is_closed", vector_to_array(F.col("probability"))[1].alias("close_probability"))
 
 
-def _with_features(reporting: DataFrame) -> DataFrame:
-    categories = (f"coalesce(string({value}), '') AS {name}" for name, value in _FEATURES.items())
-    return reporting.selectExpr("session_id", "state <=> 'closed' AS is_closed", *categories)
+def _with_vector(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*_FEATURES)))

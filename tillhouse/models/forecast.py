@@ -21,23 +21,27 @@ def forecast_gmv(fact: DataFrame, since: date, period: Period = DEFAULT_PERIOD,
     median of its last `level_days` open days without the weekday effect, so a total sent in cents
     does not move it. Only days before `since` are used.
     """
-    days = materialize(store_days(fact, if_closed("total_usd"), "actual_gmv", period))
-    days = days.selectExpr("*", "weekday(full_date) AS weekday", f"datediff(DATE '{since}', full_date) AS days_ago")
+    days = materialize(store_days(fact, if_closed("total_usd"), "actual_gmv", period)).withColumns(
+        {"weekday": F.weekday("full_date"), "days_ago": F.datediff(F.lit(since), "full_date")}
+    )
     training = days.where("days_ago > 0")
-
-    # Session counts show the weekly rhythm with far less noise than amounts do.
-    rhythm = training.groupBy("weekday").agg(F.expr("avg(row_count) AS factor"))
-    opened = F.sum("row_count").over(Window.partitionBy(STORE).orderBy("full_date")) > 0
-    levels = (
-        training.withColumn("opened", opened)
-        .where("opened")
-        .join(rhythm, "weekday")
+    # Session counts show the weekly rhythm with far less noise than amounts do. There are seven rows.
+    rhythm = F.broadcast(training.groupBy("weekday").agg(F.avg("row_count").alias("factor")))
+    levels = _levels(training.join(rhythm, "weekday"), level_days)
+    ahead = days.where("days_ago <= 0").join(levels, STORE).join(rhythm, "weekday", "left")
+    forecast = F.greatest(F.col("level") * F.col("factor"), F.lit(0.0))
+    return ahead.select(STORE, "full_date", "actual_gmv", forecast.alias("forecast_gmv"))
+
+
+def _levels(training: DataFrame, level_days: int) -> DataFrame:
+    """The `level` of each store that had a session, from the days since its first; null once it is shut."""
+    has_opened = F.sum("row_count").over(Window.partitionBy(STORE).orderBy("full_date")) > 0
+    recent_value = F.when(F.col("days_ago") <= level_days, F.try_divide("actual_gmv", "factor"))
+    silent_days = F.min(F.when(F.col("row_count") > 0, F.col("days_ago"))) - 1
+    is_trading = silent_days * F.avg("row_count") < _SESSIONS_MISSED_WHEN_SHUT
+    return (
+        training.withColumn("has_opened", has_opened)
+        .where("has_opened")
         .groupBy(STORE)
-        .agg(
-            F.expr(f"median(try_divide(actual_gmv, factor)) FILTER (WHERE days_ago <= {level_days}) AS level"),
-            F.expr("(min(if(row_count > 0, days_ago, NULL)) - 1) * avg(row_count) AS sessions_missed"),
-        )
+        .agg(F.when(is_trading, F.median(recent_value)).alias("level"))
     )
-    forecast = f"if(sessions_missed < {_SESSIONS_MISSED_WHEN_SHUT}, greatest(level * factor, 0D), 0D) AS forecast_gmv"
-    ahead = days.where("days_ago <= 0").join(levels, STORE).join(rhythm, "weekday", "left")
-    return ahead.selectExpr(STORE, "full_date", "actual_gmv", forecast)

@@ -2,15 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.retail import CUSTOMER
+from tillhouse.functions.times import time_literal
 from tillhouse.storage.scratch import broadcast_if_small, materialize
 
 _BASKET = ["channel", "size_band"]
-# Three bands per doubling of the item count, and one for unknown or senseless counts.
-_SIZE_BAND = "coalesce(floor(3 * log2(number_of_cart_items)), -1) AS size_band"
 # An effect is averaged as if it had this many more sessions without any, so thin evidence counts less.
 _SHRINKAGE = 2
 
@@ -22,22 +21,35 @@ def estimate_totals(sessions: DataFrame, train_before: date) -> DataFrame:
     plus the customer's own price level. All three are learned from earlier positive totals only.
     `sessions` are clean sessions that carry the customer.
     """
-    kind = f"""CASE WHEN total_usd IS NULL THEN 'missing'
-                    WHEN total_usd > 0 AND created_at >= TIMESTAMP_NTZ '{train_before}' THEN 'holdout'
-                    WHEN total_usd > 0 AND created_at IS NOT NULL THEN 'training' END AS row_kind"""
-    rows = materialize(sessions.selectExpr("session_id", CUSTOMER, "channel", "total_usd", _SIZE_BAND, kind))
+    described = sessions.withColumns({"size_band": _size_band(), "row_kind": _row_kind(train_before)})
+    rows = materialize(described.select("session_id", CUSTOMER, *_BASKET, "total_usd", "row_kind"))
     training = rows.where("row_kind = 'training'")
-    mean = training.selectExpr("coalesce(avg(ln(total_usd)), 0)").first()[0]
+    (mean,) = training.agg(F.zeroifnull(F.avg(F.log("total_usd")))).first()
 
     residuals = training.withColumn("residual", F.log("total_usd") - mean)
     of_basket = broadcast_if_small(_effects(residuals, _BASKET, "basket_effect"))
     residuals = residuals.join(of_basket, _BASKET).withColumn("residual", F.expr("residual - basket_effect"))
-    of_customer = materialize(_effects(residuals.dropna(subset=CUSTOMER), [CUSTOMER], "customer_effect"))
+    # Materialized, so that adaptive execution is free to split a shared profile in the join below.
+    of_customer = materialize(_effects(residuals.where(F.isnotnull(CUSTOMER)), [CUSTOMER], "customer_effect"))
 
     wanted = rows.where("row_kind != 'training'").join(of_basket, _BASKET, "left").join(of_customer, CUSTOMER, "left")
-    estimate = F.exp(F.expr("coalesce(basket_effect, 0) + coalesce(customer_effect, 0)") + mean)
+    estimate = F.exp(F.zeroifnull("basket_effect") + F.zeroifnull("customer_effect") + mean)
     return wanted.select("session_id", "row_kind", "total_usd", estimate.alias("estimate_usd"))
 
 
+def _size_band() -> Column:
+    """Three bands per doubling of the item count, and one for unknown or senseless counts."""
+    return F.coalesce(F.floor(3 * F.log2("number_of_cart_items")), F.lit(-1))
+
+
+def _row_kind(train_before: date) -> Column:
+    is_paid, is_earlier = F.col("total_usd") > 0, F.col("created_at") < time_literal(train_before)
+    return (
+        F.when(F.isnull("total_usd"), "missing")
+        .when(is_paid & is_earlier, "training")
+        .when(is_paid & ~is_earlier, "holdout")
+    )
+
+
 def _effects(residuals: DataFrame, keys: list[str], name: str) -> DataFrame:
     return residuals.groupBy(keys).agg((F.sum("residual") / (F.count("*") + _SHRINKAGE)).alias(name))

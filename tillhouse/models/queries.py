@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.parsing import parsed_once
-from tillhouse.models import conversion, forecast, imputation, recommendations, response, segments
+from tillhouse.models import conversion, forecast, imputation, recommendations, response, segments, uplift
 from tillhouse.plans.layers import Layers
 from tillhouse.storage.scratch import materialize, scratch_folder
 
@@ -15,10 +15,10 @@ FORECAST_START = date(2025, 3, 18)
 
 def conversion_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learn from the earlier sessions how likely a cart is to close, and score the later ones."""
-    reporting = materialize(Layers(spark, folder).reporting().select(conversion.INPUT_COLUMNS))
+    labelled = materialize(conversion.labelled_sessions(Layers(spark, folder).reporting()))
     path = f"{scratch_folder(spark)}/conversion"
-    conversion.train_conversion_model(reporting, HOLDOUT_START, path)
-    return conversion.score_conversion(reporting, HOLDOUT_START, path)
+    conversion.train_conversion_model(labelled, HOLDOUT_START, path)
+    return conversion.score_conversion(labelled, HOLDOUT_START, path)
 
 
 def missing_total_imputation(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,4 +50,4 @@ def discount_response_fit(spark: SparkSession, folder: str) -> DataFrame:
 def promotion_uplift(spark: SparkSession, folder: str) -> DataFrame:
     """The extra orders and net revenue of each promotion against similar sessions without it."""
     data = Layers(spark, folder)
-    return response.promotion_uplift(data.reporting(), data.effect_details())
+    return uplift.promotion_uplift(data.reporting(), data.effect_details())

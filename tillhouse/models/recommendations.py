@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.retail import CUSTOMER
+from tillhouse.functions.times import time_literal
 from tillhouse.operators.latest import top_per_key
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import broadcast_if_small, materialize
 
 # Every taste group is read as if it also held this many average customers, which steadies small ones.
 _PRIOR_CUSTOMERS = 50
@@ -23,21 +24,22 @@ def recommend_promotions(details: DataFrame, before: date, count: int = 5) -> Da
     the first h + `count` of the group's ranking and of everyone's, so the work is linear in the
     history: neither pairs of promotions nor all customers times all promotions are formed.
     """
-    earlier = details.where(f"created_at < TIMESTAMP_NTZ '{before}'").dropna(subset=[CUSTOMER, "name"])
-    history = materialize(earlier.groupBy(CUSTOMER, "name").agg(F.expr("count(DISTINCT session_id) AS sessions")))
-    reach = materialize(history.groupBy("name").agg(F.expr("count(*) AS reach")))
-    customers = materialize(
-        history.join(reach, "name")
-        .groupBy(CUSTOMER)
-        .agg(F.expr("max_by(name, (sessions, reach, name)) AS taste"), F.expr("count(*) AS met"))
+    history = materialize(
+        details.where((F.col("created_at") < time_literal(before)) & F.isnotnull(CUSTOMER) & F.isnotnull("name"))
+        .groupBy(CUSTOMER, "name")
+        .agg(F.count_distinct("session_id").alias("sessions"))
     )
-    places = customers.selectExpr(CUSTOMER, "met", f"explode(array(taste, '{_EVERYONE}')) AS taste").selectExpr(
-        CUSTOMER, "taste", f"explode(sequence(1, met + {count})) AS place"
+    reach = broadcast_if_small(history.groupBy("name").agg(F.count("*").alias("reach")))
+    favourite = F.max_by("name", F.struct("sessions", "reach", "name"))
+    customers = materialize(
+        history.join(reach, "name").groupBy(CUSTOMER).agg(favourite.alias("taste"), F.count("*").alias("met"))
     )
     candidates = (
-        places.join(_rankings(history, reach, customers), ["taste", "place"])
+        customers.withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE))))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("met") + count)))
+        .join(_rankings(history, reach, customers), ["taste", "place"])
         .groupBy(CUSTOMER, "name")
-        .agg(F.expr("max(score) AS score"))
+        .agg(F.max("score").alias("score"))
         .join(history, [CUSTOMER, "name"], "left_anti")
     )
     return top_per_key(candidates, [CUSTOMER], [F.desc("score"), "name"], count).select(CUSTOMER, "position", "name")
@@ -45,9 +47,12 @@ def recommend_promotions(details: DataFrame, before: date, count: int = 5) -> Da
 
 def _rankings(history: DataFrame, reach: DataFrame, customers: DataFrame) -> DataFrame:
     """The promotions of each taste group by `place`; a group has no more rows than there are promotions."""
-    in_groups = history.join(customers, CUSTOMER).groupBy("taste", "name").agg(F.expr("count(*) AS members"))
-    fallback = reach.selectExpr(f"'{_EVERYONE}' AS taste", "name", "0 AS members")
-    score = F.col("members") + F.col("reach") * (_PRIOR_CUSTOMERS / max(customers.count(), 1))
-    scored = in_groups.unionByName(fallback).join(reach, "name").select("taste", "name", score.alias("score"))
-    place = F.row_number().over(Window.partitionBy("taste").orderBy(F.desc("score"), "name"))
-    return materialize(scored.withColumn("place", place))
+    prior_weight = _PRIOR_CUSTOMERS / max(customers.count(), 1)
+    in_groups = history.join(customers, CUSTOMER).groupBy("taste", "name").agg(F.count("*").alias("members"))
+    of_everyone = in_groups.select(F.lit(_EVERYONE).alias("taste"), "name", F.lit(0).alias("members")).distinct()
+    return broadcast_if_small(
+        in_groups.unionByName(of_everyone)
+        .join(reach, "name")
+        .select("taste", "name", (F.col("members") + F.col("reach") * prior_weight).alias("score"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("taste").orderBy(F.desc("score"), "name")))
+    )

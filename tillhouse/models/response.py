@@ -1,70 +1,29 @@
-"""What discounts and promotions do to baskets, orders and revenue."""
+"""How baskets respond to the depth of a discount."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.retail import STORE
-from tillhouse.period import DEFAULT_PERIOD, Period
-from tillhouse.storage.scratch import broadcast_if_small, materialize
-
-# Sessions are alike if they agree in all of these, none of which a promotion changes.
-_STRATUM = """struct(
-    channel, trunc(to_date(created_at), 'month'), hour(created_at) < 6, floor(log2(total_usd))) AS stratum"""
-_OUTCOMES = {"orders": "double(state <=> 'closed')", "net_revenue": "double(coalesce(net_revenue, 0))"}
 
 
 def basket_response(fact: DataFrame, min_orders: int = 10) -> DataFrame:
-    """Per store, the least-squares line of log basket size on discount depth, from mergeable moments."""
-    orders = fact.where(f"{STORE} IS NOT NULL AND items >= 1 AND discount_depth BETWEEN 0 AND 1")
-    pair = "ln(items), double(discount_depth)"
-    fits = orders.groupBy(STORE).agg(
-        F.expr("count(*) AS order_count"),
-        F.expr(f"if(min(items) = max(items), 0D, regr_slope({pair})) AS slope"),
-        F.expr(f"regr_intercept({pair}) AS intercept"),
-        F.expr(f"if(min(items) = max(items), NULL, regr_r2({pair})) AS r_squared"),
-        F.expr("min(discount_depth) < max(discount_depth) AS depth_varies"),
-    )
-    return fits.where(f"depth_varies AND order_count >= {min_orders}").drop("depth_varies")
-
+    """Per store, the least-squares line of log basket size on discount depth, from mergeable moments.
 
-def promotion_uplift(reporting: DataFrame, details: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """The extra orders and net revenue of each promotion's sessions over similar ones without it.
-
-    This is coarsened exact matching on channel, month, night-time and cart value. The sessions
-    without a promotion are a stratum's totals minus those with it, so they are never listed.
-    A refused coupon does not count as getting a promotion. Sessions whose whole stratum got it
-    cannot be compared and are missing from `matched_sessions`. The `_se` columns are standard
-    errors. The figures are causal only as far as the strata capture who gets a promotion.
+    Stores with too few orders, or with a single depth, have no line. Whether something varies is
+    decided on the exact values, because a floating-point variance need not come out as 0.
     """
-    outcomes = (f"{value} AS {name}" for name, value in _OUTCOMES.items())
-    sessions = materialize(reporting.where(period.covers("created_at")).selectExpr("session_id", _STRATUM, *outcomes))
-    strata = sessions.groupBy("stratum").agg(
-        F.expr("count(*) AS everyone"),
-        *(F.expr(f"sum({name}) AS all_{name}") for name in _OUTCOMES),
-        *(F.expr(f"var_samp({name}) AS var_{name}") for name in _OUTCOMES),
-    )
-    granted = details.where("name IS NOT NULL AND effect_type IS DISTINCT FROM 'couponRefused'")
-    treated = (
-        granted.select("session_id", "name")
-        .distinct()
-        .join(sessions, "session_id")
-        .groupBy("name", "stratum")
-        .agg(F.expr("count(*) AS treated"), *(F.sum(name).alias(name) for name in _OUTCOMES))
-    )
-    cells = treated.join(broadcast_if_small(strata), "stratum")
-    estimates = []
-    for name in _OUTCOMES:
-        estimates += [
-            f"sum({name} - treated * (all_{name} - {name}) / controls) AS extra_{name}",
-            f"sqrt(sum(var_{name} * treated * (1 + treated / controls))) AS extra_{name}_se",
-        ]
+    log_items, depth = F.log("items"), F.col("discount_depth").cast("double")
+    basket_varies = F.min("items") < F.max("items")
     return (
-        cells.selectExpr("*", "nullif(everyone - treated, 0) AS controls")
-        .groupBy("name")
+        fact.where(F.isnotnull(STORE) & F.expr("items >= 1 AND discount_depth BETWEEN 0 AND 1"))
+        .groupBy(STORE)
         .agg(
-            F.expr("sum(treated) AS session_count"),
-            F.expr("sum(if(controls IS NULL, 0, treated)) AS matched_sessions"),
-            F.expr("bigint(sum(orders)) AS closed_count"),
-            *map(F.expr, estimates),
+            F.count("*").alias("order_count"),
+            F.when(basket_varies, F.regr_slope(log_items, depth)).otherwise(0.0).alias("slope"),
+            F.regr_intercept(log_items, depth).alias("intercept"),
+            F.when(basket_varies, F.regr_r2(log_items, depth)).alias("r_squared"),
+            (F.min("discount_depth") < F.max("discount_depth")).alias("depth_varies"),
         )
+        .where(F.col("depth_varies") & (F.col("order_count") >= min_orders))
+        .drop("depth_varies")
     )

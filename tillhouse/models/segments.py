@@ -9,8 +9,6 @@ from tillhouse.functions.retail import CUSTOMER, ONLINE
 from tillhouse.reports.customers import customer_orders
 from tillhouse.storage.scratch import materialize
 
-_COORDINATES = ("ln(order_count)", "ln(mean_total_usd)", "online_share", "discounted_share")
-
 
 def buyer_profiles(reporting: DataFrame) -> DataFrame:
     """Frequency, order value, channel and discount use of each customer with a paid order."""
@@ -19,10 +17,10 @@ def buyer_profiles(reporting: DataFrame) -> DataFrame:
         .where("total_usd > 0")
         .groupBy(CUSTOMER)
         .agg(
-            F.expr("count(*) AS order_count"),
-            F.expr("double(sum(total_usd)) / count(*) AS mean_total_usd"),
-            F.expr(f"count_if(channel = '{ONLINE}') / count(*) AS online_share"),
-            F.expr("count_if(discount_amount_usd > 0) / count(*) AS discounted_share"),
+            F.count("*").alias("order_count"),
+            (F.sum("total_usd").cast("double") / F.count("*")).alias("mean_total_usd"),
+            (F.count_if(F.col("channel") == ONLINE) / F.count("*")).alias("online_share"),
+            (F.count_if(F.col("discount_amount_usd") > 0) / F.count("*")).alias("discounted_share"),
         )
     )
 
@@ -30,10 +28,11 @@ def buyer_profiles(reporting: DataFrame) -> DataFrame:
 def segment_buyers(reporting: DataFrame, count: int = 5, seed: int = 1) -> DataFrame:
     """`buyer_profiles` with a `segment` from k-means on the standardised profile."""
     profiles = materialize(buyer_profiles(reporting))
-    moments = profiles.selectExpr(*(f"struct(avg({x}), stddev_pop({x}))" for x in _COORDINATES)).first()
+    coordinates = [F.log("order_count"), F.log("mean_total_usd"), F.col("online_share"), F.col("discounted_share")]
+    moments = profiles.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in coordinates)).first()
     if not any(spread for _, spread in moments):
         return profiles.withColumn("segment", F.lit(0))
-    scaled = ((F.expr(x) - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(_COORDINATES, moments))
-    points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
+    scaled = [(value - mean) / spread for value, (mean, spread) in zip(coordinates, moments) if spread]
+    points = profiles.withColumn("features", array_to_vector(F.array(scaled)))
     model = KMeans(k=count, seed=seed, maxIter=50, tol=5e-3, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -30,13 +30,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Per `node`, its `target`: the one with the least hash among itself and its neighbours."""
+    """Per `node`, its `target`: the neighbour with the least hash.
+
+    In every other pass the node itself competes as well, which guarantees progress. In the passes
+    between it does not, which merges all leaves of a hub at once instead of half of them.
+    """
 
     def draw(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("target"))
 
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(draw("a"), draw("b")).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["target"].alias("target"))
+    offer = F.least(draw("node"), draw("neighbour")) if seed % 2 == 0 else draw("neighbour")
+    both_ways = edges.union(edges.select("b", "a")).toDF("node", "neighbour")
+    return both_ways.groupBy("node").agg(F.min(offer)["target"].alias("target"))
 
 
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.times import load_time
-from tillhouse.period import DEFAULT_PERIOD, Period
+from tillhouse.period import Period
 from tillhouse.plans import gold
 from tillhouse.plans.bronze import is_loaded, load_bronze
 from tillhouse.plans.silver import DEFAULT_RULES, Rules
@@ -31,7 +31,7 @@ def run_warehouse(
     source: Mapping[Feed, str],
     target: Warehouse,
     load_ts: datetime | None = None,
-    period: Period = DEFAULT_PERIOD,
+    period: Period | None = None,
     rules: Rules = DEFAULT_RULES,
     resume: bool = False,
     log: StepLog | None = None,
@@ -39,8 +39,8 @@ def run_warehouse(
     """Reload every layer of `target` from the CSV files in `source`; return the steps' report.
 
     Each layer is published whole, so a run that stopped anywhere is simply run again. With `resume`,
-    bronze is kept if it already holds this source at this load time. The check results and the
-    report are written to the warehouse's audit store.
+    bronze is kept if it already holds this source at this load time. Gold shows `period`, by default
+    the same as before. The check results and the report are written to the warehouse's audit store.
     """
     load_ts, log = load_time(load_ts), log or StepLog()
     with log.step("total"):
@@ -48,7 +48,7 @@ def run_warehouse(
         if not (resume and is_loaded(bronze, source, load_ts)):
             bronze = load_bronze(target.bronze, source, load_ts, log)
         load_silver(target.silver, bronze.read(SESSIONS.raw), bronze.read(EFFECTS.raw), rules, log)
-        with log.step("gold") as step:
+        with log.step("gold.fact_orders") as step:
             gold.build_gold(target, period)
             step.row_count = target.table("gold.fact_orders").count()
         with log.step("checks"):

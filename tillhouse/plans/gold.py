@@ -3,6 +3,8 @@
 Each part is defined once, in SQL, and serves both as a catalog view and as a DataFrame.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +19,18 @@ KPI_COUNTS = ("order_count", "closed_count")
 KPI_AMOUNTS = ("gmv", "discount", "net")
 
 
-def build_gold(warehouse: Warehouse, period: Period = DEFAULT_PERIOD) -> None:
+def build_gold(warehouse: Warehouse, period: Period | None = None) -> None:
     """Define the three views. They store nothing, so they show every later silver load.
 
+    The warehouse remembers `period`, so that another session can define the same views without it.
     Stores and orders both come from the reporting table, which holds every clean session, so the
     two switch to a new load in the same instant.
     """
+    remembered = _remembered_period(warehouse)
+    period = period or remembered
+    if period != remembered:
+        with warehouse.gold.publishing() as draft:
+            draft.notes["period"] = [period.start.isoformat(), period.end.isoformat()]
     source = warehouse.name("silver.sessions_with_discounts")
     queries = (_dim_date_sql(period), _dim_store_sql(source, period), _fact_orders_sql(source, period))
     for view, query in zip(VIEWS, queries):
@@ -65,6 +73,11 @@ def summed_kpis() -> list[Column]:
     return counts + [total(name).alias(name) for name in KPI_AMOUNTS]
 
 
+def _remembered_period(warehouse: Warehouse) -> Period:
+    days = warehouse.gold.snapshot().notes.get("period")
+    return Period(*map(date.fromisoformat, days)) if days else DEFAULT_PERIOD
+
+
 def _dim_date_sql(period: Period) -> str:
     return f"""
         SELECT {date_key_sql("full_date")} AS date_key, full_date,

@@ -10,7 +10,7 @@ from tillhouse.plans.delivery import Delivery
 from tillhouse.schemas import FEEDS, Feed
 from tillhouse.sources.csv_archive import restore_files
 from tillhouse.sources.dataset import NEXT_LOAD_TIME, Dataset
-from tillhouse.storage.scratch import scratch_folder
+from tillhouse.storage.scratch import materialize, scratch_folder
 
 # Raw columns that silver does not keep, but that customer and duration reports need.
 REPORT_COLUMNS = (CUSTOMER, "closedat", "cancelledat")
@@ -34,6 +34,10 @@ class Layers(Dataset):
     def fact(self, period: Period = DEFAULT_PERIOD) -> DataFrame:
         return gold.fact_orders(self.reporting(), period)
 
+    def stored_reporting(self) -> DataFrame:
+        """What gold needs of `reporting`, materialized for queries that read both the fact and the stores."""
+        return materialize(self.reporting().drop("session_id", *REPORT_COLUMNS))
+
     def raw_paths(self) -> dict[Feed, str]:
         """Where the loads so far are stored."""
         return {feed: self.path(feed.raw.name) for feed in FEEDS}

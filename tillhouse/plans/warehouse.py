@@ -32,6 +32,7 @@ class Warehouse:
         self.prefix = prefix
         self.bronze = TableStore(spark, f"{self.root}/bronze", partial(self._expose, "bronze"))
         self.silver = TableStore(spark, f"{self.root}/silver", partial(self._expose, "silver"))
+        self.gold = TableStore(spark, f"{self.root}/gold")
         self.audit = TableStore(spark, f"{self.root}/audit")
         for layer in LAYERS:
             # The databases hold only views. Their folders lie apart, so dropping one costs no data.

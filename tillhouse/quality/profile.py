@@ -26,14 +26,6 @@ def duplicate_keys(rows: DataFrame, *key: str) -> DataFrame:
     return frequencies(rows, *key).where("cnt > 1").withColumnRenamed("cnt", "dup_count")
 
 
-def newest_rows(rows: DataFrame, time: str, key: str, count: int = 5) -> DataFrame:
-    """The last rows by `time` and then `key`, each shown whole as JSON in `row_text`."""
-    text = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
-    return top_rows(rows, [F.desc(time), F.desc(key)], count).select(
-        "position", F.col(key).alias("row_key"), F.col(time).alias("sort_ts"), text.alias("row_text")
-    )
-
-
 def compare_versions(before: DataFrame, after: DataFrame, table: Table) -> DataFrame:
     """How many keys of `table` were inserted, deleted, updated or left unchanged between two versions.
 

@@ -9,7 +9,7 @@ from tillhouse.plans.layers import Layers
 from tillhouse.plans.silver_load import load_silver
 from tillhouse.quality import bronze as bronze_checks
 from tillhouse.quality import gold as gold_checks
-from tillhouse.quality import intake, profile
+from tillhouse.quality import intake, peek, profile
 from tillhouse.quality import silver as silver_checks
 from tillhouse.schemas import EFFECTS, FEEDS, SESSIONS, SESSIONS_WITH_DISCOUNTS
 from tillhouse.sources.csv_archive import data_records
@@ -31,22 +31,14 @@ def silver_check_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_check_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures, with the fact rows that have no day or no store in the dimensions."""
-    data = Layers(spark, folder)
-    return gold_checks.check_gold(gold.dim_date(spark), gold.dim_store(data.clean_sessions()), data.fact())
+    reporting = Layers(spark, folder).stored_reporting()
+    return gold_checks.check_gold(gold.dim_date(spark), gold.dim_store(reporting), gold.fact_orders(reporting))
 
 
 def latest_rows_peek(spark: SparkSession, folder: str) -> DataFrame:
     """The five newest rows of each bronze and silver table."""
     data = Layers(spark, folder)
-    sessions, summary = silver.customer_sessions(data.sessions), silver.effects_summary(data.effects)
-    tables = {
-        SESSIONS.raw.name: (data.sessions, "_load_ts", "session_id"),
-        EFFECTS.raw.name: (data.effects, "_load_ts", "effect_id"),
-        "silver.customer_sessions": (sessions, "created_at", "session_id"),
-        "silver.effects_summary": (summary, "_src_load_ts", "session_id"),
-        "silver.sessions_with_discounts": (silver.join_discounts(sessions, summary), "created_at", "session_id"),
-    }
-    return stack({name: profile.newest_rows(*peek) for name, peek in tables.items()}, "table_name")
+    return peek.newest_of_each_table(data.sessions, data.effects)
 
 
 def bronze_schema_listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,5 +131,5 @@ def parse_failure_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_dimension_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The orders and revenue that a join to the store dimension loses or files under another channel."""
-    data = Layers(spark, folder)
-    return gold_checks.dimension_coverage(data.fact(), gold.dim_store(data.clean_sessions()))
+    reporting = Layers(spark, folder).stored_reporting()
+    return gold_checks.dimension_coverage(gold.fact_orders(reporting), gold.dim_store(reporting))

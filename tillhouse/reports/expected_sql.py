@@ -21,7 +21,9 @@ _ORDERS = f"FROM ({REPORTING_WITH_CUSTOMER}) WHERE state = 'closed' AND customer
 
 def _figures_at(day: str) -> str:
     known = (f"(FROM {table} WHERE _load_ts < TIMESTAMP '{day}')" for table in ("customer_sessions_raw", "effects_raw"))
-    return f"SELECT DATE '{day}' AS as_of, {MONTH} AS month, {KPI_COLUMNS} FROM ({fact_of(reporting_of(*known))}) GROUP BY 2"
+    return f"""
+    SELECT DATE '{day}' AS as_of, {MONTH} AS month, {KPI_COLUMNS}
+    FROM ({fact_of(reporting_of(*known))}) GROUP BY 2"""
 
 
 KPI_BRIDGE = f"""
@@ -89,7 +91,8 @@ DEPTH_BANDS = f"""
 CLOSING_TIMES = f"""
     WITH timed AS (
         SELECT channel, state,
-               epoch_ms(if(state = 'closed', {time_of("closedat")}, {time_of("cancelledat")})) - epoch_ms(created_at) AS ms
+               epoch_ms(if(state = 'closed', {time_of("closedat")}, {time_of("cancelledat")}))
+                   - epoch_ms(created_at) AS ms
         FROM ({SESSIONS_WITH_CUSTOMER}) WHERE state IN ('closed', 'cancelled')
     ), sorted AS (
         SELECT channel, state, count(*) AS session_count, count(*) FILTER (ms >= 0) AS n,

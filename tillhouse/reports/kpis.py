@@ -4,7 +4,7 @@
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,7 +73,7 @@ def restated_kpis(
     Bronze is scanned and shuffled once for all of these days together.
     """
     closes = sorted(closes)
-    cut_offs = [time_literal(datetime.combine(day, time.min)) for day in closes]
+    cut_offs = [time_literal(day) for day in closes]
     reports = latest_per_key_as_of(silver.admitted(raw_sessions, SESSIONS), ["session_id"], "_load_ts", cut_offs)
     sessions = (
         silver.typed_reports(reports)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import week_key_sql
-from tillhouse.storage.store import Draft
+from tillhouse.storage.store import Draft, Snapshot
 from tillhouse.storage.table import Table
 
 
@@ -15,6 +15,18 @@ def sliced_by_week(table: Table, time: str) -> Table:
     return replace(table, slice_by=week_key_sql(time))
 
 
+def folders_for(stored: Snapshot, table: Table, rows: DataFrame) -> list[str]:
+    """The stored folders of the slices that `rows` fall in.
+
+    Slices are calendar keys, so at most one number per day is collected at any table size.
+    """
+    if not stored.folders(table):
+        return []
+    if not stored.is_sliced_like(table):
+        raise ValueError(f"{table.name} is not stored in the slices that a merge needs")
+    return stored.folders(table, {key for (key,) in rows.selectExpr(table.slice_by).distinct().collect()})
+
+
 class Match:
     """The stored rows that meet a row of `probe`, found so that they can be read and replaced.
 
@@ -28,7 +40,7 @@ class Match:
         self._table = table
         self._probe = probe.alias("probe")
         self._on = _same_key(table) if on is None else on
-        self._folders = self._find_folders()
+        self._folders = folders_for(draft, table, self._join(draft.read(table), "left_semi"))
         self._candidates = draft.read(table, self._folders)
 
     @property
@@ -41,16 +53,6 @@ class Match:
         retained = self._join(self._candidates, "left_anti")
         self._draft.rewrite(self._table, self._folders, rows, retained)
 
-    def _find_folders(self) -> list[str]:
-        """Slices are calendar keys, so at most one number per day is collected at any table size."""
-        if not self._draft.folders(self._table):
-            return []
-        if not self._draft.is_sliced_like(self._table):
-            raise ValueError(f"{self._table.name} is not stored in the slices that a merge needs")
-        matched = self._join(self._draft.read(self._table), "left_semi")
-        slices = {key for (key,) in matched.selectExpr(self._table.slice_by).distinct().collect()}
-        return self._draft.folders(self._table, slices)
-
     def _join(self, stored: DataFrame, how: str) -> DataFrame:
         return stored.alias("stored").join(self._probe, self._on, how)
 

@@ -71,8 +71,8 @@ class Snapshot:
 class Draft(Snapshot):
     """The next version of a store. It reads its own writes; nobody else does until it is published.
 
-    Writes return the number of rows written. Different tables may be written from different threads.
-    `scratch` holds intermediate results until the draft is published or abandoned.
+    Different tables may be written from different threads. `scratch` holds intermediate results
+    until the draft is published or abandoned.
     """
 
     def __init__(self, spark: SparkSession, root: str, version: int, scratch: Scratch):
@@ -84,14 +84,18 @@ class Draft(Snapshot):
         self._tables.pop(table.name, None)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
+        """Write a table anew and return its number of rows."""
         self.drop(table)
-        return self.append(table, rows)
+        return self.rewrite(table, [], rows)
 
     def replace_all(self, tables: Mapping[Table, DataFrame]) -> None:
         run_together(self.spark, *(partial(self.replace, table, rows) for table, rows in tables.items()))
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        return self.rewrite(table, [], rows)
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to a table and return them as stored."""
+        earlier = len(self.folders(table))
+        self.rewrite(table, [], rows)
+        return self.read(table, self.folders(table)[earlier:])
 
     def append_all(self, tables: Mapping[Table, DataFrame]) -> None:
         run_together(self.spark, *(partial(self.append, table, rows) for table, rows in tables.items()))
@@ -99,7 +103,7 @@ class Draft(Snapshot):
     def rewrite(
         self, table: Table, folders: Collection[str], rows: DataFrame, retained: DataFrame | None = None
     ) -> int:
-        """Take `folders` out of a table, but for their `retained` rows, and add `rows`."""
+        """Take `folders` out of a table, but for their `retained` rows, and add `rows`; count all rows written."""
         if table.name in self._tables and not self.is_sliced_like(table):
             raise ValueError(f"{table.name} is stored with other slices; it can only be replaced")
         rows = table.conform(rows)

@@ -1,50 +1,84 @@
-"""A stream-to-stream join of effects to the start of their session."""
+"""Match the effect stream to the session stream, whichever side arrives first.
+
+No row may be forgotten, so Spark's own stream-to-stream join would hold both whole feeds in its
+state store, on the executors. Here the two sides are remembered in a table sliced by event time.
+A match is close in time, so a batch reads only the weeks that its own rows lie in or next to.
+"""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.parsing import parse_time, parsed_once
-from tillhouse.functions.times import MILLISECOND, millis_between, time_cell
-from tillhouse.streaming.sink import checkpoint_folder
+from tillhouse.functions.parsing import parse_time
+from tillhouse.functions.times import MILLISECOND, interval, millis_between, time_cell, week_key_sql
+from tillhouse.schemas import TIME
+from tillhouse.storage.merge import folders_for
+from tillhouse.storage.store import Draft, TableStore
+from tillhouse.storage.table import Field, Table
+from tillhouse.streaming.sink import publish_batches
 
-_NAME = "early_effects"
-_DDL = "session_id string, session_at timestamp_ntz, effect_id string, effect_at timestamp_ntz, delay_ms bigint"
-_SALTS = 64
+EARLY_EFFECTS = Table(
+    "early_effects",
+    (
+        Field("session_id"),
+        Field("session_at", TIME),
+        Field("effect_id"),
+        Field("effect_at", TIME),
+        Field("delay_ms", "bigint"),
+    ),
+)
+# The distinct firings of effects so far, and the distinct starts of sessions, which have no effect id.
+SEEN_EVENTS = Table(
+    "seen_events",
+    (Field("session_id"), Field("effect_id"), Field("event_at", TIME)),
+    slice_by=week_key_sql("event_at"),
+)
 
 
 def match_early_effects(
-    root: str, sessions: DataFrame, effects: DataFrame, within: timedelta = timedelta(minutes=30)
+    store: TableStore, sessions: DataFrame, effects: DataFrame, within: timedelta = timedelta(minutes=30)
 ) -> DataStreamWriter:
-    """Append to a table in `root`, once each, the effects that fired soon after their session began.
-
-    The join key includes a stretch of time as long as `within`. A start reaches only its own and
-    the next one, so the state of a session that never ends is spread out and never searched whole.
-    """
-    starts = sessions.select("session_id", parse_time("created").alias("session_at"))
-    firings = effects.select("session_fk", "effect_id", parse_time("created_ts").alias("effect_at"))
-    starts = _distinct(parsed_once(starts, "session_at"))
-    firings = _distinct(parsed_once(firings, "effect_at")).withColumnRenamed("session_fk", "session_id")
-    own_cell = time_cell("session_at", within)
-    matches = (
-        starts.withColumn("cell", F.explode(F.array(own_cell, own_cell + 1)))
-        .join(firings.withColumn("cell", time_cell("effect_at", within)), ["session_id", "cell"])
-        .withColumn("delay_ms", millis_between("session_at", "effect_at"))
-        .where(f"delay_ms BETWEEN 0 AND {within // MILLISECOND}")
-        .drop("cell")
+    """Append to `EARLY_EFFECTS`, once each, the effects that fired soon after their session began."""
+    if not MILLISECOND <= within <= timedelta(weeks=1):
+        raise ValueError(f"effects are matched within a millisecond to a week, not {within}")
+    starts = sessions.where("session_id IS NOT NULL").select("session_id", parse_time("created").alias("event_at"))
+    firings = effects.where("session_fk IS NOT NULL AND effect_id IS NOT NULL").select(
+        F.col("session_fk").alias("session_id"), "effect_id", parse_time("created_ts").alias("event_at")
     )
-    writer = matches.writeStream.format("parquet").option("path", f"{root}/{_NAME}")
-    return writer.option("checkpointLocation", checkpoint_folder(root, _NAME))
+    events = starts.unionByName(firings, allowMissingColumns=True)
+    return publish_batches(events, store, EARLY_EFFECTS.name, partial(_apply, within=within))
+
+
+def _apply(draft: Draft, batch: DataFrame, within: timedelta) -> None:
+    """A pair is new exactly when one of its two sides is, so every match is appended once."""
+    arrived = draft.scratch.materialize(batch.where("event_at IS NOT NULL").distinct())
+    at, reach = F.col("event_at"), interval(within)
+    in_reach = arrived.select(F.explode(F.array(at - reach, at, at + reach)).alias("event_at"))
+    known = draft.read(SEEN_EVENTS, folders_for(draft, SEEN_EVENTS, in_reach))
 
+    same_event = [arrived[name].eqNullSafe(known[name]) for name in SEEN_EVENTS.columns]
+    new = draft.append(SEEN_EVENTS, arrived.join(known, same_event, "left_anti"))
+    draft.append(EARLY_EFFECTS, _pairs(new, new.union(known), within).union(_pairs(known, new, within)))
 
-def early_effects(spark: SparkSession, root: str) -> DataFrame:
-    """The matches of all finished batches."""
-    return spark.read.schema(_DDL).parquet(f"{root}/{_NAME}")
 
+def _pairs(for_starts: DataFrame, for_firings: DataFrame, within: timedelta) -> DataFrame:
+    """Match the starts among some events to the firings among others.
 
-def _distinct(stream: DataFrame) -> DataFrame:
-    """The distinct rows without nulls. A salted first pass keeps a flood of copies from one task."""
-    salted = stream.dropna().withColumn("salt", F.spark_partition_id() % _SALTS)
-    return salted.dropDuplicates().drop("salt").dropDuplicates()
+    The join key includes a stretch of time as long as `within`. A start reaches only its own and
+    the next one, so the firings of a session that never ends are spread out and never searched whole.
+    """
+    cell = time_cell("event_at", within)
+    starts = for_starts.where("effect_id IS NULL").select(
+        "session_id", F.col("event_at").alias("session_at"), F.explode(F.array(cell, cell + 1)).alias("cell")
+    )
+    firings = for_firings.where("effect_id IS NOT NULL").select(
+        "session_id", "effect_id", F.col("event_at").alias("effect_at"), cell.alias("cell")
+    )
+    return (
+        starts.join(firings, ["session_id", "cell"])
+        .withColumn("delay_ms", millis_between("session_at", "effect_at"))
+        .where(F.col("delay_ms").between(0, within // MILLISECOND))
+    )

@@ -8,7 +8,6 @@ from tillhouse.concurrency import run_together
 from tillhouse.functions.retail import CUSTOMER
 from tillhouse.schemas import EFFECTS
 from tillhouse.sources.dataset import Dataset
-from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.store import TableStore
 from tillhouse.streaming import hourly, ingest, matches, messages, monitor, orders, reporting, visits
 from tillhouse.streaming.replay import FileReplay, TableReplay, play
@@ -52,13 +51,13 @@ def stream_hourly_effects(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_session_effect_join(spark: SparkSession, folder: str) -> DataFrame:
     """Match each session's start to the effects of its first half hour."""
-    data, root = Dataset(spark, folder), scratch_folder(spark)
+    data, store = Dataset(spark, folder), TableStore.temporary(spark)
     feeds = _replays(
         data.sessions.select("session_id", "created", "_load_ts"),
         data.effects.select("session_fk", "effect_id", "created_ts", "_load_ts"),
     )
-    play(matches.match_early_effects(root, *(feed.stream for feed in feeds)), feeds)
-    return matches.early_effects(spark, root)
+    play(matches.match_early_effects(store, *(feed.stream for feed in feeds)), feeds)
+    return store.read(matches.EARLY_EFFECTS)
 
 
 def stream_customer_visits(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.times import epoch_millis
-from tillhouse.session import STREAMING_SETTINGS, with_defaults
 from tillhouse.sources.csv_archive import restore_files
 from tillhouse.storage.files import Location
 from tillhouse.storage.scratch import scratch_folder
+from tillhouse.streaming.sink import catch_up
 
 ARRIVALS = 3
 
@@ -57,13 +57,3 @@ def play(job: DataStreamWriter, replays: Sequence[Replay]) -> None:
         for replay in replays:
             replay.release(arrival)
         catch_up(job, replays[0].spark)
-
-
-def catch_up(job: DataStreamWriter, spark: SparkSession) -> None:
-    """Process all input that has arrived since the job's last run, then stop."""
-    with with_defaults(spark, STREAMING_SETTINGS):
-        query = job.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()

@@ -2,16 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.session import STREAMING_SETTINGS, with_defaults
 from tillhouse.storage.store import Draft, TableStore
 
 
-def checkpoint_folder(root: str, job: str) -> str:
-    return f"{root}/_checkpoints/{job}"
-
-
 def publish_batches(
     stream: DataFrame, store: TableStore, job: str, apply: Callable[[Draft, DataFrame], object], mode: str = "append"
 ) -> DataStreamWriter:
@@ -31,4 +28,14 @@ def publish_batches(
             draft.notes[note] = number
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    return writer.option("checkpointLocation", checkpoint_folder(store.root, job))
+    return writer.option("checkpointLocation", f"{store.root}/_checkpoints/{job}")
+
+
+def catch_up(job: DataStreamWriter, spark: SparkSession) -> None:
+    """Process all input that has arrived since the job's last run, then stop."""
+    with with_defaults(spark, STREAMING_SETTINGS):
+        query = job.trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
