@@ -56,7 +56,7 @@ EXPECTED_SQL = {
     quality.parse_failure_report: quality_sql.PARSE_FAILURES,
     quality.gold_dimension_coverage: quality_sql.DIMENSION_COVERAGE,
     quality.latest_rows_peek: quality_sql.NEWEST_ROW_KEYS,
-    maintenance.warehouse_nightly_run: maintenance_sql.REPORTING_AFTER_DELIVERY,
+    maintenance.warehouse_nightly_run: maintenance_sql.MERGED_REPORTING,
     maintenance.silver_sessions_upsert: maintenance_sql.MERGED_SESSIONS,
     maintenance.silver_effects_upsert: maintenance_sql.MERGED_SUMMARY,
     maintenance.gold_fact_refresh: maintenance_sql.CHANGED_FACT_DAYS,
@@ -82,7 +82,7 @@ EXPECTED_SQL = {
     reports.promotion_performance: reports_sql.PROMOTION_PERFORMANCE,
     reports.frequent_promotion_sets: reports_sql.FREQUENT_SETS,
     models.discount_response_fit: models_sql.BASKET_RESPONSE,
-    streaming.stream_sessions_with_discounts: plans_sql.SESSIONS_WITH_DISCOUNTS,
+    streaming.stream_sessions_with_discounts: streaming_sql.LIVE_REPORTING,
     streaming.stream_daily_orders: streaming_sql.DAILY_ORDERS,
     streaming.stream_effect_dedupe: streaming_sql.DISTINCT_MESSAGES,
     streaming.stream_hourly_effects: streaming_sql.HOURLY_EFFECTS,

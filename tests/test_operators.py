@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tests.comparison import bag
 from tillhouse.operators.asof import join_next
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.constraints import ConstraintViolation, enforce_constraints
+from tillhouse.operators.constraints import ConstraintViolation, verified
 from tillhouse.operators.intervals import activity_spans, merge_spans
 from tillhouse.operators.latest import latest_per_key, latest_per_key_as_of
 from tillhouse.operators.quantiles import exact_percentiles
@@ -121,7 +121,7 @@ def test_components_of_a_chain_a_hub_a_ring_and_a_loop(spark, pick):
 def test_every_broken_constraint_is_named_and_counted(spark):
     table = Table("people", (Field("id", required=True), Field("name", max_length=2)), key=("id",))
     rows = [("a", "😀😀"), ("a", "abc"), ("a", None), ("A", ""), (None, "x"), (None, "y")]
-    with pytest.raises(ConstraintViolation) as raised:
-        enforce_constraints({table: frame(spark, rows, "id", "name")})
+    with pytest.raises(ConstraintViolation) as raised, verified({table: frame(spark, rows, "id", "name")}) as checked:
+        assert bag(checked[table]) == Counter(rows)
     expected = {"id_null": 2, "id_repeated": 2, "name_too_long": 1}
     assert raised.value.violations == {("people", rule): count for rule, count in expected.items()}

@@ -11,7 +11,6 @@ from tests.comparison import assert_same_table, bag, connect
 from tests.rows import effect, raw_table, write_csv, write_feed
 from tillhouse.concurrency import run_together
 from tillhouse.plans.bronze import file_log
-from tillhouse.plans.expected_sql import SESSIONS_WITH_DISCOUNTS
 from tillhouse.schemas import EFFECTS, FEEDS
 from tillhouse.storage.store import TableStore
 from tillhouse.streaming import expected_sql, hourly, ingest, matches, messages, monitor, orders, reporting, visits
@@ -29,7 +28,7 @@ def streams(spark, tmp_path):
 def test_no_result_depends_on_the_order_of_arrival(spark, streams, tmp_path, awkward_folder):
     sessions, effects = streams
     cases = [
-        (reporting.maintain_reporting, streams, reporting.live_reporting, SESSIONS_WITH_DISCOUNTS),
+        (reporting.maintain_reporting, streams, reporting.live_reporting, expected_sql.LIVE_REPORTING),
         (matches.match_early_effects, streams, matches.EARLY_EFFECTS, expected_sql.EARLY_EFFECTS),
         (orders.maintain_daily_orders, [sessions], orders.DAILY_ORDERS, expected_sql.DAILY_ORDERS),
         (monitor.monitor_loads, [sessions], monitor.LOAD_QUALITY, expected_sql.LOAD_QUALITY),

@@ -15,6 +15,7 @@ from tillhouse.period import Period
 from tillhouse.plans import bronze, full_run, silver
 from tillhouse.plans.delivery import Delivery
 from tillhouse.plans.drills import RunStopped, stop_after
+from tillhouse.plans.queries import gold_kpis
 from tillhouse.plans.silver_load import quarantine
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schemas import EFFECTS, FEEDS, SESSIONS, SILVER_TABLES
@@ -50,6 +51,7 @@ def test_a_stopped_run_leaves_the_earlier_load_visible_and_its_restart_replaces_
     assert steps.where("step LIKE 'bronze%'").isEmpty()
     assert bag(warehouse.table("gold.fact_orders"), "net_revenue") == {(100,): 2}
     assert warehouse.audit.read(full_run.GOLD_CHECKS).first().net == 200
+    assert gold_kpis(warehouse.spark, warehouse.root).first().net == 200
 
 
 def test_a_missing_feed_fails_the_bronze_load_of_both(warehouse, tmp_path):
@@ -59,6 +61,13 @@ def test_a_missing_feed_fails_the_bronze_load_of_both(warehouse, tmp_path):
     assert warehouse.table("bronze.customer_sessions_raw").isEmpty()
 
 
+def test_a_faulty_file_aborts_a_strict_run_before_bronze_is_replaced(warehouse, tmp_path):
+    paths = source(tmp_path, [report()], [effect(), effect(name="n" * 257)])
+    with pytest.raises(ConstraintViolation, match="effects_raw: faulty records in feed.csv from line 3"):
+        full_run.run_warehouse(paths, warehouse, rules=silver.Rules(strict=True))
+    assert warehouse.bronze.snapshot().version == 0
+
+
 def test_a_delivery_lands_once_next_to_adopted_loads_at_the_present_time(spark, warehouse, tmp_path):
     pq.write_table(raw_table(EFFECTS, [effect("earlier")]), tmp_path / "effects.parquet")
     before = bronze.adopt_bronze(warehouse.bronze, {EFFECTS: str(tmp_path / "effects.parquet")})

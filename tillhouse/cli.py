@@ -24,7 +24,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         options.command(spark or build_session(settings=dict(options.conf)), options)
     except ConstraintViolation as violation:
-        logger.error("silver was not published: %s", violation)
+        logger.error("the load was rolled back: %s", violation)
         return 1
     return 0
 
@@ -58,7 +58,7 @@ def build_parser() -> ArgumentParser:
 
     query = add(commands.query, _output_options())
     query.add_argument("name", choices=commands.ready_made_queries(), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--tables", required=True, help="the folder of Parquet tables to read")
+    query.add_argument("--tables", required=True, help="a folder of Parquet tables, or a warehouse")
     return parser
 
 

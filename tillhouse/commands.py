@@ -12,6 +12,7 @@ from tillhouse.maintenance.export import export_star
 from tillhouse.maintenance.nightly import run_nightly, update_silver
 from tillhouse.models import queries as model_queries
 from tillhouse.plans import queries as layer_queries
+from tillhouse.plans.bronze import refused_files
 from tillhouse.plans.delivery import Delivery
 from tillhouse.plans.full_run import CHECK_TABLES, run_checks, run_warehouse
 from tillhouse.plans.gold import build_gold
@@ -34,6 +35,7 @@ def run(spark: SparkSession, options: Namespace) -> None:
     target = Warehouse(spark, options.warehouse, options.prefix)
     steps = run_warehouse(_paths(options), target, options.load_time, options.period, _rules(options), options.resume)
     steps.show(truncate=False)
+    _show_refused_files(target)
 
 
 def nightly(spark: SparkSession, options: Namespace) -> None:
@@ -49,6 +51,7 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     for feed, folder in _paths(options).items():
         catch_up(ingest_files(warehouse.bronze, feed, folder), spark)
     control_totals(update_silver(warehouse, _rules(options))).show(truncate=False)
+    _show_refused_files(warehouse)
 
 
 def check(spark: SparkSession, options: Namespace) -> None:
@@ -107,6 +110,13 @@ def _rules(options: Namespace) -> Rules:
     return Rules(effect_identity=(identity,), caseless=options.caseless, strict=options.strict)
 
 
+def _show_refused_files(warehouse: Warehouse) -> None:
+    refused = refused_files(warehouse.bronze.snapshot())
+    if count := refused.count():
+        print(f"Files refused: {count}")
+        refused.show(truncate=False)
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)

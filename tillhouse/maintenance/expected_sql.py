@@ -40,6 +40,8 @@ def _quarter(start: str, end: str) -> str:
     FROM ({fact_of("FROM reporting", window)})"""
 
 
+MERGED_REPORTING = REPORTING_AFTER_DELIVERY
+
 MERGED_SESSIONS = f"""
     WITH stored AS ({CLEAN_SESSIONS}), merged AS (
         FROM (SELECT *, 0 AS is_sent FROM stored UNION ALL SELECT *, 1 FROM ({_CLEAN_DELIVERY}))

@@ -1,4 +1,4 @@
-"""The nightly job: add a delivery to a warehouse, with work in proportion to the delivery."""
+"""The nightly job: add a delivery to a warehouse, deriving again only the sessions that it names."""
 
 from functools import partial
 
@@ -9,7 +9,7 @@ from tillhouse.concurrency import run_together
 from tillhouse.functions.times import time_literal
 from tillhouse.maintenance.effects import SUMMARY_CHANGES, WEEKLY_SUMMARY, merge_effects, start_summary
 from tillhouse.maintenance.sessions import SESSION_CHANGES, WEEKLY_SESSIONS, merge_sessions, start_sessions
-from tillhouse.operators.constraints import enforce_constraints
+from tillhouse.operators.constraints import verified
 from tillhouse.plans.bronze import land_delivery
 from tillhouse.plans.delivery import Delivery
 from tillhouse.plans.silver import DEFAULT_RULES, Rules, join_discounts, quarantined
@@ -97,5 +97,7 @@ def _of_same_loads(raw: DataFrame, added: DataFrame) -> DataFrame:
 def _reporting(sessions: DataFrame, summary: DataFrame, rules: Rules) -> DataFrame:
     """Join the two. Only strict rules let bad rows get this far, so only then are they verified."""
     if rules.strict:
-        enforce_constraints({WEEKLY_SESSIONS: sessions, WEEKLY_SUMMARY: summary})
+        with verified({WEEKLY_SESSIONS: sessions, WEEKLY_SUMMARY: summary}) as checked:
+            for rows in checked.values():
+                rows.write.format("noop").mode("append").save()
     return join_discounts(sessions, summary)

@@ -3,12 +3,12 @@
 A set of *rules* maps the name of each rule to an SQL condition that is true for offending rows.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.stack import stack
 from tillhouse.storage.table import Field, Table
 
 
@@ -51,25 +51,43 @@ def count_violations(rows: DataFrame, rules: Mapping[str, str], key: tuple[str,
 
     With a `key`, one more rule counts the rows beyond the first of each non-null key.
     """
-    counts = {"rows_checked": "count(*)"} | {name: f"count_if({test})" for name, test in rules.items()}
+    counts = {"rows_checked": F.count("*")} | _counts(rules)
     if key:
-        counts[f"{'_'.join(key)}_repeated"] = f"if({_any_of(null_rules(key))}, 0, count(*) - 1)"
-    found = rows.groupBy(*key).agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
+        counts[_repeat_rule(key)] = F.when(breaks_any(null_rules(key)), 0).otherwise(F.count("*") - 1)
+    found = rows.groupBy(*key).agg(*(count.alias(name) for name, count in counts.items()))
     if key:
-        found = found.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in counts))
+        found = found.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
     return found.unpivot("rows_checked", None, "rule", "violations").select("rule", "rows_checked", "violations")
 
 
-def enforce_constraints(tables: Mapping[Table, DataFrame]) -> None:
-    """Raise `ConstraintViolation` if rows break their table's key, required columns or length limits."""
+@contextmanager
+def verified(tables: Mapping[Table, DataFrame]) -> Iterator[dict[Table, DataFrame]]:
+    """Check the key, required columns and length limits of each keyed table while the block writes it.
+
+    The block must compute each of the yielded DataFrames; `ConstraintViolation` is raised at its end.
+    For rows that come out of an aggregation or a join on the key, this adds no scan and no shuffle.
+    """
+    found = {table: Observation() for table in tables if table.key}
+    yield {**tables, **{table: _observed(tables[table], table, counts) for table, counts in found.items()}}
+    violations = {(table.name, rule): count for table in found for rule, count in found[table].get.items() if count}
+    if violations:
+        raise ConstraintViolation(violations)
+
+
+def _observed(rows: DataFrame, table: Table, counts: Observation) -> DataFrame:
+    rules = null_rules(field.name for field in table.fields if field.required) | length_rules(table.fields)
+    rules[_repeat_rule(table.key)] = f"_copy > 1 AND NOT ({_any_of(null_rules(table.key))})"
+    so_far = Window.partitionBy(*table.key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = rows.withColumn("_copy", F.count("*").over(so_far))
+    return numbered.observe(counts, *(count.alias(name) for name, count in _counts(rules).items())).drop("_copy")
+
+
+def _counts(rules: Mapping[str, str]) -> dict[str, Column]:
+    return {name: F.count_if(F.expr(condition)) for name, condition in rules.items()}
 
-    def check(table: Table) -> DataFrame:
-        required = null_rules(field.name for field in table.fields if field.required)
-        return count_violations(tables[table], required | length_rules(table.fields), table.key)
 
-    broken = stack({table.name: check(table) for table in tables}, "table_name").where("violations > 0").collect()
-    if broken:
-        raise ConstraintViolation({(row.table_name, row.rule): row.violations for row in broken})
+def _repeat_rule(key: tuple[str, ...]) -> str:
+    return f"{'_'.join(key)}_repeated"
 
 
 def _any_of(rules: Mapping[str, str]) -> str:

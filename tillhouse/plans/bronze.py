@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
 from tillhouse.functions.times import load_time, time_literal
+from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.operators.stack import row_count, stack
 from tillhouse.plans.delivery import Delivery
 from tillhouse.plans.steps import StepLog
-from tillhouse.schemas import Feed
+from tillhouse.schemas import FEEDS, Feed
 from tillhouse.sources.csv_files import assemble_records, read_lines
 from tillhouse.sources.csv_records import is_sound, max_lines, with_fields
 from tillhouse.storage.scratch import Scratch
@@ -40,18 +41,24 @@ def stage_quarantine(feed: Feed) -> Table:
 
 
 def load_bronze(
-    store: TableStore, paths: Mapping[Feed, str], load_ts: datetime | None = None, log: StepLog | None = None
+    store: TableStore,
+    paths: Mapping[Feed, str],
+    load_ts: datetime | None = None,
+    strict: bool = False,
+    log: StepLog | None = None,
 ) -> Snapshot:
     """Replace the bronze table of each feed by the CSV files in its path, all feeds or none.
 
-    A file with a faulty record is refused whole and named in the feed's `file_log`. Any other
-    error reaches the caller and leaves the earlier tables in place.
+    A file with a faulty record is refused whole and named in the feed's `file_log`; if `strict`,
+    it raises `ConstraintViolation`. Any error reaches the caller and leaves the earlier tables in place.
     """
     load_ts, log = load_time(load_ts), log or StepLog()
 
     def load(draft: Draft, feed: Feed) -> None:
         with log.step(f"bronze.{feed.raw.name}") as step:
             files, rows = screen_files(read_lines(store.spark, paths[feed]), feed, load_ts, draft.scratch)
+            if strict:
+                _refuse_load_if_faulty(files, feed)
             writes = partial(draft.replace, feed.raw, rows), partial(draft.replace, file_log(feed), files)
             step.row_count, _ = run_together(store.spark, *writes)
 
@@ -86,6 +93,11 @@ def screen_files(lines: DataFrame, feed: Feed, load_ts: datetime, scratch: Scrat
     return files, with_fields(accepted, feed).withColumns(lineage).select(feed.raw.columns)
 
 
+def refused_files(bronze: Snapshot) -> DataFrame:
+    """The `file_log` rows of the files that were refused, of both feeds."""
+    return stack({feed.name: bronze.read(file_log(feed)).where("refused").drop("refused") for feed in FEEDS}, "feed")
+
+
 def load_summary(bronze: Snapshot, feeds: tuple[Feed, ...]) -> DataFrame:
     """Per bronze table, the rows it holds and the files that its load accepted and refused."""
 
@@ -133,5 +145,11 @@ def landing_summary(before: Snapshot, after: Snapshot, feeds: tuple[Feed, ...])
     return stack({feed.raw.name: summary(feed) for feed in feeds}, "table_name")
 
 
+def _refuse_load_if_faulty(files: DataFrame, feed: Feed) -> None:
+    if first := files.where("refused").orderBy("file_name").first():
+        fault = f"faulty records in {first.file_name} from line {first.first_faulty_line}"
+        raise ConstraintViolation({(feed.raw.name, fault): first.faulty_records})
+
+
 def _load_note(paths: Mapping[Feed, str], load_ts: datetime) -> dict:
     return {"paths": {feed.name: path for feed, path in paths.items()}, "load_ts": load_ts.isoformat()}

@@ -46,7 +46,7 @@ def run_warehouse(
     with log.step("total"):
         bronze = target.bronze.snapshot()
         if not (resume and is_loaded(bronze, source, load_ts)):
-            bronze = load_bronze(target.bronze, source, load_ts, log)
+            bronze = load_bronze(target.bronze, source, load_ts, rules.strict, log)
         load_silver(target.silver, bronze.read(SESSIONS.raw), bronze.read(EFFECTS.raw), rules, log)
         with log.step("gold.fact_orders") as step:
             gold.build_gold(target, period)

@@ -137,9 +137,8 @@ def with_metrics(sessions: DataFrame) -> DataFrame:
 
 def join_discounts(sessions: DataFrame, summary: DataFrame, how: str = "left") -> DataFrame:
     """Reporting rows from clean sessions and their summary; further columns of either come last."""
-    joined = sessions.join(summary.withColumnRenamed("_src_load_ts", "_effects_load_ts"), "session_id", how)
     discounted = (
-        with_metrics(joined)
+        _discounted(sessions, summary.withColumnRenamed("_src_load_ts", "_effects_load_ts"), how)
         .withColumn("_src_load_ts", F.coalesce("_effects_load_ts", "_src_load_ts"))
         .drop("representative_effect_type", "_effects_load_ts")
     )
@@ -154,7 +153,7 @@ def sessions_with_discounts(raw_sessions: DataFrame, raw_effects: DataFrame, rul
 
 def with_discounts(sessions: DataFrame, raw_effects: DataFrame) -> DataFrame:
     """Reporting rows for clean sessions, more cheaply and therefore without `_src_load_ts`."""
-    return with_metrics(sessions.drop("_src_load_ts").join(session_discounts(raw_effects), "session_id", "left"))
+    return _discounted(sessions.drop("_src_load_ts"), session_discounts(raw_effects), "left")
 
 
 def effect_details(raw: DataFrame) -> DataFrame:
@@ -173,6 +172,11 @@ def effect_details(raw: DataFrame) -> DataFrame:
     return typed.select(EFFECT_DETAILS.columns)
 
 
+def _discounted(sessions: DataFrame, discounts: DataFrame, how: str) -> DataFrame:
+    """Both sides grow with the data, so the hint keeps a low size estimate from broadcasting one."""
+    return with_metrics(sessions.join(discounts.hint("merge"), "session_id", how))
+
+
 def _survivors(raw: DataFrame, feed: Feed, rules: Rules, *identity: str) -> DataFrame:
     """The latest row per session and `identity`. Ties are broken on the values as sent, never folded."""
     rows, keys = admitted(raw, feed, rules), [feed.session_key, *identity]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
 from tillhouse.functions.money import total
-from tillhouse.operators.constraints import enforce_constraints, failing
+from tillhouse.operators.constraints import failing, verified
 from tillhouse.operators.stack import stack
 from tillhouse.plans import silver
 from tillhouse.plans.silver import DEFAULT_RULES, Rules, quarantined
@@ -49,8 +49,9 @@ def load_silver(
 ) -> Snapshot:
     """Rebuild the three silver tables and publish them together, or not at all.
 
-    The written files are verified first. A `ConstraintViolation`, like any other error, reaches
-    the caller while readers keep the earlier tables. `log` receives each step's rows and seconds.
+    Unique keys, required columns and lengths are verified before anything is published. A
+    `ConstraintViolation`, like any other error, reaches the caller while readers keep the earlier
+    tables. `log` receives each step's rows and seconds, and the total as the step 'silver'.
     """
     log = log or StepLog()
     from_bronze = {
@@ -60,11 +61,9 @@ def load_silver(
         quarantine(EFFECTS): quarantined(raw_effects, EFFECTS, rules),
     }
     with log.step("silver"), store.publishing() as draft:
-        _write_steps(draft, from_bronze, log)
+        _write_verified(draft, from_bronze, log)
         reporting = silver.join_discounts(draft.read(CUSTOMER_SESSIONS), draft.read(EFFECTS_SUMMARY))
-        _write_steps(draft, {SESSIONS_WITH_DISCOUNTS: reporting}, log)
-        with log.step("silver.verify"):
-            enforce_constraints({table: draft.read(table) for table in SILVER_TABLES})
+        _write_verified(draft, {SESSIONS_WITH_DISCOUNTS: reporting}, log)
     return draft
 
 
@@ -97,11 +96,12 @@ def load_effect_details(store: TableStore, raw: DataFrame) -> DataFrame:
     return store.replace_all(tables).read(EFFECT_DETAILS)
 
 
-def _write_steps(draft: Draft, tables: Mapping[Table, DataFrame], log: StepLog) -> None:
+def _write_verified(draft: Draft, tables: Mapping[Table, DataFrame], log: StepLog) -> None:
     """Write independent tables side by side, each as a step of its own."""
 
-    def write(table: Table) -> None:
+    def write(table: Table, rows: DataFrame) -> None:
         with log.step(f"silver.{table.name}") as step:
-            step.row_count = draft.replace(table, tables[table])
+            step.row_count = draft.replace(table, rows)
 
-    run_together(draft.spark, *(partial(write, table) for table in tables))
+    with verified(tables) as checked:
+        run_together(draft.spark, *(partial(write, table, rows) for table, rows in checked.items()))

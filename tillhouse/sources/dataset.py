@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import EFFECTS, SESSIONS, Feed
+from tillhouse.storage.store import Snapshot, TableStore
 
 ARCHIVE_DDL = "record_id bigint, file_name string, record_no bigint, record_text string"
 
@@ -15,7 +17,10 @@ NEXT_LOAD_TIME = datetime(2025, 4, 7, 2)
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads `<table>.parquet` from `folder` with the declared schemas."""
+    """Reads `<table>.parquet` from `folder` with the declared schemas.
+
+    If `folder` is a warehouse, the loads so far are those of its bronze layer.
+    """
 
     spark: SparkSession
     folder: str
@@ -30,11 +35,11 @@ class Dataset:
 
     def raw(self, feed: Feed) -> DataFrame:
         """All loads of a feed so far."""
-        return self._read(feed.raw.name, feed.raw.ddl)
+        return self._bronze.read(feed.raw) if self._bronze.version else self._read(feed.raw.name, feed.raw.ddl)
 
     def raw_as_stored(self, feed: Feed) -> DataFrame:
         """The same with the schema found in the files, to compare it with the declared one."""
-        return self.spark.read.parquet(self.path(feed.raw.name))
+        return self.raw(feed) if self._bronze.version else self.spark.read.parquet(self.path(feed.raw.name))
 
     def stage(self, feed: Feed) -> DataFrame:
         """The next delivery of a feed."""
@@ -47,5 +52,9 @@ class Dataset:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    @cached_property
+    def _bronze(self) -> Snapshot:
+        return TableStore(self.spark, f"{self.folder}/bronze").snapshot()
+
     def _read(self, table: str, ddl: str) -> DataFrame:
         return self.spark.read.schema(ddl).parquet(self.path(table))

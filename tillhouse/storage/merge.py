@@ -58,4 +58,7 @@ class Match:
 
 
 def _same_key(table: Table) -> Column:
-    return F.expr(" AND ".join(f"stored.`{name}` <=> probe.`{name}`" for name in table.key))
+    """Plain equality where nulls cannot occur, which lets later steps reuse the join's partitioning."""
+    required = {field.name for field in table.fields if field.required}
+    tests = (f"stored.`{name}` {'=' if name in required else '<=>'} probe.`{name}`" for name in table.key)
+    return F.expr(" AND ".join(tests))

@@ -1,9 +1,18 @@
 """What the streams end up with, as batch queries in DuckDB's SQL for the tests to compare."""
 
-from tillhouse.plans.expected_sql import DISCOUNT_TYPES, LANDED_EFFECTS, SESSIONS_WITH_CUSTOMER, amount_of, time_of
+from tillhouse.plans.expected_sql import (
+    DISCOUNT_TYPES,
+    LANDED_EFFECTS,
+    SESSIONS_WITH_CUSTOMER,
+    SESSIONS_WITH_DISCOUNTS,
+    amount_of,
+    time_of,
+)
 
 INGESTED_VALUES = f"SELECT * EXCLUDE (_load_ts) FROM ({LANDED_EFFECTS})"
 
+LIVE_REPORTING = SESSIONS_WITH_DISCOUNTS
+
 DAILY_ORDERS = f"""
     SELECT created_at::DATE AS order_date, channel, count(*) AS order_count,
            count(*) FILTER (state = 'closed') AS closed_count, count(*) FILTER (state = 'cancelled') AS cancelled_count,
