@@ -18,15 +18,15 @@ CUSTOMER = "customer_profile_fk"
 MARCH = pd.Timestamp("2025-03-01")
 
 
-@pytest.fixture(params=["large_folder", "awkward_folder", "empty_folder"])
+@pytest.fixture(params=["large_folder", "sample_folder", "awkward_folder", "empty_folder"])
 def folder(request):
     return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
-def has_signal(folder, large_folder):
-    """Accuracy is asked only of the tables that are large enough and not random."""
-    return folder == large_folder
+def has_signal(folder, large_folder, sample_folder):
+    """Accuracy is asked only of the tables that are neither empty nor random."""
+    return folder in (large_folder, sample_folder)
 
 
 def reporting_of(spark, reports, effects=()):

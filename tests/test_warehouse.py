@@ -9,6 +9,7 @@ import pytest
 from tests.comparison import bag, by_key
 from tests.rows import effect, night, raw_effects, raw_sessions, raw_table, report, write_feed
 from tillhouse.cli import build_parser, main, parse_period
+from tillhouse.commands import ready_made_queries
 from tillhouse.maintenance.nightly import WEEKLY_REPORTING, run_nightly, update_silver
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.period import Period
@@ -133,6 +134,11 @@ def test_the_command_line_writes_the_whole_result_of_a_query(spark, tmp_path, aw
     assert pq.read_table(tmp_path / "out").num_rows == stored.num_rows
 
 
+def test_the_manual_lists_every_ready_made_query():
+    manual = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in ready_made_queries() if f"| `{name}` |" not in manual] == []
+
+
 def test_periods_are_quarters_or_pairs_of_days():
     last_quarter = Period(date(2024, 10, 1), date(2025, 1, 1))
     assert parse_period("2024Q4") == parse_period("2024-10-01/2025-01-01") == last_quarter

@@ -21,8 +21,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
+    # Spark warns of every glob path with a stack trace, which would bury the report.
+    spark = spark or build_session(settings={"spark.log.level": "ERROR", **dict(options.conf)})
     try:
-        options.command(spark or build_session(settings=dict(options.conf)), options)
+        options.command(spark, options)
     except ConstraintViolation as violation:
         logger.error("the load was rolled back: %s", violation)
         return 1

@@ -114,7 +114,7 @@ def _show_refused_files(warehouse: Warehouse) -> None:
     refused = refused_files(warehouse.bronze.snapshot())
     if count := refused.count():
         print(f"Files refused: {count}")
-        refused.show(truncate=False)
+        refused.orderBy("feed", "file_name").show(truncate=False)
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:

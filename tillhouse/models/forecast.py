@@ -26,7 +26,8 @@ def forecast_gmv(fact: DataFrame, since: date, period: Period = DEFAULT_PERIOD,
     )
     training = days.where("days_ago > 0")
     # Session counts show the weekly rhythm with far less noise than amounts do. There are seven rows.
-    rhythm = F.broadcast(training.groupBy("weekday").agg(F.avg("row_count").alias("factor")))
+    sessions_per_day = F.sum("row_count") / F.count_distinct("full_date")
+    rhythm = F.broadcast(training.groupBy("weekday").agg(sessions_per_day.alias("factor")))
     levels = _levels(training.join(rhythm, "weekday"), level_days)
     ahead = days.where("days_ago <= 0").join(levels, STORE).join(rhythm, "weekday", "left")
     forecast = F.greatest(F.col("level") * F.col("factor"), F.lit(0.0))

@@ -6,48 +6,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import interval, time_cell
+from tillhouse.storage.scratch import materialize
 
+_CELL = timedelta(hours=1)
 
-def join_next(
-    rows: DataFrame,
-    events: DataFrame,
-    key: str,
-    time: str,
-    within: timedelta,
-    cell: timedelta = timedelta(hours=1),
-) -> DataFrame:
+
+def join_next(rows: DataFrame, events: DataFrame, key: str, time: str, within: timedelta) -> DataFrame:
     """Add to each row the struct `next`: its key's first event that is strictly later, or null.
 
     The event may be up to `within` later, inclusive. Events at the same time are ordered by their
-    other columns. Keys and times must not be null.
+    other columns. Keys and times must not be null. `rows` are read twice.
 
-    Rows and events are sorted together, one `cell` of time per key at a go, so a hot key spreads
-    over many tasks. Each cell also receives the first event of the cells after it.
+    Both sides are first cut to their distinct instants. These are sorted one hour-long cell per key
+    at a go, so no window outgrows the instants of an hour however many rows a key has.
     """
     event = F.struct(time, *(name for name in events.columns if name not in (key, time)))
-    place = [key, time, time_cell(time, cell).alias("_cell")]
-    timeline = rows.select(*place, F.struct(*rows.columns).alias("_row")).unionByName(
-        events.select(*place, event.alias("_event")), allowMissingColumns=True
+    instants = (
+        rows.select(key, time, F.lit(True).alias("_asked"))
+        .unionByName(events.select(key, time, event.alias("_event")), allowMissingColumns=True)
+        .groupBy(key, time)
+        .agg(F.min("_event").alias("_event"), F.bool_or("_asked").alias("_asked"))
+        .withColumn("_cell", time_cell(time, _CELL))
     )
-    # Going back in time, rows come before the events of their own instant and so never see them.
-    backwards = Window.partitionBy(key, "_cell").orderBy(F.desc(time), F.isnull("_row"))
-    upcoming = F.min("_event").over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    in_reach = F.col(f"_event.{time}") <= F.col(time) + interval(within)
-    return (
-        timeline.unionByName(_events_after_cells(timeline, key, time), allowMissingColumns=True)
-        .withColumn("_event", upcoming)
-        .where("_row IS NOT NULL")
-        .select("_row.*", F.when(in_reach, F.col("_event")).alias("next"))
+    later_in_cell = Window.partitionBy(key, "_cell").orderBy(F.desc(time)).rowsBetween(Window.unboundedPreceding, -1)
+    answers = (
+        instants.unionByName(_events_after_cells(instants, key, time), allowMissingColumns=True)
+        .withColumn("next", F.min("_event").over(later_in_cell))
+        .where(F.col("_asked") & (F.col(f"next.{time}") <= F.col(time) + interval(within)))
+        .select(key, time, "next")
     )
+    # Materialized, so that adaptive execution is free to split an instant that very many rows share.
+    return rows.join(materialize(answers), [key, time], "left").select(*rows.columns, "next")
 
 
-def _events_after_cells(timeline: DataFrame, key: str, time: str) -> DataFrame:
+def _events_after_cells(instants: DataFrame, key: str, time: str) -> DataFrame:
     """For each cell with rows, the first event of any later cell. A key has one row per cell here."""
     later_cells = Window.partitionBy(key).orderBy(F.desc("_cell")).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        timeline.groupBy(key, "_cell")
-        .agg(F.min("_event").alias("_event"), F.count("_row").alias("_row_count"))
+        instants.groupBy(key, "_cell")
+        .agg(F.min("_event").alias("_event"), F.bool_or("_asked").alias("_asked"))
         .withColumn("_event", F.min("_event").over(later_cells))
-        .where("_row_count > 0 AND _event IS NOT NULL")
+        .where("_asked AND _event IS NOT NULL")
         .select(key, f"_event.{time}", "_cell", "_event")
     )

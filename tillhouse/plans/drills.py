@@ -49,7 +49,7 @@ def restart_drill(
     """Stop a full run after `last_step`, run it again, and count each table at both moments."""
     with suppress(RunStopped):
         run_warehouse(source, target, load_ts, log=stop_after(last_step))
-    visible = [name for name in _WATCHED if target.spark.catalog.tableExists(target.name(name))]
+    visible = filter(target.has, _WATCHED)
     after_stop = materialize(row_counts(target.tables(*visible), count="rows_after_stop"))
     run_warehouse(source, target, load_ts, resume=True)
     both = row_counts(target.tables(*_WATCHED)).join(after_stop, "table_name", "left")

@@ -52,6 +52,9 @@ class Warehouse:
         """The catalog name of a table such as 'silver.effects_summary'."""
         return self.prefix + table
 
+    def has(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.name(table))
+
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
@@ -59,8 +62,9 @@ class Warehouse:
         return {table: self.table(table) for table in tables}
 
     def define_view(self, view: str, query: str) -> None:
-        """Create or replace a view. Spark refuses if the name belongs to a table."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
+        """Create a view, or alter it so that it is never missing. Spark refuses if the name is a table's."""
+        verb = "ALTER" if self.has(view) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.name(view)} AS {query}")
 
     def _expose(self, layer: str, snapshot: Snapshot) -> None:
         for table in _DECLARED[layer]:
@@ -71,6 +75,6 @@ def _published_sql(snapshot: Snapshot, table: Table) -> str:
     """SQL that reads exactly the folders of a table at one version."""
     paths = [folder for folder in snapshot.folders(table) if is_adopted(folder)]
     if own := [folder for folder in snapshot.folders(table) if not is_adopted(folder)]:
-        paths.append(snapshot.path_of("{" + ",".join(own) + "}"))
+        paths.append(snapshot.path_of(own[0] if len(own) == 1 else "{" + ",".join(own) + "}"))
     scans = (f"SELECT {', '.join(table.columns)} FROM parquet.`{path}`" for path in paths)
     return " UNION ALL ".join(scans) or table.empty_sql

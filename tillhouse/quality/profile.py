@@ -4,7 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.latest import top_rows
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import Field, Table
+
+_LISTING_ENTRY = """
+    struct<column_id int, column_name string, data_type string, max_length int, longest_value int, null_count bigint>
+"""
 
 
 class SchemaMismatch(Exception):
@@ -59,12 +63,11 @@ def schema_listing(rows: DataFrame, table: Table) -> DataFrame:
     declared = [(field.name, field.data_type) for field in table.fields]
     if rows.dtypes != declared:
         raise SchemaMismatch(f"{table.name} is stored as {rows.dtypes} but declared as {declared}")
-    entries = [
-        f"""struct(
-            {position} AS column_id, '{field.name}' AS column_name, '{field.data_type}' AS data_type,
-            int({field.max_length or "NULL"}) AS max_length,
-            int({f"max(length(`{field.name}`))" if field.data_type == "string" else "NULL"}) AS longest_value,
-            count_if(`{field.name}` IS NULL) AS null_count)"""
-        for position, field in enumerate(table.fields, start=1)
-    ]
-    return rows.selectExpr(f"array({', '.join(entries)}) AS entries").selectExpr("inline(entries)")
+    entries = F.array([_listing_entry(position, field) for position, field in enumerate(table.fields, start=1)])
+    return rows.agg(entries.alias("entries")).select(F.inline("entries"))
+
+
+def _listing_entry(position: int, field: Field) -> Column:
+    declared = map(F.lit, (position, field.name, field.data_type, field.max_length))
+    longest = F.max(F.length(field.name)) if field.data_type == "string" else F.lit(None)
+    return F.struct(*declared, longest, F.count_if(F.isnull(field.name))).cast(_LISTING_ENTRY)

@@ -10,6 +10,10 @@ BATCH_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A run compiles several hundred small classes, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # The jobs add no jars, so streams, which each get a session of their own, can share those classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

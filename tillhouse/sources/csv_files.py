@@ -65,7 +65,7 @@ def _placed_in_files(lines: DataFrame, scratch: Scratch) -> DataFrame:
         F.count("*").alias("line_count"),
         F.count_if("is_odd").alias("odd_count"),
         F.min("lines_read").alias("lines_read"),
-        F.min("odd_read").alias("odd_read"),
+        _checked_start_of_odd_count().alias("odd_read"),
         F.min_by("is_odd", "lines_read").cast("int").alias("first_is_odd"),
     )
     in_file = Window.partitionBy("file_name").orderBy(F.length("path"), *_BLOCK)
@@ -91,6 +91,12 @@ def _placed_in_files(lines: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+def _checked_start_of_odd_count() -> Column:
+    """`odd_read` at the start of a block. Fails the load unless it advanced once per odd line."""
+    adds_up = F.expr("max(odd_read + int(is_odd)) - min(odd_read) = count_if(is_odd)")
+    return F.when(adds_up, F.min("odd_read")).otherwise(F.raise_error("the running count of odd lines is wrong"))
+
+
 def _concatenated(pieces: DataFrame, run: Column) -> DataFrame:
     """Join, in line order, the pieces that share their span and their `run`."""
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "record_text")))
