@@ -1,15 +1,20 @@
 """The shapes of plan that the jobs rely on to scale."""
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import physical_plan
+from tests.rows import raw_effects, raw_sessions, report
+from tillhouse.period import Period
 from tillhouse.plans import gold, silver
 from tillhouse.plans.layers import Layers
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.bronze import check_bronze
 from tillhouse.reports.queries import kpi_restatement
-from tillhouse.schemas import SESSIONS_WITH_DISCOUNTS
+from tillhouse.schemas import SESSIONS, SESSIONS_WITH_DISCOUNTS
 
 
 @pytest.fixture
@@ -24,6 +29,12 @@ def shuffle_inputs(plan: str) -> list[str]:
     return re.findall(r"Exchange .*\n(.*)", plan)
 
 
+def rows_scanned(computed) -> int:
+    """What the only scan of a computed DataFrame really read; its plan also lists filters that skip nothing."""
+    scan = computed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def test_the_reporting_table_shuffles_only_pre_aggregated_rows_and_not_for_its_join(data):
     inputs = shuffle_inputs(physical_plan(silver.sessions_with_discounts(data.sessions, data.effects)))
     assert len(inputs) == 3
@@ -35,11 +46,21 @@ def test_a_date_filter_does_not_parse_times_again(data):
     assert physical_plan(data.fact()).count("regexp_extract") == unfiltered.count("regexp_extract") > 0
 
 
-def test_gold_pushes_its_period_and_columns_down_to_stored_silver(data, store):
-    stored = store.replace(SESSIONS_WITH_DISCOUNTS, silver.sessions_with_discounts(data.sessions, data.effects))
-    plan = physical_plan(gold.kpis(gold.fact_orders(stored)), "formatted")
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(created_at.*LessThan\(created_at", plan)
-    assert "session_id" not in plan
+def test_a_gold_view_reads_little_more_than_its_period_and_only_the_columns_asked_for(spark):
+    row_count, in_period = 400_000, 31 * 400
+    created = F.expr("string(date_add(DATE '2024-01-01', int(id % 1000)))")
+    (template,) = raw_sessions(spark, report()).collect()
+    constants = {name: F.lit(template[name]).cast("string") for name in SESSIONS.raw.columns}
+    raw = spark.range(row_count).withColumns(constants | {"session_id": F.col("id").cast("string"), "created": created})
+    reporting = silver.join_discounts(silver.typed_reports(raw), silver.effects_summary(raw_effects(spark)))
+    warehouse = Warehouse.temporary(spark)
+    warehouse.silver.replace(SESSIONS_WITH_DISCOUNTS, reporting.repartition(1))
+    gold.build_gold(warehouse, Period(date(2025, 1, 1), date(2025, 2, 1)))
+
+    amounts = warehouse.table("gold.fact_orders").select("net_revenue")
+    assert len(amounts.collect()) == in_period
+    assert rows_scanned(amounts) <= row_count / 10
+    assert "session_id" not in physical_plan(amounts, "formatted")
 
 
 def test_all_bronze_checks_share_one_scan_of_each_table(data):

@@ -11,17 +11,17 @@ from tillhouse.maintenance.backfill import backfill_periods
 from tillhouse.maintenance.export import export_star
 from tillhouse.maintenance.nightly import run_nightly, update_silver
 from tillhouse.models import queries as model_queries
+from tillhouse.plans import gold
 from tillhouse.plans import queries as layer_queries
 from tillhouse.plans.bronze import refused_files
 from tillhouse.plans.delivery import Delivery
 from tillhouse.plans.full_run import CHECK_TABLES, run_checks, run_warehouse
-from tillhouse.plans.gold import build_gold
 from tillhouse.plans.silver import Rules
 from tillhouse.plans.silver_load import control_totals
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import queries as quality_queries
 from tillhouse.reports import queries as report_queries
-from tillhouse.schemas import FEEDS, SESSIONS_WITH_DISCOUNTS, Feed
+from tillhouse.schemas import FEEDS, Feed
 from tillhouse.storage.store import TableStore
 from tillhouse.streaming import queries as streaming_queries
 from tillhouse.streaming.ingest import ingest_files
@@ -76,7 +76,7 @@ def export(spark: SparkSession, options: Namespace) -> None:
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Store the star schema of several periods, each replaceable alone."""
-    reporting = _open(spark, options).silver.read(SESSIONS_WITH_DISCOUNTS)
+    reporting = _open(spark, options).table(gold.SOURCE)
     backfill_periods(reporting, options.target, options.periods, options.rebuild).show(len(options.periods))
 
 
@@ -97,7 +97,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _open(spark: SparkSession, options: Namespace) -> Warehouse:
     warehouse = Warehouse(spark, options.warehouse, options.prefix)
-    build_gold(warehouse, options.period)
+    gold.build_gold(warehouse, options.period)
     return warehouse
 
 

@@ -16,7 +16,7 @@ from tillhouse.plans.silver import DEFAULT_RULES, Rules, join_discounts, quarant
 from tillhouse.plans.silver_load import quarantine
 from tillhouse.plans.steps import StepLog
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.schemas import BRONZE_TABLES, EFFECTS, FEEDS, SESSIONS, SESSIONS_WITH_DISCOUNTS, Feed
+from tillhouse.schemas import BRONZE_TABLES, EFFECTS, FEEDS, SESSIONS, SESSIONS_WITH_DISCOUNTS
 from tillhouse.storage.merge import Match, sliced_by_week
 from tillhouse.storage.store import Draft, Snapshot
 
@@ -54,7 +54,7 @@ def update_silver(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> Snapsho
         return silver
     with warehouse.silver.publishing() as draft:
         if can_merge:
-            _merge(draft, bronze, {feed: bronze.read_added_since(merged, feed.raw) for feed in FEEDS}, rules)
+            _merge(draft, bronze, merged, rules)
         else:
             _rebuild(draft, bronze.read(SESSIONS.raw), bronze.read(EFFECTS.raw), rules)
         draft.notes.update(bronze_version=bronze.version, rules=repr(rules))
@@ -70,10 +70,11 @@ def _rebuild(draft: Draft, raw_sessions: DataFrame, raw_effects: DataFrame, rule
     draft.replace(WEEKLY_REPORTING, _reporting(draft.read(WEEKLY_SESSIONS), draft.read(WEEKLY_SUMMARY), rules))
 
 
-def _merge(draft: Draft, bronze: Snapshot, added: dict[Feed, DataFrame], rules: Rules) -> None:
+def _merge(draft: Draft, bronze: Snapshot, merged: Snapshot, rules: Rules) -> None:
+    added = {feed: bronze.read_added_since(merged, feed.raw) for feed in FEEDS}
     run_together(
         draft.spark,
-        partial(merge_sessions, draft, _of_same_loads(bronze.read(SESSIONS.raw), added[SESSIONS]), rules),
+        partial(merge_sessions, draft, _with_same_loads(added[SESSIONS], merged.read(SESSIONS.raw)), rules),
         partial(merge_effects, draft, added[EFFECTS], rules),
         partial(draft.append_all, {quarantine(feed): quarantined(raw, feed, rules) for feed, raw in added.items()}),
     )
@@ -85,13 +86,16 @@ def _merge(draft: Draft, bronze: Snapshot, added: dict[Feed, DataFrame], rules:
     reporting.replace_with(_reporting(sessions.rows, summary.rows, rules))
 
 
-def _of_same_loads(raw: DataFrame, added: DataFrame) -> DataFrame:
-    """The `added` rows and any earlier ones with their load times, since only raw values settle a tie.
+def _with_same_loads(added: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The `added` rows and any `earlier` ones with their load times, since only raw values settle a tie.
 
-    Parquet's statistics skip the files of all other loads.
+    Usually there are none, and finding that out reads nothing but the load times.
     """
     first, last = added.agg(F.min("_load_ts"), F.max("_load_ts")).first()
-    return raw.where(F.col("_load_ts").between(time_literal(first), time_literal(last))) if first else added
+    if first is None:
+        return added
+    rivals = earlier.where(F.col("_load_ts").between(time_literal(first), time_literal(last)))
+    return added if rivals.isEmpty() else added.unionByName(rivals)
 
 
 def _reporting(sessions: DataFrame, summary: DataFrame, rules: Rules) -> DataFrame:

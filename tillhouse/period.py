@@ -26,9 +26,13 @@ class Period:
         return self.end - timedelta(days=1)
 
     def covers(self, column: str) -> str:
-        """SQL predicate on a zoneless timestamp, in a form that Parquet scans can skip data by."""
+        """SQL for whether a zoneless timestamp lies in the period."""
         return f"{column} >= TIMESTAMP_NTZ '{self.start}' AND {column} < TIMESTAMP_NTZ '{self.end}'"
 
+    def covers_day(self, column: str) -> str:
+        """The same for a date."""
+        return f"{column} BETWEEN DATE '{self.start}' AND DATE '{self.last_day}'"
+
     def days(self) -> str:
         """SQL for the array of all days of the period."""
         return f"sequence(DATE '{self.start}', DATE '{self.last_day}')"

@@ -13,7 +13,9 @@ from tillhouse.functions.retail import ONLINE_STORE, STORE_KEY_SQL, if_closed, i
 from tillhouse.functions.times import date_key_sql
 from tillhouse.period import DEFAULT_PERIOD, Period
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.storage.table import DAY_INDEX
 
+SOURCE = "silver.sessions_with_discounts_by_day"
 VIEWS = ("gold.dim_date", "gold.dim_store", "gold.fact_orders")
 KPI_COUNTS = ("order_count", "closed_count")
 KPI_AMOUNTS = ("gmv", "discount", "net")
@@ -31,8 +33,8 @@ def build_gold(warehouse: Warehouse, period: Period | None = None) -> None:
     if period != remembered:
         with warehouse.gold.publishing() as draft:
             draft.notes["period"] = [period.start.isoformat(), period.end.isoformat()]
-    source = warehouse.name("silver.sessions_with_discounts")
-    queries = (_dim_date_sql(period), _dim_store_sql(source, period), _fact_orders_sql(source, period))
+    source = _in_period_sql(warehouse.name(SOURCE), period, is_indexed=True)
+    queries = (_dim_date_sql(period), _dim_store_sql(source), _fact_orders_sql(source))
     for view, query in zip(VIEWS, queries):
         warehouse.define_view(view, query)
 
@@ -44,12 +46,14 @@ def dim_date(spark: SparkSession, period: Period = DEFAULT_PERIOD) -> DataFrame:
 
 def dim_store(sessions: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The stores with a clean session in the period, the synthetic online store included."""
-    return sessions.sparkSession.sql(_dim_store_sql("{source}", period), source=sessions)
+    source = _in_period_sql("{rows}", period, DAY_INDEX in sessions.columns)
+    return sessions.sparkSession.sql(_dim_store_sql(source), rows=sessions)
 
 
 def fact_orders(reporting: DataFrame, period: Period = DEFAULT_PERIOD, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per session created in the period, in any state, with any `carry` columns."""
-    return reporting.sparkSession.sql(_fact_orders_sql("{source}", period, carry), source=reporting)
+    source = _in_period_sql("{rows}", period, DAY_INDEX in reporting.columns)
+    return reporting.sparkSession.sql(_fact_orders_sql(source, carry), rows=reporting)
 
 
 def kpis(fact: DataFrame, *by: Column | str) -> DataFrame:
@@ -87,20 +91,25 @@ def _dim_date_sql(period: Period) -> str:
     """
 
 
-def _dim_store_sql(source: str, period: Period) -> str:
+def _in_period_sql(table: str, period: Period, is_indexed: bool) -> str:
+    """The sessions of a table that were created in the period. With an index, other days are not read."""
+    condition = period.covers_day(DAY_INDEX) if is_indexed else period.covers("created_at")
+    return f"(SELECT * FROM {table} WHERE {condition})"
+
+
+def _dim_store_sql(source: str) -> str:
     return f"""
         SELECT store_key AS store_integration_id, store_key = '{ONLINE_STORE}' AS is_online
-        FROM (SELECT {STORE_KEY_SQL} AS store_key FROM {source} WHERE {period.covers("created_at")})
+        FROM (SELECT {STORE_KEY_SQL} AS store_key FROM {source})
         WHERE store_key IS NOT NULL
         GROUP BY store_key
     """
 
 
-def _fact_orders_sql(source: str, period: Period, carry: tuple[str, ...] = ()) -> str:
+def _fact_orders_sql(source: str, carry: tuple[str, ...] = ()) -> str:
     measures = ("total_usd", "discount_amount_usd", "net_revenue", "discount_depth")
     return f"""
         SELECT {date_key_sql("created_at")} AS date_key, {STORE_KEY_SQL} AS store_integration_id,
                channel, state, number_of_cart_items AS items, {", ".join(measures + carry)}
         FROM {source}
-        WHERE {period.covers("created_at")}
     """

@@ -1,6 +1,7 @@
 """A warehouse: the stores of its layers under one folder, and their names in Spark's catalog."""
 
 import re
+from dataclasses import replace
 from functools import partial
 from typing import Self
 from uuid import uuid4
@@ -11,7 +12,7 @@ from tillhouse.schemas import BRONZE_TABLES, SILVER_TABLES
 from tillhouse.storage.files import Location
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.store import Snapshot, TableStore, is_adopted
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import DAY_INDEX, Field, Table
 
 LAYERS = ("bronze", "silver", "gold")
 _DECLARED = {"bronze": BRONZE_TABLES, "silver": SILVER_TABLES}
@@ -21,7 +22,8 @@ class Warehouse:
     """Opens the warehouse in `root`, creating whatever is missing; safe to repeat.
 
     Every declared table can be queried as `<prefix><layer>.<table>`, and is empty until its first
-    load. The names follow each publication. A `prefix` lets warehouses share one catalog.
+    load. `<table>_by_day` shows an indexed table with its index column. The names follow each
+    publication. A `prefix` lets warehouses share one catalog.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
@@ -69,6 +71,9 @@ class Warehouse:
     def _expose(self, layer: str, snapshot: Snapshot) -> None:
         for table in _DECLARED[layer]:
             self.define_view(f"{layer}.{table.name}", _published_sql(snapshot, table))
+            if table.indexed_by:
+                with_index = replace(table, fields=(*table.fields, Field(DAY_INDEX, "date")))
+                self.define_view(f"{layer}.{table.name}_by_day", _published_sql(snapshot, with_index))
 
 
 def _published_sql(snapshot: Snapshot, table: Table) -> str:

@@ -99,7 +99,6 @@ CUSTOMER_SESSIONS = Table(
         SOURCE_LOAD_FIELD,
     ),
     key=("session_id",),
-    sort_by=("created_at",),
 )
 EFFECTS_SUMMARY = Table(
     "effects_summary",
@@ -127,7 +126,7 @@ SESSIONS_WITH_DISCOUNTS = Table(
         SOURCE_LOAD_FIELD,
     ),
     key=("session_id",),
-    sort_by=("created_at",),
+    indexed_by="created_at",
 )
 SILVER_TABLES = (CUSTOMER_SESSIONS, EFFECTS_SUMMARY, SESSIONS_WITH_DISCOUNTS)
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from tillhouse.concurrency import run_together
 from tillhouse.storage.files import Location
 from tillhouse.storage.scratch import Scratch, scratch_folder
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import DAY_INDEX, Table
 
 _SLICE = "slice"
 
@@ -222,7 +222,7 @@ def _write_parquet(table: Table, rows: DataFrame, retained: DataFrame | None, pa
         rows = rows.unionByName(retained.withColumns(slicing))
     written = Observation()
     rows = rows.observe(written, F.expr("count(*) AS row_count"))
-    if order := [*slicing, *table.sort_by]:
-        rows = rows.sortWithinPartitions(*order)
+    if table.indexed_by:
+        rows = rows.withColumn(DAY_INDEX, F.to_date(table.indexed_by)).sortWithinPartitions(*slicing, DAY_INDEX)
     rows.write.partitionBy(*slicing).parquet(path)
     return written.get["row_count"]

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+DAY_INDEX = "_day"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -26,16 +28,18 @@ def ddl_of(fields: Iterable[Field]) -> str:
 class Table:
     """A named table. Without `fields` it takes the columns of the rows written to it.
 
-    `sort_by` orders the rows within each file, so that Parquet's page statistics answer range
-    filters the way an index would. `slice_by` is SQL for a non-null calendar key; each of its
-    values gets a folder of its own, which a merge can replace without touching the others.
+    `slice_by` is SQL for a non-null calendar key; each of its values gets a folder of its own,
+    which a merge can replace without touching the others.
+
+    `indexed_by` names a time column. Files then also hold its date as `DAY_INDEX` and are sorted by
+    it, because Spark skips Parquet pages for a filter on a date but not for one on a zoneless time.
     """
 
     name: str
     fields: tuple[Field, ...] = ()
     key: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
     slice_by: str | None = None
+    indexed_by: str | None = None
 
     @property
     def columns(self) -> list[str]:

@@ -13,6 +13,8 @@ from tillhouse.storage.scratch import scratch_folder
 from tillhouse.streaming.sink import catch_up
 
 ARRIVALS = 3
+# Small row groups let every core share in reading a batch, even if it came from a single file.
+_ROW_GROUP_BYTES = 2 * 2**20
 
 
 class Replay:
@@ -39,7 +41,8 @@ class TableReplay(Replay):
         loaded = epoch_millis("_load_ts")
         first, last = rows.agg(F.min(loaded), F.max(loaded)).fillna(0).first()
         arrival = F.width_bucket(loaded, F.lit(first), F.lit(last + 1), ARRIVALS) - 1
-        rows.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(self._pending)
+        writer = rows.withColumn("arrival", arrival).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("arrival").parquet(self._pending)
         self.stream = self.spark.readStream.schema(rows.schema).parquet(self.watched, recursiveFileLookup=True)
 
 
