@@ -8,10 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_table, bag, connect
-from tests.rows import effect, raw_table, write_csv, write_feed
+from tests.rows import effect, night, raw_table, report, write_csv, write_feed
 from tillhouse.concurrency import run_together
 from tillhouse.plans.bronze import file_log
-from tillhouse.schemas import EFFECTS, FEEDS
+from tillhouse.schemas import EFFECTS, FEEDS, SESSIONS
 from tillhouse.storage.store import TableStore
 from tillhouse.streaming import expected_sql, hourly, ingest, matches, messages, monitor, orders, reporting, visits
 from tillhouse.streaming.sink import catch_up
@@ -72,6 +72,16 @@ def test_a_crash_between_publishing_and_checkpointing_doubles_nothing(spark, str
     assert bag(TableStore(spark, root).read(table), "effect_id") == expected
 
 
+def test_a_load_raises_its_alert_once_when_it_passes_the_limit(spark, streams, store, tmp_path):
+    alerts = []
+    job = monitor.monitor_loads(store, streams[0], on_alert=alerts.append)
+    exactly_at_the_limit = [report()] * 97 + [report(None)] * 3
+    for number, rows in enumerate([exactly_at_the_limit, [report(total_usd="n/a")], [report(created=None)]]):
+        pq.write_table(raw_table(SESSIONS, rows), tmp_path / "sessions" / f"{number}.parquet")
+        catch_up(job, spark)
+    assert [(load["_load_ts"], load.bad_rows, load.row_count) for load in alerts] == [(night(10), 4, 101)]
+
+
 def test_files_land_once_and_batches_leave_no_scratch_behind(spark, store, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     scratch_before = set(shared.iterdir())

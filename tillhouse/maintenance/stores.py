@@ -16,13 +16,13 @@ STORE_MEMBERS = Table(
 _SPAN = [STORE, "first_seen", "last_seen"]
 
 
-def merge_stores(store: TableStore, sessions: DataFrame) -> DataFrame:
+def merge_stores(target: TableStore, sessions: DataFrame) -> DataFrame:
     """Add the stores of clean `sessions` and widen the times of known ones; safe to repeat.
 
     Returns every member with its `merge_action`. The first call starts the dimension.
     """
     sightings = sessions.select(store_key().alias(STORE), "created_at", "created_at").toDF(*_SPAN).dropna()
-    with store.publishing() as draft:
+    with target.publishing() as draft:
         before = draft.read(STORE_MEMBERS).select(_SPAN)
         members = (
             sightings.union(before)

@@ -155,12 +155,14 @@ IDENTITY_GROUPS = """
     WITH RECURSIVE placed(session, profile) AS (
         SELECT session_id, customer_profile_fk FROM customer_sessions_raw
         UNION SELECT session_fk, customer_profile_fk FROM effects_raw
-    ), reached(profile, other) AS (
-        SELECT profile, profile FROM placed WHERE profile IS NOT NULL
-        UNION SELECT r.profile, b.profile
-        FROM reached r JOIN placed a ON a.profile = r.other JOIN placed b ON b.session = a.session
-        WHERE a.session != '' AND b.profile IS NOT NULL)
-    SELECT profile AS customer_profile_fk, min(other) AS group_id, count(*) AS group_size FROM reached GROUP BY 1"""
+    ), labels(profile, group_id) USING KEY (profile) AS (
+        SELECT DISTINCT profile, profile FROM placed WHERE profile IS NOT NULL
+        UNION ALL
+        SELECT profile, min(offer)
+        FROM (SELECT session, min(group_id) AS offer FROM labels JOIN placed USING (profile) GROUP BY session)
+        JOIN placed USING (session) JOIN recurring.labels known USING (profile)
+        WHERE session != '' AND offer < known.group_id GROUP BY profile)
+    SELECT profile AS customer_profile_fk, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM labels"""
 
 PROMOTION_PERFORMANCE = f"""
     WITH effects AS (

@@ -1,6 +1,9 @@
 """The quality of each session load, watched while its rows arrive."""
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,6 +13,8 @@ from tillhouse.storage.store import Draft, TableStore
 from tillhouse.storage.table import Field, Table
 from tillhouse.streaming.sink import publish_batches
 
+logger = logging.getLogger("tillhouse")
+
 _COUNTS = ("row_count", "null_key_rows", "bad_time_rows", "bad_total_rows", "bad_rows")
 LOAD_QUALITY = Table(
     "load_quality",
@@ -36,11 +41,23 @@ def load_quality(sessions: DataFrame, alert_percent: int = 3) -> DataFrame:
     return counts.withColumn("alert", F.col("bad_rows") * 100 > F.col("row_count") * alert_percent)
 
 
-def monitor_loads(store: TableStore, sessions: DataFrame, alert_percent: int = 3) -> DataStreamWriter:
-    """Publish `load_quality` of a raw stream after each batch."""
-    return publish_batches(load_quality(sessions, alert_percent), store, LOAD_QUALITY.name, _replace, mode="complete")
+def log_alert(load: Row) -> None:
+    logger.warning("session load %s: %d of %d rows so far are bad", load["_load_ts"], load.bad_rows, load.row_count)
+
+
+def monitor_loads(
+    store: TableStore, sessions: DataFrame, alert_percent: int = 3, on_alert: Callable[[Row], None] = log_alert
+) -> DataStreamWriter:
+    """Publish `load_quality` of a raw stream after each batch.
+
+    `on_alert` receives the figures of a load when it crosses the limit; after a crash, possibly twice.
+    """
 
+    def publish(draft: Draft, figures: DataFrame) -> None:
+        # There is one row per load, so the table is written whole and its alerts can be collected.
+        alerted = draft.read(LOAD_QUALITY).where("alert")
+        draft.replace(LOAD_QUALITY, figures)
+        for load in draft.read(LOAD_QUALITY).where("alert").join(alerted, "_load_ts", "left_anti").collect():
+            on_alert(load)
 
-def _replace(draft: Draft, figures: DataFrame) -> None:
-    """The table has one row per load, so it is cheapest to write it whole."""
-    draft.replace(LOAD_QUALITY, figures)
+    return publish_batches(load_quality(sessions, alert_percent), store, LOAD_QUALITY.name, publish, mode="complete")
