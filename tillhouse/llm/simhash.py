@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.rows import copy_documents, document_key
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.stack import union_all
 from tillhouse.storage.scratch import Scratch, materialize
 
 SHINGLE_SEED = 42
@@ -77,24 +78,23 @@ def close_pairs(prints: DataFrame, max_distance: int, scratch: Scratch, bucket_l
     are cut into blocks in turn, which loses no pair and must end, since f free bits leave room for
     2^f members only.
     """
-    spark = prints.sparkSession
     bucket_limit = max(bucket_limit, 2**max_distance)
-    crowded, masks = prints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0]
-    pairs = spark.sql("SELECT 0L AS a, 0L AS b WHERE false")
+    crowded, masks = prints.selectExpr("fingerprint", "0L AS mask"), [0]
+    pairs = []
     while masks:
-        steps = [{"mask": mask, "finer": finer} for mask in masks for finer in _finer_masks(mask, max_distance)]
-        members = crowded.join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(steps))), "mask")
+        steps = (f"{mask}L, array({', '.join(f'{finer}L' for finer in _finer(mask, max_distance))})" for mask in masks)
+        members = crowded.selectExpr("fingerprint", f"explode(map({', '.join(steps)})[mask]) AS finer")
         members = members.selectExpr("finer AS mask", "fingerprint & finer AS bits", "fingerprint")
         if len(masks) > 1:
             # Different masks can be refined into the same one.
             members = members.distinct()
         sizes = scratch.materialize(members.groupBy("mask", "bits").agg(F.count("*").alias("size")).where("size > 1"))
         shared = scratch.materialize(members.join(sizes, ["mask", "bits"]).hint("rebalance"))
-        pairs = pairs.union(_verified_pairs(shared.where(F.col("size") <= bucket_limit), max_distance))
+        pairs.append(_verified_pairs(shared.where(F.col("size") <= bucket_limit), max_distance))
         crowded = shared.where(F.col("size") > bucket_limit)
         # The masks follow from the block layout, so their number does not grow with the data.
         masks = [mask for (mask,) in crowded.select("mask").distinct().collect()]
-    return pairs.distinct()
+    return union_all(pairs).distinct()
 
 
 def _verified_pairs(members: DataFrame, max_distance: int) -> DataFrame:
@@ -102,7 +102,7 @@ def _verified_pairs(members: DataFrame, max_distance: int) -> DataFrame:
     return left.join(right, ["mask", "bits"]).where(f"a < b AND bit_count(a ^ b) <= {max_distance}").select("a", "b")
 
 
-def _finer_masks(mask: int, max_distance: int) -> list[int]:
+def _finer(mask: int, max_distance: int) -> list[int]:
     """Masks that extend `mask`, such that close fingerprints which agree on it agree on one of them.
 
     Each adds three of `max_distance + 3` blocks of the free bits. At distance 2 the first ten masks
