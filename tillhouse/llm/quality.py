@@ -17,17 +17,17 @@ from tillhouse.llm.rows import pack, unpack
 from tillhouse.operators.latest import top_per_key
 from tillhouse.storage.scratch import broadcast_if_small, materialize
 
-# After the space: small and caseless letters, other white space, capitals, digits, and the punctuation
-# of prose. All remaining characters, such as symbols and markup, form the last class.
-CHARACTER_CLASSES = (
-    r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]",
-    r"[\s\p{Z}]",
-    r"[\p{Lu}\p{Lt}]",
-    r"\p{N}",
-    r"[\p{P}&&[^#*%&@/\\_{}\[\]]]",
-)
-CLASS_COUNT = len(CHARACTER_CLASSES) + 2
-SYMBOLS = "[#*$%&|<>]"
+# A character belongs to the first class that it fits. Letters are the small and the caseless ones.
+CHARACTER_CLASSES = {
+    "spaces": " ",
+    "letters": r"(?:[a-z]++|[\p{Ll}\p{Lo}\p{Lm}\p{M}])",
+    "breaks": r"\s",
+    "symbols": r"[#*$%&|<>]",
+    "capitals": r"[\p{Lu}\p{Lt}]",
+    "punctuation": r"[\p{P}\p{Z}&&[^@/\\_{}\[\]]]",
+    "digits": r"\p{N}",
+    "others": r"(?s:.)",
+}
 
 # What one document weighs in the word counts. Whole numbers add up alike in any order.
 _DOCUMENT_WEIGHT = 2**24
@@ -94,15 +94,16 @@ def judge_quality(
     text = or_empty(F.col("row")[text_col])
     packed = pack(docs, lang=F.col(lang_col)).join(broadcast_if_small(choices), F.expr("lang <=> label"), "left")
 
-    def measures(found: Column) -> Column:
-        nearest = _distances(text, found, F.col("references"))
-        return F.struct(_base_counts(text, found, rules).alias("base"), nearest.alias("nearest"))
+    def measures(found: Column, classes: Column) -> Column:
+        nearest = _distances(found, classes, F.col("references"))
+        return F.struct(_base_counts(text, found, classes, rules).alias("base"), nearest.alias("nearest"))
 
-    measured = packed.select("row", fields_of(let(words(text), measures))).select("row", "base.*", "nearest.*")
+    measured = let(words(text), lambda found: let(_class_counts(text), partial(measures, found)))
+    measured = packed.select("row", fields_of(measured)).select("row", "base.*", "nearest.*")
     base_failed = F.expr(f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words")
-    odd_chars = _exceeds("char_distance", rules.max_char_distance, F.lit(CLASS_COUNT - 1))
+    odd_chars = _exceeds("char_distance", rules.max_char_distance, F.lit(len(CHARACTER_CLASSES) - 1))
     odd_words = _exceeds("word_distance", rules.max_word_distance, F.col("n_common"))
-    diverges = (F.length(text) >= rules.min_sample_chars) & odd_chars
+    diverges = (F.col("n_chars") >= rules.min_sample_chars) & odd_chars
     diverges |= (F.col("n_words") >= rules.min_sample_words) & odd_words
     judged = measured.withColumns({"base_failed": base_failed, "kept": ~(base_failed | diverges)})
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -131,12 +132,14 @@ def _exceeds(distance: str, limit: float, freedom: Column) -> Column:
     return F.coalesce(F.pow(distance, 2) > limit**2 + by_chance, F.lit(False))
 
 
-def _base_counts(text: Column, found: Column, rules: Rules) -> Column:
+def _base_counts(text: Column, found: Column, classes: Column, rules: Rules) -> Column:
+    chars = {name: classes[place] for place, name in enumerate(CHARACTER_CLASSES)}
     counts = {
+        "n_chars": total(classes),
         "n_words": F.size(found),
-        "word_chars": F.length(F.array_join(found, "")),
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
-        "n_dup_lines": let(F.filter(F.split(text, r"\n"), lambda line: line.rlike(r"\S")), _repeats),
+        "word_chars": total(classes) - chars["spaces"] - chars["breaks"],
+        "n_symbols": chars["symbols"],
+        "n_dup_lines": let(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")), _repeats),
         "n_repeat_words": _words_in_repeated_windows(found, rules.window_words),
     }
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
@@ -158,11 +161,14 @@ def _words_in_repeated_windows(found: Column, width: int) -> Column:
         windows = F.transform(hashes, lambda value, start: F.struct(value.alias("hash"), start.alias("start")))
         return F.when(_repeats(hashes) > 0, let(let(F.sort_array(windows), starts_of_repeated), covered)).otherwise(0)
 
-    return let(F.slice(_window_hashes(found, width), 1, F.greatest(F.size(found) - width + 1, F.lit(0))), count)
+    return let(_window_hashes(found, width), count)
 
 
 def _window_hashes(found: Column, width: int) -> Column:
-    """A 64-bit hash of the `width` words from each word on. Each pass over the text doubles the width."""
+    """A 64-bit hash of the `width` words from each word on. Each pass over the text doubles the width.
+
+    The last windows are cut short, each to another length, so they repeat nothing.
+    """
     if width == 1:
         return found
 
@@ -176,10 +182,10 @@ def _repeats(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
 
-def _distances(text: Column, found: Column, references: Column) -> Column:
+def _distances(found: Column, classes: Column, references: Column) -> Column:
     """The distances from that one of `references` whose common words fit best."""
 
-    def compare(classes: Column, reference: Column) -> Column:
+    def compare(reference: Column) -> Column:
         common = reference["common_words"]
         return F.struct(
             jensen_shannon_distance(_word_counts(found, common), reference["word_shares"]).alias("word_distance"),
@@ -188,7 +194,7 @@ def _distances(text: Column, found: Column, references: Column) -> Column:
             F.size(common).alias("n_common"),
         )
 
-    return let(_class_counts(text), lambda classes: F.array_min(F.transform(references, partial(compare, classes))))
+    return F.array_min(F.transform(references, compare))
 
 
 def _word_counts(found: Column, common: Column) -> Column:
@@ -207,12 +213,20 @@ def _word_counts(found: Column, common: Column) -> Column:
     return let(F.replace(let(F.array_join(common, ","), ranked), F.char(F.lit(0))), counts)
 
 
-def _class_counts(text: Column, struck: int = 0) -> Column:
+def _class_counts(text: Column) -> Column:
     """The characters per class. Each class is struck out in turn, so the later ones meet little text."""
-    if struck == CLASS_COUNT - 1:
-        return F.array(F.length(text))
-    without = F.regexp_replace(text, f"{CHARACTER_CLASSES[struck - 1]}+", "") if struck else F.replace(text, F.lit(" "))
-    return let(without, lambda rest: F.array_prepend(_class_counts(rest, struck + 1), F.length(text) - F.length(rest)))
+
+    def counts(left: Column, patterns: list[str]) -> Column:
+        if len(patterns) == 1:
+            return F.array(F.length(left))
+        struck = F.regexp_replace(left, f"{patterns[0]}++", "")
+        return let(struck, lambda rest: F.array_prepend(counts(rest, patterns[1:]), F.length(left) - F.length(rest)))
+
+    def with_spaces(rest: Column) -> Column:
+        return F.array_prepend(counts(rest, later), F.octet_length(text) - F.octet_length(rest))
+
+    space, *later = CHARACTER_CLASSES.values()
+    return let(F.replace(text, F.lit(space)), with_spaces)
 
 
 def _shares(counts: Column) -> Column:
@@ -225,7 +239,7 @@ def _shares(counts: Column) -> Column:
 def _median_class_shares(texts: DataFrame) -> DataFrame:
     """Shares are rounded to thousandths, so an exact median needs at most 1,001 counters per task."""
     shares = texts.select("lang", fields_of(F.struct(_shares(_class_counts(F.col("text"))).alias("shares"))))
-    medians = (F.median(F.ceil(F.col("shares")[place] * 1000)) for place in range(CLASS_COUNT))
+    medians = (F.median(F.ceil(F.col("shares")[place] * 1000)) for place in range(len(CHARACTER_CLASSES)))
     medians = shares.groupBy("lang").agg(F.count("*").alias("documents"), F.array(*medians).alias("medians"))
     return medians.select("lang", "documents", _shares(F.col("medians")).alias("class_shares"))
 
@@ -239,8 +253,9 @@ def _mean_word_shares(texts: DataFrame, common_words: int) -> DataFrame:
         return F.struct(F.array_append(found, "").alias("words"), F.size(found).alias("size"), weight.alias("weight"))
 
     counted = texts.select("lang", fields_of(let(words(F.col("text")), weighed))).withColumn("word", F.explode("words"))
-    counted = counted.where(F.col("word").rlike(r"^[\p{L}\p{M}]*$"))
     weights = counted.groupBy("lang", "word").agg(F.expr("sum(weight * if(word = '', size, 1)) AS weight"))
+    # Only words of letters can be common. Phrased on the sum, that is tested once per word and not once per use.
+    weights = weights.where(F.col("weight") * F.col("word").rlike(r"^[\p{L}\p{M}]*$").cast("int") > 0)
     top = top_per_key(weights, ["lang"], [F.desc("weight"), "word"], common_words + 1)
     listed = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("position", "word", "weight"))).alias("top"))
     common = F.slice("top", 2, common_words)
