@@ -82,6 +82,11 @@ class _Maker:
         rows += [self.pick(rows) | self.pick([{}, self.lineage()]) for _ in range(count // 5)]
         return rows
 
+    def draw(self) -> dict:
+        name = self.sometimes(self.random.choice(NAMES), [f"rare {number}" for number in range(30)], 0.05)
+        arm = self.sometimes(self.random.choice(["treated", "holdout"]), ["pending", "Treated", None])
+        return {"session_fk": self.session(), "name": name, "arm": arm}
+
     def record(self, feed: Feed, quote_all: bool) -> str:
         return csv_record(map(self.row(feed).get, feed.columns), quote_all)
 
@@ -113,4 +118,5 @@ def write_awkward_dataset(folder: Path, seed: int = 7) -> str:
     stage = {feed: make.rows(feed, 200) + make.random.sample(rows, 100) for feed, rows in raw.items()}
     stage[EFFECTS] += [make.row(EFFECTS) | too_long for too_long in ({"name": "n" * 257}, {"value": "v" * 30_000})]
     stage[EFFECTS].append(make.row(EFFECTS) | {"name": "😀" * 256})
-    return write_dataset(folder, raw, stage, {feed: make.files(feed) for feed in raw})
+    files = {feed: make.files(feed) for feed in raw}
+    return write_dataset(folder, raw, stage, files, [make.draw() for _ in range(1500)])

@@ -1,9 +1,11 @@
 import os
+from uuid import uuid4
 
 import pytest
 
 from tests.awkward import write_awkward_dataset
 from tests.rows import write_dataset
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import build_session
 from tillhouse.storage.store import TableStore
 
@@ -42,6 +44,8 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -68,3 +72,8 @@ def empty_folder(tmp_path_factory):
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"), prefix=f"test_{uuid4().hex}_")

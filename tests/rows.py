@@ -13,6 +13,7 @@ from tillhouse.schemas import EFFECTS, FEEDS, SESSIONS, Feed
 _ARCHIVE = pa.schema(
     {"record_id": pa.int64(), "file_name": pa.string(), "record_no": pa.int64(), "record_text": pa.string()}
 )
+_ASSIGNMENTS = pa.schema({"assignment_id": pa.int64()} | dict.fromkeys(["session_fk", "name", "arm"], pa.string()))
 
 
 def night(number: int) -> datetime:
@@ -73,8 +74,12 @@ def write_feed(path: Path, feed: Feed, rows: list[dict]) -> Path:
     return write_csv(path, *records, header=",".join(feed.columns))
 
 
-def write_dataset(folder: Path, raw: dict | None = None, stage: dict | None = None, files: dict | None = None) -> str:
-    """Write all six tables, from rows or files per feed; what is not given is empty."""
+def write_dataset(
+    folder: Path, raw: dict | None = None, stage: dict | None = None, files: dict | None = None, draws: Iterable[dict] = ()
+) -> str:
+    """Write all seven tables, from rows or files per feed and the trials' `draws`; what is not given is empty."""
+    numbered = [{"assignment_id": number, **draw} for number, draw in enumerate(draws)]
+    pq.write_table(pa.Table.from_pylist(numbered, _ASSIGNMENTS), folder / "promotion_assignments.parquet")
     for feed in FEEDS:
         staged = raw_table(feed, (stage or {}).get(feed, [])).select(feed.columns)
         pq.write_table(raw_table(feed, (raw or {}).get(feed, [])), folder / f"{feed.raw.name}.parquet")

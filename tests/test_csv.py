@@ -8,7 +8,8 @@ import pytest
 
 from tests.comparison import bag, by_key
 from tests.rows import archive_table, csv_record, night, write_csv
-from tillhouse.plans.bronze import file_log, load_bronze
+from tillhouse.plans.bronze import add_new_files, file_outcomes, load_bronze, refused_files
+from tillhouse.plans.screening import fault_log, file_log
 from tillhouse.schemas import EFFECTS
 from tillhouse.sources.csv_archive import restore_files
 from tillhouse.storage import scratch
@@ -39,7 +40,7 @@ def test_values_come_back_exactly_wherever_the_file_is_split(store, tmp_path, co
     path = write_csv(tmp_path / "feed.csv", *map(csv_record, rows), header='an "odd header')
     landed, files = load(store, path)
     assert bag(landed, *EFFECTS.columns) == Counter(rows)
-    assert bag(files) == {("feed.csv", False, 300, 0, None): 1}
+    assert bag(files) == {(f"file:{path}", "feed.csv", False, None, 300, 0, None, night(0)): 1}
 
 
 def test_lookups_beyond_the_broadcast_limit_are_shuffled_instead(store, tmp_path, configure, monkeypatch):
@@ -101,3 +102,41 @@ def test_an_archive_without_its_header_loses_no_record(spark, store, tmp_path):
     restore_files(archive, str(tmp_path / "out"))
     landed, _ = load(store, tmp_path / "out")
     assert bag(landed, "_file_name", "effect_id") == {("a.csv", "1"): 2}
+
+
+def test_files_of_one_name_are_judged_apart_and_hidden_ones_are_named(store, tmp_path):
+    files = {"d1/effects.csv": [SOUND], "d2/effects.csv": [SOUND] * 2, "d3/effects.csv": [SOUND, "short"]}
+    files |= dict.fromkeys(["d1/_late.csv", ".d4/effects.csv", "d2/_SUCCESS"], [SOUND])
+    for name, records in files.items():
+        write_csv(tmp_path / "in" / name, *records, header=",".join(EFFECTS.columns))
+    landed, log = load(store, tmp_path / "in")
+    assert bag(landed, "effect_id", "_file_name") == {("1", "effects.csv"): 3}
+    assert {path.partition("/in/")[2]: reason for path, reason in by_key(log, "file_path", "reason").items()} == {
+        "d1/effects.csv": None,
+        "d2/effects.csv": None,
+        "d3/effects.csv": "faulty_record",
+        "d1/_late.csv": "hidden_name",
+        ".d4": "hidden_name",
+    }
+
+
+def test_faulty_records_are_stored_and_a_repaired_file_lands_once(store, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 60)
+    three_lines, too_long = f',,,,,"a\n{SOUND}\nb",', ',,,,,,"' + "x\n" * 65 + '"'
+    inbox, path = {EFFECTS: str(tmp_path / "in")}, tmp_path / "in" / "day [1] 100%" / "effects.csv"
+    write_csv(tmp_path / "in" / "effects.csv", SOUND)
+    write_csv(path, three_lines, too_long, SOUND, "short")
+    assert refused_files(add_new_files(store, inbox)).count() == 1
+
+    write_csv(path, three_lines, SOUND)
+    for _ in range(2):
+        bronze = add_new_files(store, inbox)
+    assert bronze.read(EFFECTS.raw).count() == 3 and refused_files(bronze).isEmpty()
+    assert bag(bronze.read(fault_log(EFFECTS)).drop("_load_ts")) == {
+        (f"file:{path}", 3, 5, "too_long", "value", too_long): 1,
+        (f"file:{path}", 5, 72, "malformed", None, "short"): 1,
+    }
+    assert bag(file_outcomes(bronze, EFFECTS).drop("file_path")) == {
+        ("repaired", 3, "too_long", "value", 2): 1,
+        ("loaded", None, None, None, 1): 1,
+    }

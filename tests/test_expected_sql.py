@@ -21,6 +21,7 @@ from tillhouse.streaming import queries as streaming
 EXPECTED_SQL = {
     plans.warehouse_full_run: plans_sql.ORDER_FACT_FROM_CSV,
     plans.warehouse_restart: plans_sql.COUNTS_AROUND_RESTART,
+    plans.warehouse_space_reclaim: plans_sql.COUNTS_AROUND_RECLAIM,
     plans.bronze_load: plans_sql.BRONZE_LOAD_SUMMARY,
     plans.bronze_load_sessions: plans_sql.LANDED_SESSIONS,
     plans.bronze_load_effects: plans_sql.LANDED_EFFECTS,
@@ -57,6 +58,7 @@ EXPECTED_SQL = {
     quality.gold_dimension_coverage: quality_sql.DIMENSION_COVERAGE,
     quality.latest_rows_peek: quality_sql.NEWEST_ROW_KEYS,
     maintenance.warehouse_nightly_run: maintenance_sql.MERGED_REPORTING,
+    maintenance.warehouse_load_withdrawal: maintenance_sql.OUTCOMES_OF_WITHDRAWAL,
     maintenance.silver_sessions_upsert: maintenance_sql.MERGED_SESSIONS,
     maintenance.silver_effects_upsert: maintenance_sql.MERGED_SUMMARY,
     maintenance.gold_fact_refresh: maintenance_sql.CHANGED_FACT_DAYS,
@@ -80,6 +82,7 @@ EXPECTED_SQL = {
     reports.coupon_refusal_bursts: reports_sql.REFUSAL_BURSTS,
     reports.profile_identity_groups: reports_sql.IDENTITY_GROUPS,
     reports.promotion_performance: reports_sql.PROMOTION_PERFORMANCE,
+    reports.promotion_holdout_readout: reports_sql.HOLDOUT_READOUT,
     reports.frequent_promotion_sets: reports_sql.FREQUENT_SETS,
     models.discount_response_fit: models_sql.BASKET_RESPONSE,
     streaming.stream_sessions_with_discounts: streaming_sql.LIVE_REPORTING,
@@ -92,7 +95,11 @@ EXPECTED_SQL = {
     streaming.stream_bronze_ingest: streaming_sql.INGESTED_VALUES,
 }
 # Columns whose content SQL cannot foretell.
-OPEN_COLUMNS = {quality.latest_rows_peek: ["row_text"], streaming.stream_bronze_ingest: ["_load_ts"]}
+OPEN_COLUMNS = {
+    quality.latest_rows_peek: ["row_text"],
+    streaming.stream_bronze_ingest: ["_load_ts"],
+    plans.warehouse_space_reclaim: ["bytes_freed"],
+}
 
 
 @pytest.fixture(scope="module", params=["sample_folder", "awkward_folder", "empty_folder"])

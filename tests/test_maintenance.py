@@ -1,5 +1,7 @@
 """What merges, refreshes, backfills and exports touch, and that they are safe to repeat."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.comparison import bag, by_key
@@ -54,17 +56,17 @@ def test_a_refresh_moves_rows_between_days_and_leaves_other_days_alone(spark, st
     monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     days = {"stays": "2025-01-01", "moves": "2025-01-02", "leaves": "2025-01-03", "neighbour": "2025-01-03"}
     reports = [report(key, created=day) for key, day in days.items()]
-    raw = raw_sessions(spark, *reports), raw_effects(spark, effect("moves"))
-    fact.start_fact(store, *raw)
+    discounts = raw_effects(spark, effect("moves"))
+    fact.start_fact(store, silver.sessions_with_discounts(raw_sessions(spark, *reports), discounts))
     first_day = store.snapshot().folders(fact.DAILY_FACT, {20250101})
     corrections = raw_sessions(spark, report("moves", created="2025-01-04"), report("leaves", created=None))
-    delivery = Delivery({SESSIONS: corrections}, night(20))
+    merged = silver.sessions_with_discounts(corrections, discounts)
 
-    changed = fact.refresh_fact(store, *raw, delivery)
+    changed = fact.refresh_fact(store, merged)
 
     assert bag(changed) == {(20250102, 1, 0, 95, 0): 1, (20250103, 2, 1, 200, 100): 1, (20250104, 0, 1, 0, 95): 1}
     assert store.snapshot().folders(fact.DAILY_FACT, {20250101}) == first_day
-    assert fact.refresh_fact(store, *raw, delivery).isEmpty()
+    assert fact.refresh_fact(store, merged).isEmpty()
 
 
 def test_merging_the_same_stores_again_changes_nothing(spark, store):
@@ -91,13 +93,14 @@ def test_a_backfill_resumes_and_rebuilds_one_period_alone(spark, tmp_path):
     assert TableStore(spark, backfill.period_folder(root, spring)).snapshot().version == 1
 
 
-def test_an_export_replaces_the_earlier_one_and_keeps_odd_text(spark, store):
-    def export_of(*reports: dict) -> None:
+def test_an_export_replaces_the_earlier_one_and_keeps_odd_text(spark, tmp_path):
+    def export_of(*reports: dict) -> str:
         rows = reporting(spark, *reports)
-        export.export_star(store, gold.fact_orders(rows), gold.dim_date(spark), gold.dim_store(rows))
+        return export.export_star(str(tmp_path), gold.dim_date(spark), gold.dim_store(rows), gold.fact_orders(rows))
 
     # Made-up states that a CSV round trip is likely to damage.
     states = [None, "", "null", '""', "a\r\nb", "\r", "\n", "\tx\t", "\\", '\\"', "#", "a,\x00", "\ufeff", "\uffff"]
-    export_of(report(created="2025-03-01"))
-    export_of(*(report(f"s{number}", state=state) for number, state in enumerate(states)))
-    assert bag(export.read_export(store), "month_name", "state") == {("January", state): 1 for state in states}
+    folder = export_of(report(created="2025-03-01"))
+    assert export_of(*(report(f"s{number}", state=state) for number, state in enumerate(states))) == folder
+    assert {path.parent.name for path in Path(folder).rglob("*.csv")} == {"month=202501"}
+    assert bag(export.read_export(spark, folder), "month_name", "state") == {("January", state): 1 for state in states}

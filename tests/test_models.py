@@ -14,6 +14,8 @@ from tillhouse.plans import expected_sql as sql
 from tillhouse.plans import gold, silver
 from tillhouse.plans.layers import Layers
 
+FORECAST_START = date(2025, 3, 18)
+
 CUSTOMER = "customer_profile_fk"
 MARCH = pd.Timestamp("2025-03-01")
 
@@ -154,8 +156,8 @@ def test_forecast_beats_repeating_the_last_week(spark, folder, has_signal):
                coalesce(sum(total_usd) FILTER (state = 'closed'), 0)
         FROM ({sql.ORDER_FACT}) WHERE store_integration_id IS NOT NULL GROUP BY ALL""")
     values = {(store, day): value for store, day, value in daily.fetchall()}
-    known = {store for store, day in values if day < queries.FORECAST_START}
-    days = [queries.FORECAST_START + timedelta(days=ahead) for ahead in range(14)]
+    known = {store for store, day in values if day < FORECAST_START}
+    days = [FORECAST_START + timedelta(days=ahead) for ahead in range(14)]
     rows = queries.store_gmv_forecast(spark, folder).collect()
     assert sorted(row[:2] for row in rows) == sorted((store, day) for store in known for day in days)
 
@@ -174,7 +176,7 @@ def test_forecast_resists_outliers_notices_shut_stores_and_ignores_later_orders(
     reports += [report(f"new{day}", created=str(day), store_integration_id="new") for day in days[-14:]]
     for day in ("2025-03-10", "2025-03-20"):
         reports.append(report(f"steady{day}", load=99, created=day, store_integration_id="steady", total_usd="99999"))
-    ahead = forecast.forecast_gmv(gold.fact_orders(reporting_of(spark, reports)), queries.FORECAST_START)
+    ahead = forecast.forecast_gmv(gold.fact_orders(reporting_of(spark, reports)), FORECAST_START)
     rounded = ahead.withColumn("forecast_gmv", F.round("forecast_gmv"))
     expected = {("steady", 100): 14, ("new", 100): 14, ("shut", 0): 14}
     assert bag(rounded, "store_integration_id", "forecast_gmv") == expected

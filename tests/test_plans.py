@@ -2,19 +2,26 @@
 
 import re
 from datetime import date
+from functools import partial
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import physical_plan
-from tests.rows import raw_effects, raw_sessions, report
+from tests.rows import effect, report
+from tests.warehouses import delivery
+from tillhouse.maintenance.nightly import update_silver
 from tillhouse.period import Period
 from tillhouse.plans import gold, silver
+from tillhouse.plans.bronze import land_delivery
 from tillhouse.plans.layers import Layers
+from tillhouse.plans.silver_load import load_silver
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.bronze import check_bronze
+from tillhouse.quality.intake import delivery_impact
 from tillhouse.reports.queries import kpi_restatement
-from tillhouse.schemas import SESSIONS, SESSIONS_WITH_DISCOUNTS
+from tillhouse.schemas import EFFECTS, SESSIONS
 
 
 @pytest.fixture
@@ -29,10 +36,29 @@ def shuffle_inputs(plan: str) -> list[str]:
     return re.findall(r"Exchange .*\n(.*)", plan)
 
 
-def rows_scanned(computed) -> int:
-    """What the only scan of a computed DataFrame really read; its plan also lists filters that skip nothing."""
-    scan = computed._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply("numOutputRows").value()
+def history(spark, days: int, effects_per_session: int = 1) -> dict:
+    """Raw rows of 100 sessions on each of the last `days` days of 2024; the newest have the lowest ids."""
+
+    def rows(feed, template: dict, copies: int):
+        day = F.expr(f"date_sub(DATE '2024-12-31', int(id div {100 * copies}))")
+        varying = {feed.session_key: F.expr(f"id div {copies}"), "created": day, "_load_ts": day}
+        columns = {name: F.lit(template.get(name)) for name in feed.raw.columns} | varying
+        columns["effect_type"] = F.expr(f"id % {copies}")
+        return feed.raw.conform(spark.range(days * 100 * copies, numPartitions=4).withColumns(columns))
+
+    return {SESSIONS: rows(SESSIONS, report(), 1), EFFECTS: rows(EFFECTS, effect(), effects_per_session)}
+
+
+def rows_shuffled_and_written(spark, job) -> tuple[int, int]:
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    job()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    ids = {stage for found in jobs for stage in found.stageIds}
+    stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in ids]
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
 
 
 def test_the_reporting_table_shuffles_only_pre_aggregated_rows_and_not_for_its_join(data):
@@ -46,23 +72,42 @@ def test_a_date_filter_does_not_parse_times_again(data):
     assert physical_plan(data.fact()).count("regexp_extract") == unfiltered.count("regexp_extract") > 0
 
 
-def test_a_gold_view_reads_little_more_than_its_period_and_only_the_columns_asked_for(spark):
-    row_count, in_period = 400_000, 31 * 400
-    created = F.expr("string(date_add(DATE '2024-01-01', int(id % 1000)))")
-    (template,) = raw_sessions(spark, report()).collect()
-    constants = {name: F.lit(template[name]).cast("string") for name in SESSIONS.raw.columns}
-    raw = spark.range(row_count).withColumns(constants | {"session_id": F.col("id").cast("string"), "created": created})
-    reporting = silver.join_discounts(silver.typed_reports(raw), silver.effects_summary(raw_effects(spark)))
-    warehouse = Warehouse.temporary(spark)
-    warehouse.silver.replace(SESSIONS_WITH_DISCOUNTS, reporting.repartition(1))
-    gold.build_gold(warehouse, Period(date(2025, 1, 1), date(2025, 2, 1)))
+def test_a_gold_view_opens_only_the_files_of_its_months_and_the_columns_asked_for(spark, warehouse, tmp_path):
+    load_silver(warehouse.silver, *history(spark, 200).values())
+    gold.build_gold(warehouse, Period(date(2024, 10, 1), date(2024, 11, 1)))
 
     amounts = warehouse.table("gold.fact_orders").select("net_revenue")
-    assert len(amounts.collect()) == in_period
-    assert rows_scanned(amounts) <= row_count / 10
+    assert len(amounts.collect()) == 3100
+    scans = amounts._jdf.queryExecution().executedPlan().collectLeaves()
+    files, rows = (scans.head().metrics().apply(name).value() for name in ("numFiles", "numOutputRows"))
+    assert (scans.size(), files, rows) == (1, len(list(tmp_path.rglob("slice=202410/*.parquet"))), 3100)
     assert "session_id" not in physical_plan(amounts, "formatted")
 
 
+def test_a_merge_shuffles_and_writes_no_more_on_ten_times_the_history(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    keys = [str(number) for number in range(-20, 20)]
+
+    def cost(days: int) -> tuple[int, int]:
+        warehouse = Warehouse.temporary(spark)
+        warehouse.bronze.replace_all({feed.raw: rows for feed, rows in history(spark, days).items()})
+        update_silver(warehouse)
+        sent = delivery(spark, 1, [report(key) for key in keys], [effect(key, effect_type="0") for key in keys])
+        land_delivery(warehouse.bronze, sent)
+        return rows_shuffled_and_written(spark, partial(update_silver, warehouse))
+
+    shuffled, written = cost(40)
+    assert 0 < shuffled < 20 * len(keys)
+    assert cost(400) == (shuffled, written)
+
+
+def test_the_impact_of_a_delivery_ranks_only_the_rows_of_its_sessions(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    raw, sent = history(spark, 10, effects_per_session=20), delivery(spark, 1, [report("1")], [effect("2")])
+    shuffled, _ = rows_shuffled_and_written(spark, lambda: delivery_impact(raw, sent).collect())
+    assert shuffled < 1.2 * raw[SESSIONS].count()
+
+
 def test_all_bronze_checks_share_one_scan_of_each_table(data):
     plan = physical_plan(check_bronze(data.sessions, data.effects))
     assert plan.count("FileScan") == 2

@@ -1,5 +1,7 @@
 """Streams whose rows arrive out of order, and streams that crash at the worst moment."""
 
+import os
+import time
 from functools import partial
 from pathlib import Path
 
@@ -10,11 +12,11 @@ from pyspark.errors import StreamingQueryException
 from tests.comparison import assert_same_table, bag, connect
 from tests.rows import effect, night, raw_table, report, write_csv, write_feed
 from tillhouse.concurrency import run_together
-from tillhouse.plans.bronze import file_log
+from tillhouse.plans.screening import file_log
 from tillhouse.schemas import EFFECTS, FEEDS, SESSIONS
 from tillhouse.storage.store import TableStore
 from tillhouse.streaming import expected_sql, hourly, ingest, matches, messages, monitor, orders, reporting, visits
-from tillhouse.streaming.sink import catch_up
+from tillhouse.streaming.sink import catch_up, publish_batches
 
 
 @pytest.fixture
@@ -49,13 +51,18 @@ def test_no_result_depends_on_the_order_of_arrival(spark, streams, tmp_path, awk
         assert_same_table(stored.toArrow(), connect(awkward_folder).sql(sql).to_arrow_table())
 
 
+def pass_distinct_by_state(store, effects):
+    return publish_batches(effects.distinct(), store, "distinct", lambda draft, rows: draft.append(messages.MESSAGES, rows))
+
+
 @pytest.mark.parametrize(
     ("job", "table", "expected"),
     [
         (messages.pass_new_messages, messages.MESSAGES, {("1",): 1, ("2",): 1}),
         (hourly.count_hourly, hourly.SET_ASIDE_EFFECTS, {("1",): 2, ("2",): 1}),
+        (pass_distinct_by_state, messages.MESSAGES, {("1",): 1, ("2",): 1}),
     ],
-    ids=["stateful", "stateless"],
+    ids=["state in a table", "stateless", "state in the checkpoint"],
 )
 def test_a_crash_between_publishing_and_checkpointing_doubles_nothing(spark, streams, tmp_path, job, table, expected):
     def crash(snapshot):
@@ -95,3 +102,30 @@ def test_files_land_once_and_batches_leave_no_scratch_behind(spark, store, tmp_p
     assert bag(loads, "_file_name", "count") == {("monday.csv", 2): 1, ("tuesday.csv", 1): 1}
     assert bag(store.read(file_log(EFFECTS)).where("refused"), "file_name") == {("broken.csv",): 1}
     assert set(shared.iterdir()) == scratch_before
+
+
+def test_old_same_named_and_hidden_files_are_all_accounted_for(spark, store, tmp_path):
+    job = ingest.ingest_files(store, EFFECTS, str(write_feed(tmp_path / "in" / "first.csv", EFFECTS, [effect()]).parent))
+    catch_up(job, spark)
+    for name in ("d1/effects.csv", "d2/effects.csv", "_x.csv"):
+        write_feed(tmp_path / "in" / name, EFFECTS, [effect()])
+    os.utime(tmp_path / "in" / "d2" / "effects.csv", (time.time() - 30 * 86_400,) * 2)
+    catch_up(job, spark)
+    write_feed(tmp_path / "in" / "_alone.csv", EFFECTS, [effect()])
+    catch_up(ingest.ingest_files(store, EFFECTS, str(tmp_path / "in")), spark)
+
+    assert bag(store.read(EFFECTS.raw), "_file_name", "effect_id") == {("first.csv", "1"): 1, ("effects.csv", "1"): 2}
+    assert bag(store.read(file_log(EFFECTS)), "file_name", "refused") == {
+        ("first.csv", False): 1,
+        ("effects.csv", False): 2,
+        ("_x.csv", True): 1,
+        ("_alone.csv", True): 1,
+    }
+
+
+def test_a_job_that_lost_its_checkpoint_fails_instead_of_skipping_batches(spark, streams, store, tmp_path):
+    pq.write_table(raw_table(EFFECTS, [effect()]), tmp_path / "effects" / "first.parquet")
+    catch_up(messages.pass_new_messages(store, streams[1]), spark)
+    Path(store.root, "_checkpoints").rename(tmp_path / "lost")
+    with pytest.raises(StreamingQueryException, match="not the checkpoint that filled this store"):
+        catch_up(messages.pass_new_messages(store, streams[1]), spark)

@@ -1,6 +1,9 @@
 """A warehouse through its life: full runs, failures, deliveries and the command line."""
 
+from contextlib import suppress
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,23 +11,18 @@ import pytest
 
 from tests.comparison import bag, by_key
 from tests.rows import effect, night, raw_effects, raw_sessions, raw_table, report, write_feed
+from tests.warehouses import assert_equals_full_reload, delivery
 from tillhouse.cli import build_parser, main, parse_period
 from tillhouse.commands import ready_made_queries
-from tillhouse.maintenance.nightly import WEEKLY_REPORTING, run_nightly, update_silver
+from tillhouse.maintenance.nightly import DELIVERY_CHECKS, run_nightly, update_silver
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.period import Period
 from tillhouse.plans import bronze, full_run, silver
 from tillhouse.plans.delivery import Delivery
 from tillhouse.plans.drills import RunStopped, stop_after
 from tillhouse.plans.queries import gold_kpis
-from tillhouse.plans.silver_load import quarantine
-from tillhouse.plans.warehouse import Warehouse
-from tillhouse.schemas import EFFECTS, FEEDS, SESSIONS, SILVER_TABLES
-
-
-@pytest.fixture
-def warehouse(spark):
-    return Warehouse.temporary(spark)
+from tillhouse.plans.silver_load import load_silver, quarantine
+from tillhouse.schemas import EFFECTS, FEEDS, SESSIONS, SESSIONS_WITH_DISCOUNTS, SILVER_TABLES
 
 
 def source(folder: Path, reports: list[dict], effects: list[dict], name: str = "feed.csv") -> dict:
@@ -32,10 +30,6 @@ def source(folder: Path, reports: list[dict], effects: list[dict], name: str = "
     return {feed: str(write_feed(folder / feed.name / name, feed, rows[feed]).parent) for feed in FEEDS}
 
 
-def delivery(spark, load: int, reports: list[dict], effects: list[dict]) -> Delivery:
-    return Delivery({SESSIONS: raw_sessions(spark, *reports), EFFECTS: raw_effects(spark, *effects)}, night(load))
-
-
 def test_a_stopped_run_leaves_the_earlier_load_visible_and_its_restart_replaces_it(warehouse, tmp_path):
     steps = full_run.run_warehouse(source(tmp_path / "first", [report()], [effect()]), warehouse, night(1))
     counts = by_key(steps, "step", "row_count")
@@ -64,7 +58,7 @@ def test_a_missing_feed_fails_the_bronze_load_of_both(warehouse, tmp_path):
 
 def test_a_faulty_file_aborts_a_strict_run_before_bronze_is_replaced(warehouse, tmp_path):
     paths = source(tmp_path, [report()], [effect(), effect(name="n" * 257)])
-    with pytest.raises(ConstraintViolation, match="effects_raw: faulty records in feed.csv from line 3"):
+    with pytest.raises(ConstraintViolation, match="effects_raw: faulty records in .*/effects/feed.csv from line 3"):
         full_run.run_warehouse(paths, warehouse, rules=silver.Rules(strict=True))
     assert warehouse.bronze.snapshot().version == 0
 
@@ -85,27 +79,48 @@ def test_a_delivery_lands_once_next_to_adopted_loads_at_the_present_time(spark,
 
 @pytest.mark.parametrize("rules", [silver.Rules(), silver.Rules(caseless=True)], ids=["exact", "caseless"])
 def test_nightly_runs_end_with_the_tables_of_a_full_reload(spark, warehouse, rules):
-    run_nightly(warehouse, delivery(spark, 1, [report("old")], []), rules)
+    nightly = partial(run_nightly, warehouse, rules=rules, check_layers=False)
+    nightly(delivery(spark, 1, [report("old", created="2024-12-01")], []))
     first = [report("a", total_usd="9"), report(None)], [effect("a"), effect("b")]
-    untouched = run_nightly(warehouse, delivery(spark, 20, *first), rules).folders(WEEKLY_REPORTING)[0]
+    untouched = nightly(delivery(spark, 20, *first)).folders(SESSIONS_WITH_DISCOUNTS)[0]
     # These two were landed by runs that stopped before silver. One ties with a merged load, one is older.
     bronze.land_delivery(warehouse.bronze, delivery(spark, 20, [report("a", total_usd="1")], []))
     bronze.land_delivery(warehouse.bronze, delivery(spark, 15, [], [effect("a", value="7")]))
-    published = run_nightly(warehouse, delivery(spark, 30, [report("b")], [effect("A ", value="2")]), rules)
+    published = nightly(delivery(spark, 30, [report("b")], [effect("A ", value="2")]))
 
-    sessions, effects = (warehouse.bronze.read(feed.raw) for feed in FEEDS)
-    clean, summary = silver.customer_sessions(sessions, rules), silver.effects_summary(effects, rules)
-    for table, reloaded in zip(SILVER_TABLES, (clean, summary, silver.join_discounts(clean, summary))):
-        assert bag(warehouse.table(f"silver.{table.name}")) == bag(reloaded)
+    assert_equals_full_reload(warehouse, rules)
     assert published.read(quarantine(SESSIONS)).count() == 1
-    assert untouched in published.folders(WEEKLY_REPORTING)
+    assert untouched in published.folders(SESSIONS_WITH_DISCOUNTS)
     assert update_silver(warehouse, rules).version == published.version
 
 
-def test_a_strict_nightly_run_publishes_no_silver_if_a_key_is_missing(spark, warehouse):
-    with pytest.raises(ConstraintViolation):
+def test_a_strict_nightly_run_lands_nothing_of_a_bad_delivery_and_takes_the_next(spark, warehouse):
+    with pytest.raises(ConstraintViolation, match="session_id_null"):
         run_nightly(warehouse, delivery(spark, 1, [report(), report(None)], []), silver.Rules(strict=True))
-    assert warehouse.silver.snapshot().version == 0
+    assert warehouse.bronze.snapshot().version == warehouse.silver.snapshot().version == 0
+    assert bag(warehouse.audit.read(DELIVERY_CHECKS).where("blocks_load"), "violations") == {(1,): 1}
+
+    run_nightly(warehouse, delivery(spark, 2, [report()], [effect()]), silver.Rules(strict=True))
+    assert warehouse.audit.read(full_run.GOLD_CHECKS).first().net == 95
+
+
+@pytest.mark.parametrize("statements_allowed", [0, 1])
+def test_the_silver_names_show_one_load_wherever_the_catalog_fails(spark, warehouse, monkeypatch, statements_allowed):
+    def load(key: str) -> None:
+        load_silver(warehouse.silver, raw_sessions(spark, report(key)), raw_effects(spark, effect(key)))
+
+    def failing_sql(statement: str, run=spark.sql, **arguments):
+        if " VIEW " in statement and next(statements) >= statements_allowed:
+            raise ConnectionError("the catalog is down")
+        return run(statement, **arguments)
+
+    load("first")
+    statements = count()
+    monkeypatch.setattr(spark, "sql", failing_sql)
+    with suppress(ConnectionError):
+        load("second")
+    shown = {warehouse.table(f"silver.{table.name}").first().session_id for table in SILVER_TABLES}
+    assert shown == {"second" if statements_allowed else "first"}
 
 
 def test_the_command_line_ingests_checks_queries_and_exports(spark, tmp_path, capsys):

@@ -11,13 +11,14 @@ from pyspark.sql import SparkSession
 from tillhouse import commands
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.period import Period
+from tillhouse.quality.published import REPORTS
 from tillhouse.session import build_session
 
 logger = logging.getLogger("tillhouse")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is 1 if a load was rolled back for breaking a constraint."""
+    """Run one command. The exit status is 1 if a load was stopped for breaking a constraint."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
@@ -26,7 +27,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         options.command(spark, options)
     except ConstraintViolation as violation:
-        logger.error("the load was rolled back: %s", violation)
+        logger.error("the load was stopped, and silver is as it was: %s", violation)
         return 1
     return 0
 
@@ -46,13 +47,21 @@ def build_parser() -> ArgumentParser:
     run = add(commands.run, warehouse, _load_options("a CSV file, folder or glob"))
     run.add_argument("--resume", action="store_true", help="keep bronze if it holds this source and load time")
     nightly = add(commands.nightly, warehouse, _load_options("the staged Parquet table"))
+    nightly.add_argument("--skip-checks", action="store_true", help="leave out the checks that read all history")
     for timed in (run, nightly):
         timed.add_argument("--load-time", type=datetime.fromisoformat, help="in UTC; by default the present")
     add(commands.ingest, warehouse, _load_options("the folder in which CSV files appear"))
+    add(commands.withdraw, warehouse).add_argument("nights", nargs="+", type=date.fromisoformat)
+    add(commands.erase, warehouse).add_argument("requests", help="a Parquet table with customer_profile_fk")
+    add(commands.unused, warehouse)
     add(commands.check, warehouse)
     add(commands.sql, warehouse, _output_options()).add_argument("statement")
     add(commands.export, warehouse).add_argument("--target", required=True, help="the folder of the exports")
 
+    report = add(commands.report, _output_options())
+    report.add_argument("name", choices=REPORTS)
+    report.add_argument("--warehouse", required=True, help="the folder of the warehouse")
+
     backfill = add(commands.backfill, warehouse)
     backfill.add_argument("periods", nargs="+", type=parse_period)
     backfill.add_argument("--target", required=True, help="the folder of the stored star schemas")

@@ -10,30 +10,30 @@ from tillhouse.maintenance import queries as maintenance_queries
 from tillhouse.maintenance.backfill import backfill_periods
 from tillhouse.maintenance.export import export_star
 from tillhouse.maintenance.nightly import run_nightly, update_silver
+from tillhouse.maintenance.removal import erase_customers, withdraw_loads
 from tillhouse.models import queries as model_queries
 from tillhouse.plans import gold
 from tillhouse.plans import queries as layer_queries
-from tillhouse.plans.bronze import refused_files
+from tillhouse.plans.bronze import add_new_files, refused_files
 from tillhouse.plans.delivery import Delivery
 from tillhouse.plans.full_run import CHECK_TABLES, run_checks, run_warehouse
-from tillhouse.plans.silver import Rules
+from tillhouse.plans.silver import DEFAULT_RULES, Rules
 from tillhouse.plans.silver_load import control_totals
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import queries as quality_queries
+from tillhouse.quality.published import published_report
 from tillhouse.reports import queries as report_queries
 from tillhouse.schemas import FEEDS, Feed
-from tillhouse.storage.store import TableStore
+from tillhouse.storage.space import Unused
 from tillhouse.streaming import queries as streaming_queries
-from tillhouse.streaming.ingest import ingest_files
-from tillhouse.streaming.sink import catch_up
 
 _QUERY_MODULES = (layer_queries, quality_queries, maintenance_queries, report_queries, model_queries, streaming_queries)
 
 
 def run(spark: SparkSession, options: Namespace) -> None:
     """Reload every layer from CSV files, then run all checks."""
-    target = Warehouse(spark, options.warehouse, options.prefix)
-    steps = run_warehouse(_paths(options), target, options.load_time, options.period, _rules(options), options.resume)
+    target, rules = Warehouse(spark, options.warehouse, options.prefix), _rules(options) or DEFAULT_RULES
+    steps = run_warehouse(_paths(options), target, options.load_time, options.period, rules, options.resume)
     steps.show(truncate=False)
     _show_refused_files(target)
 
@@ -41,19 +41,39 @@ def run(spark: SparkSession, options: Namespace) -> None:
 def nightly(spark: SparkSession, options: Namespace) -> None:
     """Land a staged delivery in bronze and merge it into silver."""
     staged = {feed: spark.read.schema(feed.stage.ddl).parquet(path) for feed, path in _paths(options).items()}
-    silver = run_nightly(_open(spark, options), Delivery(staged, options.load_time), _rules(options))
+    delivery = Delivery(staged, options.load_time)
+    silver = run_nightly(_open(spark, options), delivery, _rules(options), check_layers=not options.skip_checks)
     control_totals(silver).show(truncate=False)
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
-    """Land the CSV files that have appeared since the last call, and merge them into silver."""
+    """Land the CSV files that are new or were repaired since the last call, and merge them into silver."""
     warehouse = _open(spark, options)
-    for feed, folder in _paths(options).items():
-        catch_up(ingest_files(warehouse.bronze, feed, folder), spark)
+    add_new_files(warehouse.bronze, _paths(options))
     control_totals(update_silver(warehouse, _rules(options))).show(truncate=False)
     _show_refused_files(warehouse)
 
 
+def withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take the loads of some nights back out of bronze and silver."""
+    control_totals(withdraw_loads(_open(spark, options), options.nights)).show(truncate=False)
+
+
+def erase(spark: SparkSession, options: Namespace) -> None:
+    """Erase customers from all tables, and list the replaced folders that must still be removed."""
+    _print_folders(erase_customers(_open(spark, options), spark.read.parquet(options.requests)))
+
+
+def unused(spark: SparkSession, options: Namespace) -> None:
+    """List the bytes and paths of the folders that replaced and aborted loads have left."""
+    _print_folders(Warehouse(spark, options.warehouse, options.prefix).unused_folders())
+
+
+def report(spark: SparkSession, options: Namespace) -> None:
+    """Report on the published tables, as their readers see them."""
+    _deliver(published_report(spark, options.warehouse, options.name), options)
+
+
 def check(spark: SparkSession, options: Namespace) -> None:
     """Check all three layers, and store and print the results."""
     results = run_checks(_open(spark, options))
@@ -70,8 +90,7 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 
 def export(spark: SparkSession, options: Namespace) -> None:
     """Export the star schema as monthly CSV extracts, and print their folder."""
-    star = _open(spark, options).tables("gold.fact_orders", "gold.dim_date", "gold.dim_store")
-    print(export_star(TableStore(spark, options.target), *star.values()))
+    print(export_star(options.target, *_open(spark, options).tables(*gold.VIEWS).values()))
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
@@ -105,16 +124,21 @@ def _paths(options: Namespace) -> dict[Feed, str]:
     return {feed: getattr(options, feed.name) for feed in FEEDS}
 
 
-def _rules(options: Namespace) -> Rules:
+def _rules(options: Namespace) -> Rules | None:
+    """The rules that the options ask for; None if they ask for nothing."""
     identity = "effect_id" if options.every_effect else "effect_type"
-    return Rules(effect_identity=(identity,), caseless=options.caseless, strict=options.strict)
+    rules = Rules(effect_identity=(identity,), caseless=options.caseless, strict=options.strict)
+    return None if rules == DEFAULT_RULES else rules
 
 
 def _show_refused_files(warehouse: Warehouse) -> None:
-    refused = refused_files(warehouse.bronze.snapshot())
-    if count := refused.count():
-        print(f"Files refused: {count}")
-        refused.orderBy("feed", "file_name").show(truncate=False)
+    for file in refused_files(warehouse.bronze.snapshot()).select("file_path", "reason").distinct().toLocalIterator():
+        print(f"Refused ({file.reason}): {file.file_path}")
+
+
+def _print_folders(folders: list[Unused]) -> None:
+    for folder in folders:
+        print(f"{folder.bytes}\t{folder.path}")
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:

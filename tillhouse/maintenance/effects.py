@@ -10,19 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
+from tillhouse.plans import silver
 from tillhouse.plans.delivery import Delivery
-from tillhouse.plans.silver import DEFAULT_RULES, Rules, effects_summary, latest_effects, quarantined, roll_up_effects
-from tillhouse.plans.silver_load import quarantine
+from tillhouse.plans.silver import DEFAULT_RULES, Rules, latest_effects, quarantined, roll_up_effects
+from tillhouse.plans.silver_load import quarantine, write_verified
 from tillhouse.schemas import EFFECTS, EFFECTS_SUMMARY, MONEY
 from tillhouse.storage.merge import Match, sliced_by_week
 from tillhouse.storage.store import Draft, Snapshot, TableStore
 from tillhouse.storage.table import Field, Table
 
 WEEKLY_SUMMARY = sliced_by_week(EFFECTS_SUMMARY, "_src_load_ts")
-# Each merge appends its survivors, so even a hot session has one row per type and delivery.
-COUNTED_EFFECTS = Table("counted_effects", EFFECTS.survivor_fields)
-# The sessions that the last merge named, with the discount they had before it.
-SUMMARY_CHANGES = Table("effects_summary_changes", (Field("session_id"), Field("previous_discount_usd", MONEY)))
+COUNTED_EFFECTS = sliced_by_week(Table("counted_effects", EFFECTS.survivor_fields), "_load_ts")
+# The sessions that the last merge named, as they are now and with the discount they had before it.
+SUMMARY_CHANGES = Table(
+    "effects_summary_changes", (*EFFECTS_SUMMARY.fields, Field("previous_discount_usd", MONEY)), key=EFFECTS_SUMMARY.key
+)
 
 
 def start_summary(draft: Draft, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
@@ -31,19 +33,36 @@ def start_summary(draft: Draft, raw: DataFrame, rules: Rules = DEFAULT_RULES) ->
     draft.replace_all(
         {COUNTED_EFFECTS: latest_effects(raw, rules), quarantine(EFFECTS): quarantined(raw, EFFECTS, rules)}
     )
-    draft.replace(WEEKLY_SUMMARY, roll_up_effects(draft.read(COUNTED_EFFECTS), rules))
+    write_verified(draft, {WEEKLY_SUMMARY: roll_up_effects(draft.read(COUNTED_EFFECTS), rules)})
 
 
-def merge_effects(draft: Draft, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
-    """Let each of the `raw` effects replace the earlier one of its session and type in the summary."""
-    sent = draft.append(COUNTED_EFFECTS, latest_effects(raw, rules))
-    of_named_sessions = draft.read(COUNTED_EFFECTS).join(sent, "session_fk", "left_semi")
-    fresh = draft.scratch.materialize(effects_summary(of_named_sessions, rules))
+def merge_effects(draft: Draft, raw: DataFrame, named: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Let each of the `raw` effects replace the earlier one of its session and type in the summary.
+
+    `named` is a lookup of at least their sessions. Returned is the summary of these, as it is now.
+    """
+    counted, rivals, known = run_together(
+        draft.spark,
+        partial(counted_effects_of, draft, named),
+        partial(_rivals_of, draft, raw, rules),
+        partial(Match, draft, WEEKLY_SUMMARY, named),
+    )
+    raw = raw.select(COUNTED_EFFECTS.columns)
+
+    def replace_summary() -> None:
+        previous = known.rows.selectExpr("session_id", "discount_amount_usd AS previous_discount_usd")
+        fresh = silver.effects_summary(counted.rows.union(raw), rules)
+        write_verified(draft, {SUMMARY_CHANGES: fresh.join(previous, "session_id", "left")})
+        known.replace_with(draft.read(SUMMARY_CHANGES))
+
+    survivors = latest_effects(rivals.rows.union(raw), rules)
+    run_together(draft.spark, replace_summary, partial(rivals.replace_with, survivors))
+    return draft.read(SUMMARY_CHANGES).drop("previous_discount_usd")
 
-    known = Match(draft, WEEKLY_SUMMARY, fresh)
-    previous = known.rows.selectExpr("session_id", "discount_amount_usd AS previous_discount_usd")
-    changes = fresh.join(previous, "session_id", "left")
-    run_together(draft.spark, partial(known.replace_with, fresh), partial(draft.replace, SUMMARY_CHANGES, changes))
+
+def counted_effects_of(draft: Draft, named: DataFrame) -> Match:
+    """The stored effects that count for the `named` sessions."""
+    return Match(draft, COUNTED_EFFECTS, named, F.expr("stored.session_fk = probe.session_id"))
 
 
 def upsert_effects(store: TableStore, delivery: Delivery) -> Snapshot:
@@ -53,17 +72,28 @@ def upsert_effects(store: TableStore, delivery: Delivery) -> Snapshot:
 
     def apply(draft: Draft) -> None:
         set_aside = partial(draft.append, quarantine(EFFECTS), bad_rows)
-        run_together(draft.spark, partial(merge_effects, draft, raw), set_aside)
+        named = draft.scratch.lookup(silver.named_sessions({EFFECTS: raw})).rows
+        run_together(draft.spark, partial(merge_effects, draft, raw, named), set_aside)
 
     return delivery.apply_once(store, WEEKLY_SUMMARY, apply)
 
 
 def summary_with_previous(published: Snapshot) -> DataFrame:
     """The whole summary, each row with its discount before the last merge; null if it is new."""
-    changes = published.read(SUMMARY_CHANGES).withColumn("merged", F.lit(True))
+    changes = published.read(SUMMARY_CHANGES).selectExpr("session_id", "previous_discount_usd", "true AS merged")
     return (
         published.read(WEEKLY_SUMMARY)
         .join(changes, "session_id", "left")
         .withColumn("previous_discount_usd", F.expr("if(merged, previous_discount_usd, discount_amount_usd)"))
         .drop("merged")
     )
+
+
+def _rivals_of(draft: Draft, raw: DataFrame, rules: Rules) -> Match:
+    """The stored effects that `raw` ones may supersede. Only their weeks are rewritten, however old the session.
+
+    An effect that merely shares a hash competes with nothing and is stored again unchanged.
+    """
+    identity = F.xxhash64(*map(rules.compared, ("session_fk", *rules.effect_identity)))
+    sent = draft.scratch.lookup(raw.select(identity.alias("identity")).distinct()).rows
+    return Match(draft, COUNTED_EFFECTS, sent, identity == F.col("probe.identity"))

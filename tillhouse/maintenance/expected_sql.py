@@ -16,6 +16,7 @@ from tillhouse.plans.expected_sql import (
     cleaned,
     count_of,
     fact_of,
+    reporting_of,
     stores_of,
     summarised,
     surviving_effects,
@@ -101,3 +102,13 @@ ORDER_EXTRACT = f"""
     SELECT f.*, full_date, month_name, is_online
     FROM ({ORDER_FACT}) f LEFT JOIN ({CALENDAR}) d ON f.date_key = d.date_key
     LEFT JOIN ({STORE_DIMENSION}) s ON f.store_integration_id = s.store_integration_id"""
+
+_SOUND_NIGHTS = "_load_ts::DATE NOT IN (DATE '2025-01-22', DATE '2025-03-01', DATE '2025-03-18')"
+_SOUND_LOADS = (f"(FROM {table} WHERE {_SOUND_NIGHTS})" for table in ("customer_sessions_raw", "effects_raw"))
+OUTCOMES_OF_WITHDRAWAL = f"""
+    WITH earlier AS ({SESSIONS_WITH_DISCOUNTS}), later AS ({reporting_of(*_SOUND_LOADS)}),
+    same AS (SELECT * EXCLUDE (_src_load_ts) FROM earlier INTERSECT SELECT * EXCLUDE (_src_load_ts) FROM later)
+    SELECT earlier.session_id, later.* EXCLUDE (session_id),
+           CASE WHEN later.session_id IS NULL THEN 'removed'
+                WHEN later.session_id IN (SELECT session_id FROM same) THEN 'unchanged' ELSE 'restated' END AS outcome
+    FROM earlier LEFT JOIN later ON earlier.session_id = later.session_id"""

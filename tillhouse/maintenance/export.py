@@ -2,12 +2,13 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.retail import STORE
 from tillhouse.schemas import MONEY, RATIO
-from tillhouse.storage.store import TableStore
+from tillhouse.storage.files import Location
+from tillhouse.storage.scratch import Scratch
 from tillhouse.storage.table import Field, Table
 
 EXTRACT = Table(
@@ -35,31 +36,30 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _UNUSED_NULL_MARKER = "  null"
 
 
-def export_star(store: TableStore, fact: DataFrame, dim_date: DataFrame, dim_store: DataFrame) -> str:
+def export_star(target: str, dim_date: DataFrame, dim_store: DataFrame, fact: DataFrame) -> str:
     """Write the fact with its dimensions' attributes, one folder per month; return the export's folder.
 
-    The new export takes the place of the earlier one only once it is complete.
+    That folder is the same for every export to `target`. A new export is written aside and takes its
+    place only once it is complete. The earlier one is kept under `_earlier`, to go back to.
     """
-    with store.publishing() as draft:
+    spark, name = fact.sparkSession, uuid4().hex
+    staged, current = Location(spark, f"{target}/_staged/{name}"), Location(spark, f"{target}/{EXTRACT.name}")
+    with Scratch(spark) as scratch:
         # The calendar has one row per day however much data there is; the stores are measured.
-        days, stores = F.broadcast(dim_date), draft.scratch.lookup(dim_store).rows
-        wide = fact.join(days, "date_key", "left").join(stores, STORE, "left")
+        wide = fact.join(F.broadcast(dim_date), "date_key", "left").join(scratch.lookup(dim_store).rows, STORE, "left")
         monthly = EXTRACT.conform(wide).withColumn("month", F.expr("date_key div 100"))
-        draft.notes[EXTRACT.name] = folder = f"{EXTRACT.name}/{uuid4().hex}"
         monthly.write.partitionBy("month").option("maxRecordsPerFile", ROWS_PER_FILE).csv(
-            f"{store.root}/{folder}", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT
+            staged.path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT
         )
-    return current_export(store)
+    if current.exists():
+        Location(spark, f"{target}/_earlier").make_folder()
+        current.move_to(f"{target}/_earlier/{name}")
+    staged.move_to(current.path)
+    return current.path
 
 
-def current_export(store: TableStore) -> str:
-    """The folder of the last complete export."""
-    return f"{store.root}/{store.snapshot().notes[EXTRACT.name]}"
-
-
-def read_export(store: TableStore) -> DataFrame:
-    """The rows of the current export. Files are read whole, which their row limit keeps cheap."""
-    rows = store.spark.read.schema(EXTRACT.ddl).csv(
-        current_export(store), multiLine=True, nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST", **_DIALECT
-    )
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the export in `folder`. Files are read whole, which their row limit keeps cheap."""
+    reader = spark.read.schema(EXTRACT.ddl)
+    rows = reader.csv(folder, multiLine=True, nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST", **_DIALECT)
     return rows.select(EXTRACT.columns)

@@ -4,15 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total_or_zero
-from tillhouse.functions.parsing import parsed_once
-from tillhouse.operators.stack import stack, union_all
+from tillhouse.operators.stack import stack
 from tillhouse.period import DEFAULT_PERIOD, Period
-from tillhouse.plans.delivery import Delivery
 from tillhouse.plans.gold import fact_orders
-from tillhouse.plans.silver import customer_sessions, latest_effects, latest_reports, with_discounts
-from tillhouse.schemas import EFFECTS, SESSIONS, Feed
 from tillhouse.storage.merge import Match
-from tillhouse.storage.scratch import Lookup
 from tillhouse.storage.store import Snapshot, TableStore, slice_of
 from tillhouse.storage.table import Table
 
@@ -20,30 +15,22 @@ from tillhouse.storage.table import Table
 DAILY_FACT = Table("fact_orders", key=("session_id",), slice_by="date_key")
 
 
-def start_fact(store: TableStore, sessions: DataFrame, effects: DataFrame, period: Period = DEFAULT_PERIOD) -> None:
-    """Store the fact of all loads so far."""
-    store.replace_all({DAILY_FACT: _fact_rows(sessions, effects, period)})
+def start_fact(store: TableStore, reporting: DataFrame, period: Period = DEFAULT_PERIOD) -> None:
+    """Store the fact of the whole reporting table."""
+    store.replace_all({DAILY_FACT: fact_orders(reporting, period, carry=DAILY_FACT.key)})
 
 
-def refresh_fact(
-    store: TableStore, sessions: DataFrame, effects: DataFrame, delivery: Delivery, period: Period = DEFAULT_PERIOD
-) -> DataFrame:
-    """Derive again the sessions that a delivery names, and report the days whose rows changed.
+def refresh_fact(store: TableStore, merged: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Replace the fact rows of the sessions in `merged`, and report the days whose rows changed.
 
-    `sessions` and `effects` are bronze, with or without the delivery. Only days that held one of
-    these sessions are rewritten, and only days that now hold one receive rows. A repeat finds
-    nothing to change.
+    `merged` are the reporting rows that a nightly merge derived again, so no history is read. Only
+    days that held one of these sessions are rewritten, and only days that now hold one receive rows.
+    A repeat finds nothing to change.
     """
-    keys = (delivery.accepted(feed).select(feed.session_key).toDF("session_id") for feed in delivery.feeds)
     before = store.snapshot()
     with store.publishing() as after:
-        named = after.scratch.lookup(union_all(keys).distinct())
-        fresh = _fact_rows(
-            _whole_history(sessions, SESSIONS, delivery, named),
-            _whole_history(effects, EFFECTS, delivery, named),
-            period,
-        )
-        Match(after, DAILY_FACT, named.rows).replace_with(fresh)
+        named = after.scratch.lookup(merged.select("session_id")).rows
+        Match(after, DAILY_FACT, named).replace_with(fact_orders(merged, period, carry=DAILY_FACT.key))
     return changed_days(before, after)
 
 
@@ -66,19 +53,3 @@ def changed_days(before: Snapshot, after: Snapshot) -> DataFrame:
         F.expr("bool_or(before != after)").alias("differs"),
     )
     return per_day.where("differs").drop("differs")
-
-
-def _whole_history(raw: DataFrame, feed: Feed, delivery: Delivery, named: Lookup) -> DataFrame:
-    """The earlier and the delivered raw rows of the `named` sessions."""
-    if not named.is_small:
-        # The join will shuffle, so a hot session is first cut down to its survivors.
-        raw = latest_reports(raw) if feed is SESSIONS else latest_effects(raw)
-    earlier = raw.join(named.rows.toDF(feed.session_key), feed.session_key, "left_semi")
-    if feed not in delivery.feeds:
-        return earlier
-    return earlier.unionByName(delivery.accepted(feed), allowMissingColumns=True)
-
-
-def _fact_rows(sessions: DataFrame, effects: DataFrame, period: Period) -> DataFrame:
-    reporting = parsed_once(with_discounts(customer_sessions(sessions), effects), "created_at")
-    return fact_orders(reporting, period, carry=("session_id",))

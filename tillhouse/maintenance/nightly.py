@@ -1,5 +1,7 @@
 """The nightly job: add a delivery to a warehouse, deriving again only the sessions that it names."""
 
+from dataclasses import asdict
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,101 +9,109 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
 from tillhouse.functions.times import time_literal
-from tillhouse.maintenance.effects import SUMMARY_CHANGES, WEEKLY_SUMMARY, merge_effects, start_summary
-from tillhouse.maintenance.sessions import SESSION_CHANGES, WEEKLY_SESSIONS, merge_sessions, start_sessions
-from tillhouse.operators.constraints import verified
+from tillhouse.maintenance.effects import WEEKLY_SUMMARY, merge_effects, start_summary
+from tillhouse.maintenance.sessions import WEEKLY_SESSIONS, merge_sessions, start_sessions
+from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.plans.bronze import land_delivery
 from tillhouse.plans.delivery import Delivery
-from tillhouse.plans.silver import DEFAULT_RULES, Rules, join_discounts, quarantined
-from tillhouse.plans.silver_load import quarantine
+from tillhouse.plans.full_run import run_checks
+from tillhouse.plans.silver import Rules, join_discounts, named_sessions, of_sessions, quarantined
+from tillhouse.plans.silver_load import quarantine, remembered_rules, write_verified
 from tillhouse.plans.steps import StepLog
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.quality.intake import stage_gate
 from tillhouse.schemas import BRONZE_TABLES, EFFECTS, FEEDS, SESSIONS, SESSIONS_WITH_DISCOUNTS
-from tillhouse.storage.merge import Match, sliced_by_week
+from tillhouse.storage.merge import Match
 from tillhouse.storage.store import Draft, Snapshot
+from tillhouse.storage.table import Table
 
-WEEKLY_REPORTING = sliced_by_week(SESSIONS_WITH_DISCOUNTS, "_src_load_ts")
+DELIVERY_CHECKS = Table("delivery_checks")
+# The reporting rows of the sessions that the last merge named, for tables downstream to follow.
+REPORTING_CHANGES = Table("sessions_with_discounts_changes", SESSIONS_WITH_DISCOUNTS.fields, key=("session_id",))
 
 
 def run_nightly(
-    warehouse: Warehouse, delivery: Delivery, rules: Rules = DEFAULT_RULES, log: StepLog | None = None
+    warehouse: Warehouse,
+    delivery: Delivery,
+    rules: Rules | None = None,
+    log: StepLog | None = None,
+    check_layers: bool = True,
 ) -> Snapshot:
-    """Land a delivery in bronze and bring silver, and with it the gold views, up to date.
+    """Test a delivery, land it in bronze, and bring silver, and with it the gold views, up to date.
 
-    The job is safe to repeat. If it stops between the two layers, any later run catches up.
+    Under strict `rules`, a delivery that breaks a constraint raises `ConstraintViolation` and
+    nothing of it lands. Its test goes to the audit store, and with `check_layers` so do the checks of
+    all three layers, the only step whose shuffles grow with the history. The job is safe to repeat.
+    If it stops between the two layers, any later run catches up.
     """
-    log = log or StepLog()
+    rules, log = rules or remembered_rules(warehouse.silver.snapshot()), log or StepLog()
+    with log.step("gate"):
+        results = warehouse.audit.replace(DELIVERY_CHECKS, stage_gate(*map(delivery.staged, FEEDS)))
+        if rules.strict and (broken := results.where("blocks_load").collect()):
+            raise ConstraintViolation({("delivery", row.rule): row.violations for row in broken})
     with log.step("bronze"):
         land_delivery(warehouse.bronze, delivery)
     with log.step("silver"):
-        return update_silver(warehouse, rules)
+        published = update_silver(warehouse, rules)
+    if check_layers:
+        with log.step("checks"):
+            run_checks(warehouse)
+    return published
 
 
-def update_silver(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> Snapshot:
+def update_silver(warehouse: Warehouse, rules: Rules | None = None) -> Snapshot:
     """Merge into silver the rows that bronze has gained since the last call, all tables at once.
 
-    The result always equals a full reload. Silver is rebuilt in the layout for merges on the first
-    call, after a full reload of either layer and when `rules` change.
+    The result always equals a full reload, and what is written is verified like one. Silver is rebuilt
+    in the layout for merges on the first call, after a full reload of either layer and when `rules`
+    change; by default they stay as they are.
     """
     bronze, silver = warehouse.bronze.snapshot(), warehouse.silver.snapshot()
+    rules = rules or remembered_rules(silver)
     merged = warehouse.bronze.snapshot(silver.notes.get("bronze_version", 0))
     can_merge = (
-        silver.notes.get("rules") == repr(rules)
-        and all(map(silver.is_sliced_like, (WEEKLY_SESSIONS, WEEKLY_SUMMARY, WEEKLY_REPORTING)))
+        "latest_load" in silver.notes
+        and rules == remembered_rules(silver)
         and all(set(merged.folders(table)) <= set(bronze.folders(table)) for table in BRONZE_TABLES)
     )
     if can_merge and merged.version == bronze.version:
         return silver
     with warehouse.silver.publishing() as draft:
-        if can_merge:
-            _merge(draft, bronze, merged, rules)
-        else:
-            _rebuild(draft, bronze.read(SESSIONS.raw), bronze.read(EFFECTS.raw), rules)
-        draft.notes.update(bronze_version=bronze.version, rules=repr(rules))
+        latest_load = _merge(draft, bronze, merged, rules) if can_merge else _rebuild(draft, bronze, rules)
+        draft.notes.update(bronze_version=bronze.version, silver_rules=asdict(rules), latest_load=str(latest_load))
     return draft
 
 
-def _rebuild(draft: Draft, raw_sessions: DataFrame, raw_effects: DataFrame, rules: Rules) -> None:
+def _rebuild(draft: Draft, bronze: Snapshot, rules: Rules) -> datetime:
+    """Write all of silver; return the time of the latest session load in it."""
+    draft.clear()
     run_together(
         draft.spark,
-        partial(start_sessions, draft, raw_sessions, rules),
-        partial(start_summary, draft, raw_effects, rules),
+        partial(start_sessions, draft, bronze.read(SESSIONS.raw), rules),
+        partial(start_summary, draft, bronze.read(EFFECTS.raw), rules),
     )
-    draft.replace(WEEKLY_REPORTING, _reporting(draft.read(WEEKLY_SESSIONS), draft.read(WEEKLY_SUMMARY), rules))
+    sessions = draft.read(WEEKLY_SESSIONS)
+    write_verified(draft, {SESSIONS_WITH_DISCOUNTS: join_discounts(sessions, draft.read(WEEKLY_SUMMARY))})
+    return sessions.agg(F.max("_src_load_ts")).first()[0] or datetime.min
 
 
-def _merge(draft: Draft, bronze: Snapshot, merged: Snapshot, rules: Rules) -> None:
+def _merge(draft: Draft, bronze: Snapshot, merged: Snapshot, rules: Rules) -> datetime:
+    """The same for the sessions that the added rows name. Their keys are measured once and serve all tables."""
     added = {feed: bronze.read_added_since(merged, feed.raw) for feed in FEEDS}
-    run_together(
+    reports, latest_load = added[SESSIONS], datetime.fromisoformat(draft.notes["latest_load"])
+    first, last = reports.agg(F.min("_load_ts"), F.max("_load_ts")).first()
+    named = draft.scratch.lookup(named_sessions(added, rules)).rows
+    if first is not None and first <= latest_load:
+        # A load that is not the newest may tie with a merged one, and only raw values settle a tie.
+        rivals = merged.read(SESSIONS.raw).where(F.col("_load_ts").between(time_literal(first), time_literal(last)))
+        reports = reports.unionByName(of_sessions(rivals, SESSIONS, named, rules))
+    sessions, summary, reporting, _ = run_together(
         draft.spark,
-        partial(merge_sessions, draft, _with_same_loads(added[SESSIONS], merged.read(SESSIONS.raw)), rules),
-        partial(merge_effects, draft, added[EFFECTS], rules),
+        partial(merge_sessions, draft, reports, named, rules),
+        partial(merge_effects, draft, added[EFFECTS], named, rules),
+        partial(Match, draft, SESSIONS_WITH_DISCOUNTS, named),
         partial(draft.append_all, {quarantine(feed): quarantined(raw, feed, rules) for feed, raw in added.items()}),
     )
-    keys = draft.read(SESSION_CHANGES).select("session_id").union(draft.read(SUMMARY_CHANGES).select("session_id"))
-    sessions, summary, reporting = run_together(
-        draft.spark,
-        *(partial(Match, draft, table, keys) for table in (WEEKLY_SESSIONS, WEEKLY_SUMMARY, WEEKLY_REPORTING)),
-    )
-    reporting.replace_with(_reporting(sessions.rows, summary.rows, rules))
-
-
-def _with_same_loads(added: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The `added` rows and any `earlier` ones with their load times, since only raw values settle a tie.
-
-    Usually there are none, and finding that out reads nothing but the load times.
-    """
-    first, last = added.agg(F.min("_load_ts"), F.max("_load_ts")).first()
-    if first is None:
-        return added
-    rivals = earlier.where(F.col("_load_ts").between(time_literal(first), time_literal(last)))
-    return added if rivals.isEmpty() else added.unionByName(rivals)
-
-
-def _reporting(sessions: DataFrame, summary: DataFrame, rules: Rules) -> DataFrame:
-    """Join the two. Only strict rules let bad rows get this far, so only then are they verified."""
-    if rules.strict:
-        with verified({WEEKLY_SESSIONS: sessions, WEEKLY_SUMMARY: summary}) as checked:
-            for rows in checked.values():
-                rows.write.format("noop").mode("append").save()
-    return join_discounts(sessions, summary)
+    write_verified(draft, {REPORTING_CHANGES: join_discounts(sessions, summary)})
+    reporting.replace_with(draft.read(REPORTING_CHANGES))
+    return max(latest_load, last or latest_load)

@@ -1,26 +1,36 @@
 """Ready-made maintenance runs over a folder of tables. What they store goes to scratch space."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.maintenance import backfill, effects, export, fact, history, nightly, sessions, stores
+from tillhouse.maintenance import backfill, effects, export, fact, history, nightly, removal, sessions, stores
 from tillhouse.period import Period
-from tillhouse.plans import gold, silver
+from tillhouse.plans import silver
 from tillhouse.plans.bronze import adopt_bronze
 from tillhouse.plans.layers import Layers
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.quality.profile import outcomes_by_key
 from tillhouse.schemas import EFFECTS, SESSIONS, SESSIONS_WITH_DISCOUNTS
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.store import TableStore
 
 BACKFILL_QUARTERS = (Period.quarter(2024, 4), Period.quarter(2025, 1), Period.quarter(2025, 2))
+FAULTY_NIGHTS = (date(2025, 1, 22), date(2025, 3, 1), date(2025, 3, 18))
 
 
 def warehouse_nightly_run(spark: SparkSession, folder: str) -> DataFrame:
     """Build silver from the loads so far, run the nightly job on the delivery, and return the reporting table."""
-    data, warehouse = Layers(spark, folder), Warehouse.temporary(spark)
-    adopt_bronze(warehouse.bronze, data.raw_paths())
-    nightly.update_silver(warehouse)
-    return nightly.run_nightly(warehouse, data.delivery()).read(SESSIONS_WITH_DISCOUNTS)
+    data = Layers(spark, folder)
+    return nightly.run_nightly(_warehouse_of(data), data.delivery()).read(SESSIONS_WITH_DISCOUNTS)
+
+
+def warehouse_load_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
+    """Withdraw the faulty nights from a warehouse of the loads so far; show what became of each session."""
+    warehouse = _warehouse_of(Layers(spark, folder))
+    before = warehouse.silver.read(SESSIONS_WITH_DISCOUNTS)
+    after = removal.withdraw_loads(warehouse, FAULTY_NIGHTS).read(SESSIONS_WITH_DISCOUNTS)
+    return outcomes_by_key(before, after, "session_id", ignored="_src_load_ts")
 
 
 def silver_sessions_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,8 +52,10 @@ def silver_effects_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def gold_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store the fact by day, refresh it for the staged delivery, and list the days that changed."""
     data, store = Layers(spark, folder), TableStore.temporary(spark)
-    fact.start_fact(store, data.sessions, data.effects)
-    return fact.refresh_fact(store, data.sessions, data.effects, data.delivery())
+    warehouse = _warehouse_of(data)
+    fact.start_fact(store, warehouse.silver.read(SESSIONS_WITH_DISCOUNTS))
+    merged = nightly.run_nightly(warehouse, data.delivery(), check_layers=False)
+    return fact.refresh_fact(store, merged.read(nightly.REPORTING_CHANGES))
 
 
 def dim_store_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,6 +86,12 @@ def gold_quarter_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_star_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the star schema as monthly CSV extracts and return the rows as read back."""
-    reporting, store = Layers(spark, folder).stored_reporting(), TableStore.temporary(spark)
-    export.export_star(store, gold.fact_orders(reporting), gold.dim_date(spark), gold.dim_store(reporting))
-    return export.read_export(store)
+    return export.read_export(spark, export.export_star(scratch_folder(spark), *Layers(spark, folder).star()))
+
+
+def _warehouse_of(data: Layers) -> Warehouse:
+    """A warehouse in scratch space that starts with the loads so far, which are neither copied nor changed."""
+    warehouse = Warehouse.temporary(data.spark)
+    adopt_bronze(warehouse.bronze, data.raw_paths())
+    nightly.update_silver(warehouse)
+    return warehouse

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
 from tillhouse.plans.delivery import Delivery
-from tillhouse.plans.silver import DEFAULT_RULES, Rules, customer_sessions, quarantined
-from tillhouse.plans.silver_load import quarantine
+from tillhouse.plans.silver import DEFAULT_RULES, Rules, customer_sessions, named_sessions, quarantined
+from tillhouse.plans.silver_load import quarantine, write_verified
 from tillhouse.schemas import CUSTOMER_SESSIONS, SESSIONS
 from tillhouse.storage.merge import Match, sliced_by_week
 from tillhouse.storage.store import Draft, Snapshot, TableStore
@@ -16,23 +16,28 @@ from tillhouse.storage.table import Field, Table
 
 WEEKLY_SESSIONS = sliced_by_week(CUSTOMER_SESSIONS, "_src_load_ts")
 # The sessions that the last merge named, as they are now.
-SESSION_CHANGES = Table("customer_sessions_changes", (*CUSTOMER_SESSIONS.fields, Field("merge_action")))
+SESSION_CHANGES = Table(
+    "customer_sessions_changes", (*CUSTOMER_SESSIONS.fields, Field("merge_action")), key=CUSTOMER_SESSIONS.key
+)
 
 
 def start_sessions(draft: Draft, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
     """Write the clean sessions of all loads so far, laid out as the target of later merges."""
     draft.drop(SESSION_CHANGES)
-    draft.replace_all(
-        {WEEKLY_SESSIONS: customer_sessions(raw, rules), quarantine(SESSIONS): quarantined(raw, SESSIONS, rules)}
-    )
+    tables = {WEEKLY_SESSIONS: customer_sessions(raw, rules), quarantine(SESSIONS): quarantined(raw, SESSIONS, rules)}
+    write_verified(draft, tables)
+
 
+def merge_sessions(draft: Draft, raw: DataFrame, named: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Insert the new sessions among `raw` rows and replace known ones, unless those were loaded later.
 
-def merge_sessions(draft: Draft, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
-    """Insert the new sessions among `raw` rows and replace known ones, unless those were loaded later."""
-    sent = draft.scratch.materialize(customer_sessions(raw, rules))
-    known = Match(draft, WEEKLY_SESSIONS, sent)
-    draft.replace(SESSION_CHANGES, _merged(sent, known.rows))
-    known.replace_with(draft.read(SESSION_CHANGES))
+    `named` is a lookup of at least their ids. Returned are all sessions with these ids, as they are now.
+    """
+    known = Match(draft, WEEKLY_SESSIONS, named)
+    write_verified(draft, {SESSION_CHANGES: _merged(customer_sessions(raw, rules), known.rows)})
+    merged = draft.read(SESSION_CHANGES).drop("merge_action")
+    known.replace_with(merged)
+    return merged
 
 
 def upsert_sessions(store: TableStore, delivery: Delivery) -> Snapshot:
@@ -41,7 +46,8 @@ def upsert_sessions(store: TableStore, delivery: Delivery) -> Snapshot:
 
     def apply(draft: Draft) -> None:
         set_aside = partial(draft.append, quarantine(SESSIONS), quarantined(raw, SESSIONS))
-        run_together(draft.spark, partial(merge_sessions, draft, raw), set_aside)
+        named = draft.scratch.lookup(named_sessions({SESSIONS: raw})).rows
+        run_together(draft.spark, partial(merge_sessions, draft, raw, named), set_aside)
 
     return delivery.apply_once(store, WEEKLY_SESSIONS, apply)
 
@@ -53,7 +59,7 @@ def sessions_with_actions(published: Snapshot) -> DataFrame:
 
 
 def _merged(sent: DataFrame, stored: DataFrame) -> DataFrame:
-    """The row that each sent session ends up with. A newer load time alone is no update."""
+    """The row that each of the sessions ends up with. A newer load time alone is no update."""
     values = F.struct(*(name for name in CUSTOMER_SESSIONS.values if name != "_src_load_ts"))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
@@ -62,8 +68,8 @@ def _merged(sent: DataFrame, stored: DataFrame) -> DataFrame:
     action = F.when(F.isnull("stored"), "inserted").when(F.equal_null("kept", "stored"), "unchanged")
     return (
         side(sent, "sent")
-        .join(side(stored, "stored"), "session_id", "left")
-        .withColumn("kept", F.expr("if(stored_load_ts > sent_load_ts, stored, sent)"))
+        .join(side(stored, "stored"), "session_id", "full")
+        .withColumn("kept", F.expr("if(sent IS NULL OR stored_load_ts > sent_load_ts, stored, sent)"))
         .select(
             "session_id",
             "kept.*",

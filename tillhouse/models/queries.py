@@ -1,21 +1,21 @@
 """Ready-made models over a folder of tables. Each learns from earlier rows and is judged on later ones."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.parsing import parsed_once
 from tillhouse.models import conversion, forecast, imputation, recommendations, response, segments, uplift
-from tillhouse.plans.layers import Layers
+from tillhouse.plans.layers import open_layers
 from tillhouse.storage.scratch import materialize, scratch_folder
 
 HOLDOUT_START = date(2025, 3, 1)
-FORECAST_START = date(2025, 3, 18)
+FORECAST_LENGTH = timedelta(weeks=2)
 
 
 def conversion_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learn from the earlier sessions how likely a cart is to close, and score the later ones."""
-    labelled = materialize(conversion.labelled_sessions(Layers(spark, folder).reporting()))
+    labelled = materialize(conversion.labelled_sessions(open_layers(spark, folder).reporting()))
     path = f"{scratch_folder(spark)}/conversion"
     conversion.train_conversion_model(labelled, HOLDOUT_START, path)
     return conversion.score_conversion(labelled, HOLDOUT_START, path)
@@ -23,31 +23,32 @@ def conversion_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_total_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the cart totals that did not parse, and later known ones for comparison."""
-    return imputation.estimate_totals(Layers(spark, folder).clean_sessions(), HOLDOUT_START)
+    return imputation.estimate_totals(open_layers(spark, folder).clean_sessions(), HOLDOUT_START)
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Five segments of buyers by frequency, order value, channel and discount use."""
-    return segments.segment_buyers(Layers(spark, folder).reporting())
+    return segments.segment_buyers(open_layers(spark, folder).reporting())
 
 
 def promotion_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Five new promotions for each customer."""
-    details = parsed_once(Layers(spark, folder).effect_details(), "created_at")
+    details = parsed_once(open_layers(spark, folder).effect_details(), "created_at")
     return recommendations.recommend_promotions(details, HOLDOUT_START)
 
 
 def store_gmv_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's daily gross value in the last two weeks of the quarter, forecast and actual."""
-    return forecast.forecast_gmv(Layers(spark, folder).fact(), FORECAST_START)
+    data = open_layers(spark, folder)
+    return forecast.forecast_gmv(data.fact(), data.period.end - FORECAST_LENGTH, data.period)
 
 
 def discount_response_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Per store, how basket size varies with discount depth."""
-    return response.basket_response(Layers(spark, folder).fact())
+    return response.basket_response(open_layers(spark, folder).fact())
 
 
 def promotion_uplift(spark: SparkSession, folder: str) -> DataFrame:
     """The extra orders and net revenue of each promotion against similar sessions without it."""
-    data = Layers(spark, folder)
-    return uplift.promotion_uplift(data.reporting(), data.effect_details())
+    data = open_layers(spark, folder)
+    return uplift.promotion_uplift(data.reporting(), data.effect_details(), data.period)

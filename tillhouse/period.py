@@ -25,6 +25,11 @@ class Period:
     def last_day(self) -> date:
         return self.end - timedelta(days=1)
 
+    @property
+    def months(self) -> range:
+        """The keys yyyymm from that of the first day to that of the last."""
+        return range(self.start.year * 100 + self.start.month, self.last_day.year * 100 + self.last_day.month + 1)
+
     def covers(self, column: str) -> str:
         """SQL for whether a zoneless timestamp lies in the period."""
         return f"{column} >= TIMESTAMP_NTZ '{self.start}' AND {column} < TIMESTAMP_NTZ '{self.end}'"

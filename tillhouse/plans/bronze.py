@@ -8,33 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
-from tillhouse.functions.times import load_time, time_literal
+from tillhouse.functions.times import load_time
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.operators.stack import row_count, stack
 from tillhouse.plans.delivery import Delivery
+from tillhouse.plans.screening import fault_log, file_log, hidden_files, screen_files
 from tillhouse.plans.steps import StepLog
 from tillhouse.schemas import FEEDS, Feed
-from tillhouse.sources.csv_files import assemble_records, read_lines
-from tillhouse.sources.csv_records import is_sound, max_lines, with_fields
-from tillhouse.storage.scratch import Scratch
+from tillhouse.sources.csv_files import read_lines, read_new_lines
 from tillhouse.storage.store import Draft, Snapshot, TableStore
 from tillhouse.storage.table import Field, Table
 
 
-def file_log(feed: Feed) -> Table:
-    """One row per file of a load. A refused file is named here, with where its first fault is."""
-    return Table(
-        f"{feed.stem}_files",
-        (
-            Field("file_name"),
-            Field("refused", "boolean"),
-            Field("data_records", "bigint"),
-            Field("faulty_records", "bigint"),
-            Field("first_faulty_line", "bigint"),
-        ),
-    )
-
-
 def stage_quarantine(feed: Feed) -> Table:
     """Delivered rows that are too long for bronze, kept whole."""
     return Table(f"{feed.stem}_stage_quarantine", (*feed.raw.fields, Field("reason")))
@@ -49,18 +34,20 @@ def load_bronze(
 ) -> Snapshot:
     """Replace the bronze table of each feed by the CSV files in its path, all feeds or none.
 
-    A file with a faulty record is refused whole and named in the feed's `file_log`; if `strict`,
-    it raises `ConstraintViolation`. Any error reaches the caller and leaves the earlier tables in place.
+    A file with a faulty record or a name that Spark hides is refused whole and named in the feed's
+    `file_log`; if `strict`, it raises `ConstraintViolation`. Any error reaches the caller and leaves
+    the earlier tables in place.
     """
     load_ts, log = load_time(load_ts), log or StepLog()
 
     def load(draft: Draft, feed: Feed) -> None:
         with log.step(f"bronze.{feed.raw.name}") as step:
-            files, rows = screen_files(read_lines(store.spark, paths[feed]), feed, load_ts, draft.scratch)
+            tables = screen_files(read_lines(store.spark, paths[feed]), feed, load_ts, draft.scratch)
+            writes = (partial(draft.replace, table, rows) for table, rows in tables.items())
+            step.row_count = dict(zip(tables, run_together(store.spark, *writes)))[feed.raw]
+            log_hidden_files(draft, feed, paths[feed], load_ts)
             if strict:
-                _refuse_load_if_faulty(files, feed)
-            writes = partial(draft.replace, feed.raw, rows), partial(draft.replace, file_log(feed), files)
-            step.row_count, _ = run_together(store.spark, *writes)
+                _refuse_load_if_faulty(draft.read(file_log(feed)), feed)
 
     with store.publishing() as draft:
         run_together(store.spark, *(partial(load, draft, feed) for feed in paths))
@@ -73,29 +60,49 @@ def is_loaded(bronze: Snapshot, paths: Mapping[Feed, str], load_ts: datetime) ->
     return bronze.notes.get("loaded") == _load_note(paths, load_ts)
 
 
-def screen_files(lines: DataFrame, feed: Feed, load_ts: datetime, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The `file_log` rows of the files in `lines`, and the bronze rows of those that are sound."""
-    records = assemble_records(lines, max_lines(feed), scratch)
-    is_data = F.expr("line_no > 1")
-    verdicts = (
-        records.withColumn("faulty", is_data & ~is_sound(feed))
-        .groupBy("file_name")
-        .agg(
-            F.bool_or("faulty").alias("refused"),
-            F.count_if(is_data).alias("data_records"),
-            F.count_if("faulty").alias("faulty_records"),
-            F.expr("min(line_no) FILTER (WHERE faulty)").alias("first_faulty_line"),
-        )
-    )
-    files = scratch.lookup(verdicts).rows
-    accepted = records.where(is_data).join(files.where("refused"), "file_name", "left_anti")
-    lineage = {"_file_name": F.col("file_name"), "_load_ts": time_literal(load_ts)}
-    return files, with_fields(accepted, feed).withColumns(lineage).select(feed.raw.columns)
+def add_new_files(store: TableStore, paths: Mapping[Feed, str], load_ts: datetime | None = None) -> Snapshot:
+    """Append the files in `paths` that have not landed yet, by the rules of `load_bronze`.
+
+    A file that was refused is judged again, so it lands once it is repaired; the record of its
+    refusal stays. A file that has landed is not opened again.
+    """
+    load_ts = load_time(load_ts)
+
+    def add(draft: Draft, feed: Feed) -> None:
+        lines = read_new_lines(store.spark, paths[feed], draft.read(file_log(feed)).where("NOT refused"))
+        draft.append_all(screen_files(lines, feed, load_ts, draft.scratch))
+        log_hidden_files(draft, feed, paths[feed], load_ts)
+
+    with store.publishing() as draft:
+        run_together(store.spark, *(partial(add, draft, feed) for feed in paths))
+        draft.notes.pop("loaded", None)
+    return draft
+
+
+def log_hidden_files(draft: Draft, feed: Feed, path: str, load_ts: datetime) -> None:
+    """Name as refused, once, each file in `path` that Spark passes over because of its name."""
+    if (hidden := hidden_files(draft.spark, path, load_ts)) is not None:
+        draft.append(file_log(feed), hidden.join(draft.read(file_log(feed)), "file_path", "left_anti"))
 
 
 def refused_files(bronze: Snapshot) -> DataFrame:
-    """The `file_log` rows of the files that were refused, of both feeds."""
-    return stack({feed.name: bronze.read(file_log(feed)).where("refused").drop("refused") for feed in FEEDS}, "feed")
+    """The `file_log` rows of the files of both feeds that were refused and have not landed since."""
+    log = stack({feed.name: bronze.read(file_log(feed)) for feed in FEEDS}, "feed")
+    return log.where("refused").join(log.where("NOT refused"), ["feed", "file_path"], "left_anti").drop("refused")
+
+
+def file_outcomes(bronze: Snapshot, feed: Feed) -> DataFrame:
+    """Per `file_path`: 'loaded', 'refused' or 'repaired', its first fault ever, and the rows that it landed."""
+    files = bronze.read(file_log(feed)).groupBy("file_path")
+    files = files.agg(
+        F.expr("CASE WHEN every(refused) THEN 'refused' WHEN any(refused) THEN 'repaired' ELSE 'loaded' END outcome"),
+        F.expr("coalesce(sum(data_records) FILTER (WHERE NOT refused), 0) AS rows_landed"),
+    )
+    first = F.expr("min(struct(_load_ts, record_no, reason, column_name)) AS fault")
+    faults = bronze.read(fault_log(feed)).groupBy("file_path").agg(first)
+    return files.join(faults, "file_path", "left").selectExpr(
+        "file_path", "outcome", "fault.record_no AS fault_position", "fault.reason", "fault.column_name", "rows_landed"
+    )
 
 
 def load_summary(bronze: Snapshot, feeds: tuple[Feed, ...]) -> DataFrame:
@@ -146,9 +153,10 @@ def landing_summary(before: Snapshot, after: Snapshot, feeds: tuple[Feed, ...])
 
 
 def _refuse_load_if_faulty(files: DataFrame, feed: Feed) -> None:
-    if first := files.where("refused").orderBy("file_name").first():
-        fault = f"faulty records in {first.file_name} from line {first.first_faulty_line}"
-        raise ConstraintViolation({(feed.raw.name, fault): first.faulty_records})
+    if first := files.where("refused").orderBy("file_path").first():
+        fault = f"faulty records in {first.file_path} from line {first.first_faulty_line}"
+        refusal = fault if first.faulty_records else f"hidden name of {first.file_path}"
+        raise ConstraintViolation({(feed.raw.name, refusal): first.faulty_records or 0})
 
 
 def _load_note(paths: Mapping[Feed, str], load_ts: datetime) -> dict:

@@ -34,6 +34,11 @@ class Delivery:
         per_feed = stack({feed.name: rows.selectExpr(*digest) for feed, rows in self._staged.items()}, "feed")
         return hashlib.sha256(repr(sorted(map(tuple, per_feed.collect()))).encode()).hexdigest()[:32]
 
+    def staged(self, feed: Feed) -> DataFrame:
+        """The rows as sent; none for a feed that is not part of the delivery."""
+        spark = self._staged[self.feeds[0]].sparkSession
+        return self._staged[feed] if feed in self.feeds else spark.sql(feed.stage.empty_sql)
+
     def accepted(self, feed: Feed) -> DataFrame:
         """The rows that fit bronze, unchanged but for their lineage."""
         return passing(self._stamped(feed), bronze_fit_rules(feed))
@@ -53,7 +58,7 @@ class Delivery:
         return draft
 
     def _stamped(self, feed: Feed) -> DataFrame:
-        return self._staged[feed].select(
+        return self.staged(feed).select(
             *feed.columns,
             F.lit(f"{feed.stem}.csv").alias("_file_name"),
             time_literal(self.load_ts).alias("_load_ts"),

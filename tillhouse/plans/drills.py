@@ -9,24 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import ConstraintViolation
-from tillhouse.operators.stack import row_counts
+from tillhouse.operators.stack import row_counts, stack
 from tillhouse.plans.full_run import run_warehouse
 from tillhouse.plans.silver import Rules
 from tillhouse.plans.silver_load import control_totals, load_silver
 from tillhouse.plans.steps import Step, StepLog
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schemas import BRONZE_TABLES, SILVER_TABLES, Feed
+from tillhouse.storage.files import Location
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.store import TableStore
 
 logger = logging.getLogger("tillhouse")
 
-_WATCHED = (
-    *(f"bronze.{table.name}" for table in BRONZE_TABLES),
-    *(f"silver.{table.name}" for table in SILVER_TABLES),
-    "gold.dim_store",
-    "gold.fact_orders",
-)
+_STORED = (*(f"bronze.{table.name}" for table in BRONZE_TABLES), *(f"silver.{table.name}" for table in SILVER_TABLES))
+_WATCHED = (*_STORED, "gold.dim_store", "gold.fact_orders")
 
 
 class RunStopped(Exception):
@@ -56,6 +53,36 @@ def restart_drill(
     return both.selectExpr("table_name", "coalesce(rows_after_stop, 0) AS rows_after_stop", "row_count")
 
 
+def reclaim_drill(target: Warehouse, first: Mapping[Feed, DataFrame], second: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Publish two full loads of raw rows, abandon a third, and free the space.
+
+    Per table: its rows after the first load, those that readers see now, those in all its remaining
+    files, and the bytes freed.
+    """
+
+    def reload_silver(log: StepLog | None = None) -> None:
+        load_silver(target.silver, *map(target.bronze.read, BRONZE_TABLES), log=log)
+
+    def load(raw: Mapping[Feed, DataFrame]) -> dict[str, DataFrame]:
+        target.bronze.replace_all({feed.raw: rows for feed, rows in raw.items()})
+        reload_silver()
+        return dict(zip(_STORED, [*map(target.bronze.read, BRONZE_TABLES), *map(target.silver.read, SILVER_TABLES)]))
+
+    def on_disk(name: str) -> DataFrame:
+        folder = Location(target.spark, f"{target.root}/{name.replace('.', '/')}")
+        files = target.spark.read.schema("unread int").parquet(folder.path, recursiveFileLookup=True)
+        bytes_freed = sum(gone.bytes for gone in freed if gone.path.startswith(f"{folder.qualified()}/"))
+        return files.selectExpr("count(*) AS rows_stored", f"{bytes_freed}L AS bytes_freed")
+
+    replaced = materialize(row_counts(load(first), count="rows_replaced"))
+    load(second)
+    with suppress(RunStopped):
+        reload_silver(stop_after("silver.customer_sessions"))
+    freed = target.free_space()
+    stored = stack({name: on_disk(name) for name in _STORED}, "table_name")
+    return replaced.join(row_counts(target.tables(*_STORED)), "table_name").join(stored, "table_name")
+
+
 def attempt_strict_reload(store: TableStore, raw_sessions: DataFrame, raw_effects: DataFrame) -> DataFrame:
     """Reload silver without quarantine; report the `outcome` and what readers see afterwards."""
     try:

@@ -272,3 +272,10 @@ VIEW_COUNTS_AROUND_RELOAD = f"""
     SELECT 'gold.dim_date' AS view_name, {count_of(CALENDAR)} AS rows_before, {count_of(CALENDAR)} AS rows_after
     UNION ALL SELECT 'gold.dim_store', {count_of(STORE_DIMENSION)}, {count_of(stores_of(REPORTING_AFTER_DELIVERY))}
     UNION ALL SELECT 'gold.fact_orders', {count_of(ORDER_FACT)}, {count_of(fact_of(REPORTING_AFTER_DELIVERY))}"""
+
+COUNTS_AROUND_RECLAIM = f"""
+    WITH counts(table_name, rows_replaced, row_count) AS (
+        SELECT 'bronze.' || table_name, rows_before, rows_after FROM ({LANDING_COUNTS})
+        UNION ALL SELECT table_name, earlier.row_count, later.row_count
+        FROM ({CONTROL_TOTALS}) earlier JOIN ({control_totals_of(ALL_SESSIONS, ALL_EFFECTS)}) later USING (table_name))
+    SELECT *, row_count AS rows_stored FROM counts"""

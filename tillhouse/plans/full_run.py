@@ -9,6 +9,7 @@ from tillhouse.functions.times import load_time
 from tillhouse.period import Period
 from tillhouse.plans import gold
 from tillhouse.plans.bronze import is_loaded, load_bronze
+from tillhouse.plans.layers import PublishedLayers
 from tillhouse.plans.silver import DEFAULT_RULES, Rules
 from tillhouse.plans.silver_load import load_silver
 from tillhouse.plans.steps import StepLog
@@ -60,10 +61,11 @@ def run_checks(warehouse: Warehouse) -> Snapshot:
     """Check all three layers as published, and write one row for each to the audit store."""
     bronze = warehouse.bronze.snapshot()
     sessions, effects = bronze.read(SESSIONS.raw), bronze.read(EFFECTS.raw)
+    published = PublishedLayers(warehouse.spark, warehouse.root)
     return warehouse.audit.replace_all(
         {
             BRONZE_CHECKS: check_bronze(sessions, effects),
-            SILVER_CHECKS: check_silver(warehouse.silver.snapshot(), sessions),
-            GOLD_CHECKS: check_gold(*warehouse.tables(*gold.VIEWS).values()),
+            SILVER_CHECKS: check_silver(published.published_silver, sessions),
+            GOLD_CHECKS: check_gold(*published.star()),
         }
     )

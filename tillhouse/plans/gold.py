@@ -13,7 +13,8 @@ from tillhouse.functions.retail import ONLINE_STORE, STORE_KEY_SQL, if_closed, i
 from tillhouse.functions.times import date_key_sql
 from tillhouse.period import DEFAULT_PERIOD, Period
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.storage.table import DAY_INDEX
+from tillhouse.storage.store import Snapshot
+from tillhouse.storage.table import DAY_INDEX, SLICE
 
 SOURCE = "silver.sessions_with_discounts_by_day"
 VIEWS = ("gold.dim_date", "gold.dim_store", "gold.fact_orders")
@@ -28,7 +29,7 @@ def build_gold(warehouse: Warehouse, period: Period | None = None) -> None:
     Stores and orders both come from the reporting table, which holds every clean session, so the
     two switch to a new load in the same instant.
     """
-    remembered = _remembered_period(warehouse)
+    remembered = remembered_period(warehouse.gold.snapshot())
     period = period or remembered
     if period != remembered:
         with warehouse.gold.publishing() as draft:
@@ -77,8 +78,9 @@ def summed_kpis() -> list[Column]:
     return counts + [total(name).alias(name) for name in KPI_AMOUNTS]
 
 
-def _remembered_period(warehouse: Warehouse) -> Period:
-    days = warehouse.gold.snapshot().notes.get("period")
+def remembered_period(published: Snapshot) -> Period:
+    """The period that a warehouse's gold store was last given."""
+    days = published.notes.get("period")
     return Period(*map(date.fromisoformat, days)) if days else DEFAULT_PERIOD
 
 
@@ -92,8 +94,9 @@ def _dim_date_sql(period: Period) -> str:
 
 
 def _in_period_sql(table: str, period: Period, is_indexed: bool) -> str:
-    """The sessions of a table that were created in the period. With an index, other days are not read."""
-    condition = period.covers_day(DAY_INDEX) if is_indexed else period.covers("created_at")
+    """The sessions of a table that were created in the period. With an index, other months are not opened."""
+    months = f"{SLICE} BETWEEN {period.months[0]} AND {period.months[-1]}"
+    condition = f"{months} AND {period.covers_day(DAY_INDEX)}" if is_indexed else period.covers("created_at")
     return f"(SELECT * FROM {table} WHERE {condition})"
 
 

@@ -1,23 +1,45 @@
-"""The silver and gold rows of a dataset, derived on the fly for queries that store nothing."""
+"""The silver and gold rows behind the ready-made queries: as published by a warehouse, or derived on the fly."""
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.parsing import parsed_once
 from tillhouse.functions.retail import CUSTOMER
 from tillhouse.period import DEFAULT_PERIOD, Period
 from tillhouse.plans import gold, silver
 from tillhouse.plans.delivery import Delivery
-from tillhouse.schemas import FEEDS, Feed
+from tillhouse.plans.silver import DEFAULT_RULES, Rules
+from tillhouse.plans.silver_load import load_silver, remembered_rules
+from tillhouse.schemas import CUSTOMER_SESSIONS, EFFECTS_SUMMARY, FEEDS, SESSIONS_WITH_DISCOUNTS, Feed
 from tillhouse.sources.csv_archive import restore_files
 from tillhouse.sources.dataset import NEXT_LOAD_TIME, Dataset
 from tillhouse.storage.scratch import materialize, scratch_folder
+from tillhouse.storage.store import Snapshot, TableStore
+from tillhouse.storage.table import Table
 
 # Raw columns that silver does not keep, but that customer and duration reports need.
 REPORT_COLUMNS = (CUSTOMER, "closedat", "cancelledat")
 
 
 class Layers(Dataset):
-    """A dataset seen through the layers."""
+    """A dataset seen through the layers, by the default rules and for the default period."""
+
+    period = DEFAULT_PERIOD
+    rules = DEFAULT_RULES
+
+    @cached_property
+    def published_silver(self) -> Snapshot:
+        """The three silver tables as stored, here by a load into scratch space."""
+        return load_silver(TableStore.temporary(self.spark), self.sessions, self.effects)
+
+    def silver(self, table: Table) -> DataFrame:
+        """One of the three silver tables."""
+        if table is CUSTOMER_SESSIONS:
+            return silver.customer_sessions(self.sessions)
+        if table is EFFECTS_SUMMARY:
+            return silver.effects_summary(self.effects)
+        return silver.sessions_with_discounts(self.sessions, self.effects)
 
     def clean_sessions(self) -> DataFrame:
         """The clean sessions, each with the customer and the end times of its surviving report."""
@@ -28,11 +50,23 @@ class Layers(Dataset):
         sessions = silver.customer_sessions(self.sessions, carry=REPORT_COLUMNS)
         return parsed_once(silver.with_discounts(sessions, self.effects), "created_at")
 
+    def discounts(self) -> DataFrame:
+        """At least the sessions that have a discount, with its amount."""
+        return silver.session_discounts(self.effects)
+
     def effect_details(self) -> DataFrame:
         return silver.effect_details(self.effects)
 
-    def fact(self, period: Period = DEFAULT_PERIOD) -> DataFrame:
-        return gold.fact_orders(self.reporting(), period)
+    def fact(self) -> DataFrame:
+        return gold.fact_orders(self.reporting(), self.period)
+
+    def calendar(self) -> DataFrame:
+        return gold.dim_date(self.spark, self.period)
+
+    def star(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The calendar, the stores and the fact, from one version of the reporting table."""
+        reporting = self.stored_reporting()
+        return self.calendar(), gold.dim_store(reporting, self.period), gold.fact_orders(reporting, self.period)
 
     def stored_reporting(self) -> DataFrame:
         """What gold needs of `reporting`, materialized for queries that read both the fact and the stores."""
@@ -56,3 +90,49 @@ class Layers(Dataset):
         folder = f"{scratch_folder(self.spark)}/{feed.stem}"
         restore_files(self.archive(feed), folder)
         return folder
+
+
+class PublishedLayers(Layers):
+    """A warehouse's layers as its readers see them: the stored silver rows, by its own rules and period."""
+
+    @cached_property
+    def period(self) -> Period:
+        return gold.remembered_period(TableStore(self.spark, f"{self.folder}/gold").snapshot())
+
+    @cached_property
+    def rules(self) -> Rules:
+        return remembered_rules(self.published_silver)
+
+    @cached_property
+    def published_silver(self) -> Snapshot:
+        return TableStore(self.spark, f"{self.folder}/silver").snapshot()
+
+    def silver(self, table: Table) -> DataFrame:
+        return self.published_silver.read(table)
+
+    def clean_sessions(self) -> DataFrame:
+        return self._with_report_columns(self.silver(CUSTOMER_SESSIONS))
+
+    def reporting(self) -> DataFrame:
+        return self._with_report_columns(self.silver(SESSIONS_WITH_DISCOUNTS))
+
+    def discounts(self) -> DataFrame:
+        return self.silver(EFFECTS_SUMMARY).select("session_id", "discount_amount_usd")
+
+    def fact(self) -> DataFrame:
+        months = self.published_silver.folders(SESSIONS_WITH_DISCOUNTS, self.period.months)
+        return gold.fact_orders(self.published_silver.read(SESSIONS_WITH_DISCOUNTS, months), self.period)
+
+    def stored_reporting(self) -> DataFrame:
+        return self.silver(SESSIONS_WITH_DISCOUNTS)
+
+    def _with_report_columns(self, rows: DataFrame) -> DataFrame:
+        """Only these columns come from bronze, and a query that uses none of them does not read it."""
+        reports = silver.latest_reports(self.sessions, self.rules)
+        return rows.join(reports.select("session_id", *REPORT_COLUMNS), "session_id", "left")
+
+
+def open_layers(spark: SparkSession, folder: str) -> Layers:
+    """The published layers if `folder` is a warehouse with silver in it, else those derived from its tables."""
+    published = PublishedLayers(spark, folder)
+    return published if published.published_silver.version else Layers(spark, folder)

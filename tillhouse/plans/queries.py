@@ -9,7 +9,7 @@ from tillhouse.operators.stack import row_counts
 from tillhouse.plans import bronze, drills, gold, silver
 from tillhouse.plans import silver_load as loads
 from tillhouse.plans.full_run import run_warehouse
-from tillhouse.plans.layers import Layers
+from tillhouse.plans.layers import Layers, open_layers
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.schemas import EFFECTS, FEEDS, SESSIONS, SESSIONS_WITH_DISCOUNTS, Feed
 from tillhouse.sources.dataset import NEXT_LOAD_TIME
@@ -29,6 +29,13 @@ def warehouse_restart(spark: SparkSession, folder: str) -> DataFrame:
     return drills.restart_drill(_csv_source(spark, folder, *FEEDS), Warehouse.temporary(spark), NEXT_LOAD_TIME)
 
 
+def warehouse_space_reclaim(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a warehouse twice, abort a third load, free the space of the dead ones, and account for it."""
+    data = Layers(spark, folder)
+    loads = [{feed: rows(feed) for feed in FEEDS} for rows in (data.raw, data.raw_with_delivery)]
+    return drills.reclaim_drill(Warehouse.temporary(spark), *loads)
+
+
 def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
     """Reload bronze from both CSV feeds; count the rows landed and the files loaded and refused."""
     return bronze.load_summary(_load_csv(spark, folder, *FEEDS), FEEDS)
@@ -112,17 +119,18 @@ def silver_effect_details(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_dim_store(spark: SparkSession, folder: str) -> DataFrame:
     """The stores of the reporting period, with the synthetic member for online orders."""
-    return gold.dim_store(Layers(spark, folder).clean_sessions())
+    data = open_layers(spark, folder)
+    return gold.dim_store(data.clean_sessions(), data.period)
 
 
 def gold_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The order fact of the reporting period."""
-    return Layers(spark, folder).fact()
+    return open_layers(spark, folder).fact()
 
 
 def gold_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The period's orders, closed orders, gross value, discount and net revenue."""
-    return gold.kpis(Layers(spark, folder).fact())
+    return gold.kpis(open_layers(spark, folder).fact())
 
 
 def _csv_source(spark: SparkSession, folder: str, *feeds: Feed) -> dict[Feed, str]:

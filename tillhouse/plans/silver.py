@@ -4,6 +4,7 @@ These are the transformations; `silver_load` publishes them. Survivors are alway
 raw rows first, so only the rows that are kept get parsed.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from tillhouse.functions.money import must_fit
 from tillhouse.functions.parsing import blank_to_null, fold, parse_amount, parse_integer, parse_time
 from tillhouse.operators.constraints import failing, null_rules, passing
 from tillhouse.operators.latest import latest_per_key
+from tillhouse.operators.stack import union_all
 from tillhouse.schemas import (
     CUSTOMER_SESSIONS,
     EFFECT_DETAILS,
@@ -53,6 +55,10 @@ class Rules:
     def quarantine_rules(self, feed: Feed) -> dict[str, str]:
         return {} if self.strict else QUARANTINE_RULES[feed]
 
+    def compared(self, column: str) -> Column:
+        """A key or a type in the form in which it is compared."""
+        return fold(column) if self.caseless else F.col(column)
+
 
 DEFAULT_RULES = Rules()
 
@@ -67,6 +73,17 @@ def quarantined(raw: DataFrame, feed: Feed, rules: Rules = DEFAULT_RULES) -> Dat
     return failing(raw, rules.quarantine_rules(feed))
 
 
+def named_sessions(raw: Mapping[Feed, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The distinct `session_id`s that raw rows of either feed name."""
+    keys = (rows.select(rules.compared(feed.session_key).alias("session_id")) for feed, rows in raw.items())
+    return union_all(keys).dropna().distinct()
+
+
+def of_sessions(raw: DataFrame, feed: Feed, named: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The raw rows of the `named_sessions`."""
+    return raw.join(named.toDF("named"), rules.compared(feed.session_key) == F.col("named"), "left_semi")
+
+
 def latest_reports(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The surviving raw row of each session."""
     return _survivors(raw, SESSIONS, rules)

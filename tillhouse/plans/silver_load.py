@@ -1,6 +1,7 @@
 """The jobs that publish silver, each with the quarantine of the rows it had to leave out."""
 
 from collections.abc import Mapping
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -61,12 +62,20 @@ def load_silver(
         quarantine(EFFECTS): quarantined(raw_effects, EFFECTS, rules),
     }
     with log.step("silver"), store.publishing() as draft:
-        _write_verified(draft, from_bronze, log)
+        draft.clear()
+        draft.notes["silver_rules"] = asdict(rules)
+        write_verified(draft, from_bronze, log)
         reporting = silver.join_discounts(draft.read(CUSTOMER_SESSIONS), draft.read(EFFECTS_SUMMARY))
-        _write_verified(draft, {SESSIONS_WITH_DISCOUNTS: reporting}, log)
+        write_verified(draft, {SESSIONS_WITH_DISCOUNTS: reporting}, log)
     return draft
 
 
+def remembered_rules(published: Snapshot) -> Rules:
+    """The rules that silver was built by."""
+    noted = published.notes.get("silver_rules", {})
+    return Rules(**{name: tuple(value) if isinstance(value, list) else value for name, value in noted.items()})
+
+
 def control_totals(published: Snapshot) -> DataFrame:
     """The row count and the control total of each silver table."""
 
@@ -96,8 +105,9 @@ def load_effect_details(store: TableStore, raw: DataFrame) -> DataFrame:
     return store.replace_all(tables).read(EFFECT_DETAILS)
 
 
-def _write_verified(draft: Draft, tables: Mapping[Table, DataFrame], log: StepLog) -> None:
-    """Write independent tables side by side, each as a step of its own."""
+def write_verified(draft: Draft, tables: Mapping[Table, DataFrame], log: StepLog | None = None) -> None:
+    """Write independent tables side by side, each as a step of its own, and verify their constraints."""
+    log = log or StepLog()
 
     def write(table: Table, rows: DataFrame) -> None:
         with log.step(f"silver.{table.name}") as step:

@@ -3,27 +3,32 @@
 import re
 from dataclasses import replace
 from functools import partial
+from itertools import groupby
 from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schemas import BRONZE_TABLES, SILVER_TABLES
+from tillhouse.plans.screening import fault_log, file_log
+from tillhouse.schemas import BRONZE_TABLES, FEEDS, SILVER_TABLES
+from tillhouse.storage import space
 from tillhouse.storage.files import Location
 from tillhouse.storage.scratch import scratch_folder
-from tillhouse.storage.store import Snapshot, TableStore, is_adopted
-from tillhouse.storage.table import DAY_INDEX, Field, Table
+from tillhouse.storage.store import Snapshot, TableStore, is_adopted, slice_of
+from tillhouse.storage.table import DAY_INDEX, SLICE, Field, Table
 
 LAYERS = ("bronze", "silver", "gold")
-_DECLARED = {"bronze": BRONZE_TABLES, "silver": SILVER_TABLES}
+_DECLARED = {"bronze": (*BRONZE_TABLES, *map(file_log, FEEDS), *map(fault_log, FEEDS)), "silver": SILVER_TABLES}
+_SWITCH = "all_published"
 
 
 class Warehouse:
     """Opens the warehouse in `root`, creating whatever is missing; safe to repeat.
 
     Every declared table can be queried as `<prefix><layer>.<table>`, and is empty until its first
-    load. `<table>_by_day` shows an indexed table with its index column. The names follow each
-    publication. A `prefix` lets warehouses share one catalog.
+    load. `<table>_by_day` shows an indexed table with its slice and index columns. All names of a
+    layer read through one view, so a publication switches them in a single catalog statement.
+    A `prefix` lets warehouses share one catalog.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
@@ -42,8 +47,9 @@ class Warehouse:
                 f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION {{folder}}",
                 folder=f"{self.root}/catalog/{layer}",
             )
-        self._expose("bronze", self.bronze.snapshot())
-        self._expose("silver", self.silver.snapshot())
+        for layer in _DECLARED:
+            self._declare(layer)
+        self._expose_published()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
@@ -68,18 +74,60 @@ class Warehouse:
         verb = "ALTER" if self.has(view) else "CREATE"
         self.spark.sql(f"{verb} VIEW {self.name(view)} AS {query}")
 
-    def _expose(self, layer: str, snapshot: Snapshot) -> None:
+    def unused_folders(self) -> list[space.Unused]:
+        """The folders of replaced and abandoned loads."""
+        return [folder for store in (self.bronze, self.silver, self.audit) for folder in space.unused_folders(store)]
+
+    def free_space(self) -> list[space.Unused]:
+        """Remove those of them that were written through this object, and return them."""
+        self._expose_published()
+        return [folder for store in (self.bronze, self.silver, self.audit) for folder in space.free_space(store)]
+
+    def _declare(self, layer: str) -> None:
+        """Create the missing names of a layer. They never change; only the view that they read does."""
+        if not self.has(f"{layer}.{_SWITCH}"):
+            self._expose(layer, Snapshot(self.spark, self.root, version=0))
         for table in _DECLARED[layer]:
-            self.define_view(f"{layer}.{table.name}", _published_sql(snapshot, table))
-            if table.indexed_by:
-                with_index = replace(table, fields=(*table.fields, Field(DAY_INDEX, "date")))
-                self.define_view(f"{layer}.{table.name}_by_day", _published_sql(snapshot, with_index))
+            shapes = {table.name: table} | ({f"{table.name}_by_day": _with_index(table)} if table.indexed_by else {})
+            for view, shape in shapes.items():
+                if not self.has(f"{layer}.{view}"):
+                    columns = ", ".join(f"{table.name}__{name} AS {name}" for name in shape.columns)
+                    rows = f"{self.name(layer)}.{_SWITCH} WHERE table_name = '{table.name}'"
+                    self.spark.sql(f"CREATE VIEW {self.name(layer)}.{view} AS SELECT {columns} FROM {rows}")
+
+    def _expose_published(self) -> None:
+        for layer, snapshot in {"bronze": self.bronze.snapshot(), "silver": self.silver.snapshot()}.items():
+            self._expose(layer, snapshot)
+
+    def _expose(self, layer: str, snapshot: Snapshot) -> None:
+        """Stack a layer's tables, each in columns of its own. A query of one name scans only that table."""
+        tables = [_with_index(table) for table in _DECLARED[layer]]
+
+        def branch(shown: Table) -> str:
+            columns = (
+                f"{field.name if table is shown else f'CAST(NULL AS {field.data_type})'} AS {table.name}__{field.name}"
+                for table in tables
+                for field in table.fields
+            )
+            return f"SELECT '{shown.name}' AS table_name, {', '.join(columns)} FROM ({_published_sql(snapshot, shown)})"
+
+        self.define_view(f"{layer}.{_SWITCH}", " UNION ALL ".join(map(branch, tables)))
+
+
+def _with_index(table: Table) -> Table:
+    index = (Field(SLICE, "int"), Field(DAY_INDEX, "date")) if table.indexed_by else ()
+    return replace(table, fields=(*table.fields, *index))
 
 
 def _published_sql(snapshot: Snapshot, table: Table) -> str:
     """SQL that reads exactly the folders of a table at one version."""
-    paths = [folder for folder in snapshot.folders(table) if is_adopted(folder)]
-    if own := [folder for folder in snapshot.folders(table) if not is_adopted(folder)]:
-        paths.append(snapshot.path_of(own[0] if len(own) == 1 else "{" + ",".join(own) + "}"))
-    scans = (f"SELECT {', '.join(table.columns)} FROM parquet.`{path}`" for path in paths)
-    return " UNION ALL ".join(scans) or table.empty_sql
+    sources = [f"parquet.`{folder}`" for folder in snapshot.folders(table) if is_adopted(folder)]
+    own = sorted(folder for folder in snapshot.folders(table) if not is_adopted(folder))
+    if table.indexed_by:
+        # Read from above its slices, the slice is a partition column, and a filter on it opens no other file.
+        for write, folders in groupby(own, lambda folder: folder.rpartition("/")[0]):
+            slices = ", ".join(str(slice_of(folder)) for folder in folders)
+            sources.append(f"parquet.`{snapshot.path_of(write)}` WHERE {SLICE} IN ({slices})")
+    elif own:
+        sources.append(f"parquet.`{snapshot.path_of(own[0] if len(own) == 1 else '{' + ','.join(own) + '}')}`")
+    return " UNION ALL ".join(f"SELECT {', '.join(table.columns)} FROM {source}" for source in sources) or table.empty_sql

@@ -3,13 +3,17 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import count_violations
-from tillhouse.operators.stack import stack
-from tillhouse.plans.delivery import bronze_fit_rules
-from tillhouse.plans.silver import QUARANTINE_RULES
-from tillhouse.schemas import EFFECTS, SESSIONS, Feed
+from tillhouse.operators.stack import row_count, stack
+from tillhouse.plans import silver
+from tillhouse.plans.delivery import Delivery, bronze_fit_rules
+from tillhouse.plans.silver import DEFAULT_RULES, QUARANTINE_RULES, Rules
+from tillhouse.quality.profile import compare_versions
+from tillhouse.schemas import EFFECTS, FEEDS, SESSIONS, SESSIONS_WITH_DISCOUNTS, Feed
 from tillhouse.sources.csv_records import faulty_records
+from tillhouse.storage.scratch import broadcast_if_small, materialize
 from tillhouse.storage.store import TableStore
 from tillhouse.storage.table import Table
 
@@ -26,6 +30,23 @@ def stage_gate(sessions: DataFrame, effects: DataFrame) -> DataFrame:
     return results.selectExpr("*", "violations > 0 AND rule != 'session_id_repeated' AS blocks_load")
 
 
+def delivery_impact(raw: Mapping[Feed, DataFrame], delivery: Delivery, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """`compare_versions` of the reporting table without and with a delivery.
+
+    Only the sessions that the delivery names are derived. All others are merely counted as unchanged.
+    """
+    sent = {feed: delivery.accepted(feed) for feed in FEEDS}
+    named = broadcast_if_small(silver.named_sessions(sent, rules))
+    earlier = {feed: materialize(silver.of_sessions(raw[feed], feed, named, rules)) for feed in FEEDS}
+    before = silver.sessions_with_discounts(*earlier.values(), rules)
+    after = silver.sessions_with_discounts(*(earlier[feed].unionByName(sent[feed]) for feed in FEEDS), rules)
+
+    known = silver.named_sessions({SESSIONS: silver.admitted(raw[SESSIONS], SESSIONS, rules)}, rules)
+    untouched = F.when(F.col("change") == "unchanged", row_count(known.join(named, "session_id", "left_anti")))
+    changes = compare_versions(before, after, SESSIONS_WITH_DISCOUNTS)
+    return changes.withColumn("key_count", F.col("key_count") + untouched.otherwise(0))
+
+
 def quarantine_faulty_records(store: TableStore, records: Mapping[Feed, DataFrame]) -> DataFrame:
     """Store every faulty data record with its place and reason, so that its file can be repaired."""
     faulty = stack({feed.name: faulty_records(rows, feed) for feed, rows in records.items()}, "feed")

@@ -13,6 +13,11 @@ from tillhouse.schemas import EFFECTS, SESSIONS
 from tillhouse.storage.scratch import materialize
 
 
+def newest(rows: DataFrame, time: str, count: int = 5) -> DataFrame:
+    """The last rows of a silver table by `time` and then session."""
+    return rows.orderBy(F.desc(time), F.desc("session_id")).limit(count)
+
+
 def newest_rows(rows: DataFrame, time: str, key: str, count: int = 5) -> DataFrame:
     """The last rows by `time` and then `key`, each shown whole as JSON in `row_text`."""
     text = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
@@ -21,29 +26,37 @@ def newest_rows(rows: DataFrame, time: str, key: str, count: int = 5) -> DataFra
     )
 
 
-def newest_of_each_table(raw_sessions: DataFrame, raw_effects: DataFrame, count: int = 5) -> DataFrame:
-    """`newest_rows` of both bronze tables and of the three silver tables that follow from them.
+def newest_of_each_table(
+    raw_sessions: DataFrame,
+    raw_effects: DataFrame,
+    sessions: DataFrame,
+    summary: DataFrame,
+    reporting: DataFrame,
+    count: int = 5,
+) -> DataFrame:
+    """`newest_rows` of both bronze tables and of the three silver tables."""
+    tables = {
+        SESSIONS.raw.name: (raw_sessions, "_load_ts", "session_id"),
+        EFFECTS.raw.name: (raw_effects, "_load_ts", "effect_id"),
+        "silver.customer_sessions": (sessions, "created_at", "session_id"),
+        "silver.effects_summary": (summary, "_src_load_ts", "session_id"),
+        "silver.sessions_with_discounts": (reporting, "created_at", "session_id"),
+    }
+    return stack({name: newest_rows(*peek, count) for name, peek in tables.items()}, "table_name")
 
-    Which sessions are the newest is known before any effect is ranked, so only theirs are rolled up.
-    """
 
-    def newest(rows: DataFrame, time: str) -> DataFrame:
-        return materialize(rows.orderBy(F.desc(time), F.desc("session_id")).limit(count))
+def newest_silver(raw_sessions: DataFrame, raw_effects: DataFrame, count: int = 5) -> tuple[DataFrame, ...]:
+    """Just enough of the three silver tables to hold their newest rows, where none are stored.
 
+    Which sessions are the newest is known before any effect is ranked, so only theirs are rolled up.
+    """
     last_loads = silver.admitted(raw_effects, EFFECTS).groupBy(F.col("session_fk").alias("session_id"))
     sessions, last_loaded = run_together(
         raw_sessions.sparkSession,
-        partial(newest, silver.customer_sessions(raw_sessions), "created_at"),
-        partial(newest, last_loads.agg(F.max("_load_ts").alias("last_load")), "last_load"),
+        partial(materialize, newest(silver.customer_sessions(raw_sessions), "created_at", count)),
+        partial(materialize, newest(last_loads.agg(F.max("_load_ts").alias("last_load")), "last_load", count)),
     )
     # Twice `count` keys at most.
     shown = F.broadcast(sessions.select("session_id").union(last_loaded.select("session_id")).toDF("session_fk"))
     summary = silver.effects_summary(raw_effects.join(shown, "session_fk", "left_semi"))
-    tables = {
-        SESSIONS.raw.name: (raw_sessions, "_load_ts", "session_id"),
-        EFFECTS.raw.name: (raw_effects, "_load_ts", "effect_id"),
-        "silver.customer_sessions": (sessions, "created_at", "session_id"),
-        "silver.effects_summary": (summary, "_src_load_ts", "session_id"),
-        "silver.sessions_with_discounts": (silver.join_discounts(sessions, summary), "created_at", "session_id"),
-    }
-    return stack({name: newest_rows(*peek, count) for name, peek in tables.items()}, "table_name")
+    return sessions, summary, silver.join_discounts(sessions, summary)

@@ -55,6 +55,14 @@ def compare_versions(before: DataFrame, after: DataFrame, table: Table) -> DataF
     return both.agg(tallies.alias("tallies")).select(F.inline("tallies")).toDF("change", "column_name", "key_count")
 
 
+def outcomes_by_key(before: DataFrame, after: DataFrame, key: str, ignored: str) -> DataFrame:
+    """Each row of `before` as it is `after`, with its `outcome`: 'removed', 'restated' or 'unchanged'."""
+    values = F.struct(*before.drop(key, ignored).columns)
+    both = before.select(key, values.alias("old")).join(after.withColumn("new", values), key, "left")
+    outcome = F.expr("CASE WHEN new IS NULL THEN 'removed' WHEN old <=> new THEN 'unchanged' ELSE 'restated' END")
+    return both.withColumn("outcome", outcome).drop("old", "new")
+
+
 def schema_listing(rows: DataFrame, table: Table) -> DataFrame:
     """The declared columns beside the longest value and the nulls found, from a single scan.
 

@@ -4,74 +4,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.stack import stack
-from tillhouse.plans import gold, silver
-from tillhouse.plans.layers import Layers
-from tillhouse.plans.silver_load import load_silver
+from tillhouse.plans.layers import PublishedLayers, open_layers
 from tillhouse.quality import bronze as bronze_checks
 from tillhouse.quality import gold as gold_checks
 from tillhouse.quality import intake, peek, profile
 from tillhouse.quality import silver as silver_checks
-from tillhouse.schemas import EFFECTS, FEEDS, SESSIONS, SESSIONS_WITH_DISCOUNTS
+from tillhouse.schemas import CUSTOMER_SESSIONS, EFFECTS, FEEDS, SESSIONS, SESSIONS_WITH_DISCOUNTS, SILVER_TABLES
 from tillhouse.sources.csv_archive import data_records
 from tillhouse.storage.store import TableStore
 
 
 def bronze_check_suite(spark: SparkSession, folder: str) -> DataFrame:
     """All bronze checks in one row."""
-    data = Layers(spark, folder)
+    data = open_layers(spark, folder)
     return bronze_checks.check_bronze(data.sessions, data.effects)
 
 
 def silver_check_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish silver and run all its checks on the published tables."""
-    data = Layers(spark, folder)
-    published = load_silver(TableStore.temporary(spark), data.sessions, data.effects)
-    return silver_checks.check_silver(published, data.sessions)
+    """Run all silver checks on the published tables; a folder that has none gets them in scratch space."""
+    data = open_layers(spark, folder)
+    return silver_checks.check_silver(data.published_silver, data.sessions)
 
 
 def gold_check_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures, with the fact rows that have no day or no store in the dimensions."""
-    reporting = Layers(spark, folder).stored_reporting()
-    return gold_checks.check_gold(gold.dim_date(spark), gold.dim_store(reporting), gold.fact_orders(reporting))
+    return gold_checks.check_gold(*open_layers(spark, folder).star())
 
 
 def latest_rows_peek(spark: SparkSession, folder: str) -> DataFrame:
     """The five newest rows of each bronze and silver table."""
-    data = Layers(spark, folder)
-    return peek.newest_of_each_table(data.sessions, data.effects)
+    data = open_layers(spark, folder)
+    raw = data.sessions, data.effects
+    tables = map(data.silver, SILVER_TABLES) if isinstance(data, PublishedLayers) else peek.newest_silver(*raw)
+    return peek.newest_of_each_table(*raw, *tables)
 
 
 def bronze_schema_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The columns of both bronze tables, with their limits, longest values and null counts."""
-    data = Layers(spark, folder)
+    data = open_layers(spark, folder)
     listings = {feed.raw.name: profile.schema_listing(data.raw_as_stored(feed), feed.raw) for feed in FEEDS}
     return stack(listings, "table_name")
 
 
 def bronze_state_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Raw session rows per lower-cased but untrimmed state."""
-    return profile.frequencies(Layers(spark, folder).sessions, F.lower("state").alias("state"))
+    return profile.frequencies(open_layers(spark, folder).sessions, F.lower("state").alias("state"))
 
 
 def bronze_top_effect_types(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent effect types, exactly as sent."""
-    return profile.most_frequent(Layers(spark, folder).effects, "effect_type", 10)
+    return profile.most_frequent(open_layers(spark, folder).effects, "effect_type", 10)
 
 
 def bronze_orphan_effects(spark: SparkSession, folder: str) -> DataFrame:
     """The session keys that effects point to but the session feed never delivered."""
-    data = Layers(spark, folder)
+    data = open_layers(spark, folder)
     return bronze_checks.orphan_effects(data.sessions, data.effects)
 
 
 def bronze_duplicate_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The session ids that bronze holds more than once."""
-    return profile.duplicate_keys(Layers(spark, folder).sessions, "session_id")
+    return profile.duplicate_keys(open_layers(spark, folder).sessions, "session_id")
 
 
 def bronze_delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed, how many days after the event its rows are loaded, and the share that is in by then."""
-    data = Layers(spark, folder)
+    data = open_layers(spark, folder)
     delays = {
         SESSIONS.name: bronze_checks.delivery_delays(data.sessions, "created"),
         EFFECTS.name: bronze_checks.delivery_delays(data.effects, "created_ts"),
@@ -81,55 +79,52 @@ def bronze_delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_delivery_impact(spark: SparkSession, folder: str) -> DataFrame:
     """What loading the staged delivery would change in the reporting table, by row and by column."""
-    data = Layers(spark, folder)
-    before = silver.sessions_with_discounts(data.sessions, data.effects)
-    after = silver.sessions_with_discounts(*map(data.raw_with_delivery, FEEDS))
-    return profile.compare_versions(before, after, SESSIONS_WITH_DISCOUNTS)
+    data = open_layers(spark, folder)
+    return intake.delivery_impact({feed: data.raw(feed) for feed in FEEDS}, data.delivery(), data.rules)
 
 
 def silver_state_channel_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Clean sessions per state and channel."""
-    return profile.frequencies(silver.customer_sessions(Layers(spark, folder).sessions), "state", "channel")
+    return profile.frequencies(open_layers(spark, folder).silver(CUSTOMER_SESSIONS), "state", "channel")
 
 
 def silver_discount_sanity(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty newest sessions with a negative discount or one above their order's total."""
-    data = Layers(spark, folder)
-    return silver_checks.implausible_discounts(silver.sessions_with_discounts(data.sessions, data.effects))
+    return silver_checks.implausible_discounts(open_layers(spark, folder).silver(SESSIONS_WITH_DISCOUNTS))
 
 
 def silver_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per table and load, how many bronze rows are quarantined, kept and superseded."""
-    data = Layers(spark, folder)
+    data = open_layers(spark, folder)
     return silver_checks.reconcile_loads(data.sessions, data.effects)
 
 
 def discount_understatement(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions whose discount is off because only one effect per type is kept."""
-    data = Layers(spark, folder)
-    return silver_checks.discount_understatement(silver.session_discounts(data.effects), data.effect_details())
+    data = open_layers(spark, folder)
+    return silver_checks.discount_understatement(data.discounts(), data.effect_details())
 
 
 def csv_rejected_records(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the faulty CSV records of both feeds, each judged on its own."""
-    data = Layers(spark, folder)
+    data = open_layers(spark, folder)
     records = {feed: data_records(data.archive(feed)) for feed in FEEDS}
     return intake.quarantine_faulty_records(TableStore.temporary(spark), records)
 
 
 def stage_constraint_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The key and length rules that the staged delivery breaks, and whether they block its load."""
-    data = Layers(spark, folder)
+    data = open_layers(spark, folder)
     return intake.stage_gate(data.stage(SESSIONS), data.stage(EFFECTS))
 
 
 def parse_failure_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per column, the values that tolerant typing turns into null."""
-    data = Layers(spark, folder)
+    data = open_layers(spark, folder)
     return bronze_checks.parse_failures(data.sessions, data.effects)
 
 
 def gold_dimension_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The orders and revenue that a join to the store dimension loses or files under another channel."""
-    reporting = Layers(spark, folder).stored_reporting()
-    return gold_checks.dimension_coverage(gold.fact_orders(reporting), gold.dim_store(reporting))
+    _, stores, fact = open_layers(spark, folder).star()
+    return gold_checks.dimension_coverage(fact, stores)

@@ -51,9 +51,10 @@ def implausible_discounts(reporting: DataFrame, count: int = 20) -> DataFrame:
     return reporting.where(_has_implausible_discount()).orderBy(F.desc("created_at"), "session_id").limit(count)
 
 
-def drifted_net_revenue(reporting: DataFrame, count: int = 20) -> DataFrame:
-    """The rows whose stored net revenue is furthest from `calc`, their own total minus discount."""
-    worst = reporting.where(_has_drifted()).orderBy(_drift().desc(), "session_id").limit(count)
+def drifted_net_revenue(reporting: DataFrame, count: int | None = 20) -> DataFrame:
+    """The `count` rows, or all, whose stored net revenue is furthest from `calc`, their own total minus discount."""
+    drifted = reporting.where(_has_drifted())
+    worst = drifted if count is None else drifted.orderBy(_drift().desc(), "session_id").limit(count)
     return worst.select(
         "session_id", "state", "total_usd", "discount_amount_usd", "net_revenue", net_revenue().alias("calc")
     )

@@ -187,3 +187,21 @@ FREQUENT_SETS = f"""
     SELECT names, len(names)::INTEGER AS set_size, len(holders) AS session_count,
            len(holders) / (FROM baskets) / share AS lift
     FROM grown WHERE len(names) >= 2"""
+
+
+def _trial_estimate(outcome: str, column: str) -> str:
+    treated, holdout = (f"({column}) FILTER (arms = ['{arm}'])" for arm in ("treated", "holdout"))
+    return f"""avg{treated} - avg{holdout} AS {outcome}_effect,
+        sqrt(var_samp{treated} / count{treated} + var_samp{holdout} / count{holdout}) AS {outcome}_se"""
+
+
+HOLDOUT_READOUT = f"""
+    WITH members AS (
+        SELECT trim(a.name, ' ') AS name, session_id, list(DISTINCT arm) AS arms,
+               if(state = 'closed', 1, 0) AS ordered, coalesce(net_revenue, 0)::DOUBLE AS net
+        FROM promotion_assignments a JOIN ({SESSIONS_WITH_DISCOUNTS}) ON session_fk = session_id
+        WHERE {IN_PERIOD} AND arm IN ('treated', 'holdout') AND trim(a.name, ' ') != '' GROUP BY ALL)
+    SELECT name, count(*) FILTER (arms = ['treated']) AS treated_count,
+           count(*) FILTER (arms = ['holdout']) AS holdout_count, count(*) FILTER (len(arms) = 2) AS conflict_count,
+           {_trial_estimate("order", "ordered")}, {_trial_estimate("net", "net")}
+    FROM members GROUP BY name"""

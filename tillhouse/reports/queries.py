@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.retail import CUSTOMER
-from tillhouse.plans.gold import dim_date
-from tillhouse.plans.layers import Layers
-from tillhouse.reports import customers, estimates, kpis, orders, promotions, stores
+from tillhouse.plans.layers import open_layers
+from tillhouse.reports import customers, estimates, kpis, orders, promotions, stores, trials
 from tillhouse.storage.store import TableStore
 
 # The books of a month are closed at the start of the second day of the next.
@@ -16,104 +15,115 @@ MONTH_END_CLOSES = (date(2025, 2, 2), date(2025, 3, 2), date(2025, 4, 2), date(2
 
 def gold_kpi_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, why gross value minus discount is not net revenue."""
-    return kpis.kpi_bridge(Layers(spark, folder).fact())
+    return kpis.kpi_bridge(open_layers(spark, folder).fact())
 
 
 def kpi_cube(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures by month, channel and store, with all subtotals."""
-    return kpis.kpi_cube(Layers(spark, folder).fact())
+    return kpis.kpi_cube(open_layers(spark, folder).fact())
 
 
 def daily_kpi_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures of every day and channel, with running and seven-day net revenue."""
-    return kpis.daily_kpis(Layers(spark, folder).fact(), dim_date(spark))
+    data = open_layers(spark, folder)
+    return kpis.daily_kpis(data.fact(), data.calendar())
 
 
 def kpi_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly figures as known at each month-end close, and how late rows moved them."""
-    data = Layers(spark, folder)
-    return kpis.restated_kpis(data.sessions, data.effects, MONTH_END_CLOSES)
+    data = open_layers(spark, folder)
+    return kpis.restated_kpis(data.sessions, data.effects, MONTH_END_CLOSES, data.period)
 
 
 def store_month_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Stores ranked by monthly net revenue."""
-    return stores.monthly_ranking(Layers(spark, folder).fact())
+    return stores.monthly_ranking(open_layers(spark, folder).fact())
 
 
 def store_day_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a store gave far more or less discount than in the four weeks before."""
-    return stores.discount_anomalies(Layers(spark, folder).fact())
+    data = open_layers(spark, folder)
+    return stores.discount_anomalies(data.fact(), data.period)
 
 
 def discount_depth_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, value and basket size per channel and band of discount depth."""
-    return orders.depth_bands(Layers(spark, folder).fact())
+    return orders.depth_bands(open_layers(spark, folder).fact())
 
 
 def time_to_close(spark: SparkSession, folder: str) -> DataFrame:
     """Exact percentiles of the time that sessions take to close or be cancelled."""
-    return orders.closing_times(Layers(spark, folder).clean_sessions())
+    return orders.closing_times(open_layers(spark, folder).clean_sessions())
 
 
 def order_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A reproducible sample of 25 closed orders per month and channel, with weights."""
-    data = Layers(spark, folder)
-    return orders.audit_sample(data.clean_sessions(), data.effects)
+    data = open_layers(spark, folder)
+    return orders.audit_sample(data.clean_sessions(), data.effects, data.period)
 
 
 def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every buyer's scores from 1 to 5 for recency, frequency and net spend."""
-    return customers.value_scores(Layers(spark, folder).reporting())
+    data = open_layers(spark, folder)
+    return customers.value_scores(data.reporting(), data.period)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly cohorts of new buyers, won with or without a discount, and who came back."""
-    return customers.cohort_retention(Layers(spark, folder).reporting())
+    return customers.cohort_retention(open_layers(spark, folder).reporting())
 
 
 def abandoned_cart_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """Each open cart with the same customer's next order within a week."""
-    return customers.cart_recovery(Layers(spark, folder).clean_sessions())
+    return customers.cart_recovery(open_layers(spark, folder).clean_sessions())
 
 
 def coupon_refusal_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """The customers with five or more refused coupons within ten minutes."""
-    return customers.refusal_bursts(Layers(spark, folder).effect_details())
+    return customers.refusal_bursts(open_layers(spark, folder).effect_details())
 
 
 def profile_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of guest and customer profiles that shared sessions tie together."""
-    data = Layers(spark, folder)
+    data = open_layers(spark, folder)
     return customers.identity_groups(data.sessions, data.effects)
 
 
 def promotion_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Reach, orders, gross value and discount cost of each promotion."""
-    data = Layers(spark, folder)
-    return promotions.promotion_performance(data.effect_details(), data.clean_sessions())
+    data = open_layers(spark, folder)
+    return promotions.promotion_performance(data.effect_details(), data.clean_sessions(), data.period)
+
+
+def promotion_holdout_readout(spark: SparkSession, folder: str) -> DataFrame:
+    """Each promotion's measured effect on orders and net revenue in its random holdout trial."""
+    data = open_layers(spark, folder)
+    return trials.holdout_readout(data.assignments, data.reporting(), data.period)
 
 
 def frequent_promotion_sets(spark: SparkSession, folder: str) -> DataFrame:
     """The sets of promotions that are often stacked in one session."""
-    return promotions.frequent_sets(Layers(spark, folder).effect_details())
+    return promotions.frequent_sets(open_layers(spark, folder).effect_details())
 
 
 def approx_distinct_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct sessions among the raw effects, per type and in total."""
-    return estimates.distinct_sessions(Layers(spark, folder).effects)
+    return estimates.distinct_sessions(open_layers(spark, folder).effects)
 
 
 def approx_customer_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Store daily customer sketches, and estimate daily and 28-day reach from them."""
-    daily = estimates.daily_reach(Layers(spark, folder).clean_sessions())
-    return estimates.rolling_reach(TableStore.temporary(spark).replace(estimates.DAILY_REACH, daily), dim_date(spark))
+    data = open_layers(spark, folder)
+    daily = estimates.daily_reach(data.clean_sessions())
+    return estimates.rolling_reach(TableStore.temporary(spark).replace(estimates.DAILY_REACH, daily), data.calendar())
 
 
 def approx_order_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated median and upper percentiles of order value per store."""
-    return estimates.order_quantiles(Layers(spark, folder).clean_sessions())
+    data = open_layers(spark, folder)
+    return estimates.order_quantiles(data.clean_sessions(), data.period)
 
 
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The stuck sessions and shared profiles that flood the effect feed."""
-    return estimates.hot_keys(Layers(spark, folder).effects, ("session_fk", CUSTOMER))
+    return estimates.hot_keys(open_layers(spark, folder).effects, ("session_fk", CUSTOMER))

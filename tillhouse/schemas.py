@@ -126,6 +126,7 @@ SESSIONS_WITH_DISCOUNTS = Table(
         SOURCE_LOAD_FIELD,
     ),
     key=("session_id",),
+    slice_by="coalesce(year(created_at) * 100 + month(created_at), 0)",
     indexed_by="created_at",
 )
 SILVER_TABLES = (CUSTOMER_SESSIONS, EFFECTS_SUMMARY, SESSIONS_WITH_DISCOUNTS)

@@ -16,12 +16,13 @@ def restore_files(archive: DataFrame, folder: str, subfolders: Mapping[str, Colu
 
     Records are spread over the tasks by range, so a large file is written by many tasks as
     consecutive parts. Every file gets exactly one header line, also if the archive has lost it.
-    `subfolders` are named expressions over `file_name` that sort the files into further folders.
+    `subfolders` are named expressions, constant for each file, that sort the files into further folders.
     """
     subfolders = dict(subfolders or {})
     header_line = F.expr(r"if(record_no = 1, replace(record_text, '\n', ' '), '')")
-    headers = archive.groupBy("file_name").agg(F.max(header_line).alias("record_text"))
-    records = data_records(archive).unionByName(headers, allowMissingColumns=True).withColumns(subfolders)
+    archive = archive.withColumns(subfolders)
+    headers = archive.groupBy(*subfolders, "file_name").agg(F.max(header_line).alias("record_text"))
+    records = data_records(archive).unionByName(headers, allowMissingColumns=True)
     order = [*subfolders, "file_name", F.asc_nulls_first("record_no"), "record_id"]
     # Opening files takes time however small they are, so the writers are not coalesced by size.
     writers = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,121 +1,173 @@
 """Read CSV files of any size in parallel, although quoted fields may hold line feeds.
 
 Spark's `multiLine` option gives each file to a single task. Here files are read as plain lines,
-block by block, and only the lines of multi-line records are shuffled and put together again. Such
-a record starts on a line with an odd number of quotes and ends on the next one, so counting these
-*odd lines* from the start of the file tells exactly which lines belong together.
+block by block. Nearly every line is a sound record by itself; only the other, *loose* lines are
+shuffled and put together again. A multi-line record starts on a line with an odd number of quotes and
+ends on the next one, so counting these from the start of the file tells which lines belong together.
 
-A file is either a plain file or a folder `file_name=<name>` that holds it in consecutive parts.
+A file is either a plain file or a folder `file_name=<name>` that holds it in consecutive parts. It is
+known by its full path, so files of the same name in different folders are different files.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import re
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.storage.files import Location
 from tillhouse.storage.scratch import Scratch
 
+# By default a file stream ignores files that are a week older than the newest it has seen.
+KEEP_OLD_FILES = {"maxFileAge": "100000d"}
+
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_LINE_COLUMNS = ("_metadata.file_path AS path", "_metadata.file_block_start AS block_start", "value AS line")
+_LINE_COLUMNS = ("_metadata.file_path AS path", "_metadata.file_block_start AS block_start", "value AS record_text")
 _BLOCK = ["path", "block_start"]
-_RECORD_COLUMNS = ["file_name", "line_no", "record_text"]
+# The names that Spark never reads, and those among them that mark a finished or running write.
+_HIDDEN_NAME = re.compile(r"\..*|_[^=]*", re.DOTALL)
+_MARKER_NAME = re.compile(r"_SUCCESS|_temporary|_(started|committed)_\d+|\..*\.crc")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the file, folder or glob `path`, each with the block that it was read from."""
-    return spark.read.options(**_TEXT_OPTIONS).text(path).selectExpr(*_LINE_COLUMNS)
+class Records(NamedTuple):
+    """The data records of some files, each with `file_path`, `file_name`, `line_no` and `record_text`.
 
+    `plain` are the sound records of one line. `assembled` are all others, with their `last_line`.
+    `blocks` has the `line_count` of each piece of every file. Only `plain` reads the bulk of the text.
+    """
 
-def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The same as a stream of the files that appear in `folder`."""
-    return spark.readStream.options(**_TEXT_OPTIONS).text(folder).selectExpr(*_LINE_COLUMNS)
+    plain: DataFrame
+    assembled: DataFrame
+    blocks: DataFrame
 
 
-def assemble_records(lines: DataFrame, max_lines: int, scratch: Scratch) -> DataFrame:
-    """Turn freshly read `lines` into `file_name`, `line_no` and `record_text`, one row per record.
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """The lines of the files, folders or globs in `paths`, each with the block that it was read from."""
+    return spark.read.options(**_TEXT_OPTIONS).text(list(paths)).selectExpr(*_LINE_COLUMNS)
 
-    Line 1 is the header, whatever it holds. A quote that stays open for more than `max_lines` lines
-    cannot be part of a sound record. Its text is passed on in pieces, of which at least one is still
-    too long, rather than gathered into one boundless value.
+
+def read_new_lines(spark: SparkSession, path: str, known: DataFrame) -> DataFrame:
+    """The same without opening the files whose `file_path` is `known`.
+
+    The paths of the others are collected; Spark holds the list of all files on the same machine anyway.
     """
-    # Staged first, because neither blocks nor counters need be the same in a second scan.
-    lines = _placed_in_files(scratch.materialize(_counted_in_task(lines)), scratch)
-    is_piece = F.expr("line_no > 1 AND (is_odd OR odd_before % 2 = 1)")
-    pieces = lines.where(is_piece).selectExpr(*_RECORD_COLUMNS, "odd_before div 2 AS span", "1 AS line_count")
-    runs = _concatenated(pieces, run=F.floor(F.col("line_no") / (max_lines + 1)))
-    records = _concatenated(runs, run=F.when(F.col("line_count") > max_lines, F.col("run")))
-    return lines.where(~is_piece).select(_RECORD_COLUMNS).union(scratch.materialize(records.select(_RECORD_COLUMNS)))
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    listed = listed.selectExpr("path AS location", "_metadata.file_path AS path").withColumns(_file_identity())
+    new = listed.join(known, "file_path", "left_anti").select("location").collect()
+    return read_lines(spark, *(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location) for (location,) in new))
 
 
-def _counted_in_task(lines: DataFrame) -> DataFrame:
-    """Add `is_odd`, and how many lines and odd lines the task has read before each one.
+def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The same as a stream of the files that appear in `folder`, whatever their age."""
+    return spark.readStream.options(**_TEXT_OPTIONS, **KEEP_OLD_FILES).text(folder).selectExpr(*_LINE_COLUMNS)
+
+
+def hidden_paths(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders in `path` that Spark passes over because of their names, but for markers."""
+    hidden, waiting = [], []
+    for match, is_folder in Location(spark, path).matches():
+        waiting += Location(spark, match).entries() if is_folder else [(match, False)]
+    while waiting:
+        entry, is_folder = waiting.pop()
+        name = entry.rpartition("/")[2]
+        if not _HIDDEN_NAME.fullmatch(name):
+            waiting += Location(spark, entry).entries() if is_folder else []
+        elif not _MARKER_NAME.fullmatch(name):
+            hidden.append(entry)
+    return hidden
 
-    Every `monotonically_increasing_id` is a counter of its own that advances only when it is
-    evaluated. One in each branch of a condition gives a running count without sorting anything.
-    """
-    counter = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
-    return (
-        lines.selectExpr("*", """(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1 AS is_odd""")
-        .selectExpr("*", f"{counter} AS lines_read", f"if(is_odd, {counter}, {counter}) AS alike_read")
-        .selectExpr("* EXCEPT (alike_read)", "if(is_odd, alike_read, lines_read - alike_read) AS odd_read")
-    )
 
+def assemble_records(lines: DataFrame, is_sound: Column, max_lines: int, scratch: Scratch) -> Records:
+    """Turn freshly read `lines` into records. `is_sound` tests a `record_text`.
 
-def _placed_in_files(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Turn the counts per task into `line_no` and `odd_before` per file, from one summary row per block."""
-    blocks = lines.groupBy(*_BLOCK).agg(
+    Line 1 is the header, whatever it holds. A quote that stays open for more than `max_lines` lines
+    cannot be part of a sound record, so the lines after those count as records of their own.
+    """
+    # Staged first, because neither blocks nor ids need be the same in a second scan. Sound and loose
+    # lines go to columns of their own, so that either can be read without the other.
+    staged = lines.select("*", F.monotonically_increasing_id().alias("id"), is_sound.alias("is_sound")).selectExpr(
+        *_BLOCK,
+        "id",
+        "if(is_sound, record_text, NULL) AS sound_text",
+        "if(is_sound, NULL, record_text) AS loose_text",
+        """NOT is_sound AND (octet_length(record_text) - octet_length(replace(record_text, '"'))) % 2 = 1 AS is_odd""",
+    )
+    staged = scratch.materialize(staged)
+    blocks = scratch.lookup(_placed_blocks(staged)).rows
+    lines = staged.join(blocks, _BLOCK).withColumn("line_no", F.expr("id + line_shift"))
+    plain = lines.where("sound_text IS NOT NULL AND line_no > 1")
+    plain = plain.selectExpr("file_path", "file_name", "line_no", "sound_text AS record_text")
+    pieces = _pieces(lines.where("loose_text IS NOT NULL"), max_lines)
+
+    found = Observation()
+    assembled = scratch.materialize(_concatenated(pieces).observe(found, F.expr("count_if(size(missing) > 0) AS holed")))
+    if found.get["holed"]:
+        # Some lines inside quotes looked like whole records. Move them to where they belong.
+        inner = assembled.selectExpr("file_path", "line_no AS first_line", "explode(missing) AS line_no")
+        inner = scratch.lookup(inner).rows
+        assembled = scratch.materialize(_concatenated(pieces.unionByName(plain.join(inner, ["file_path", "line_no"]))))
+        plain = plain.join(inner, ["file_path", "line_no"], "left_anti")
+    return Records(plain, assembled.drop("missing"), blocks.select("file_path", "file_name", "line_count"))
+
+
+def _placed_blocks(staged: DataFrame) -> DataFrame:
+    """Per block, what turns its ids into line numbers, and the count and the last of the odd lines before it."""
+    blocks = staged.groupBy(*_BLOCK).agg(
         F.count("*").alias("line_count"),
         F.count_if("is_odd").alias("odd_count"),
-        F.min("lines_read").alias("lines_read"),
-        _checked_start_of_odd_count().alias("odd_read"),
-        F.min_by("is_odd", "lines_read").cast("int").alias("first_is_odd"),
+        F.min("id").alias("first_id"),
+        F.min_by("is_odd", "id").cast("int").alias("first_is_odd"),
+        F.expr("max(id) FILTER (WHERE is_odd)").alias("last_odd_id"),
     )
-    in_file = Window.partitionBy("file_name").orderBy(F.length("path"), *_BLOCK)
-    totals = blocks.withColumn("file_name", _file_name()).select(
+    in_file = "PARTITION BY file_path ORDER BY length(path), path, block_start"
+    before = f"OVER ({in_file} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    placed = blocks.withColumns(_file_identity()).selectExpr(
         "*",
-        F.sum("line_count").over(in_file).alias("lines_so_far"),
-        F.sum("odd_count").over(in_file).alias("odd_so_far"),
-        F.first("first_is_odd").over(in_file).alias("odd_headers"),
-    )
-    shifts = totals.selectExpr(
-        *_BLOCK,
-        "file_name",
-        "lines_so_far - line_count - lines_read AS line_shift",
+        f"coalesce(sum(line_count) {before}, 0) - first_id + 1 AS line_shift",
         # A quote in the header opens nothing, so that line does not count as odd.
-        "odd_so_far - odd_count - odd_read - odd_headers AS odd_shift",
-    )
-    return lines.join(scratch.lookup(shifts).rows, _BLOCK).selectExpr(
-        "file_name",
-        "lines_read + line_shift + 1 AS line_no",
-        "line AS record_text",
-        "is_odd",
-        "odd_read + odd_shift AS odd_before",
+        f"coalesce(sum(odd_count) {before}, 0) - first(first_is_odd) OVER ({in_file}) AS odd_before",
     )
+    return placed.selectExpr("*", f"max(last_odd_id + line_shift) {before} AS last_odd_before")
 
 
-def _checked_start_of_odd_count() -> Column:
-    """`odd_read` at the start of a block. Fails the load unless it advanced once per odd line."""
-    adds_up = F.expr("max(odd_read + int(is_odd)) - min(odd_read) = count_if(is_odd)")
-    return F.when(adds_up, F.min("odd_read")).otherwise(F.raise_error("the running count of odd lines is wrong"))
+def _pieces(loose: DataFrame, max_lines: int) -> DataFrame:
+    """The loose data lines, each with the `first_line` of its record."""
+    before = "OVER (PARTITION BY path, block_start ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    marked = loose.selectExpr(
+        "*",
+        f"(odd_before + coalesce(sum(int(is_odd)) {before}, 0)) % 2 = 1 AS is_quoted",
+        f"coalesce(max(if(is_odd, line_no, NULL)) {before}, last_odd_before) AS opened_at",
+    )
+    first_line = f"if(is_quoted AND line_no - opened_at < {max_lines}, opened_at, line_no) AS first_line"
+    columns = ("file_path", "file_name", "line_no", "loose_text AS record_text", first_line)
+    return marked.where("line_no > 1").selectExpr(*columns)
 
 
-def _concatenated(pieces: DataFrame, run: Column) -> DataFrame:
-    """Join, in line order, the pieces that share their span and their `run`."""
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "record_text")))
-    return pieces.groupBy("file_name", "span", run.alias("run")).agg(
-        F.min("line_no").alias("line_no"),
-        F.sum("line_count").alias("line_count"),
-        F.array_join(in_order["record_text"], "\n").alias("record_text"),
+def _concatenated(pieces: DataFrame) -> DataFrame:
+    """Join the pieces of each record in order. `missing` lists the lines between them that are not there."""
+    in_order = F.expr("sort_array(collect_list(struct(line_no, record_text))) AS pieces")
+    return (
+        pieces.groupBy("file_path", "file_name", "first_line")
+        .agg(in_order, F.max("line_no").alias("last_line"))
+        .selectExpr(
+            "file_path",
+            "file_name",
+            "first_line AS line_no",
+            r"array_join(pieces.record_text, '\n') AS record_text",
+            "last_line",
+            "array_except(sequence(first_line, last_line), pieces.line_no) AS missing",
+        )
     )
 
 
-def _file_name() -> Column:
-    """The name in `path`, which is a URI; in a folder name Spark has escaped it once more."""
+def _file_identity() -> dict[str, Column]:
+    """`file_path` and `file_name` from `path`, which is a URI; in a folder name Spark has escaped it once more."""
 
-    def unescaped(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    def unescaped(text: str) -> str:
+        return f"url_decode(replace({text}, '+', '%2B'))"
 
-    folder = F.regexp_extract("path", "/file_name=([^/]+)/[^/]+$", 1)
-    return (
-        F.when(folder == "", unescaped(F.substring_index("path", "/", -1)))
-        .when(folder == "__HIVE_DEFAULT_PARTITION__", "")
-        .otherwise(unescaped(unescaped(folder)))
-    )
+    in_parts = "'(/file_name=([^/]+))/[^/]+$'"
+    folder = f"regexp_extract(path, {in_parts}, 2)"
+    name = f"""CASE {folder} WHEN '' THEN {unescaped("substring_index(path, '/', -1)")}
+        WHEN '__HIVE_DEFAULT_PARTITION__' THEN '' ELSE {unescaped(unescaped(folder))} END"""
+    return {"file_path": F.expr(unescaped(f"regexp_replace(path, {in_parts}, '$1')")), "file_name": F.expr(name)}

@@ -10,6 +10,7 @@ from tillhouse.schemas import EFFECTS, SESSIONS, Feed
 from tillhouse.storage.store import Snapshot, TableStore
 
 ARCHIVE_DDL = "record_id bigint, file_name string, record_no bigint, record_text string"
+ASSIGNMENTS_DDL = "assignment_id bigint, session_fk string, name string, arm string"
 
 # The ready-made queries stamp what they land with this time, so that their results are repeatable.
 NEXT_LOAD_TIME = datetime(2025, 4, 7, 2)
@@ -33,6 +34,11 @@ class Dataset:
     def effects(self) -> DataFrame:
         return self.raw(EFFECTS)
 
+    @property
+    def assignments(self) -> DataFrame:
+        """The logged draws of the promotions' holdout trials."""
+        return self._read("promotion_assignments", ASSIGNMENTS_DDL)
+
     def raw(self, feed: Feed) -> DataFrame:
         """All loads of a feed so far."""
         return self._bronze.read(feed.raw) if self._bronze.version else self._read(feed.raw.name, feed.raw.ddl)

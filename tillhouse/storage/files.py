@@ -1,5 +1,6 @@
 """The few file operations that Spark has no API for, on whichever file system a path names."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,18 @@ class Location:
         """The entries directly inside this folder."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def entries(self) -> list[tuple[str, bool]]:
+        """The full path of each entry of this folder, and whether it is a folder itself."""
+        return _described(self._fs.listStatus(self._path))
+
+    def matches(self) -> list[tuple[str, bool]]:
+        """The same for whatever this path matches as a glob."""
+        return _described(self._fs.globStatus(self._path) or [])
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -52,11 +65,26 @@ class Location:
         draft.move_to(self.path)
 
 
-class TemporaryFolder(Location):
-    """A newly made folder inside `parent` that lasts until the Spark application ends at most.
+class OutputFolder(Location):
+    """A folder that the present run had Spark write. Only these and temporary folders are ever deleted."""
+
+    def remove(self) -> int:
+        """Delete what Spark wrote here, and the folder if nothing else is in it; return the bytes freed."""
+        freed = 0
+        for name in self.names() if self.exists() else []:
+            entry = OutputFolder(self.spark, f"{self.path}/{name}")
+            if name.startswith("slice="):
+                freed += entry.remove()
+            elif re.fullmatch(r"part-\d+-[-0-9a-f]{36}.*|_SUCCESS|_temporary", name):
+                freed += entry.size()
+                self._fs.delete(entry._path, True)
+        if self.exists() and not self.names():
+            self._fs.delete(self._path, False)
+        return freed
 
-    Folders of this kind are the only thing that the library ever deletes.
-    """
+
+class TemporaryFolder(Location):
+    """A newly made folder inside `parent` that lasts until the Spark application ends at most."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent.rstrip('/')}/tillhouse-{uuid4().hex}")
@@ -66,3 +94,7 @@ class TemporaryFolder(Location):
     def remove(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+
+def _described(statuses: list) -> list[tuple[str, bool]]:
+    return [(status.getPath().toString(), status.isDirectory()) for status in statuses]

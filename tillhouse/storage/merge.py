@@ -1,14 +1,18 @@
-"""Row-level changes to a sliced table that rewrite only the slices concerned."""
+"""Row-level changes to a stored table that rewrite only the folders concerned."""
 
+from collections.abc import Callable, Collection
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import week_key_sql
-from tillhouse.storage.store import Draft, Snapshot
+from tillhouse.storage.store import Draft, Snapshot, is_adopted
 from tillhouse.storage.table import Table
 
+# Adds to some rows the column `goes`, which is true for those to delete.
+Marker = Callable[[DataFrame], DataFrame]
+
 
 def sliced_by_week(table: Table, time: str) -> Table:
     """`table` laid out for merges. Corrections follow within weeks, so older slices are left alone."""
@@ -31,16 +35,19 @@ class Match:
     """The stored rows that meet a row of `probe`, found so that they can be read and replaced.
 
     `on` may name the two sides as `stored` and `probe`; by default rows meet on the table's key,
-    null equalling null. Finding them scans only the columns that `on` and the slicing use. `probe`
-    is read several times, so it should be materialized.
+    null equalling null. Finding them scans only the columns that `on` and the slicing use, and only
+    the folders `within`, if those are given. `probe` should be a `Scratch.lookup` of distinct keys:
+    then no stored row is shuffled unless the keys are too many to broadcast.
     """
 
-    def __init__(self, draft: Draft, table: Table, probe: DataFrame, on: Column | None = None):
+    def __init__(
+        self, draft: Draft, table: Table, probe: DataFrame, on: Column | None = None, within: Collection[str] | None = None
+    ):
         self._draft = draft
         self._table = table
         self._probe = probe.alias("probe")
         self._on = _same_key(table) if on is None else on
-        self._folders = folders_for(draft, table, self._join(draft.read(table), "left_semi"))
+        self._folders = folders_for(draft, table, self._join(draft.read(table, within), "left_semi"))
         self._candidates = draft.read(table, self._folders)
 
     @property
@@ -57,6 +64,21 @@ class Match:
         return stored.alias("stored").join(self._probe, self._on, how)
 
 
+def delete_rows(draft: Draft, table: Table, mark: Marker) -> DataFrame:
+    """Delete the rows of any table that `mark` picks, and return them."""
+    folders = draft.folders(table)
+    if folders:
+        # Own folders are the end of a file's path. Adopted data has no such end, and counts as one folder.
+        own_folder = F.regexp_extract("_metadata.file_path", f"({table.name}/[0-9a-f]+(/slice=[^/]+)?)/[^/]+$", 1)
+        hits = mark(draft.read(table).withColumn("folder", own_folder)).where("goes")
+        hit = {folder for (folder,) in hits.select("folder").distinct().collect()}
+        folders = [folder for folder in folders if folder in hit or is_adopted(folder) and hit - set(folders)]
+    marked = mark(draft.read(table, folders))
+    if folders:
+        draft.rewrite(table, folders, marked.where("goes IS NOT TRUE"))
+    return table.conform(marked.where("goes"))
+
+
 def _same_key(table: Table) -> Column:
     """Plain equality where nulls cannot occur, which lets later steps reuse the join's partitioning."""
     required = {field.name for field in table.fields if field.required}

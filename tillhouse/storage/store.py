@@ -19,9 +19,7 @@ from pyspark.sql.types import StructType
 from tillhouse.concurrency import run_together
 from tillhouse.storage.files import Location
 from tillhouse.storage.scratch import Scratch, scratch_folder
-from tillhouse.storage.table import DAY_INDEX, Table
-
-_SLICE = "slice"
+from tillhouse.storage.table import DAY_INDEX, SLICE, Table
 
 
 class Snapshot:
@@ -56,6 +54,10 @@ class Snapshot:
     def path_of(self, folder: str) -> str:
         return folder if is_adopted(folder) else f"{self.root}/{folder}"
 
+    def paths(self) -> list[str]:
+        """Where the data of all tables lies."""
+        return [self.path_of(folder) for entry in self._tables.values() for folder in entry["folders"]]
+
     def is_sliced_like(self, table: Table) -> bool:
         """Whether the stored table has the slices that `table` declares."""
         return self._entry(table).get("slice_by") == table.slice_by
@@ -78,6 +80,12 @@ class Draft(Snapshot):
     def __init__(self, spark: SparkSession, root: str, version: int, scratch: Scratch):
         super().__init__(spark, root, version)
         self.scratch = scratch
+        self.written: list[str] = []
+
+    def clear(self) -> None:
+        """Start the next version without any of the tables and notes of this one."""
+        self._tables.clear()
+        self.notes.clear()
 
     def drop(self, table: Table) -> None:
         """Leave a table out of the next version. Its files stay for the readers of earlier ones."""
@@ -108,11 +116,12 @@ class Draft(Snapshot):
             raise ValueError(f"{table.name} is stored with other slices; it can only be replaced")
         rows = table.conform(rows)
         folder = f"{table.name}/{uuid4().hex}"
+        self.written.append(self.path_of(folder))
         row_count = _write_parquet(table, rows, retained, self.path_of(folder))
         added = [folder] if row_count else []
         if added and table.slice_by:
             names = Location(self.spark, self.path_of(folder)).names()
-            added = [f"{folder}/{name}" for name in names if name.startswith(_SLICE)]
+            added = [f"{folder}/{name}" for name in names if name.startswith(SLICE)]
         dropped = set(folders)
         self._record(table, rows.schema, [name for name in self.folders(table) if name not in dropped] + added)
         return row_count
@@ -136,11 +145,15 @@ class Draft(Snapshot):
 
 
 class TableStore:
-    """A folder of tables that are published together. It expects one writer at a time."""
+    """A folder of tables that are published together. It expects one writer at a time.
+
+    `written` are the folders that this object's finished drafts made, whether or not they were published.
+    """
 
     def __init__(self, spark: SparkSession, root: str, on_publish: Callable[[Snapshot], None] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.written: list[str] = []
         self._on_publish = on_publish
 
     @classmethod
@@ -163,8 +176,11 @@ class TableStore:
         """
         with Scratch(self.spark) as scratch:
             draft = Draft(self.spark, self.root, self._latest_version(), scratch)
-            yield draft
-            draft._publish()
+            try:
+                yield draft
+                draft._publish()
+            finally:
+                self.written += draft.written
         if self._on_publish:
             self._on_publish(draft)
 
@@ -213,10 +229,10 @@ def _manifest(spark: SparkSession, root: str, version: int) -> Location:
 
 
 def _write_parquet(table: Table, rows: DataFrame, retained: DataFrame | None, path: str) -> int:
-    slicing = {_SLICE: F.expr(table.slice_by)} if table.slice_by else {}
+    slicing = {SLICE: F.expr(table.slice_by)} if table.slice_by else {}
     if slicing:
         # Rebalancing gathers small slices into few files and spreads a large one over many tasks.
-        rows = rows.withColumns(slicing).hint("rebalance", _SLICE)
+        rows = rows.withColumns(slicing).hint("rebalance", SLICE)
     if retained is not None:
         # Retained rows come from files that are sliced already, so they need no shuffle.
         rows = rows.unionByName(retained.withColumns(slicing))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 DAY_INDEX = "_day"
+SLICE = "slice"
 
 
 @dataclass(frozen=True)

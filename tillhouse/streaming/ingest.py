@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.times import load_time
-from tillhouse.plans.bronze import file_log, screen_files
+from tillhouse.plans.bronze import log_hidden_files
+from tillhouse.plans.screening import screen_files
 from tillhouse.schemas import Feed
-from tillhouse.sources.csv_files import watch_lines
+from tillhouse.sources.csv_files import hidden_paths, watch_lines
 from tillhouse.storage.store import Draft, TableStore
 from tillhouse.streaming.sink import publish_batches
 
@@ -14,11 +15,15 @@ from tillhouse.streaming.sink import publish_batches
 def ingest_files(store: TableStore, feed: Feed, folder: str) -> DataStreamWriter:
     """Append each sound file in `folder` to bronze exactly once; name refused ones in the file log.
 
-    Files must appear complete, as they do when they are moved into the folder.
+    Files must appear complete, as they do when they are moved into the folder. One whose name Spark
+    hides starts no batch, so such files are also looked for when the job is set up.
     """
 
     def land(draft: Draft, lines: DataFrame) -> None:
-        files, rows = screen_files(lines, feed, load_time(), draft.scratch)
-        draft.append_all({feed.raw: rows, file_log(feed): files})
+        draft.append_all(screen_files(lines, feed, load_time(), draft.scratch))
+        log_hidden_files(draft, feed, folder, load_time())
 
+    if hidden_paths(store.spark, folder):
+        with store.publishing() as draft:
+            log_hidden_files(draft, feed, folder, load_time())
     return publish_batches(watch_lines(store.spark, folder), store, f"ingest_{feed.name}", land)

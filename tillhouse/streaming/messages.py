@@ -1,30 +1,30 @@
 """Pass each effect on once, however often and however much later the feed sends it again."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.functions.times import week_key_sql
 from tillhouse.schemas import EFFECTS
+from tillhouse.storage.merge import folders_for
 from tillhouse.storage.store import Draft, TableStore
 from tillhouse.storage.table import Table
 from tillhouse.streaming.sink import publish_batches
 
-MESSAGES = Table("effect_messages", EFFECTS.fields)
+_WEEK_FIRED = week_key_sql("try_cast(regexp_substr(created_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AS date)")
+MESSAGES = Table("effect_messages", EFFECTS.fields, slice_by=f"coalesce({_WEEK_FIRED}, 0)")
 
 
 def pass_new_messages(store: TableStore, effects: DataFrame) -> DataStreamWriter:
     """Append each combination of feed values to `MESSAGES` when it is first seen.
 
-    `dropDuplicates` would shuffle every copy to one task. An aggregation folds copies before the
-    shuffle, and a message is new exactly when its first and its last batch are the same.
+    The table is itself the memory of what was seen. Copies agree in their time text, so a batch is
+    compared only with the weeks that its own rows name, after its own copies are folded in each task.
     """
-    seen = (
-        effects.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*EFFECTS.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    return publish_batches(seen, store, MESSAGES.name, _append_new, mode="update")
+    return publish_batches(effects.select(EFFECTS.columns), store, MESSAGES.name, _append_new)
 
 
 def _append_new(draft: Draft, batch: DataFrame) -> None:
-    draft.append(MESSAGES, batch.where("is_new"))
+    arrived = draft.scratch.materialize(batch.distinct())
+    seen = draft.read(MESSAGES, folders_for(draft, MESSAGES, arrived))
+    same_values = [arrived[name].eqNullSafe(seen[name]) for name in MESSAGES.columns]
+    draft.append(MESSAGES, arrived.join(seen, same_values, "left_anti"))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.times import epoch_millis
 from tillhouse.sources.csv_archive import restore_files
+from tillhouse.sources.csv_files import KEEP_OLD_FILES
 from tillhouse.storage.files import Location
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.streaming.sink import catch_up
@@ -43,7 +44,8 @@ class TableReplay(Replay):
         arrival = F.width_bucket(loaded, F.lit(first), F.lit(last + 1), ARRIVALS) - 1
         writer = rows.withColumn("arrival", arrival).write.option("parquet.block.size", _ROW_GROUP_BYTES)
         writer.partitionBy("arrival").parquet(self._pending)
-        self.stream = self.spark.readStream.schema(rows.schema).parquet(self.watched, recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(rows.schema).options(**KEEP_OLD_FILES)
+        self.stream = reader.parquet(self.watched, recursiveFileLookup=True)
 
 
 class FileReplay(Replay):

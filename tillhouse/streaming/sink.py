@@ -1,11 +1,13 @@
 """Exactly-once output of micro-batches to a table store."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.session import STREAMING_SETTINGS, with_defaults
+from tillhouse.storage.files import Location
 from tillhouse.storage.store import Draft, TableStore
 
 
@@ -15,20 +17,26 @@ def publish_batches(
     """Publish all that `apply` writes for a batch, together with the batch's number.
 
     After a failure Spark delivers its last batch again. If that number is already published, the
-    batch is only computed, which stateful operators need in order to save their state.
+    batch is only computed, which stateful operators need in order to save their state. Numbers count
+    from 0 in every checkpoint, so a job whose checkpoint was lost or replaced fails instead of
+    taking new batches for old ones.
     """
-    note = f"last batch of {job}"
+    checkpoint, note, owner = f"{store.root}/_checkpoints/{job}", f"last batch of {job}", f"checkpoint of {job}"
 
     def handle(batch: DataFrame, number: int) -> None:
-        if number <= store.snapshot().notes.get(note, -1):
+        notes = store.snapshot().notes
+        query_id = json.loads(Location(store.spark, f"{checkpoint}/metadata").read_text())["id"]
+        if notes.get(owner, query_id) != query_id or number < notes.get(note, -1):
+            raise RuntimeError(f"{checkpoint} is not the checkpoint that filled this store; restore it or use a new store")
+        if number == notes.get(note):
             batch.write.format("noop").mode("append").save()
             return
         with store.publishing() as draft:
             apply(draft, batch)
-            draft.notes[note] = number
+            draft.notes |= {note: number, owner: query_id}
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    return writer.option("checkpointLocation", f"{store.root}/_checkpoints/{job}")
+    return writer.option("checkpointLocation", checkpoint)
 
 
 def catch_up(job: DataStreamWriter, spark: SparkSession) -> None:

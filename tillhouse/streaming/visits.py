@@ -9,10 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.parsing import parse_time
 from tillhouse.functions.retail import CUSTOMER
-from tillhouse.functions.times import interval, week_key_sql
+from tillhouse.functions.times import MILLISECOND, interval, millis_between, week_key_sql
 from tillhouse.operators.intervals import activity_spans, merge_spans
 from tillhouse.schemas import TIME
-from tillhouse.storage.merge import Match
+from tillhouse.storage.merge import Match, folders_for
 from tillhouse.storage.store import Draft, TableStore
 from tillhouse.storage.table import Field, Table
 from tillhouse.streaming.sink import publish_batches
@@ -23,6 +23,7 @@ VISITS = Table(
     key=(CUSTOMER, "visit_start"),
     slice_by=week_key_sql("visit_end"),
 )
+_LONGEST = "milliseconds of the longest visit"
 _IN_REACH = f"""
     stored.{CUSTOMER} = probe.{CUSTOMER} AND stored.visit_end >= probe.earliest AND stored.visit_start <= probe.latest
 """
@@ -44,5 +45,17 @@ def _merge(draft: Draft, batch: DataFrame, gap: timedelta) -> None:
     reach = spans.groupBy(CUSTOMER).agg(
         (F.min("start") - interval(gap)).alias("earliest"), (F.max("end") + interval(gap)).alias("latest")
     )
-    near = Match(draft, VISITS, draft.scratch.materialize(reach), F.expr(_IN_REACH))
-    near.replace_with(merge_spans(spans.union(near.rows), CUSTOMER, gap).toDF(*VISITS.columns))
+    weeks = _weeks_in_reach(draft, spans, gap)
+    near = Match(draft, VISITS, draft.scratch.lookup(reach).rows, F.expr(_IN_REACH), weeks)
+    visits = draft.scratch.materialize(merge_spans(spans.union(near.rows), CUSTOMER, gap).toDF(*VISITS.columns))
+    near.replace_with(visits)
+    longest = visits.agg(F.max(millis_between("visit_start", "visit_end"))).first()[0]
+    draft.notes[_LONGEST] = max(longest or 0, draft.notes.get(_LONGEST, 0))
+
+
+def _weeks_in_reach(draft: Draft, spans: DataFrame, gap: timedelta) -> list[str]:
+    """Visits are stored by their end, which for one that touches a span is at most the longest visit later."""
+    longest = draft.notes.get(_LONGEST, 0) * MILLISECOND
+    first, last = F.to_date(F.col("start") - interval(gap)), F.to_date(F.col("end") + interval(gap + longest))
+    ranges = spans.select(first.alias("first_day"), last.alias("last_day")).distinct()
+    return folders_for(draft, VISITS, ranges.selectExpr("explode(sequence(first_day, last_day)) AS visit_end"))
