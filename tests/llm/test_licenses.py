@@ -44,10 +44,10 @@ CASES = {
     "three clauses": (BSD.format(ENDORSEMENT), ["BSD-3-Clause"], "permissive", 0),
     "foreign clause": (BSD.format("3. Selling needs permission."), ["LicenseRef-AllRightsReserved"], "reserved", 6),
     "GPL header": (GPL, ["GPL-3.0-or-later"], "copyleft", 0),
-    "GPL line": ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft", 0),
+    "GPL line": ("It is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft", 0),
     "short LGPL": ("Licence: LGPLv2.1+", ["LGPL-2.1-or-later"], "weak-copyleft", 0),
     "Apache header": (APACHE, ["Apache-2.0"], "permissive", 0),
-    "abbreviation": ("It is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak-copyleft", 0),
+    "abbreviation": ("Subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak-copyleft", 0),
     "dual": ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"], "permissive", 0),
     "after junk": ("menu | home | ***\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted", 0),
     "spelled out": (

@@ -32,7 +32,8 @@ def test_segmentations_are_drawn_with_their_exact_probabilities():
     lattice = PieceLattice(surfaces, dict(enumerate(weights.values())), range(len(weights), len(surfaces)))
 
     def cuts(text):
-        return [(piece, *rest) for piece in weights if text.startswith(piece) for rest in cuts(text[len(piece) :])] or [()]
+        firsts = filter(text.startswith, weights)
+        return [(piece, *rest) for piece in firsts for rest in cuts(text[len(piece) :])] or [()]
 
     exact = {cut: exp(sum(weights[piece] for piece in cut)) for cut in cuts(b" abab ab")}
     draws = lattice.sample(pa.array([b"abab ab"] * 100_000), np.random.default_rng(1).integers(2**62, size=100_000))
@@ -52,7 +53,7 @@ def test_any_bytes_round_trip_alike_in_any_batch(lattice, texts):
 
 def test_this_decoder_and_the_stock_one_restore_every_text(spark, lattice):
     texts = [*ODD_TEXTS, prose(1, 250_000)]
-    docs = spark.createDataFrame([(None, text, text, 0) for text in texts], "doc_id long, text string, row string, seed int")
+    docs = spark.createDataFrame(zip(texts), "text string").selectExpr("bigint(NULL) doc_id", "*", "text row", "0 seed")
     rows = encode(docs, lattice).withColumn("decoded", decode(F.col("piece_ids"), lattice)).collect()
     stock = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
     assert [(row.row, row.decoded, row.lossless) for row in rows] == [(text, text, True) for text in texts]

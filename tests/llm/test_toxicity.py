@@ -26,7 +26,7 @@ def continuations(counts):
 
 
 def plain_probability(gram, counts, shared):
-    lower = plain_probability(gram[1:], continuations(counts), shared) if len(gram) > 1 else shared[gram] / shared.total()
+    lower = plain_probability(gram[1:], continuations(counts), shared) if gram[1:] else shared[gram] / shared.total()
     seen = [count for other, count in counts.items() if other[:-1] == gram[:-1]]
     return (max(counts[gram] - 0.75, 0) + 0.75 * len(seen) * lower) / sum(seen) if seen else lower
 

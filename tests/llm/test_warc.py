@@ -5,7 +5,7 @@ import hashlib
 from collections import Counter
 from datetime import datetime
 from io import BytesIO
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pytest
 from hypothesis import given
@@ -35,8 +35,8 @@ def test_untouched_records_survive_any_edit(gzip_level, start, removed, inserted
     found = list(salvage(BytesIO(damaged)))
 
     assert [0, *accumulate(item.length for item in found)] == [*(item.offset for item in found), len(damaged)]
-    ends = accumulate(map(len, records))
-    untouched = {text for text, own, end in zip(PAYLOADS, records, ends) if end <= start or end - len(own) >= start + removed}
+    spans = zip(PAYLOADS, pairwise(accumulate(map(len, records), initial=0)))
+    untouched = {payload for payload, (first, end) in spans if end <= start or first >= start + removed}
     assert untouched <= {item.payload for item in found if isinstance(item, Record)} <= set(PAYLOADS)
 
 
@@ -61,20 +61,22 @@ def test_a_gap_names_its_bytes_and_the_failed_check(damaged, reason):
 
 def test_archives_of_other_writers_are_read():
     digest = hashlib.sha256(b"abc").hexdigest()
-    header = "WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x>\r\nWARC-Date: 2020\r\nNote: folded\r\n\tline\r\n"
+    header = "WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x>\r\nWARC-Date: 2020\r\nNote: a\r\n\tb\r\n"
     plain = f"{header}WARC-Payload-Digest: SHA-256:{digest}\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n".encode()
-    found = salvage(BytesIO(gzip.compress(plain * 2)))
-    assert [(item.payload, item.payload_digest, item.fields["note"]) for item in found] == [(b"abc", digest, "folded line")] * 2
+    first, second = salvage(BytesIO(gzip.compress(plain * 2)))
+    assert first == second and (first.payload, first.payload_digest, first.fields["note"]) == (b"abc", digest, "a b")
 
 
 @pytest.mark.parametrize("gzip_level", [3, None])
 def test_pages_round_trip_with_revisits(spark, tmp_path, gzip_level):
     large, small = "é" * 500, "x" * 999
-    rows = [(1, "http://a/", large), (7, "http://b/ c\r\nWARC-Type: x", large), (None, None, large), (2, "http://c/", small)]
-    rows += [(3, "http://d/", small), (4, None, None), (5, "", ""), (5, "", ""), (6, "http://e/", "long " * 2_000_000)]
+    rows = [(1, "http://a/", large), (7, "http://b/ c\r\nWARC-Type: x", large), (None, None, large)]
+    rows += [(2, "http://c/", small), (3, "http://d/", small), (4, None, None), (5, "", ""), (5, "", "")]
+    rows += [(6, "http://e/", "long " * 2_000_000)]
     pages = spark.createDataFrame(rows, PAGES).selectExpr("*", "1 AS digest", "2 AS page")
     folder = str(tmp_path / "new archives 100%")
-    assert sum(file.records for file in write_archives(pages, folder, NOON, gzip_level=gzip_level).collect()) == len(rows)
+    files = write_archives(pages, folder, NOON, gzip_level=gzip_level).collect()
+    assert sum(file.records for file in files) == len(rows)
 
     records = read_archives(spark, folder).intact_records.collect()
     by_id = {row.record_id: row for row in records}

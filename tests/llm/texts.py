@@ -17,7 +17,8 @@ def prose(seed: int, length: int, lang: str = "en") -> str:
     random = Random(seed)
 
     def word() -> str:
-        return random.choice(_COMMON_WORDS[lang]) if random.random() < 0.35 else "".join(random.choices(_SYLLABLES, k=3))
+        is_common = random.random() < 0.35
+        return random.choice(_COMMON_WORDS[lang]) if is_common else "".join(random.choices(_SYLLABLES, k=3))
 
     sentences = ([word() for _ in range(min(12, length - start))] for start in range(0, length, 12))
     return " ".join(" ".join(sentence).capitalize() + "." for sentence in sentences)

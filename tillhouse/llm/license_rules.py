@@ -106,7 +106,9 @@ SENTENCES = {
 
 # Looser phrases, which count only in a sentence that is none of the above and grants no named licence.
 STATEMENTS = {
-    "PUBLIC_DOMAIN": r"(?:dedicated to|released into|placed in|(?:work|file|text|code|document) is in) the public domain",
+    "PUBLIC_DOMAIN": (
+        r"(?:dedicated to|released into|placed in|(?:work|file|text|code|document) is in) the public domain"
+    ),
     "ALL_RIGHTS": r"all rights reserved",
     "COPYRIGHT": r"copyright (?:c )?\d{4}",
 }
@@ -146,7 +148,8 @@ def _gnu_licenses() -> Iterator[NamedLicense]:
 
 
 def _creative_commons_licenses() -> Iterator[NamedLicense]:
-    kinds = dict.fromkeys(["BY-NC-ND", "BY-NC-SA", "BY-NC", "BY-ND"], RESTRICTED) | {"BY-SA": COPYLEFT, "BY": PERMISSIVE}
+    kinds = dict.fromkeys(["BY-NC-ND", "BY-NC-SA", "BY-NC", "BY-ND"], RESTRICTED)
+    kinds |= {"BY-SA": COPYLEFT, "BY": PERMISSIVE}
     for elements, kind in kinds.items():
         name = f"cc {elements.lower().replace('-', ' ')}"
         for version in ("2.0", "2.5", "3.0", "4.0"):

@@ -11,7 +11,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -88,11 +88,13 @@ def top_matches(
     dealt, blocks = _dealt(queries, id_col, vector_col, task_components)
     pages = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     asked = dealt.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    tile = F.col("shard") * blocks + F.col("part")
-    pages, asked = (
-        side.withColumn("tile", tile).repartitionById(shards * blocks, "tile").groupBy("tile") for side in (pages, asked)
-    )
-    matches = pages.cogroup(asked).applyInArrow(_tile_search(count + skip_own_id), from_arrow_schema(_MATCHES))
+
+    def by_tile(side: DataFrame) -> GroupedData:
+        tiled = side.withColumn("tile", F.col("shard") * blocks + F.col("part"))
+        return tiled.repartitionById(shards * blocks, "tile").groupBy("tile")
+
+    tiles = by_tile(pages).cogroup(by_tile(asked))
+    matches = tiles.applyInArrow(_tile_search(count + skip_own_id), from_arrow_schema(_MATCHES))
     if skip_own_id:
         matches = matches.where("id != query_id")
     best = top_per_key(matches, ["query_id"], [F.desc("score"), "id"], count)
