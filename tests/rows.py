@@ -75,7 +75,7 @@ def write_feed(path: Path, feed: Feed, rows: list[dict]) -> Path:
 
 
 def write_dataset(
-    folder: Path, raw: dict | None = None, stage: dict | None = None, files: dict | None = None, draws: Iterable[dict] = ()
+    folder: Path, raw: dict | None = None, stage: dict | None = None, files: dict | None = None, draws: Iterable = ()
 ) -> str:
     """Write all seven tables, from rows or files per feed and the trials' `draws`; what is not given is empty."""
     numbered = [{"assignment_id": number, **draw} for number, draw in enumerate(draws)]

@@ -58,7 +58,8 @@ def test_reports_show_the_published_rows_by_the_warehouses_own_rules_and_period(
         assert "/silver/" in physical_plan(rows, "formatted") and "/bronze/" not in physical_plan(rows, "formatted")
 
     damage = F.expr("if(session_id = 'winter', 1, net_revenue)")
-    warehouse.silver.replace(SESSIONS_WITH_DISCOUNTS, published.read(SESSIONS_WITH_DISCOUNTS).withColumn("net_revenue", damage))
+    damaged = published.read(SESSIONS_WITH_DISCOUNTS).withColumn("net_revenue", damage)
+    warehouse.silver.replace(SESSIONS_WITH_DISCOUNTS, damaged)
     assert silver_check_suite(spark, warehouse.root).first().net_revenue_mismatches == 1
     assert main(["report", "drift", "--warehouse", warehouse.root], spark) == 0
     assert "winter" in (printed := capsys.readouterr().out) and "s1" not in printed

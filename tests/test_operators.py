@@ -19,7 +19,7 @@ from tillhouse.operators.constraints import ConstraintViolation, verified
 from tillhouse.operators.intervals import activity_spans, merge_spans
 from tillhouse.operators.latest import latest_per_key, latest_per_key_as_of
 from tillhouse.operators.quantiles import exact_percentiles
-from tillhouse.operators.rolling import rolling_counts
+from tillhouse.operators.rolling import rolling_counts, sum_before
 from tillhouse.storage.table import Field, Table
 
 KEYS = ["hot"] * 4 + list("abcdefgh")
@@ -125,3 +125,10 @@ def test_every_broken_constraint_is_named_and_counted(spark):
         assert bag(checked[table]) == Counter(rows)
     expected = {"id_null": 2, "id_repeated": 2, "name_too_long": 1}
     assert raised.value.violations == {("people", rule): count for rule, count in expected.items()}
+
+
+def test_sums_before_carry_over_from_cell_to_cell(spark):
+    rows = spark.range(-20, 80, 3).selectExpr("id", "abs(id) % 2 AS key")
+    found = sum_before(rows, "key", "id", rows.id * rows.id, "total", cell=10).collect()
+    expected = [sum(other.id**2 for other in found if other.key == row.key and other.id < row.id) for row in found]
+    assert [row.total for row in found] == expected and len(found) == rows.count()

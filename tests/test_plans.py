@@ -56,7 +56,8 @@ def rows_shuffled_and_written(spark, job) -> tuple[int, int]:
     context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
-    ids = {stage for found in jobs for stage in found.stageIds}
+    # Stages that were skipped are the first that Spark forgets.
+    ids = filter(context.statusTracker().getStageInfo, {stage for found in jobs for stage in found.stageIds})
     stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in ids]
     return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
 

@@ -52,7 +52,8 @@ def test_no_result_depends_on_the_order_of_arrival(spark, streams, tmp_path, awk
 
 
 def pass_distinct_by_state(store, effects):
-    return publish_batches(effects.distinct(), store, "distinct", lambda draft, rows: draft.append(messages.MESSAGES, rows))
+    new = effects.distinct()
+    return publish_batches(new, store, "distinct", lambda draft, rows: draft.append(messages.MESSAGES, rows))
 
 
 @pytest.mark.parametrize(
@@ -105,7 +106,8 @@ def test_files_land_once_and_batches_leave_no_scratch_behind(spark, store, tmp_p
 
 
 def test_old_same_named_and_hidden_files_are_all_accounted_for(spark, store, tmp_path):
-    job = ingest.ingest_files(store, EFFECTS, str(write_feed(tmp_path / "in" / "first.csv", EFFECTS, [effect()]).parent))
+    write_feed(tmp_path / "in" / "first.csv", EFFECTS, [effect()])
+    job = ingest.ingest_files(store, EFFECTS, str(tmp_path / "in"))
     catch_up(job, spark)
     for name in ("d1/effects.csv", "d2/effects.csv", "_x.csv"):
         write_feed(tmp_path / "in" / name, EFFECTS, [effect()])

@@ -4,7 +4,6 @@ from dataclasses import asdict
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together

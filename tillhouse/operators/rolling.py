@@ -39,12 +39,12 @@ def rolling_counts(rows: DataFrame, key: str, time: str, lookback: timedelta) ->
     )
 
 
-def sum_before(rows: DataFrame, key: str, position: str, value: Column, name: str, cell_length: int = 2**16) -> DataFrame:
+def sum_before(rows: DataFrame, key: str, position: str, value: Column, name: str, cell: int = 2**16) -> DataFrame:
     """Add `name`: the sum of `value` over the rows of the same `key` at a lower whole-number `position`.
 
     Positions, which must not repeat, are cut into cells, so no window sees all rows of a hot key.
     """
-    rows = rows.withColumns({"_cell": F.floor(F.col(position) / cell_length), "_value": value})
+    rows = rows.withColumns({"_cell": F.floor(F.col(position) / cell), "_value": value})
     cells = rows.groupBy(key, "_cell").agg(F.sum("_value").alias("_value"))
     carried = F.sum("_value").over(Window.partitionBy(key).orderBy("_cell")) - F.col("_value")
     in_cell = F.sum("_value").over(Window.partitionBy(key, "_cell").orderBy(position)) - F.col("_value")

@@ -12,7 +12,7 @@ from tillhouse.functions.times import load_time
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.operators.stack import row_count, stack
 from tillhouse.plans.delivery import Delivery
-from tillhouse.plans.screening import fault_log, file_log, hidden_files, screen_files
+from tillhouse.plans.screening import fault_log, file_log, land_files
 from tillhouse.plans.steps import StepLog
 from tillhouse.schemas import FEEDS, Feed
 from tillhouse.sources.csv_files import read_lines, read_new_lines
@@ -42,10 +42,9 @@ def load_bronze(
 
     def load(draft: Draft, feed: Feed) -> None:
         with log.step(f"bronze.{feed.raw.name}") as step:
-            tables = screen_files(read_lines(store.spark, paths[feed]), feed, load_ts, draft.scratch)
-            writes = (partial(draft.replace, table, rows) for table, rows in tables.items())
-            step.row_count = dict(zip(tables, run_together(store.spark, *writes)))[feed.raw]
-            log_hidden_files(draft, feed, paths[feed], load_ts)
+            for table in (feed.raw, file_log(feed), fault_log(feed)):
+                draft.drop(table)
+            step.row_count = land_files(draft, read_lines(store.spark, paths[feed]), feed, paths[feed], load_ts)
             if strict:
                 _refuse_load_if_faulty(draft.read(file_log(feed)), feed)
 
@@ -70,8 +69,7 @@ def add_new_files(store: TableStore, paths: Mapping[Feed, str], load_ts: datetim
 
     def add(draft: Draft, feed: Feed) -> None:
         lines = read_new_lines(store.spark, paths[feed], draft.read(file_log(feed)).where("NOT refused"))
-        draft.append_all(screen_files(lines, feed, load_ts, draft.scratch))
-        log_hidden_files(draft, feed, paths[feed], load_ts)
+        land_files(draft, lines, feed, paths[feed], load_ts)
 
     with store.publishing() as draft:
         run_together(store.spark, *(partial(add, draft, feed) for feed in paths))
@@ -79,12 +77,6 @@ def add_new_files(store: TableStore, paths: Mapping[Feed, str], load_ts: datetim
     return draft
 
 
-def log_hidden_files(draft: Draft, feed: Feed, path: str, load_ts: datetime) -> None:
-    """Name as refused, once, each file in `path` that Spark passes over because of its name."""
-    if (hidden := hidden_files(draft.spark, path, load_ts)) is not None:
-        draft.append(file_log(feed), hidden.join(draft.read(file_log(feed)), "file_path", "left_anti"))
-
-
 def refused_files(bronze: Snapshot) -> DataFrame:
     """The `file_log` rows of the files of both feeds that were refused and have not landed since."""
     log = stack({feed.name: bronze.read(file_log(feed)) for feed in FEEDS}, "feed")

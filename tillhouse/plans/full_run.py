@@ -51,7 +51,7 @@ def run_warehouse(
         load_silver(target.silver, bronze.read(SESSIONS.raw), bronze.read(EFFECTS.raw), rules, log)
         with log.step("gold.fact_orders") as step:
             gold.build_gold(target, period)
-            step.row_count = target.table("gold.fact_orders").count()
+            step.row_count = PublishedLayers(target.spark, target.root).fact().count()
         with log.step("checks"):
             run_checks(target)
     return target.audit.replace(RUN_STEPS, log.to_frame(target.spark))

@@ -36,8 +36,7 @@ def build_gold(warehouse: Warehouse, period: Period | None = None) -> None:
             draft.notes["period"] = [period.start.isoformat(), period.end.isoformat()]
     source = _in_period_sql(warehouse.name(SOURCE), period, is_indexed=True)
     queries = (_dim_date_sql(period), _dim_store_sql(source), _fact_orders_sql(source))
-    for view, query in zip(VIEWS, queries):
-        warehouse.define_view(view, query)
+    warehouse.define_views(dict(zip(VIEWS, queries)))
 
 
 def dim_date(spark: SparkSession, period: Period = DEFAULT_PERIOD) -> DataFrame:

@@ -1,17 +1,19 @@
 """Judge CSV files: which may land in bronze, and exactly why the others may not."""
 
 from datetime import datetime
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import run_together
 from tillhouse.functions.times import time_literal
 from tillhouse.operators.rolling import sum_before
 from tillhouse.schemas import LOAD_FIELD, Feed
 from tillhouse.sources.csv_files import Records, assemble_records, hidden_paths
 from tillhouse.sources.csv_records import faulty_records, is_sound, max_lines, with_fields
-from tillhouse.storage.scratch import Scratch
+from tillhouse.storage.store import Draft
 from tillhouse.storage.table import Field, Table
 
 
@@ -29,29 +31,51 @@ def fault_log(feed: Feed) -> Table:
     return Table(f"{feed.stem}_faulty_records", fields)
 
 
-def screen_files(lines: DataFrame, feed: Feed, load_ts: datetime, scratch: Scratch) -> dict[Table, DataFrame]:
-    """What the files in `lines` add to the feed's bronze table, its `file_log` and its `fault_log`."""
-    records = assemble_records(lines, is_sound(feed), max_lines(feed), scratch)
-    files = scratch.lookup(_verdicts(records, feed)).rows
-    refused = files.where("refused").select("file_path")
-
-    accepted = records.plain.unionByName(records.assembled.drop("last_line")).join(refused, "file_path", "left_anti")
-    suspects = records.assembled.join(refused, "file_path", "left_semi")
-    suspects = sum_before(suspects, "file_path", "line_no", F.expr("last_line - line_no"), "continued_lines")
-    found = {
-        feed.raw: with_fields(accepted, feed).withColumnRenamed("file_name", "_file_name"),
-        file_log(feed): files,
-        fault_log(feed): faulty_records(suspects, feed).withColumn("record_no", F.expr("line_no - continued_lines")),
-    }
-    return {table: rows.withColumn("_load_ts", time_literal(load_ts)) for table, rows in found.items()}
-
-
-def hidden_files(spark: SparkSession, path: str, load_ts: datetime) -> DataFrame | None:
-    """`file_log` rows for whatever in `path` Spark will not read until it is renamed; None if there is nothing."""
-    if not (paths := hidden_paths(spark, path)):
-        return None
-    named = spark.createDataFrame(pa.table({"file_path": paths})).withColumn("_load_ts", time_literal(load_ts))
-    return named.selectExpr("*", "substring_index(file_path, '/', -1) file_name", "true refused", "'hidden_name' reason")
+def land_files(draft: Draft, lines: DataFrame, feed: Feed, path: str, load_ts: datetime) -> int:
+    """Append the sound files among the `lines` read from `path` to bronze, and return how many rows they have.
+
+    All files go to the `file_log`, as do those that Spark passed over, and all faults to the `fault_log`.
+    """
+    records, hidden = run_together(
+        draft.spark,
+        partial(assemble_records, lines, is_sound(feed), max_lines(feed), draft.scratch),
+        partial(hidden_paths, draft.spark, path),
+    )
+
+    def append(table: Table, rows: DataFrame) -> int:
+        return draft.rewrite(table, [], rows.withColumn("_load_ts", time_literal(load_ts)))
+
+    def land(files: DataFrame) -> int:
+        accepted = records.plain.unionByName(records.assembled.drop("last_line"))
+        accepted = accepted.join(files.where("refused"), "file_path", "left_anti")
+        return append(feed.raw, with_fields(accepted, feed).withColumnRenamed("file_name", "_file_name"))
+
+    def judge_and_land() -> int:
+        files = draft.scratch.lookup(_verdicts(records, feed)).rows
+        return run_together(draft.spark, partial(land, files), partial(append, file_log(feed), files))[0]
+
+    row_count, _ = run_together(draft.spark, judge_and_land, lambda: append(fault_log(feed), _faults(records, feed)))
+    log_hidden_files(draft, feed, hidden, load_ts)
+    return row_count
+
+
+def log_hidden_files(draft: Draft, feed: Feed, paths: list[str], load_ts: datetime) -> None:
+    """Name as refused, once each, the `paths` that Spark will not read until they are renamed."""
+    if paths:
+        hidden = draft.spark.createDataFrame(pa.table({"file_path": paths})).select(
+            "file_path",
+            F.substring_index("file_path", "/", -1).alias("file_name"),
+            F.lit(True).alias("refused"),
+            F.lit("hidden_name").alias("reason"),
+            time_literal(load_ts).alias("_load_ts"),
+        )
+        draft.append(file_log(feed), hidden.join(draft.read(file_log(feed)), "file_path", "left_anti"))
+
+
+def _faults(records: Records, feed: Feed) -> DataFrame:
+    """A record's number is that of its line, less the lines before it that continue a record."""
+    placed = sum_before(records.assembled, "file_path", "line_no", F.expr("last_line - line_no"), "continued_lines")
+    return faulty_records(placed, feed).withColumn("record_no", F.expr("line_no - continued_lines"))
 
 
 def _verdicts(records: Records, feed: Feed) -> DataFrame:

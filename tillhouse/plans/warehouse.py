@@ -1,6 +1,7 @@
 """A warehouse: the stores of its layers under one folder, and their names in Spark's catalog."""
 
 import re
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
 from itertools import groupby
@@ -9,6 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.concurrency import run_together
 from tillhouse.plans.screening import fault_log, file_log
 from tillhouse.schemas import BRONZE_TABLES, FEEDS, SILVER_TABLES
 from tillhouse.storage import space
@@ -18,7 +20,8 @@ from tillhouse.storage.store import Snapshot, TableStore, is_adopted, slice_of
 from tillhouse.storage.table import DAY_INDEX, SLICE, Field, Table
 
 LAYERS = ("bronze", "silver", "gold")
-_DECLARED = {"bronze": (*BRONZE_TABLES, *map(file_log, FEEDS), *map(fault_log, FEEDS)), "silver": SILVER_TABLES}
+_DECLARED = {"bronze": BRONZE_TABLES, "silver": SILVER_TABLES}
+_LOGS = {"bronze": (*map(file_log, FEEDS), *map(fault_log, FEEDS)), "silver": ()}
 _SWITCH = "all_published"
 
 
@@ -27,7 +30,7 @@ class Warehouse:
 
     Every declared table can be queried as `<prefix><layer>.<table>`, and is empty until its first
     load. `<table>_by_day` shows an indexed table with its slice and index columns. All names of a
-    layer read through one view, so a publication switches them in a single catalog statement.
+    layer but those of its logs read through one view, so a publication switches them in one statement.
     A `prefix` lets warehouses share one catalog.
     """
 
@@ -47,8 +50,7 @@ class Warehouse:
                 f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION {{folder}}",
                 folder=f"{self.root}/catalog/{layer}",
             )
-        for layer in _DECLARED:
-            self._declare(layer)
+        run_together(spark, *(partial(self._declare, layer) for layer in _DECLARED))
         self._expose_published()
 
     @classmethod
@@ -74,6 +76,9 @@ class Warehouse:
         verb = "ALTER" if self.has(view) else "CREATE"
         self.spark.sql(f"{verb} VIEW {self.name(view)} AS {query}")
 
+    def define_views(self, queries: Mapping[str, str]) -> None:
+        run_together(self.spark, *(partial(self.define_view, view, query) for view, query in queries.items()))
+
     def unused_folders(self) -> list[space.Unused]:
         """The folders of replaced and abandoned loads."""
         return [folder for store in (self.bronze, self.silver, self.audit) for folder in space.unused_folders(store)]
@@ -85,33 +90,39 @@ class Warehouse:
 
     def _declare(self, layer: str) -> None:
         """Create the missing names of a layer. They never change; only the view that they read does."""
-        if not self.has(f"{layer}.{_SWITCH}"):
-            self._expose(layer, Snapshot(self.spark, self.root, version=0))
+        switch = f"{layer}.{_SWITCH}"
+        if not self.has(switch):
+            self.define_view(switch, _switch_sql(layer, Snapshot(self.spark, self.root, version=0)))
         for table in _DECLARED[layer]:
             shapes = {table.name: table} | ({f"{table.name}_by_day": _with_index(table)} if table.indexed_by else {})
             for view, shape in shapes.items():
                 if not self.has(f"{layer}.{view}"):
                     columns = ", ".join(f"{table.name}__{name} AS {name}" for name in shape.columns)
-                    rows = f"{self.name(layer)}.{_SWITCH} WHERE table_name = '{table.name}'"
-                    self.spark.sql(f"CREATE VIEW {self.name(layer)}.{view} AS SELECT {columns} FROM {rows}")
+                    query = f"SELECT {columns} FROM {self.name(switch)} WHERE table_name = '{table.name}'"
+                    self.define_view(f"{layer}.{view}", query)
 
     def _expose_published(self) -> None:
         for layer, snapshot in {"bronze": self.bronze.snapshot(), "silver": self.silver.snapshot()}.items():
             self._expose(layer, snapshot)
 
     def _expose(self, layer: str, snapshot: Snapshot) -> None:
-        """Stack a layer's tables, each in columns of its own. A query of one name scans only that table."""
-        tables = [_with_index(table) for table in _DECLARED[layer]]
-
-        def branch(shown: Table) -> str:
-            columns = (
-                f"{field.name if table is shown else f'CAST(NULL AS {field.data_type})'} AS {table.name}__{field.name}"
-                for table in tables
-                for field in table.fields
-            )
-            return f"SELECT '{shown.name}' AS table_name, {', '.join(columns)} FROM ({_published_sql(snapshot, shown)})"
+        logs = {f"{layer}.{log.name}": _published_sql(snapshot, log) for log in _LOGS[layer]}
+        self.define_views({f"{layer}.{_SWITCH}": _switch_sql(layer, snapshot), **logs})
+
+
+def _switch_sql(layer: str, snapshot: Snapshot) -> str:
+    """A layer's tables under one another, each in columns of its own. A query of one scans only that table."""
+    tables = [_with_index(table) for table in _DECLARED[layer]]
+
+    def branch(shown: Table) -> str:
+        columns = (
+            f"{field.name if table is shown else f'CAST(NULL AS {field.data_type})'} AS {table.name}__{field.name}"
+            for table in tables
+            for field in table.fields
+        )
+        return f"SELECT '{shown.name}' AS table_name, {', '.join(columns)} FROM ({_published_sql(snapshot, shown)})"
 
-        self.define_view(f"{layer}.{_SWITCH}", " UNION ALL ".join(map(branch, tables)))
+    return " UNION ALL ".join(map(branch, tables))
 
 
 def _with_index(table: Table) -> Table:
@@ -130,4 +141,5 @@ def _published_sql(snapshot: Snapshot, table: Table) -> str:
             sources.append(f"parquet.`{snapshot.path_of(write)}` WHERE {SLICE} IN ({slices})")
     elif own:
         sources.append(f"parquet.`{snapshot.path_of(own[0] if len(own) == 1 else '{' + ','.join(own) + '}')}`")
-    return " UNION ALL ".join(f"SELECT {', '.join(table.columns)} FROM {source}" for source in sources) or table.empty_sql
+    scans = (f"SELECT {', '.join(table.columns)} FROM {source}" for source in sources)
+    return " UNION ALL ".join(scans) or table.empty_sql

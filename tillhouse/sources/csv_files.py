@@ -10,11 +10,13 @@ known by its full path, so files of the same name in different folders are diffe
 """
 
 import re
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import run_together
 from tillhouse.storage.files import Location
 from tillhouse.storage.scratch import Scratch
 
@@ -24,6 +26,7 @@ KEEP_OLD_FILES = {"maxFileAge": "100000d"}
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _LINE_COLUMNS = ("_metadata.file_path AS path", "_metadata.file_block_start AS block_start", "value AS record_text")
 _BLOCK = ["path", "block_start"]
+_RECORD_COLUMNS = ["file_path", "file_name", "line_no", "record_text"]
 # The names that Spark never reads, and those among them that mark a finished or running write.
 _HIDDEN_NAME = re.compile(r"\..*|_[^=]*", re.DOTALL)
 _MARKER_NAME = re.compile(r"_SUCCESS|_temporary|_(started|committed)_\d+|\..*\.crc")
@@ -93,14 +96,13 @@ def assemble_records(lines: DataFrame, is_sound: Column, max_lines: int, scratch
         """NOT is_sound AND (octet_length(record_text) - octet_length(replace(record_text, '"'))) % 2 = 1 AS is_odd""",
     )
     staged = scratch.materialize(staged)
-    blocks = scratch.lookup(_placed_blocks(staged)).rows
-    lines = staged.join(blocks, _BLOCK).withColumn("line_no", F.expr("id + line_shift"))
-    plain = lines.where("sound_text IS NOT NULL AND line_no > 1")
-    plain = plain.selectExpr("file_path", "file_name", "line_no", "sound_text AS record_text")
-    pieces = _pieces(lines.where("loose_text IS NOT NULL"), max_lines)
-
-    found = Observation()
-    assembled = scratch.materialize(_concatenated(pieces).observe(found, F.expr("count_if(size(missing) > 0) AS holed")))
+    placed, found = _placed_blocks(staged), Observation()
+    pieces = _pieces(_numbered(staged, "loose_text", placed), max_lines)
+    assembled = _concatenated(pieces).observe(found, F.expr("count_if(size(missing) > 0) AS holed"))
+    (blocks, _), assembled = run_together(
+        scratch.spark, partial(scratch.lookup, placed), partial(scratch.materialize, assembled)
+    )
+    plain = _numbered(staged, "sound_text", blocks).where("line_no > 1").select(_RECORD_COLUMNS)
     if found.get["holed"]:
         # Some lines inside quotes looked like whole records. Move them to where they belong.
         inner = assembled.selectExpr("file_path", "line_no AS first_line", "explode(missing) AS line_no")
@@ -130,6 +132,12 @@ def _placed_blocks(staged: DataFrame) -> DataFrame:
     return placed.selectExpr("*", f"max(last_odd_id + line_shift) {before} AS last_odd_before")
 
 
+def _numbered(staged: DataFrame, text: str, blocks: DataFrame) -> DataFrame:
+    """The staged lines that have a `text`, with it as `record_text` and with their `line_no`."""
+    lines = staged.where(F.isnotnull(text)).join(blocks, _BLOCK)
+    return lines.selectExpr("*", "id + line_shift AS line_no", f"{text} AS record_text")
+
+
 def _pieces(loose: DataFrame, max_lines: int) -> DataFrame:
     """The loose data lines, each with the `first_line` of its record."""
     before = "OVER (PARTITION BY path, block_start ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -139,8 +147,7 @@ def _pieces(loose: DataFrame, max_lines: int) -> DataFrame:
         f"coalesce(max(if(is_odd, line_no, NULL)) {before}, last_odd_before) AS opened_at",
     )
     first_line = f"if(is_quoted AND line_no - opened_at < {max_lines}, opened_at, line_no) AS first_line"
-    columns = ("file_path", "file_name", "line_no", "loose_text AS record_text", first_line)
-    return marked.where("line_no > 1").selectExpr(*columns)
+    return marked.where("line_no > 1").selectExpr(*_RECORD_COLUMNS, first_line)
 
 
 def _concatenated(pieces: DataFrame) -> DataFrame:

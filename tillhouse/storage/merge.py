@@ -1,6 +1,6 @@
 """Row-level changes to a stored table that rewrite only the folders concerned."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -41,7 +41,7 @@ class Match:
     """
 
     def __init__(
-        self, draft: Draft, table: Table, probe: DataFrame, on: Column | None = None, within: Collection[str] | None = None
+        self, draft: Draft, table: Table, probe: DataFrame, on: Column | None = None, within: list[str] | None = None
     ):
         self._draft = draft
         self._table = table

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.times import load_time
-from tillhouse.plans.bronze import log_hidden_files
-from tillhouse.plans.screening import screen_files
+from tillhouse.plans.screening import land_files, log_hidden_files
 from tillhouse.schemas import Feed
 from tillhouse.sources.csv_files import hidden_paths, watch_lines
 from tillhouse.storage.store import Draft, TableStore
@@ -20,10 +19,9 @@ def ingest_files(store: TableStore, feed: Feed, folder: str) -> DataStreamWriter
     """
 
     def land(draft: Draft, lines: DataFrame) -> None:
-        draft.append_all(screen_files(lines, feed, load_time(), draft.scratch))
-        log_hidden_files(draft, feed, folder, load_time())
+        land_files(draft, lines, feed, folder, load_time())
 
-    if hidden_paths(store.spark, folder):
+    if hidden := hidden_paths(store.spark, folder):
         with store.publishing() as draft:
-            log_hidden_files(draft, feed, folder, load_time())
+            log_hidden_files(draft, feed, hidden, load_time())
     return publish_batches(watch_lines(store.spark, folder), store, f"ingest_{feed.name}", land)

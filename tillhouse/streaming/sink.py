@@ -27,7 +27,7 @@ def publish_batches(
         notes = store.snapshot().notes
         query_id = json.loads(Location(store.spark, f"{checkpoint}/metadata").read_text())["id"]
         if notes.get(owner, query_id) != query_id or number < notes.get(note, -1):
-            raise RuntimeError(f"{checkpoint} is not the checkpoint that filled this store; restore it or use a new store")
+            raise RuntimeError(f"{checkpoint} is not the checkpoint that filled this store; restore that one")
         if number == notes.get(note):
             batch.write.format("noop").mode("append").save()
             return
