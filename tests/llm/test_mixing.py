@@ -75,6 +75,13 @@ def test_the_mix_depends_on_the_seed_alone(docs):
     assert bag(Mix(docs, WEIGHTS, Recipe(seed=1)).documents(), "doc_id") != bag(mixed, "doc_id")
 
 
+@pytest.mark.parametrize("size", [2, 103])
+def test_the_last_block_of_a_used_up_source_stops_with_its_last_epoch(spark, size):
+    rows = [(1, "code", "word " * size), (2, "web", "word " * 1000)]
+    mix = Mix(spark.createDataFrame(rows, "doc_id long, source string, text string"), WEIGHTS, RECIPE)
+    assert bag(mix.summary().where("source = 'code'"), "taken", "copies") == {(3 * size, 3): 1}
+
+
 def test_a_column_with_too_many_sources_is_refused(docs, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
     with pytest.raises(ValueError, match="more than 3 sources"):

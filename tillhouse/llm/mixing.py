@@ -91,7 +91,7 @@ class Mix:
         self._entries = sized.withColumnRenamed("source", "name").join(sources, F.expr("name <=> source"))
         quotas = _shard_quotas(spark, targets, supply, sum(blocks), recipe.shard_blocks).join(sources, "source_no")
         self.quotas = quotas.select("shard", "source", "quota")
-        spans = _block_spans(_laid_out(self._entries, recipe.seed), self.block_words)
+        spans = _block_spans(_laid_out(self._entries, recipe.seed), self.block_words, recipe.max_epochs)
         self.spans = spans.join(_drawn_blocks(quotas), ["source_no", "block"]).drop("source_no")
 
     def summary(self) -> DataFrame:
@@ -170,9 +170,9 @@ def _laid_out(entries: DataFrame, seed: int) -> DataFrame:
     return entries.join(buckets, ["source_no", "bucket"]).withColumn("start", F.col("bucket_start") + in_bucket)
 
 
-def _block_spans(laid_out: DataFrame, block_words: int) -> DataFrame:
+def _block_spans(laid_out: DataFrame, block_words: int, max_epochs: int) -> DataFrame:
     """The parts of each document that lie in the blocks which its source won."""
-    epochs = F.expr(f"explode(sequence(0, blocks * {block_words} div source_size))")
+    epochs = F.expr(f"explode(sequence(0, least(blocks * {block_words} div source_size, {max_epochs - 1})))")
     placed = laid_out.withColumn("epoch", epochs).withColumn("start", F.expr("start + epoch * source_size"))
     touched = F.expr(f"explode(sequence(start div {block_words}, (start + size - 1) div {block_words}))")
     spans = placed.withColumn("block", touched).where("block < blocks")
