@@ -32,8 +32,9 @@ ODD = {
 
 @pytest.fixture(scope="module")
 def corpus(spark):
-    rows = [(f"{lang} {seed}", prose(seed, 150, lang), lang) for lang in ("en", "de") for seed in range(100, 160)]
-    rows += [("flood", "buy cheap pills now " * 30, "en")] * 50 + [(name, *case[:2]) for name, case in ODD.items()]
+    rows = [(f"{lang} {seed}", prose(seed, seed, lang), lang) for lang in ("en", "de") for seed in range(100, 400, 5)]
+    rows += [("flood", f"{'buy CHEAP pills $$$ ' * 30}{number % 50}", "en") for number in range(200)]
+    rows += [(name, *case[:2]) for name, case in ODD.items()]
     docs = spark.createDataFrame(rows, "row string, text string, lang string").selectExpr("*", "1 kept", "2 label")
     references = language_references(docs)
     return {row.lang: row for row in references.collect()}, judge_quality(docs, references).collect()
@@ -71,7 +72,7 @@ def test_junk_goes_and_prose_stays_despite_a_flood_of_copies(corpus):
     assert {row.row: row.kept for row in rows if row.row in ODD} == {name: case[2] for name, case in ODD.items()}
     assert Counter((row.row == "flood", row.kept, row.label) for row in rows if row.row not in ODD) == {
         (False, True, 2): 120,
-        (True, False, 2): 50,
+        (True, False, 2): 200,
     }
 
 

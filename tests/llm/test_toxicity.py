@@ -59,9 +59,14 @@ def rude(seed, length, endings=("", "s", "ish", "ing")):
 
 
 def test_copies_and_odd_labels_do_not_mislead_the_model(spark):
-    flooded = f"{rude(0, 90)} gardening"
-    rows = [(seed, rude(seed, 90), 1) for seed in range(40)] + [(seed, prose(seed, 90), 0) for seed in range(40, 700)]
-    rows += [(number, flooded, 1) for number in range(700, 900)]
+    def near_copy(seed):
+        words = f"{rude(0, 90)} gardening".split()
+        words[seed % 90] = prose(seed, 1)
+        return " ".join(words)
+
+    rows = [(seed, rude(seed, 60 + 3 * seed), 1) for seed in range(40)]
+    rows += [(seed, prose(seed, 60 + seed % 120), 0) for seed in range(40, 700)]
+    rows += [(seed, near_copy(seed), 1) for seed in range(2000, 3000)]
     rows += [(900, None, 1), (901, "", 0), (902, rude(902, 90), None), (None, prose(1, 9), 1), (1, rude(1, 90), 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").selectExpr("*", "1 AS label", "2 AS id")
     model = train_toxicity(docs, docs)

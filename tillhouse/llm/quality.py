@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import fields_of, let, or_empty, total, words
+from tillhouse.llm.floods import with_flood_weights
 from tillhouse.llm.rows import pack, unpack
 from tillhouse.operators.latest import top_per_key
 from tillhouse.storage.scratch import broadcast_if_small, materialize
@@ -29,7 +30,7 @@ CHARACTER_CLASSES = {
     "others": r"(?s:.)",
 }
 
-# What one document weighs in the word counts. Whole numbers add up alike in any order.
+# What one document weighs in the references. Whole numbers add up alike in any order.
 _DOCUMENT_WEIGHT = 2**24
 
 
@@ -58,12 +59,13 @@ def language_references(
 
     `class_shares` are the median shares of the character classes. `word_shares` are the mean shares
     of its `common_words` and, last, of all others. Long junk cannot sway either, as every document
-    weighs the same, and nor can a flood of copies.
+    weighs the same, and nor can a flood of copies or near copies, which weigh less.
     """
     if common_words > 255:
         raise ValueError("at most 255 common words can be compared")
     texts = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    texts = texts.where("lang IS NOT NULL AND text != ''")
+    texts = with_flood_weights(texts.where("lang IS NOT NULL AND text != ''"), "lang")
+    texts = texts.withColumn("weight", F.ceil(F.col("weight") * _DOCUMENT_WEIGHT))
     classes = _median_class_shares(texts).where(F.col("documents") >= min_documents)
     return materialize(classes.join(_mean_word_shares(texts, common_words), "lang"))
 
@@ -238,17 +240,15 @@ def _shares(counts: Column) -> Column:
 
 def _median_class_shares(texts: DataFrame) -> DataFrame:
     """Shares are rounded to thousandths, so an exact median needs at most 1,001 counters per task."""
-    shares = texts.select("lang", fields_of(F.struct(_shares(_class_counts(F.col("text"))).alias("shares"))))
-    medians = (F.median(F.ceil(F.col("shares")[place] * 1000)) for place in range(len(CHARACTER_CLASSES)))
+    shares = texts.select("lang", "weight", fields_of(F.struct(_shares(_class_counts(F.col("text"))).alias("shares"))))
+    medians = (F.expr(f"percentile(ceil(shares[{i}] * 1000), 0.5, weight)") for i in range(len(CHARACTER_CLASSES)))
     medians = shares.groupBy("lang").agg(F.count("*").alias("documents"), F.array(*medians).alias("medians"))
     return medians.select("lang", "documents", _shares(F.col("medians")).alias("class_shares"))
 
 
 def _mean_word_shares(texts: DataFrame, common_words: int) -> DataFrame:
-    copies = _copies(texts)
-
     def weighed(found: Column) -> Column:
-        weight = F.floor(_DOCUMENT_WEIGHT / (F.greatest(F.size(found), F.lit(1)) * copies))
+        weight = F.floor(F.col("weight") / F.greatest(F.size(found), F.lit(1)))
         # The empty word stands for all words of a text, so the totals come from the same count and rank first.
         return F.struct(F.array_append(found, "").alias("words"), F.size(found).alias("size"), weight.alias("weight"))
 
@@ -261,13 +261,3 @@ def _mean_word_shares(texts: DataFrame, common_words: int) -> DataFrame:
     common = F.slice("top", 2, common_words)
     histogram = F.array_append(common["weight"], F.col("top")[0]["weight"] - total(common["weight"]))
     return listed.select("lang", common["word"].alias("common_words"), _shares(histogram).alias("word_shares"))
-
-
-def _copies(texts: DataFrame, floods: int = 100) -> Column:
-    """How many rows share a text's weight: all its copies for the `floods` most copied texts, else one."""
-    copies = texts.groupBy(F.xxhash64("text").alias("digest")).count().where("count > 1")
-    largest = copies.orderBy(F.desc("count"), "digest").limit(floods).collect()
-    if not largest:
-        return F.lit(1)
-    by_digest = F.expr(f"map({', '.join(f'{digest}L, {count}L' for digest, count in largest)})")
-    return F.coalesce(F.try_element_at(by_digest, F.xxhash64("text")), F.lit(1))

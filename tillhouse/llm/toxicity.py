@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import runs
 from tillhouse.llm.columns import fields_of, terms
+from tillhouse.llm.floods import with_flood_weights
 from tillhouse.llm.kneser_ney import LanguageModel, estimate, trigrams
 from tillhouse.storage.scratch import Scratch
 
@@ -33,6 +34,7 @@ class Settings:
 
     `max_vocabulary` and `max_ngrams` bound the model that is sent to the executors. The score is the
     chance that a text of `evidence_terms` terms with the same evidence per term is toxic.
+    A flood of copies among the examples is thinned to `max_spike`, as `with_flood_weights` measures it.
     """
 
     stem_chars: int = 5
@@ -42,6 +44,7 @@ class Settings:
     max_ngrams: int = 300_000
     discount: float = 0.75
     evidence_terms: int = 100
+    max_spike: float = 3
 
 
 @dataclass(frozen=True)
@@ -95,7 +98,7 @@ def train_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> ToxicityModel:
-    """Learn from the whole texts of all `docs` that `labels` marks as toxic (1) or ordinary (0).
+    """Learn from the whole texts of the `docs` that `labels` marks as toxic (1) or ordinary (0).
 
     Labels with a null id or value are ignored, and toxic wins if those of one id disagree. Without
     any toxic example, the model gives every text the score 0.
@@ -104,6 +107,8 @@ def train_toxicity(
     with Scratch(docs.sparkSession) as scratch:
         labels = scratch.lookup(labels.dropna().groupBy("id").agg(F.max("label").alias("label"))).rows
         labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(labels, "id")
+        labelled = with_flood_weights(labelled, "label", settings.max_spike)
+        labelled = labelled.where("shiftrightunsigned(xxhash64(id), 32) < weight * pow(2, 32)")
         sizes = dict(labelled.groupBy("label").count().collect())
         texts = labelled.select("label", fields_of(F.struct(terms(F.col("text")).alias("terms"))))
         vocabulary = Vocabulary(_marked(scratch.materialize(_uses(texts, settings)), settings), settings.stem_chars)
