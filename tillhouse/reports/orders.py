@@ -10,7 +10,6 @@ from tillhouse.functions.times import millis_between
 from tillhouse.operators.latest import top_per_key
 from tillhouse.operators.quantiles import exact_percentiles
 from tillhouse.period import DEFAULT_PERIOD, Period
-from tillhouse.plans.silver import with_discounts
 from tillhouse.storage.scratch import materialize
 
 # The bands of discount depth; upper bounds are inclusive.
@@ -60,12 +59,12 @@ def closing_times(sessions: DataFrame) -> DataFrame:
 
 
 def audit_sample(
-    sessions: DataFrame, raw_effects: DataFrame, period: Period = DEFAULT_PERIOD, size: int = 25, salt: str = "audit:"
+    sessions: DataFrame, discounts: DataFrame, period: Period = DEFAULT_PERIOD, size: int = 25, salt: str = "audit:"
 ) -> DataFrame:
     """Per month and channel, the `size` closed orders whose salted id has the smallest SHA-256 digest.
 
     Anyone can draw the same sample again. `weight` is the number of orders that each one stands
-    for. Discounts are worked out only for the orders drawn.
+    for. Of `discounts`, one amount per session, only those of the orders drawn are worked out.
     """
     stratum = ["month_start", "channel"]
     orders = (
@@ -78,7 +77,7 @@ def audit_sample(
     digest = F.sha2(F.concat(F.lit(salt), "session_id"), 256)
     drawn = materialize(top_per_key(orders, stratum, [digest], size).join(weights, stratum))
     # At most `size` keys per month and channel.
-    their_keys = F.broadcast(drawn.selectExpr("session_id AS session_fk"))
-    return with_discounts(drawn, raw_effects.join(their_keys, "session_fk", "left_semi")).select(
+    theirs = discounts.join(F.broadcast(drawn.select("session_id")), "session_id", "left_semi")
+    return drawn.join(theirs, "session_id", "left").fillna(0, ["discount_amount_usd"]).select(
         "session_id", F.month("month_start").alias("month"), "channel", "total_usd", "discount_amount_usd", "weight"
     )

@@ -59,7 +59,7 @@ def time_to_close(spark: SparkSession, folder: str) -> DataFrame:
 def order_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A reproducible sample of 25 closed orders per month and channel, with weights."""
     data = open_layers(spark, folder)
-    return orders.audit_sample(data.clean_sessions(), data.effects, data.period)
+    return orders.audit_sample(data.clean_sessions(), data.discounts(), data.period)
 
 
 def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
