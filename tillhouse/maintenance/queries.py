@@ -8,7 +8,7 @@ from tillhouse.maintenance import backfill, effects, export, fact, history, nigh
 from tillhouse.period import Period
 from tillhouse.plans import silver
 from tillhouse.plans.bronze import adopt_bronze
-from tillhouse.plans.layers import Layers
+from tillhouse.plans.layers import Layers, open_layers
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.profile import outcomes_by_key
 from tillhouse.schemas import EFFECTS, SESSIONS, SESSIONS_WITH_DISCOUNTS
@@ -79,14 +79,15 @@ def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_quarter_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Store the star schema of the reporting quarter and its two neighbours; report each one."""
-    reporting = Layers(spark, folder).stored_reporting()
+    reporting = open_layers(spark, folder).stored_reporting()
     figures = backfill.backfill_periods(reporting, scratch_folder(spark), BACKFILL_QUARTERS)
     return figures.withColumnRenamed("period_start", "quarter_start")
 
 
 def gold_star_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the star schema as monthly CSV extracts and return the rows as read back."""
-    return export.read_export(spark, export.export_star(scratch_folder(spark), *Layers(spark, folder).star()))
+    star = open_layers(spark, folder).star()
+    return export.read_export(spark, export.export_star(scratch_folder(spark), *star))
 
 
 def _warehouse_of(data: Layers) -> Warehouse:

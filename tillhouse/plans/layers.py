@@ -55,7 +55,11 @@ class Layers(Dataset):
         return silver.session_discounts(self.effects)
 
     def effect_details(self) -> DataFrame:
-        return silver.effect_details(self.effects)
+        return silver.effect_details(self.effects, self.rules)
+
+    def draws(self) -> DataFrame:
+        """The `assignments`, under the keys that silver gives their sessions."""
+        return self.assignments.withColumn("session_fk", self.rules.compared("session_fk"))
 
     def fact(self) -> DataFrame:
         return gold.fact_orders(self.reporting(), self.period)

@@ -4,8 +4,9 @@ These are the transformations; `silver_load` publishes them. Survivors are alway
 raw rows first, so only the rows that are kept get parsed.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tillhouse.functions import retail
 from tillhouse.functions.money import must_fit
 from tillhouse.functions.parsing import blank_to_null, fold, parse_amount, parse_integer, parse_time
 from tillhouse.operators.constraints import failing, null_rules, passing
-from tillhouse.operators.latest import latest_per_key
+from tillhouse.operators.latest import latest_per_key, latest_per_key_as_of
 from tillhouse.operators.stack import union_all
 from tillhouse.schemas import (
     CUSTOMER_SESSIONS,
@@ -55,6 +56,10 @@ class Rules:
     def quarantine_rules(self, feed: Feed) -> dict[str, str]:
         return {} if self.strict else QUARANTINE_RULES[feed]
 
+    def key(self, feed: Feed) -> list[str]:
+        """Of the raw rows that agree in these columns, only the latest survives."""
+        return [feed.session_key, *(self.effect_identity if feed is EFFECTS else ())]
+
     def compared(self, column: str) -> Column:
         """A key or a type in the form in which it is compared."""
         return fold(column) if self.caseless else F.col(column)
@@ -94,7 +99,12 @@ def latest_effects(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     Types compare as sent, so a padded spelling survives next to the plain one.
     """
-    return _survivors(raw, EFFECTS, rules, *rules.effect_identity)
+    return _survivors(raw, EFFECTS, rules)
+
+
+def survivors_as_of(raw: DataFrame, feed: Feed, cut_offs: Sequence[Column], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rows that would have survived a load at each of `cut_offs`, with its position as `cut_off`."""
+    return _survivors(raw, feed, rules, partial(latest_per_key_as_of, cut_offs=cut_offs))
 
 
 def typed_reports(raw: DataFrame) -> DataFrame:
@@ -173,16 +183,16 @@ def with_discounts(sessions: DataFrame, raw_effects: DataFrame) -> DataFrame:
     return _discounted(sessions.drop("_src_load_ts"), session_discounts(raw_effects), "left")
 
 
-def effect_details(raw: DataFrame) -> DataFrame:
-    """The latest typed version of every single effect."""
+def effect_details(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The latest typed version of every single effect, under the key that silver gives its session."""
     keyed = passing(raw, DETAIL_QUARANTINE_RULES).select(*EFFECTS.columns, "_load_ts")
     typed = latest_per_key(keyed, ["effect_id"], "_load_ts").withColumns(
         {
-            "session_id": F.col("session_fk"),
+            "session_id": rules.compared("session_fk"),
             "created_at": parse_time("created_ts"),
             "effect_type": blank_to_null("effect_type"),
             "name": blank_to_null("name"),
-            "discount_usd": retail.effect_discount(),
+            "discount_usd": retail.effect_discount(rules.discount_types, rules.caseless),
             "_src_load_ts": F.col("_load_ts"),
         }
     )
@@ -194,11 +204,11 @@ def _discounted(sessions: DataFrame, discounts: DataFrame, how: str) -> DataFram
     return with_metrics(sessions.join(discounts.hint("merge"), "session_id", how))
 
 
-def _survivors(raw: DataFrame, feed: Feed, rules: Rules, *identity: str) -> DataFrame:
-    """The latest row per session and `identity`. Ties are broken on the values as sent, never folded."""
-    rows, keys = admitted(raw, feed, rules), [feed.session_key, *identity]
+def _survivors(raw: DataFrame, feed: Feed, rules: Rules, pick: Callable[..., DataFrame] = latest_per_key) -> DataFrame:
+    """The latest row per key of the feed. Ties are broken on the values as sent, never folded."""
+    rows, keys = admitted(raw, feed, rules), rules.key(feed)
     if not rules.caseless:
-        return latest_per_key(rows, keys, "_load_ts")
+        return pick(rows, keys, "_load_ts")
     folded = {f"folded_{name}": fold(name) for name in keys}
-    latest = latest_per_key(rows.withColumns(folded), list(folded), "_load_ts")
+    latest = pick(rows.withColumns(folded), list(folded), "_load_ts")
     return latest.withColumn(feed.session_key, F.col(f"folded_{feed.session_key}")).drop(*folded)

@@ -96,7 +96,7 @@ def silver_discount_sanity(spark: SparkSession, folder: str) -> DataFrame:
 def silver_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per table and load, how many bronze rows are quarantined, kept and superseded."""
     data = open_layers(spark, folder)
-    return silver_checks.reconcile_loads(data.sessions, data.effects)
+    return silver_checks.reconcile_loads(data.sessions, data.effects, data.rules)
 
 
 def discount_understatement(spark: SparkSession, folder: str) -> DataFrame:

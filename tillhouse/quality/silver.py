@@ -7,8 +7,8 @@ from tillhouse.functions.money import TOTAL, total
 from tillhouse.functions.retail import is_closed, net_revenue
 from tillhouse.operators.constraints import breaks_any, passing
 from tillhouse.operators.stack import row_count, stack
-from tillhouse.plans.silver import QUARANTINE_RULES
-from tillhouse.schemas import CUSTOMER_SESSIONS, EFFECTS, EFFECTS_SUMMARY, SESSIONS, SESSIONS_WITH_DISCOUNTS, Feed
+from tillhouse.plans.silver import DEFAULT_RULES, Rules
+from tillhouse.schemas import CUSTOMER_SESSIONS, EFFECTS_SUMMARY, FEEDS, SESSIONS_WITH_DISCOUNTS, Feed
 from tillhouse.storage.store import Snapshot
 
 # Stored and recomputed net revenue may differ by half a cent.
@@ -60,15 +60,10 @@ def drifted_net_revenue(reporting: DataFrame, count: int | None = 20) -> DataFra
     )
 
 
-def reconcile_loads(sessions: DataFrame, effects: DataFrame) -> DataFrame:
+def reconcile_loads(sessions: DataFrame, effects: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Account for each load's bronze rows: quarantined, kept in silver or superseded."""
-    return stack(
-        {
-            SESSIONS.raw.name: _reconcile(sessions, SESSIONS, ["session_id"]),
-            EFFECTS.raw.name: _reconcile(effects, EFFECTS, ["session_fk", "effect_type"]),
-        },
-        "table_name",
-    )
+    accounts = {feed.raw.name: _reconcile(raw, feed, rules) for feed, raw in zip(FEEDS, (sessions, effects))}
+    return stack(accounts, "table_name")
 
 
 def discount_understatement(summary: DataFrame, details: DataFrame) -> DataFrame:
@@ -84,13 +79,13 @@ def discount_understatement(summary: DataFrame, details: DataFrame) -> DataFrame
     return compared.where("gap_usd != 0")
 
 
-def _reconcile(raw: DataFrame, feed: Feed, key: list[str]) -> DataFrame:
+def _reconcile(raw: DataFrame, feed: Feed, rules: Rules) -> DataFrame:
     """A key's survivor lies in its last load whichever row wins the tie, so no row is ranked."""
-    rules = QUARANTINE_RULES[feed]
+    refusals, key = rules.quarantine_rules(feed), map(rules.compared, rules.key(feed))
     loads = raw.groupBy("_load_ts").agg(
-        F.count("*").alias("raw_rows"), F.count_if(breaks_any(rules)).alias("quarantined_rows")
+        F.count("*").alias("raw_rows"), F.count_if(breaks_any(refusals)).alias("quarantined_rows")
     )
-    last_loads = passing(raw, rules).groupBy(*key).agg(F.max("_load_ts").alias("_load_ts"))
+    last_loads = passing(raw, refusals).groupBy(*key).agg(F.max("_load_ts").alias("_load_ts"))
     kept = last_loads.groupBy("_load_ts").agg(F.count("*").alias("kept_rows"))
     return (
         loads.join(kept, "_load_ts", "left")

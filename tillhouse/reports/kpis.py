@@ -13,10 +13,10 @@ from tillhouse.functions.money import TOTAL, total_or_zero
 from tillhouse.functions.parsing import parsed_once
 from tillhouse.functions.retail import STORE, each_channel, effect_discount, is_discount
 from tillhouse.functions.times import month_of_key, time_literal
-from tillhouse.operators.latest import latest_per_key_as_of
 from tillhouse.period import DEFAULT_PERIOD, Period
 from tillhouse.plans import silver
 from tillhouse.plans.gold import KPI_AMOUNTS, KPI_COUNTS, fact_orders, kpis, summed_kpis
+from tillhouse.plans.silver import DEFAULT_RULES, Rules
 from tillhouse.schemas import EFFECTS, SESSIONS
 
 # What each column of the bridge adds up.
@@ -65,8 +65,18 @@ def daily_kpis(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
+def month_end_closes(period: Period) -> list[date]:
+    """When the books are closed for each month of `period` and the one after: on the second day of the next."""
+    first, last = (12 * day.year + day.month for day in (period.start, period.last_day))
+    return [date(month // 12, month % 12 + 1, 2) for month in range(first, last + 2)]
+
+
 def restated_kpis(
-    raw_sessions: DataFrame, raw_effects: DataFrame, closes: Sequence[date], period: Period = DEFAULT_PERIOD
+    raw_sessions: DataFrame,
+    raw_effects: DataFrame,
+    closes: Sequence[date],
+    period: Period = DEFAULT_PERIOD,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The monthly figures from the raw rows loaded before each of the days `closes`, and the change in net.
 
@@ -74,10 +84,9 @@ def restated_kpis(
     """
     closes = sorted(closes)
     cut_offs = [time_literal(day) for day in closes]
-    reports = latest_per_key_as_of(silver.admitted(raw_sessions, SESSIONS), ["session_id"], "_load_ts", cut_offs)
     sessions = (
-        silver.typed_reports(reports)
-        .join(_discounts_as_of(raw_effects, cut_offs), "session_id", "left")
+        silver.typed_reports(silver.survivors_as_of(raw_sessions, SESSIONS, cut_offs, rules))
+        .join(_discounts_as_of(raw_effects, cut_offs, rules), "session_id", "left")
         .withColumn("discount_amount_usd", F.get("discounts", "cut_off"))
     )
     fact = fact_orders(parsed_once(silver.with_metrics(sessions), "created_at"), period, carry=("cut_off",))
@@ -91,9 +100,12 @@ def restated_kpis(
     )
 
 
-def _discounts_as_of(raw_effects: DataFrame, cut_offs: list[Column]) -> DataFrame:
+def _discounts_as_of(raw_effects: DataFrame, cut_offs: list[Column], rules: Rules) -> DataFrame:
     """Per session, the array of its `discounts` as known at each cut-off."""
-    effects = silver.admitted(raw_effects, EFFECTS).where(is_discount())
-    counted = latest_per_key_as_of(effects, ["session_fk", "effect_type"], "_load_ts", cut_offs)
-    sums = (F.sum(F.when(F.col("cut_off") == position, effect_discount())) for position in range(len(cut_offs)))
+    if "effect_type" in rules.effect_identity:
+        # No effect of another type can then supersede a discount, so those need not be shuffled.
+        raw_effects = raw_effects.where(is_discount(rules.discount_types, rules.caseless))
+    counted = silver.survivors_as_of(raw_effects, EFFECTS, cut_offs, rules)
+    discount = effect_discount(rules.discount_types, rules.caseless)
+    sums = (F.sum(F.when(F.col("cut_off") == position, discount)) for position in range(len(cut_offs)))
     return counted.groupBy(F.col("session_fk").alias("session_id")).agg(F.array(*sums).alias("discounts"))

@@ -1,7 +1,5 @@
 """Ready-made reports over a folder of tables."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.retail import CUSTOMER
@@ -9,9 +7,6 @@ from tillhouse.plans.layers import open_layers
 from tillhouse.reports import customers, estimates, kpis, orders, promotions, stores, trials
 from tillhouse.storage.store import TableStore
 
-# The books of a month are closed at the start of the second day of the next.
-MONTH_END_CLOSES = (date(2025, 2, 2), date(2025, 3, 2), date(2025, 4, 2), date(2025, 5, 2))
-
 
 def gold_kpi_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, why gross value minus discount is not net revenue."""
@@ -32,7 +27,7 @@ def daily_kpi_calendar(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly figures as known at each month-end close, and how late rows moved them."""
     data = open_layers(spark, folder)
-    return kpis.restated_kpis(data.sessions, data.effects, MONTH_END_CLOSES, data.period)
+    return kpis.restated_kpis(data.sessions, data.effects, kpis.month_end_closes(data.period), data.period, data.rules)
 
 
 def store_month_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +93,7 @@ def promotion_performance(spark: SparkSession, folder: str) -> DataFrame:
 def promotion_holdout_readout(spark: SparkSession, folder: str) -> DataFrame:
     """Each promotion's measured effect on orders and net revenue in its random holdout trial."""
     data = open_layers(spark, folder)
-    return trials.holdout_readout(data.assignments, data.reporting(), data.period)
+    return trials.holdout_readout(data.draws(), data.reporting(), data.period)
 
 
 def frequent_promotion_sets(spark: SparkSession, folder: str) -> DataFrame:
