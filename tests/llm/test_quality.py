@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from tests.llm.texts import prose, words_of
+from tillhouse.llm import columns
 from tillhouse.llm.quality import judge_quality, language_references
 from tillhouse.llm.queries import document_quality, read_table
 
@@ -76,6 +77,36 @@ def test_junk_goes_and_prose_stays_despite_a_flood_of_copies(corpus):
     }
 
 
+def test_the_common_words_and_their_shares_equal_brute_force(spark):
+    texts = [prose(seed, 256) for seed in range(30)]
+    uses = Counter(word for text in texts for word in words_of(text) if word.isalpha())
+    shares = [(word, uses[word] / (30 * 256)) for word in sorted(uses, key=lambda word: (-uses[word], word))]
+    common = dict(shares[:24])
+
+    docs = spark.createDataFrame([(text, "en") for text in texts], "text string, lang string")
+    (reference,) = language_references(docs).collect()
+    assert reference.common_words == list(common)
+    assert reference.word_shares == pytest.approx([*common.values(), 1 - sum(common.values())])
+
+
+def test_a_language_without_common_words_is_judged_by_its_characters(spark):
+    def unspaced(seed: int) -> str:
+        random = Random(seed)
+        return " ".join("".join(map(chr, random.sample(range(0x4E00, 0x5E00), 15))) + "。" for _ in range(seed))
+
+    rows = [(unspaced(seed), "zh") for seed in range(30, 60)] + [(" ".join(f"#{n}#" for n in range(100)), "zh")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    references = language_references(docs)
+    assert references.first().common_words == []
+    assert [row.text for row in judge_quality(docs, references).collect() if not row.kept] == [rows[-1][0]]
+
+
+def test_words_end_at_ascii_white_space_only(spark):
+    texts = [None, "", " \t\n", "a\tb\nc\vd\fe\rf  g ", "a\xa0b\x85c\u2028d\x1ce\x08f\x0eg \0"]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert [found for (found,) in docs.select(columns.words(docs.text)).collect()] == list(map(words_of, texts))
+
+
 def test_verdicts_agree_with_the_sample_labels(spark, large_folder):
     judged = document_quality(spark, large_folder).join(read_table(spark, large_folder, "labels"), "doc_id")
     counts = Counter(map(tuple, judged.where("NOT base_failed").select("quality", "kept").collect()))
