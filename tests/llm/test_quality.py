@@ -77,8 +77,9 @@ def test_junk_goes_and_prose_stays_despite_a_flood_of_copies(corpus):
     }
 
 
-def test_the_common_words_and_their_shares_equal_brute_force(spark):
-    texts = [prose(seed, 256) for seed in range(30)]
+@pytest.mark.parametrize("prefix", ["", "ääx", "lengthy"], ids=["short words", "some long", "all long"])
+def test_the_common_words_and_their_shares_equal_brute_force(spark, prefix):
+    texts = [" ".join(prefix + word for word in words_of(prose(seed, 256))) for seed in range(30)]
     uses = Counter(word for text in texts for word in words_of(text) if word.isalpha())
     shares = [(word, uses[word] / (30 * 256)) for word in sorted(uses, key=lambda word: (-uses[word], word))]
     common = dict(shares[:24])
@@ -89,6 +90,14 @@ def test_the_common_words_and_their_shares_equal_brute_force(spark):
     assert reference.word_shares == pytest.approx([*common.values(), 1 - sum(common.values())])
 
 
+def test_texts_that_use_many_common_words_alike_have_no_word_distance(spark):
+    vocabulary = [f"{first}{second}" for first in "abcdefghij" for second in "abcdefghijklmnopqrsé"]
+    rows = [(" ".join(Random(seed).sample(vocabulary, 200)), "xx") for seed in range(20)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    judged = judge_quality(docs, language_references(docs, common_words=200)).collect()
+    assert [row.word_distance for row in judged] == pytest.approx([0] * 20, abs=1e-6)
+
+
 def test_a_language_without_common_words_is_judged_by_its_characters(spark):
     def unspaced(seed: int) -> str:
         random = Random(seed)

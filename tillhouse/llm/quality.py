@@ -16,7 +16,7 @@ from tillhouse.llm.columns import fields_of, let, or_empty, total, words
 from tillhouse.llm.floods import with_flood_weights
 from tillhouse.llm.rows import pack, unpack
 from tillhouse.operators.latest import top_per_key
-from tillhouse.storage.scratch import broadcast_if_small, materialize
+from tillhouse.storage.scratch import Scratch, broadcast_if_small, materialize
 
 # A character belongs to the first class that it fits. Letters are the small and the caseless ones.
 CHARACTER_CLASSES = {
@@ -33,6 +33,9 @@ CHARACTER_CLASSES = {
 # What one document weighs in the references. Whole numbers add up alike in any order.
 _DOCUMENT_WEIGHT = 2**24
 
+# Short words, in bucket 0, are counted by name. The far more numerous long ones share a counter per bucket.
+_WORD_BUCKET = "if(length(word) <= 5, 0, pmod(hash(word), 4096) + 1)"
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -67,7 +70,10 @@ def language_references(
     texts = with_flood_weights(texts.where("lang IS NOT NULL AND text != ''"), "lang")
     texts = texts.withColumn("weight", F.ceil(F.col("weight") * _DOCUMENT_WEIGHT))
     classes = _median_class_shares(texts).where(F.col("documents") >= min_documents)
-    return materialize(classes.join(_mean_word_shares(texts, common_words), "lang"))
+    with Scratch(docs.sparkSession) as scratch:
+        classes = scratch.lookup(classes).rows
+        known = texts.join(classes, "lang", "left_semi")
+        return materialize(_mean_word_shares(known, common_words, scratch).join(classes, "lang"))
 
 
 def judge_quality(
@@ -206,13 +212,19 @@ def _word_counts(found: Column, common: Column) -> Column:
     """
 
     def counts(ranks: Column) -> Column:
-        each = F.transform(common, lambda _, place: F.length(ranks) - F.length(F.replace(ranks, F.char(place + 1))))
+        def uses(rank: Column) -> Column:
+            return (F.octet_length(ranks) - F.octet_length(F.replace(ranks, rank))) / F.octet_length(rank)
+
+        each = F.transform(common, lambda _, place: uses(F.char(place + 1)).cast("int"))
         return F.array_append(each, F.size(found) - F.length(ranks))
 
-    def ranked(listed: Column) -> Column:
-        return F.array_join(F.transform(found, lambda word: F.char(F.find_in_set(word, listed))), "")
+    def ranked(listed: Column, longest: Column) -> Column:
+        short = F.filter(found, lambda word: F.octet_length(word) <= longest)
+        return F.array_join(F.transform(short, lambda word: F.char(F.find_in_set(word, listed))), "")
 
-    return let(F.replace(let(F.array_join(common, ","), ranked), F.char(F.lit(0))), counts)
+    longest = F.array_max(F.transform(common, lambda word: F.octet_length(word)))
+    ranks = let(F.array_join(common, ","), lambda listed: let(longest, partial(ranked, listed)))
+    return let(F.replace(ranks, F.char(F.lit(0))), counts)
 
 
 def _class_counts(text: Column) -> Column:
@@ -246,18 +258,34 @@ def _median_class_shares(texts: DataFrame) -> DataFrame:
     return medians.select("lang", "documents", _shares(F.col("medians")).alias("class_shares"))
 
 
-def _mean_word_shares(texts: DataFrame, common_words: int) -> DataFrame:
-    def weighed(found: Column) -> Column:
-        weight = F.floor(F.col("weight") / F.greatest(F.size(found), F.lit(1)))
-        # The empty word stands for all words of a text, so the totals come from the same count and rank first.
-        return F.struct(F.array_append(found, "").alias("words"), F.size(found).alias("size"), weight.alias("weight"))
-
-    counted = texts.select("lang", fields_of(let(words(F.col("text")), weighed))).withColumn("word", F.explode("words"))
-    weights = counted.groupBy("lang", "word").agg(F.expr("sum(weight * if(word = '', size, 1)) AS weight"))
-    # Only words of letters can be common. Phrased on the sum, that is tested once per word and not once per use.
-    weights = weights.where(F.col("weight") * F.col("word").rlike(r"^[\p{L}\p{M}]*$").cast("int") > 0)
-    top = top_per_key(weights, ["lang"], [F.desc("weight"), "word"], common_words + 1)
-    listed = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("position", "word", "weight"))).alias("top"))
-    common = F.slice("top", 2, common_words)
-    histogram = F.array_append(common["weight"], F.col("top")[0]["weight"] - total(common["weight"]))
-    return listed.select("lang", common["word"].alias("common_words"), _shares(histogram).alias("word_shares"))
+def _mean_word_shares(texts: DataFrame, common_words: int, scratch: Scratch) -> DataFrame:
+    """The exact `common_words` of each language and their `word_shares`, without shuffling its whole vocabulary.
+
+    No word outweighs its bucket. So only a bucket as heavy as the last common word among the short
+    ones can hide another, and only if there is one are the texts read again to count its words by name.
+    """
+    split = texts.select("lang", "weight", fields_of(F.struct(words(F.col("text")).alias("words"))))
+    uses = split.withColumn("weight", F.expr("weight div greatest(size(words), 1)"))
+    uses = uses.select("lang", "weight", F.explode("words").alias("word")).withColumn("bucket", F.expr(_WORD_BUCKET))
+    weight = F.sum("weight").alias("weight")
+    counters = uses.groupBy("lang", "bucket", F.expr("if(bucket = 0, word, '') AS word")).agg(weight)
+    counters = scratch.materialize(counters)
+
+    named = counters.where("bucket = 0").drop("bucket")
+    last = _heaviest(named, common_words).where(F.col("position") == common_words).selectExpr("lang", "weight AS least")
+    heavy = counters.where("bucket > 0").join(last, "lang", "left").where("weight >= coalesce(least, 1)")
+    heavy = scratch.lookup(heavy.select("lang", "bucket")).rows
+    if not heavy.isEmpty():
+        named = named.union(uses.join(heavy, ["lang", "bucket"]).groupBy("lang", "word").agg(weight))
+
+    top = _heaviest(named, common_words).select("lang", F.struct("position", "word", "weight").alias("entry"))
+    listed = counters.groupBy("lang").agg(weight).join(top, "lang", "left")
+    listed = listed.groupBy("lang", "weight").agg(F.sort_array(F.collect_list("entry")).alias("common"))
+    histogram = F.array_append("common.weight", F.col("weight") - total(F.col("common.weight")))
+    return listed.select("lang", F.col("common.word").alias("common_words"), _shares(histogram).alias("word_shares"))
+
+
+def _heaviest(named: DataFrame, count: int) -> DataFrame:
+    """Per language, the `count` heaviest words that consist of letters alone."""
+    lettered = named.where((F.col("weight") > 0) & F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
+    return top_per_key(lettered, ["lang"], [F.desc("weight"), "word"], count)
