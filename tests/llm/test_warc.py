@@ -2,10 +2,12 @@
 
 import gzip
 import hashlib
+import re
 from collections import Counter
 from datetime import datetime
 from io import BytesIO
 from itertools import accumulate, pairwise
+from random import Random
 
 import pytest
 from hypothesis import given
@@ -67,6 +69,45 @@ def test_archives_of_other_writers_are_read():
     assert first == second and (first.payload, first.payload_digest, first.fields["note"]) == (b"abc", digest, "a b")
 
 
+def payloads_and_gaps(archive):
+    found = list(salvage(BytesIO(archive)))
+    gaps = [item for item in found if isinstance(item, Gap)]
+    return [item.payload for item in found if isinstance(item, Record)], gaps
+
+
+@pytest.mark.parametrize("gzip_level", [0, 6])
+def test_a_bad_record_does_not_cost_the_others_of_its_member(gzip_level):
+    bad = record(1, b"payload").replace(b"payload", b"pAyload")
+    member = gzip.compress(record(0, b"before") + bad + record(2, b"after"), gzip_level)
+    payloads, gaps = payloads_and_gaps(b"noise" + member + record(3, b"next", 6))
+    assert payloads == [b"before", b"after", b"next"]
+    assert gaps == [Gap(0, 5, "no version line"), Gap(5, len(member), "digest mismatch")]
+
+
+@pytest.mark.parametrize("gzip_level", [0, 6])
+def test_a_file_gzipped_whole_gives_each_record_before_a_cut_once(gzip_level):
+    written = [Random(number).randbytes(500) for number in range(100, 200)]
+    whole = gzip.compress(b"".join(record(*numbered) for numbered in enumerate(written)), gzip_level)
+    payloads, gaps = payloads_and_gaps(whole[:-200])
+    assert payloads == written[:-1]
+    assert gaps == [Gap(0, len(whole) - 200, "truncated gzip member")]
+
+
+def test_a_member_sent_again_adds_what_the_damaged_one_lost():
+    plain = b"".join(record(number, b"payload %d" % number) for number in range(3))
+    damaged = gzip.compress(plain.replace(b"payload 1", b"pAyload 1"))
+    payloads, gaps = payloads_and_gaps(damaged + gzip.compress(plain))
+    assert payloads == [b"payload 0", b"payload 2", b"payload 1"]
+    assert gaps == [Gap(0, len(damaged), "digest mismatch")]
+
+
+def test_only_records_with_a_digest_are_rescued_from_a_corrupt_member():
+    unproven = re.sub(rb"WARC-Block-Digest.*\n", b"", record(0, b"payload"))
+    member = gzip.compress(unproven + record(1, b"proven") + record(2, b"last"), 0).replace(b"payload", b"pAyload")
+    rescued = [item.payload for item in salvage(BytesIO(member)) if item.length == 0]
+    assert rescued == [b"proven"]
+
+
 @pytest.mark.parametrize("gzip_level", [3, None])
 def test_pages_round_trip_with_revisits(spark, tmp_path, gzip_level):
     large, small = "é" * 500, "x" * 999

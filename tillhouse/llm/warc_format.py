@@ -9,7 +9,8 @@ import hashlib
 import re
 import zlib
 from base64 import b32decode, b32encode
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from io import SEEK_END, BytesIO
 from typing import BinaryIO, NamedTuple
 
@@ -47,7 +48,11 @@ class Gap(NamedTuple):
 
 
 class _Damage(Exception):
-    pass
+    """A failed check, and the sound records that were `rescued` from the member in which it failed."""
+
+    def __init__(self, reason: str, rescued: Sequence[Record] = ()):
+        super().__init__(reason)
+        self.rescued = rescued
 
 
 def format_record(fields: Mapping[str, object], block: bytes, gzip_level: int | None) -> bytes:
@@ -66,50 +71,85 @@ def salvage(file: BinaryIO) -> Iterator[Record | Gap]:
     """The records and gaps of a seekable file, which together cover each of its bytes.
 
     One record or member is held at a time. Records that share a member share its offset and length.
+    A damaged member is a gap as a whole, and the sound records rescued from it have length 0.
     """
+    return _scan(file, _read_member_or_record)
+
+
+def _scan(file: BinaryIO, read: Callable[[BinaryIO, int], list[Record]]) -> Iterator[Record | Gap]:
     size = file.seek(0, SEEK_END)
-    offset, gap = 0, None
+    offset, gap, rescued_ids = 0, None, set()
     while offset < size:
+        file.seek(offset)
         try:
-            records = _read_at(file, offset, size)
+            records = read(file, size)
         except _Damage as damage:
+            if damage.rescued:
+                yield from _ended(gap, offset)
+                yield from (record._replace(offset=offset, length=0) for record in damage.rescued)
+                gap, rescued_ids = None, {record.fields["warc-record-id"] for record in damage.rescued}
             gap = gap or Gap(offset, 0, str(damage))
             offset = _next_possible_start(file, offset + 1, size)
             continue
-        if gap:
-            yield gap._replace(length=offset - gap.offset)
-        offset, gap = file.tell(), None
-        yield from records
-    if gap:
-        yield gap._replace(length=size - gap.offset)
+        # Gzip stores what it cannot compress as it is, so the search can meet a rescued record again.
+        if new := [record for record in records if record.fields["warc-record-id"] not in rescued_ids]:
+            yield from _ended(gap, offset)
+            yield from new
+            gap = None
+        elif records:
+            gap = gap or Gap(offset, 0, "rescued already")
+        offset = file.tell()
+    yield from _ended(gap, size)
 
 
-def _read_at(file: BinaryIO, offset: int, size: int) -> list[Record]:
-    file.seek(offset)
+def _ended(gap: Gap | None, end: int) -> list[Gap]:
+    return [gap._replace(length=end - gap.offset)] if gap else []
+
+
+def _read_member_or_record(file: BinaryIO, size: int) -> list[Record]:
+    offset = file.tell()
     is_member = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
     file.seek(offset)
-    if not is_member:
-        return [_read_record(file, size)]
-    content = _inflate_member(file)
-    inside, records = BytesIO(content), []
-    while inside.tell() < len(content):
-        records.append(_read_record(inside, len(content))._replace(offset=offset, length=file.tell() - offset))
-    return records
+    return _read_member(file) if is_member else _read_plain(file, size)
+
 
+def _read_plain(file: BinaryIO, size: int) -> list[Record]:
+    return [_read_record(file, size)]
 
-def _inflate_member(file: BinaryIO) -> bytes:
-    inflater, parts, inflated = zlib.decompressobj(_GZIP_FORMAT), [], 0
+
+def _read_member(file: BinaryIO) -> list[Record]:
+    """Where gzip cannot vouch for a member, a record is rescued only if it has a block digest and more follows it."""
+    offset = file.tell()
+    content, fault = _inflate_member(file)
+    found = list(_scan(BytesIO(content), _read_plain))
+    records = [item for item in found if isinstance(item, Record)]
+    if fault:
+        proven = (record for record in records if _parse_digest(record.fields.get("warc-block-digest", ""))[1])
+        raise _Damage(fault, [record for record in proven if record.offset + record.length < len(content)])
+    if gaps := [item for item in found if isinstance(item, Gap)]:
+        raise _Damage(gaps[0].reason, records)
+    return [record._replace(offset=offset, length=file.tell() - offset) for record in records]
+
+
+def _inflate_member(file: BinaryIO) -> tuple[bytes, str | None]:
+    """As much of a member as inflates, and the fault if that is not all of it."""
+    inflater, content = zlib.decompressobj(_GZIP_FORMAT), BytesIO()
     while not inflater.eof:
         if not (chunk := file.read(_CHUNK_BYTES)):
-            raise _Damage("truncated gzip member")
+            return content.getvalue(), "truncated gzip member"
+        before = inflater.copy()
         try:
-            parts.append(inflater.decompress(chunk))
+            content.write(inflater.decompress(chunk))
         except zlib.error:
-            raise _Damage("corrupt gzip member") from None
-        if (inflated := inflated + len(parts[-1])) > MAX_RECORD_BYTES:
+            # A failed call returns nothing, so its chunk is inflated again byte by byte, up to the fault.
+            with suppress(zlib.error):
+                for byte in chunk:
+                    content.write(before.decompress(bytes([byte])))
+            return content.getvalue(), "corrupt gzip member"
+        if content.tell() > MAX_RECORD_BYTES:
             raise _Damage("record too large")
     file.seek(file.tell() - len(inflater.unused_data))
-    return b"".join(parts)
+    return content.getvalue(), None
 
 
 def _read_record(file: BinaryIO, size: int) -> Record:
