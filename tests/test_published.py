@@ -7,10 +7,12 @@ import pytest
 
 from tests.comparison import bag
 from tests.rows import effect, raw_effects, raw_sessions, report
+from tillhouse.cli import main
 from tillhouse.maintenance.queries import gold_star_export
+from tillhouse.models.queries import conversion_model
 from tillhouse.period import Period
 from tillhouse.plans import gold
-from tillhouse.plans.layers import open_layers
+from tillhouse.plans.layers import PERIOD_SETTING, open_layers
 from tillhouse.plans.silver import Rules
 from tillhouse.plans.silver_load import load_silver
 from tillhouse.plans.warehouse import Warehouse
@@ -18,6 +20,7 @@ from tillhouse.quality.queries import discount_understatement, silver_reconcilia
 from tillhouse.reports.kpis import month_end_closes
 from tillhouse.reports.queries import kpi_restatement
 from tillhouse.schemas import EFFECTS, SESSIONS
+from tillhouse.session import with_settings
 from tillhouse.sources.dataset import ASSIGNMENTS_DDL
 
 IN_MAY, IN_JUNE = 130, 160
@@ -76,6 +79,23 @@ def test_the_export_holds_the_published_orders(spark, root):
     assert bag(gold_star_export(spark, root), "net_revenue") == {(78,): 1}
 
 
+@pytest.mark.parametrize(("period", "orders"), [("2025Q2", 1), ("2025-05-06/2025-06-01", 0)])
+def test_a_query_takes_another_period_for_one_run(spark, root, tmp_path, period, orders):
+    output = str(tmp_path / "orders")
+    with with_settings(spark, {PERIOD_SETTING: "2020Q1"}):
+        assert main(["query", "gold_fact_orders", "--tables", root, "--period", period, "--output", output], spark) == 0
+        assert open_layers(spark, root).period == Period.quarter(2020, 1)
+    assert spark.read.parquet(output).count() == orders
+    assert open_layers(spark, root).period == Period(date(2025, 5, 1), date(2025, 6, 1))
+
+
+def test_models_hold_out_from_the_last_month_of_the_period(spark, sample_folder):
+    in_february = open_layers(spark, sample_folder).reporting().where("month(created_at) = 2")
+    with with_settings(spark, {PERIOD_SETTING: "2025-01-01/2025-03-01"}):
+        scored = conversion_model(spark, sample_folder)
+    assert not scored.join(in_february, "session_id", "left_semi").isEmpty()
+
+
 def test_the_books_are_closed_after_each_month_and_once_more():
     closes = [date(2024, 11, 2), date(2024, 12, 2), date(2025, 1, 2), date(2025, 2, 2)]
     assert month_end_closes(Period.quarter(2024, 4)) == closes

@@ -1,7 +1,6 @@
 """The command line: one subcommand per job. `commands` holds what each of them does."""
 
 import logging
-import re
 from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -70,16 +69,13 @@ def build_parser() -> ArgumentParser:
     query = add(commands.query, _output_options())
     query.add_argument("name", choices=commands.ready_made_queries(), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--tables", required=True, help="a folder of Parquet tables, or a warehouse")
+    query.add_argument("--period", type=parse_period, help="the days that a report or model covers, for this run only")
     return parser
 
 
 def parse_period(text: str) -> Period:
-    """A quarter such as '2025Q1', or a first and an excluded last day such as '2025-01-01/2025-02-01'."""
-    if quarter := re.fullmatch(r"(\d{4})Q([1-4])", text):
-        return Period.quarter(*map(int, quarter.groups()))
-    start, _, end = text.partition("/")
     try:
-        return Period(date.fromisoformat(start), date.fromisoformat(end))
+        return Period.parse(text)
     except ValueError as error:
         raise ArgumentTypeError(f"expected a period like 2025Q1 or 2025-01-01/2025-02-01: {error}") from error
 

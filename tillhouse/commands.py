@@ -17,6 +17,7 @@ from tillhouse.plans import queries as layer_queries
 from tillhouse.plans.bronze import add_new_files, refused_files
 from tillhouse.plans.delivery import Delivery
 from tillhouse.plans.full_run import CHECK_TABLES, run_checks, run_warehouse
+from tillhouse.plans.layers import PERIOD_SETTING
 from tillhouse.plans.silver import DEFAULT_RULES, Rules
 from tillhouse.plans.silver_load import control_totals
 from tillhouse.plans.warehouse import Warehouse
@@ -24,6 +25,7 @@ from tillhouse.quality import queries as quality_queries
 from tillhouse.quality.published import published_report
 from tillhouse.reports import queries as report_queries
 from tillhouse.schemas import FEEDS, Feed
+from tillhouse.session import with_settings
 from tillhouse.storage.space import Unused
 from tillhouse.streaming import queries as streaming_queries
 
@@ -101,7 +103,8 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made load, check, report, model or stream over a folder of tables."""
-    _deliver(ready_made_queries()[options.name](spark, options.tables), options)
+    with with_settings(spark, {PERIOD_SETTING: str(options.period)} if options.period else {}):
+        _deliver(ready_made_queries()[options.name](spark, options.tables), options)
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -6,24 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.parsing import parsed_once
 from tillhouse.models import conversion, forecast, imputation, recommendations, response, segments, uplift
-from tillhouse.plans.layers import open_layers
+from tillhouse.plans.layers import Layers, open_layers
 from tillhouse.storage.scratch import materialize, scratch_folder
 
-HOLDOUT_START = date(2025, 3, 1)
 FORECAST_LENGTH = timedelta(weeks=2)
 
 
 def conversion_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learn from the earlier sessions how likely a cart is to close, and score the later ones."""
-    labelled = materialize(conversion.labelled_sessions(open_layers(spark, folder).reporting()))
+    data = open_layers(spark, folder)
+    labelled = materialize(conversion.labelled_sessions(data.reporting()))
     path = f"{scratch_folder(spark)}/conversion"
-    conversion.train_conversion_model(labelled, HOLDOUT_START, path)
-    return conversion.score_conversion(labelled, HOLDOUT_START, path)
+    conversion.train_conversion_model(labelled, _holdout_start(data), path)
+    return conversion.score_conversion(labelled, _holdout_start(data), path)
 
 
 def missing_total_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the cart totals that did not parse, and later known ones for comparison."""
-    return imputation.estimate_totals(open_layers(spark, folder).clean_sessions(), HOLDOUT_START)
+    data = open_layers(spark, folder)
+    return imputation.estimate_totals(data.clean_sessions(), _holdout_start(data))
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,12 +34,13 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def promotion_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Five new promotions for each customer."""
-    details = parsed_once(open_layers(spark, folder).effect_details(), "created_at")
-    return recommendations.recommend_promotions(details, HOLDOUT_START)
+    data = open_layers(spark, folder)
+    details = parsed_once(data.effect_details(), "created_at")
+    return recommendations.recommend_promotions(details, _holdout_start(data))
 
 
 def store_gmv_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Each store's daily gross value in the last two weeks of the quarter, forecast and actual."""
+    """Each store's daily gross value in the last two weeks of the period, forecast and actual."""
     data = open_layers(spark, folder)
     return forecast.forecast_gmv(data.fact(), data.period.end - FORECAST_LENGTH, data.period)
 
@@ -52,3 +54,8 @@ def promotion_uplift(spark: SparkSession, folder: str) -> DataFrame:
     """The extra orders and net revenue of each promotion against similar sessions without it."""
     data = open_layers(spark, folder)
     return uplift.promotion_uplift(data.reporting(), data.effect_details(), data.period)
+
+
+def _holdout_start(data: Layers) -> date:
+    """The models learn only from rows before the last month of the period."""
+    return data.period.last_day.replace(day=1)

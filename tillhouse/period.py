@@ -1,5 +1,6 @@
 """Reporting periods: half-open ranges of calendar days."""
 
+import re
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Self
@@ -16,6 +17,17 @@ class Period:
         if self.end <= self.start:
             raise ValueError(f"a period must end after it starts, got {self.start} to {self.end}")
 
+    def __str__(self) -> str:
+        return f"{self.start}/{self.end}"
+
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """A quarter such as '2025Q1', or a first and an excluded last day such as '2025-01-01/2025-02-01'."""
+        if quarter := re.fullmatch(r"(\d{4})Q([1-4])", text):
+            return cls.quarter(*map(int, quarter.groups()))
+        start, _, end = text.partition("/")
+        return cls(date.fromisoformat(start), date.fromisoformat(end))
+
     @classmethod
     def quarter(cls, year: int, number: int) -> Self:
         """The calendar quarter `number` (1 to 4) of `year`."""

@@ -21,6 +21,9 @@ from tillhouse.storage.table import Table
 # Raw columns that silver does not keep, but that customer and duration reports need.
 REPORT_COLUMNS = (CUSTOMER, "closedat", "cancelledat")
 
+# The session setting that chooses another period for the reports and models, in a form that `Period.parse` reads.
+PERIOD_SETTING = "spark.tillhouse.period"
+
 
 class Layers(Dataset):
     """A dataset seen through the layers, by the default rules and for the default period."""
@@ -137,6 +140,12 @@ class PublishedLayers(Layers):
 
 
 def open_layers(spark: SparkSession, folder: str) -> Layers:
-    """The published layers if `folder` is a warehouse with silver in it, else those derived from its tables."""
+    """The published layers if `folder` is a warehouse with silver in it, else those derived from its tables.
+
+    They show the period that the session names in `PERIOD_SETTING`, and otherwise their own.
+    """
     published = PublishedLayers(spark, folder)
-    return published if published.published_silver.version else Layers(spark, folder)
+    layers = published if published.published_silver.version else Layers(spark, folder)
+    if chosen := spark.conf.get(PERIOD_SETTING, None):
+        layers.period = Period.parse(chosen)
+    return layers
