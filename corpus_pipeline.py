@@ -5,6 +5,7 @@ folder of tables. All but the last return whole, unchanged rows with the columns
 whatever other columns those are. An empty table passes through every stage as an empty table.
 """
 
+from argparse import ArgumentParser
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from tillhouse.llm.queries import TOXIC_FROM, piece_lattice, read_table, rotatin
 from tillhouse.llm.rows import pack, unpack
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.toxicity import toxicity_score
+from tillhouse.session import build_session
+from tillhouse.storage.files import Location
 from tillhouse.storage.scratch import Scratch
 
 
@@ -80,3 +83,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = scratch.materialize(stage(spark, docs, sf_dir))
         earlier = scratch
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or through spark-submit."""
+    parser = ArgumentParser(description="Turn raw documents into training ids.")
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents, as Parquet")
+    options = parser.parse_args()
+    spark = build_session()
+    if Location(spark, options.output).exists():
+        parser.error(f"{options.output} exists already")
+    run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
