@@ -77,6 +77,17 @@ def test_junk_goes_and_prose_stays_despite_a_flood_of_copies(corpus):
     }
 
 
+@pytest.mark.parametrize("common_share", [0.2, 0.35])
+def test_keyword_lists_and_wrong_languages_go_at_any_length(spark, common_share):
+    rows = [("prose", prose(seed, seed, "en", common_share)) for seed in range(40, 400, 3)]
+    for length in (35, 60, 150, 1000, 5000):
+        rows.append(("keywords", prose(length, length, "en", 0)))
+        rows.append(("German", prose(length, length, "de", common_share)))
+    docs = spark.createDataFrame(rows, "kind string, text string").selectExpr("*", "'en' lang")
+    judged = judge_quality(docs, language_references(docs.where("kind = 'prose'"))).collect()
+    assert Counter(row.kind for row in judged if row.kept) == {"prose": 120}
+
+
 @pytest.mark.parametrize("prefix", ["", "ääx", "lengthy"], ids=["short words", "some long", "all long"])
 def test_the_common_words_and_their_shares_equal_brute_force(spark, prefix):
     texts = [" ".join(prefix + word for word in words_of(prose(seed, 256))) for seed in range(30)]

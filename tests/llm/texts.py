@@ -12,12 +12,12 @@ _COMMON_WORDS = {
 }
 
 
-def prose(seed: int, length: int, lang: str = "en") -> str:
-    """`length` words, a third of them common ones of `lang`, in sentences of twelve."""
+def prose(seed: int, length: int, lang: str = "en", common_share: float = 0.35) -> str:
+    """`length` words, `common_share` of them common ones of `lang`, in sentences of twelve."""
     random = Random(seed)
 
     def word() -> str:
-        is_common = random.random() < 0.35
+        is_common = random.random() < common_share
         return random.choice(_COMMON_WORDS[lang]) if is_common else "".join(random.choices(_SYLLABLES, k=3))
 
     sentences = ([word() for _ in range(min(12, length - start))] for start in range(0, length, 12))

@@ -36,6 +36,9 @@ _DOCUMENT_WEIGHT = 2**24
 # Short words, in bucket 0, are counted by name. The far more numerous long ones share a counter per bucket.
 _WORD_BUCKET = "if(length(word) <= 5, 0, pmod(hash(word), 4096) + 1)"
 
+# With one degree of freedom, one sample in a hundred diverges by over this many times the usual amount.
+_RARE_CHANCE = 6.63
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -44,6 +47,9 @@ class Rules:
 
     The distances are held against their limits only from `min_sample_chars` characters and
     `min_sample_words` words on, and each limit is widened by what chance adds to a sample that long.
+
+    How far a text without any common word is from a language depends on how much of it these words
+    make up. So the limit for words is the share `max_word_distance_share` of that distance.
     """
 
     min_words: int = 20
@@ -51,7 +57,7 @@ class Rules:
     window_words: int = 8
     max_char_distance: float = 0.16
     min_sample_chars: int = 200
-    max_word_distance: float = 0.33
+    max_word_distance_share: float = 0.75
     min_sample_words: int = 30
 
 
@@ -94,7 +100,8 @@ def judge_quality(
     whose language has no reference has null distances and meets only the base rules. Repeated rows
     are judged alike.
     """
-    reference = F.struct("lang", "class_shares", "common_words", "word_shares")
+    bare_distance = jensen_shannon_distance(F.lit([0, 1]), _pooled(F.col("word_shares")))
+    reference = F.struct("lang", "class_shares", "common_words", "word_shares", bare_distance.alias("bare_distance"))
     largest = references.orderBy(F.desc("documents"), "lang").limit(guessed_languages)
     choices = references.select(F.col("lang").alias("label"), F.array(reference).alias("references"))
     choices = choices.union(largest.select(F.lit(None), F.collect_list(reference)))
@@ -103,16 +110,13 @@ def judge_quality(
     packed = pack(docs, lang=F.col(lang_col)).join(broadcast_if_small(choices), F.expr("lang <=> label"), "left")
 
     def measures(found: Column, classes: Column) -> Column:
-        nearest = _distances(found, classes, F.col("references"))
+        nearest = _distances(found, classes, F.col("references"), rules)
         return F.struct(_base_counts(text, found, classes, rules).alias("base"), nearest.alias("nearest"))
 
     measured = let(words(text), lambda found: let(_class_counts(text), partial(measures, found)))
     measured = packed.select("row", fields_of(measured)).select("row", "base.*", "nearest.*")
     base_failed = F.expr(f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words")
-    odd_chars = _exceeds("char_distance", rules.max_char_distance, F.lit(len(CHARACTER_CLASSES) - 1))
-    odd_words = _exceeds("word_distance", rules.max_word_distance, F.col("n_common"))
-    diverges = (F.col("n_chars") >= rules.min_sample_chars) & odd_chars
-    diverges |= (F.col("n_words") >= rules.min_sample_words) & odd_words
+    diverges = F.coalesce("diverges", F.lit(False))
     judged = measured.withColumns({"base_failed": base_failed, "kept": ~(base_failed | diverges)})
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return unpack(judged, *counts, "base_failed", "kept", "char_distance", "word_distance", "reference_lang")
@@ -131,13 +135,23 @@ def jensen_shannon_distance(counts: Column, shares: Column) -> Column:
     return let(_shares(counts), distance)
 
 
-def _exceeds(distance: str, limit: float, freedom: Column) -> Column:
-    """By chance alone, a sample of n draws diverges from its source by about `freedom / (8 n ln 2)` bits.
+def _exceeds(distance: Column, limit: Column, freedom: Column, draws: Column) -> Column:
+    """By chance alone, a sample of n `draws` diverges from its source by about `freedom / (8 n ln 2)` bits."""
+    by_chance = F.try_divide(freedom, 8 * log(2) * draws)
+    return F.coalesce(distance**2 > limit**2 + by_chance, F.lit(False))
+
 
-    Characters come in words, so for them too a text is as many draws as it has words.
+def _diverges(distances: Column, n_common: Column, n_words: Column, n_chars: Column, rules: Rules) -> Column:
+    """Characters come in words, so for them too a text is as many draws as it has words.
+
+    In a short text, chance moves the single common words so far that it could hide the lack of them
+    all. Their sum is far steadier, so the `pooled` distance is held against the same limit.
     """
-    by_chance = F.try_divide(freedom, 8 * log(2) * F.col("n_words"))
-    return F.coalesce(F.pow(distance, 2) > limit**2 + by_chance, F.lit(False))
+    char_limit, word_limit = F.lit(rules.max_char_distance), rules.max_word_distance_share * distances["bare"]
+    odd_chars = _exceeds(distances["chars"], char_limit, F.lit(len(CHARACTER_CLASSES) - 1), n_words)
+    odd_words = _exceeds(distances["words"], word_limit, n_common, n_words)
+    odd_words |= _exceeds(distances["pooled"], word_limit, F.lit(_RARE_CHANCE), n_words)
+    return ((n_chars >= rules.min_sample_chars) & odd_chars) | ((n_words >= rules.min_sample_words) & odd_words)
 
 
 def _base_counts(text: Column, found: Column, classes: Column, rules: Rules) -> Column:
@@ -190,21 +204,38 @@ def _repeats(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
 
-def _distances(found: Column, classes: Column, references: Column) -> Column:
-    """The distances from that one of `references` whose common words fit best."""
+def _distances(found: Column, classes: Column, references: Column, rules: Rules) -> Column:
+    """The distances from that one of `references` whose common words fit best, and whether the text `diverges`."""
 
     def compare(reference: Column) -> Column:
-        common = reference["common_words"]
-        return F.struct(
-            jensen_shannon_distance(_word_counts(found, common), reference["word_shares"]).alias("word_distance"),
-            jensen_shannon_distance(classes, reference["class_shares"]).alias("char_distance"),
-            reference["lang"].alias("reference_lang"),
-            F.size(common).alias("n_common"),
-        )
+        common, shares = reference["common_words"], reference["word_shares"]
+
+        def measure(counts: Column) -> Column:
+            return F.struct(
+                jensen_shannon_distance(counts, shares).alias("words"),
+                jensen_shannon_distance(_pooled(counts), _pooled(shares)).alias("pooled"),
+                jensen_shannon_distance(classes, reference["class_shares"]).alias("chars"),
+                reference["bare_distance"].alias("bare"),
+            )
+
+        def verdict(distances: Column) -> Column:
+            return F.struct(
+                distances["words"].alias("word_distance"),
+                distances["chars"].alias("char_distance"),
+                reference["lang"].alias("reference_lang"),
+                _diverges(distances, F.size(common), F.size(found), total(classes), rules).alias("diverges"),
+            )
+
+        return let(let(_word_counts(found, common), measure), verdict)
 
     return F.array_min(F.transform(references, compare))
 
 
+def _pooled(histogram: Column) -> Column:
+    """A histogram of words in two bins: all common words, and all others."""
+    return F.array(total(F.slice(histogram, 1, F.size(histogram) - 1), "double"), F.element_at(histogram, -1))
+
+
 def _word_counts(found: Column, common: Column) -> Column:
     """How often each of the `common` words is among `found`, and last how many others there are.
 
