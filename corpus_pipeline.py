@@ -17,7 +17,7 @@ from tillhouse.llm.quality import judge_quality, language_references
 from tillhouse.llm.queries import TOXIC_FROM, piece_lattice, read_table, rotating_weights, toxicity_model
 from tillhouse.llm.rows import pack, unpack
 from tillhouse.llm.simhash import drop_near_duplicates
-from tillhouse.llm.toxicity import toxicity_score
+from tillhouse.llm.toxicity import score_toxicity
 from tillhouse.session import build_session
 from tillhouse.storage.files import Location
 from tillhouse.storage.scratch import Scratch
@@ -28,7 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row is scored by its text alone. A null or empty one scores the share of toxic examples.
     """
-    return docs.where(toxicity_score(F.col("text"), toxicity_model(spark, sf_dir)) < TOXIC_FROM)
+    scored = score_toxicity(pack(docs, text=F.col("text")), toxicity_model(spark, sf_dir))
+    return unpack(scored.where(F.col("score") < TOXIC_FROM))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,13 +6,13 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparison import bag, by_key
 from tests.llm.texts import prose
-from tillhouse.llm.kneser_ney import SYMBOL_BITS, estimate, trigrams
+from tillhouse.llm.kneser_ney import SYMBOL_BITS, join_log_probabilities, load_models, ngram_table, trigrams
 from tillhouse.llm.queries import document_toxicity, read_table
-from tillhouse.llm.toxicity import toxicity_score, train_toxicity
+from tillhouse.llm.toxicity import Settings, score_toxicity, train_toxicity
+from tillhouse.storage.scratch import materialize
 
 TEXTS, LABELS = "doc_id long, text string", "doc_id long, toxic int"
 
@@ -31,18 +31,19 @@ def plain_probability(gram, counts, shared):
     return (max(counts[gram] - 0.75, 0) + 0.75 * len(seen) * lower) / sum(seen) if seen else lower
 
 
-@pytest.mark.parametrize("max_ngrams", [1000, 5])
-def test_probabilities_follow_the_textbook_and_add_up_even_when_pruned(spark, max_ngrams):
+def test_loaded_and_joined_probabilities_follow_the_textbook_and_add_up(spark):
     random = Random(1)
     classes = [Counter(tuple(random.choices(range(1, top), k=3)) for _ in range(40)) for top in (4, 6)]
     rows = [(label, packed(gram), count) for label, counts in enumerate(classes) for gram, count in counts.items()]
-    models = estimate(spark.createDataFrame(rows, "label long, gram long, count long"), 2, 6, 0.75, max_ngrams)
+    ngrams = materialize(ngram_table(spark.createDataFrame(rows, "label long, gram long, count long"), 0.75))
     shared = sum((continuations(continuations(counts)) for counts in classes), Counter(zip(range(1, 7))))
     grams = list(product(range(7), range(7), range(1, 7)))
-    for model, counts in zip(models, classes):
-        found = np.exp(model.log_probabilities(np.array([packed(gram) for gram in grams])))
-        assert found.reshape(-1, 6).sum(axis=1) == pytest.approx(1)
-        if max_ngrams == 1000:
+    codes = [packed(gram) for gram in grams]
+    joined = join_log_probabilities(spark.createDataFrame(zip(codes), "gram long"), ngrams, 2, 6).collect()
+    joined = {(row.label, row.gram): row.log_probability for row in joined}
+    for label, (model, counts) in enumerate(zip(load_models(ngrams, 2, 6), classes)):
+        for found in np.exp([model.log_probabilities(np.array(codes)), [joined[label, code] for code in codes]]):
+            assert found.reshape(-1, 6).sum(axis=1) == pytest.approx(1)
             assert found == pytest.approx([plain_probability(gram, counts, shared) for gram in grams])
 
 
@@ -74,15 +75,33 @@ def test_copies_and_odd_labels_do_not_mislead_the_model(spark):
     toxic = [rude(1000, 60), rude(1001, 60, ["est"]).upper(), rude(1002, 300_000)]
     clean = [None, "", "!!!", "gardening", prose(1003, 5), f"{prose(1004, 5000)} blorg"]
     unseen = spark.createDataFrame(enumerate(toxic + clean), TEXTS)
-    scores = by_key(unseen.withColumn("score", toxicity_score(F.col("text"), model)), "doc_id", "score")
+    scores = by_key(score_toxicity(unseen, model), "doc_id", "score")
     assert all(0 <= score <= 1 for score in scores.values())
     assert [number for number, score in sorted(scores.items()) if score >= 0.3] == [0, 1, 2]
 
 
+def test_a_model_too_large_for_memory_gives_the_same_scores(spark):
+    rows = [(seed, rude(seed, 60 + 3 * seed), 1) for seed in range(40)]
+    rows += [(seed, prose(seed, seed), 0) for seed in range(40, 200)]
+    rows += [(200, None, None), (201, "!", None), (202, rude(202, 300_000), None), (203, rows[0][1], None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    models = [train_toxicity(docs, docs, settings) for settings in (Settings(), Settings(ngrams_in_memory=5))]
+    assert [model.loaded is None for model in models] == [False, True]
+    loaded, joined = (sorted(score_toxicity(docs, model).select("doc_id", "score").collect()) for model in models)
+    assert np.array(joined) == pytest.approx(np.array(loaded), rel=1e-9)
+
+
+def test_every_marked_term_of_a_large_vocabulary_gets_a_symbol(spark):
+    rows = [(0, "calm", 0), (1, " ".join(f"w{number}" for number in range(110_000)), 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train_toxicity(docs, docs, Settings(stem_chars=9, min_significance=0))
+    assert len(model.vocabulary.marked) == 110_000
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "some words"), (2, None)], TEXTS)
     model = train_toxicity(docs, spark.createDataFrame([(1, 0)], LABELS))
-    assert bag(docs.select(toxicity_score(F.col("text"), model))) == {(0.0,): 2}
+    assert bag(score_toxicity(docs, model).select("score")) == {(0.0,): 2}
 
 
 def test_held_out_accuracy(spark, large_folder):

@@ -20,6 +20,7 @@ from tillhouse.llm.batches import offsets_of
 
 ORDER = 3
 SYMBOL_BITS = 20
+MAX_SYMBOLS = 2**SYMBOL_BITS - 1
 # The symbol that stands before the first of a text. Real symbols are numbered from 1.
 START = 0
 
@@ -53,24 +54,24 @@ def trigrams(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return sum(np.where(places >= back, np.roll(symbols, back), START) << SYMBOL_BITS * back for back in range(ORDER))
 
 
-def estimate(counts: DataFrame, classes: int, symbols: int, discount: float, max_ngrams: int) -> list[LanguageModel]:
-    """One model per `label` from 0, given the stored `count` of each `label` and trigram `gram`.
+def ngram_table(counts: DataFrame, discount: float) -> DataFrame:
+    """Every `gram` of each `label` and `length`, with its `context`, `count` and discounted `own` probability.
 
-    All counts enter the totals. Of each length, the `max_ngrams` most frequent n-grams keep a
-    probability of their own, which bounds the model; the mass of the others goes to the backoff.
+    `counts` holds the stored `count` of each `label` and trigram `gram`.
     """
-    if symbols > _mask(1):
-        raise ValueError(f"a model can have at most {_mask(1)} symbols")
     levels = []
     for length in range(ORDER, 0, -1):
         counts = counts.withColumn("context", F.shiftright("gram", SYMBOL_BITS))
         totals = counts.groupBy("label", "context").agg(F.sum("count").alias("total"))
-        kept = counts.orderBy(F.desc("count"), "gram", "label").limit(max_ngrams)
-        levels.append(totals.join(F.broadcast(kept), ["label", "context"]).withColumn("length", F.lit(length)))
+        levels.append(counts.join(totals, ["label", "context"]).withColumn("length", F.lit(length)))
         counts = counts.groupBy("label", F.col("gram").bitwiseAND(_mask(length - 1)).alias("gram")).count()
-    table = reduce(DataFrame.unionByName, levels).toArrow().to_pandas()
-    table["own"] = (table["count"] - discount) / table["total"]
+    own = (F.col("count") - discount) / F.col("total")
+    return reduce(DataFrame.unionByName, levels).withColumn("own", own).drop("total")
 
+
+def load_models(ngrams: DataFrame, classes: int, symbols: int) -> list[LanguageModel]:
+    """The whole of an `ngram_table` in memory, as one model per `label` from 0."""
+    table = ngrams.toArrow().to_pandas()
     unigrams = table[table["length"] == 1]
     shared = 1.0 + np.bincount(unigrams["gram"], unigrams["count"], minlength=symbols + 1)
     shared[START] = 0
@@ -85,5 +86,24 @@ def estimate(counts: DataFrame, classes: int, symbols: int, discount: float, max
     ]
 
 
+def join_log_probabilities(grams: DataFrame, ngrams: DataFrame, classes: int, symbols: int) -> DataFrame:
+    """The `log_probability` of each trigram `gram` under each `label`, from a stored `ngram_table` of any size."""
+    shared = ngrams.where("length = 1").groupBy(F.col("gram").alias("tail")).agg(F.sum("count").alias("uses"))
+    all_uses = symbols + (shared.agg(F.sum("uses")).first()[0] or 0)
+    found = grams.select("gram", F.col("gram").bitwiseAND(_mask(1)).alias("tail")).join(shared, "tail", "left")
+    probability = (F.expr("1 + coalesce(uses, 0)") / all_uses).alias("probability")
+    found = found.select("gram", F.explode(F.lit(list(range(classes)))).alias("label"), probability)
+    for length in range(1, ORDER + 1):
+        level = ngrams.where(F.col("length") == length)
+        spent = level.groupBy("label", "context").agg(F.sum("own").alias("spent"))
+        tail = F.col("gram").bitwiseAND(_mask(length))
+        found = found.withColumns({"tail": tail, "context": F.shiftright(tail, SYMBOL_BITS)})
+        found = found.join(level.selectExpr("label", "gram AS tail", "own"), ["label", "tail"], "left")
+        found = found.join(spent, ["label", "context"], "left").selectExpr(
+            "gram", "label", "coalesce(own, 0) + (1 - coalesce(spent, 0)) * probability AS probability"
+        )
+    return found.select("gram", "label", F.log("probability").alias("log_probability"))
+
+
 def _mask(length: int) -> int:
     return (1 << SYMBOL_BITS * length) - 1

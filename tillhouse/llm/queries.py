@@ -19,7 +19,7 @@ from tillhouse.llm.pieces import encode, load_lattice
 from tillhouse.llm.quality import judge_quality, language_references
 from tillhouse.llm.search import build_index, quantize, top_matches
 from tillhouse.llm.simhash import near_duplicate_groups
-from tillhouse.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity
+from tillhouse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tillhouse.llm.url_filter import ALLOW, BLOCK, judge_urls
 from tillhouse.llm.warc import ORIGINAL_PAGE_FIELD, PAGE_FIELD, read_archives, write_archives
 from tillhouse.storage.scratch import materialize, scratch_folder
@@ -96,9 +96,9 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity score and predicted label."""
-    score = toxicity_score(F.col("text"), toxicity_model(spark, sf_dir))
-    docs = read_table(spark, sf_dir, "documents")
-    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, toxicity_model(spark, sf_dir))
+    scored = scored.select("doc_id", is_held_out().alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 

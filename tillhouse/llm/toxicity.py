@@ -18,10 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import runs
-from tillhouse.llm.columns import fields_of, terms
+from tillhouse.llm.columns import fields_of, or_empty, terms
 from tillhouse.llm.floods import with_flood_weights
-from tillhouse.llm.kneser_ney import LanguageModel, estimate, trigrams
-from tillhouse.storage.scratch import Scratch
+from tillhouse.llm.kneser_ney import (
+    MAX_SYMBOLS,
+    LanguageModel,
+    join_log_probabilities,
+    load_models,
+    ngram_table,
+    trigrams,
+)
+from tillhouse.llm.rows import pack, unpack
+from tillhouse.storage.scratch import Scratch, broadcast_if_small, materialize
 
 _STEM_MARK = "-"
 _TERMS_AT_ONCE = 2**18
@@ -32,16 +40,16 @@ class Settings:
     """A term or its first `stem_chars` characters is marked if toxic texts use it `min_lift` times as
     much as ordinary ones, with a G-test statistic of `min_significance`.
 
-    `max_vocabulary` and `max_ngrams` bound the model that is sent to the executors. The score is the
-    chance that a text of `evidence_terms` terms with the same evidence per term is toxic.
+    Models of up to `ngrams_in_memory` n-grams are sent to the executors; larger ones are joined, which
+    gives the same scores. The score is the chance that a text of `evidence_terms` terms with the same
+    evidence per term is toxic.
     A flood of copies among the examples is thinned to `max_spike`, as `with_flood_weights` measures it.
     """
 
     stem_chars: int = 5
     min_lift: float = 4.0
     min_significance: float = 20.0
-    max_vocabulary: int = 100_000
-    max_ngrams: int = 300_000
+    ngrams_in_memory: int = 900_000
     discount: float = 0.75
     evidence_terms: int = 100
     max_spike: float = 3
@@ -71,24 +79,17 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both language models, and the log odds of a toxic text before any of it is read."""
+    """The stored `ngrams` of both language models, and the log odds of a toxic text before any of it is read.
+
+    The ordinary and the toxic model are also `loaded` if they are small enough.
+    """
 
     vocabulary: Vocabulary
-    ordinary: LanguageModel
-    toxic: LanguageModel
+    ngrams: DataFrame
+    loaded: list[LanguageModel] | None
     prior_log_odds: float
     evidence_terms: int
 
-    def log_ratios(self, texts: pa.ListArray) -> np.ndarray:
-        """Per list of terms, its toxic minus its ordinary log-likelihood, divided by its length."""
-        ratios = []
-        for grams, lengths in self.vocabulary.trigrams(texts):
-            codes, distinct = pd.factorize(grams)
-            evidence = self.toxic.log_probabilities(distinct) - self.ordinary.log_probabilities(distinct)
-            owners = np.repeat(np.arange(len(lengths)), lengths)
-            ratios.append(np.bincount(owners, evidence[codes], len(lengths)) / np.maximum(lengths, 1))
-        return np.concatenate(ratios)
-
 
 def train_toxicity(
     docs: DataFrame,
@@ -113,19 +114,60 @@ def train_toxicity(
         texts = labelled.select("label", fields_of(F.struct(terms(F.col("text")).alias("terms"))))
         vocabulary = Vocabulary(_marked(scratch.materialize(_uses(texts, settings)), settings), settings.stem_chars)
         counts = scratch.materialize(_trigram_counts(texts, vocabulary))
-        ordinary, toxic = estimate(counts, 2, vocabulary.size, settings.discount, settings.max_ngrams)
+        ngrams = materialize(ngram_table(counts, settings.discount))
+    loaded = load_models(ngrams, 2, vocabulary.size) if ngrams.count() <= settings.ngrams_in_memory else None
     prior = log(sizes[1] / (sizes.get(0, 0) + 1)) if 1 in sizes else -inf
-    return ToxicityModel(vocabulary, ordinary, toxic, prior, settings.evidence_terms)
+    return ToxicityModel(vocabulary, ngrams, loaded, prior, settings.evidence_terms)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """Add a `score` from 0 to 1, from the whole text and nothing else. A null or empty text gets the prior chance."""
+    with_log_ratios = _joined_log_ratios if model.loaded is None else _loaded_log_ratios
+    rated = with_log_ratios(pack(docs, text=F.col(text_col)), model)
+    score = 1 / (1 + F.exp(-(model.evidence_terms * F.col("log_ratio") + model.prior_log_odds)))
+    return unpack(rated.withColumn("score", score), "score")
 
 
-def toxicity_score(text: Column, model: ToxicityModel) -> Column:
-    """From 0 to 1, from the whole text and nothing else. A null or empty text gets the prior chance."""
+def _loaded_log_ratios(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add each `text`'s `log_ratio`: its toxic minus its ordinary log-likelihood, divided by its length."""
+    vocabulary, (ordinary, toxic) = model.vocabulary, model.loaded
 
     @F.arrow_udf("double")
-    def log_ratio(texts: pa.Array) -> pa.Array:
-        return pa.array(model.log_ratios(texts))
+    def log_ratio(found: pa.Array) -> pa.Array:
+        ratios = []
+        for grams, lengths in vocabulary.trigrams(found):
+            codes, distinct = pd.factorize(grams)
+            evidence = toxic.log_probabilities(distinct) - ordinary.log_probabilities(distinct)
+            owners = np.repeat(np.arange(len(lengths)), lengths)
+            ratios.append(np.bincount(owners, evidence[codes], len(lengths)) / np.maximum(lengths, 1))
+        return pa.array(np.concatenate(ratios))
+
+    return texts.withColumn("log_ratio", log_ratio(terms(F.col("text"))))
 
-    return 1 / (1 + F.exp(-(model.evidence_terms * log_ratio(terms(text)) + model.prior_log_odds)))
+
+def _joined_log_ratios(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The same `log_ratio`, by joining the trigrams of each distinct text to the stored models."""
+    vocabulary = model.vocabulary
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for grams, lengths in vocabulary.trigrams(batch["terms"]):
+                owners = np.repeat(np.arange(len(lengths)), lengths)
+                (owners, grams), counts = np.unique([owners, grams], axis=1, return_counts=True)
+                digests = batch["digest"].take(done + owners)
+                yield pa.record_batch({"digest": digests, "gram": grams, "share": counts / lengths[owners]})
+                done += len(lengths)
+
+    texts = texts.withColumn("digest", F.sha2(or_empty(F.col("text")), 256))
+    split = texts.select("digest", terms(F.col("text")).alias("terms"))
+    with Scratch(texts.sparkSession) as scratch:
+        shares = scratch.materialize(split.mapInArrow(count, "digest string, gram long, share double").distinct())
+        found = join_log_probabilities(shares.select("gram").distinct(), model.ngrams, 2, vocabulary.size)
+        evidence = found.groupBy("gram").agg(F.expr("sum(if(label = 1, 1, -1) * log_probability) AS evidence"))
+        weighed = shares.join(scratch.lookup(evidence).rows, "gram")
+        ratios = broadcast_if_small(weighed.groupBy("digest").agg(F.expr("sum(share * evidence) AS log_ratio")))
+    return texts.join(ratios, "digest", "left").fillna(0, ["log_ratio"])
 
 
 def _uses(texts: DataFrame, settings: Settings) -> DataFrame:
@@ -156,8 +198,11 @@ def _marked(uses: DataFrame, settings: Settings) -> pa.Array:
     leaning = uses.where(F.col("toxic") / all_toxic >= settings.min_lift * F.col("ordinary") / all_ordinary)
     tested = leaning.withColumn("significance", surprise("ordinary", all_ordinary) + surprise("toxic", all_toxic))
     marked = tested.where(F.col("significance") >= settings.min_significance)
-    marked = marked.orderBy(F.desc("significance"), "form").limit(settings.max_vocabulary)
-    return pa.array([row.form for row in marked.collect()], pa.string())
+    if marked.count() >= MAX_SYMBOLS:
+        raise ValueError(f"a trigram has room for at most {MAX_SYMBOLS - 1} marked terms and stems")
+    forms = marked.select("form", "significance").toArrow()
+    forms = forms.sort_by([("significance", "descending"), ("form", "ascending")])
+    return forms["form"].combine_chunks().cast(pa.string())
 
 
 def _trigram_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
