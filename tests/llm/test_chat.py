@@ -1,8 +1,11 @@
 """Every participant gets the dialogue from their side. All conversations here are made up for the tests."""
 
+import duckdb
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_table
 from tillhouse.llm.chat import Template, rotate_perspectives
+from tillhouse.llm.expected_sql import CHAT_PERSPECTIVES
 
 MESSAGES = "conv_id long, turn long, role string, text string"
 
@@ -47,3 +50,34 @@ def test_endless_conversations_are_rendered_whole_in_bounded_examples(spark):
     assert max(example.message_count for example in examples) < 150
     learned = (text.removesuffix("<|im_end|>") for row in examples for text in trained(row))
     assert sorted(map(int, learned)) == list(range(4000))
+
+
+def test_sparse_turn_numbers_and_repeated_rows_do_not_cut_a_short_dialogue(spark):
+    rows = [(1, 0, "system", "Be brief."), (1, 9000, "bo", "Yes."), *[(1, 1000, "ann", "Tea?")] * 3000]
+    examples = rotate_perspectives(spark.createDataFrame(rows, MESSAGES)).collect()
+    assert sorted((row.participant, row.part, row.message_count) for row in examples) == [("ann", 0, 3), ("bo", 0, 3)]
+
+
+def test_a_later_part_repeats_the_system_message_and_the_prompt_without_training_on_them(spark):
+    said = [("system", "Be brief."), ("bo", "Hello."), ("ann", "Tea?"), ("bo", "Yes."), ("ann", "Fine.")]
+    messages = spark.createDataFrame([(None, turn, *message) for turn, message in enumerate(said)], MESSAGES)
+    later = {row.participant: row for row in rotate_perspectives(messages, part_turns=3).collect() if row.part == 1}
+    assert later["ann"].text == (
+        "<|im_start|>system\nBe brief.<|im_end|>\n"
+        "<|im_start|>assistant\nTea?<|im_end|>\n"
+        "<|im_start|>user name=bo\nYes.<|im_end|>\n"
+        "<|im_start|>assistant\nFine.<|im_end|>\n"
+    )
+    assert (trained(later["ann"]), trained(later["bo"])) == (["Fine.<|im_end|>"], ["Yes.<|im_end|>"])
+
+
+def test_long_dialogues_spread_over_many_tasks_equal_their_sql(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    messages = spark.range(9000).selectExpr(
+        "nullif(id % 3, 0) conv_id",
+        "nullif(id % 40, 5) * 100 turn",
+        "if(id % 701 = 0, 'system', string(nullif(id % 7, 0))) role",
+        "string(id % 4200) text",
+    )
+    database = duckdb.connect().register("conversations", messages.toArrow())
+    assert_same_table(rotate_perspectives(messages).toArrow(), database.sql(CHAT_PERSPECTIVES).to_arrow_table())

@@ -6,11 +6,11 @@ and only the chosen speaker's words are trained on. All of it is built from Spar
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import fields_of, let, or_empty, total
-from tillhouse.storage.scratch import broadcast_if_small
+from tillhouse.storage.scratch import broadcast_if_small, materialize
 
 
 @dataclass(frozen=True)
@@ -36,16 +36,17 @@ def rotate_perspectives(
     system_speaker: str = "system",
     part_turns: int = 512,
 ) -> DataFrame:
-    """One example per conversation, `part`, `slice` and `participant` who speaks in it.
+    """One example per conversation, `part` and `participant` who speaks in it.
 
     `text` is the rendered dialogue. `loss_spans` are the ranges of its code points to train on, from
     `start` (counted from 0) up to `end`: the participant's messages, each with its end marker.
 
-    A part holds `part_turns` consecutive turn numbers, so a conversation of any length is rendered
-    whole without being gathered in one task. Where so many messages share turn numbers that a part
-    has over twice as many rows, they are dealt to several slices; otherwise the slice is 0.
+    A part holds `part_turns` consecutive messages, whatever their turn numbers, so a conversation of
+    any length is rendered whole without being gathered in one task. A later part begins with context
+    that is not trained on: the first and the latest system message so far, and the message before the
+    part. `message_count` includes these.
 
-    Messages are ordered by turn, then speaker and text; those without a turn end part 0. A repeated
+    Messages are ordered by turn, then speaker and text; those without a turn come last. A repeated
     row is one message. A null text is empty, and null is a conversation id like any other. Neither
     the system nor a null speaker, shown as the user "unknown", is a participant. Markers inside
     texts and names get a backslash after their first character, so no message can forge a turn.
@@ -57,33 +58,66 @@ def rotate_perspectives(
         speaker.alias("speaker"),
         _defused(or_empty(F.col(text_col)), template).alias("text"),
     )
-    part = F.coalesce(F.floor(F.col(turn_col) / part_turns), F.lit(0))
-    place = F.struct(F.col(conversation_col).alias("conversation"), part.alias("part"))
-    dialogues = _dialogues(messages.select(place.alias("place"), message.alias("message")), 2 * part_turns)
+    dialogue = F.struct(F.col(conversation_col).alias("id"))
+    parts = _parts(messages.select(dialogue.alias("dialogue"), message.alias("message")), part_turns, system_speaker)
 
     participants = F.filter(F.array_distinct("messages.speaker"), lambda name: name != system_speaker)
-    views = dialogues.withColumn("participant", F.explode(participants))
-    turns = F.transform("messages", lambda message: _turn(message, F.col("participant"), system_speaker, template))
+    views = parts.withColumn("participant", F.explode(participants))
+
+    def turn(message: Column, place: Column) -> Column:
+        return _turn(message, place < F.size("context"), F.col("participant"), system_speaker, template)
+
+    shown = F.concat("context", "messages")
     return views.select(
-        F.col("place.conversation").alias(conversation_col),
-        "place.part",
-        "slice",
+        F.col("dialogue.id").alias(conversation_col),
+        "part",
         "participant",
-        F.size("messages").alias("message_count"),
-        fields_of(let(turns, lambda turns: _example(turns, template))),
+        F.size(shown).alias("message_count"),
+        fields_of(let(F.transform(shown, turn), lambda turns: _example(turns, template))),
     ).withColumn("trained_chars", total(F.transform("loss_spans", lambda span: span["end"] - span["start"])))
 
 
-def _dialogues(placed: DataFrame, max_rows: int) -> DataFrame:
-    """Per `place` and `slice`, its `messages` in order."""
-    sizes = placed.groupBy("place").agg(F.ceil(F.count("*") / max_rows).alias("slices"))
-    placed = placed.join(broadcast_if_small(sizes.where("slices > 1")), "place", "left")
-    dealt = placed.withColumn("slice", F.expr("pmod(xxhash64(message), coalesce(slices, 1))"))
-    return dealt.groupBy("place", "slice").agg(F.sort_array(F.collect_set("message")).alias("messages"))
+def _parts(messages: DataFrame, part_turns: int, system_speaker: str) -> DataFrame:
+    """Per `dialogue` and `part`, its `messages` in order and the `context` that it repeats from earlier parts."""
+    in_order = F.sort_array(F.collect_set("message")).alias("messages")
+    long = broadcast_if_small(messages.groupBy("dialogue").count().where(F.col("count") > part_turns).drop("count"))
+    whole = messages.join(long, "dialogue", "left_anti").groupBy("dialogue").agg(in_order)
+    whole = whole.withColumns({"part": F.lit(0).cast("long"), "context": F.slice("messages", 1, 0)})
+    if long.isEmpty():
+        return whole
+
+    ranked = _ranked(messages.join(long, "dialogue", "left_semi"))
+    parts = materialize(ranked.groupBy("dialogue", F.expr(f"rank div {part_turns} AS part")).agg(in_order))
+    system = F.filter("messages", lambda message: message["speaker"] == system_speaker)
+    ends = parts.select(
+        "dialogue",
+        "part",
+        F.array_min(system).alias("first_system"),
+        F.array_max(system).alias("last_system"),
+        F.element_at("messages", -1).alias("last"),
+    )
+    earlier = Window.partitionBy("dialogue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.array(*(end.over(earlier) for end in (F.min("first_system"), F.max("last_system"), F.max("last"))))
+    contexts = ends.select("dialogue", "part", F.array_distinct(F.array_compact(carried)).alias("context"))
+    return whole.unionByName(parts.join(broadcast_if_small(contexts), ["dialogue", "part"]))
+
+
+def _ranked(messages: DataFrame) -> DataFrame:
+    """Each distinct `message` with its `rank` in its `dialogue`, from 0.
+
+    The messages are sorted and numbered in ranges, so a dialogue is shared among tasks. Only the sizes
+    of the ranges meet in one.
+    """
+    ordered = materialize(messages.distinct()).orderBy("dialogue", "message")
+    numbered = materialize(ordered.withColumns({"range": F.spark_partition_id(), "n": F.monotonically_increasing_id()}))
+    ranges = numbered.groupBy("dialogue", "range").agg(F.max("n").alias("last"), F.count("*").alias("size"))
+    shift = "sum(size) OVER (PARTITION BY dialogue ORDER BY range) - 1 - last AS shift"
+    shifts = broadcast_if_small(ranges.selectExpr("dialogue", "range", shift))
+    return numbered.join(shifts, ["dialogue", "range"]).selectExpr("dialogue", "message", "n + shift AS rank")
 
 
-def _turn(message: Column, participant: Column, system_speaker: str, template: Template) -> Column:
-    """A message as `participant` sees it: its `head`, its `body`, and whether it `is_own`."""
+def _turn(message: Column, is_context: Column, participant: Column, system_speaker: str, template: Template) -> Column:
+    """A message as `participant` sees it: its `head`, its `body`, and whether it `is_trained` on."""
     speaker = message["speaker"]
     name = _defused(F.regexp_replace(F.coalesce(speaker, F.lit("unknown")), r"\s", "_"), template)
     header = (
@@ -94,7 +128,7 @@ def _turn(message: Column, participant: Column, system_speaker: str, template: T
     return F.struct(
         F.concat(F.lit(template.start), header, F.lit(template.separator)).alias("head"),
         F.concat(message["text"], F.lit(template.end)).alias("body"),
-        speaker.eqNullSafe(participant).alias("is_own"),
+        (speaker.eqNullSafe(participant) & ~is_context).alias("is_trained"),
     )
 
 
@@ -103,7 +137,7 @@ def _example(turns: Column, template: Template) -> Column:
         start = so_far["offset"] + F.length(turn["head"])
         end = start + F.length(turn["body"])
         with_span = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(turn["is_own"], with_span).otherwise(so_far["spans"])
+        spans = F.when(turn["is_trained"], with_span).otherwise(so_far["spans"])
         return F.struct((end + len(template.between)).alias("offset"), spans.alias("spans"))
 
     nothing = F.struct(F.lit(0).alias("offset"), F.array().cast("array<struct<start: int, end: int>>").alias("spans"))

@@ -11,25 +11,39 @@ NEAREST_EMBEDDINGS = """
     FROM scored QUALIFY rank <= 10"""
 
 CHAT_PERSPECTIVES = r"""
-    WITH messages AS (
-        SELECT DISTINCT conv_id, coalesce(floor(turn / 512), 0)::BIGINT AS part, turn, role,
+    WITH said AS (
+        SELECT DISTINCT conv_id, turn, role,
                regexp_replace(coalesce(text, ''), '<(\|im_(start|end)\|>)', '<\\\1', 'g') AS text
         FROM conversations),
-    participants AS (SELECT DISTINCT conv_id, part, role AS participant FROM messages WHERE role != 'system'),
+    ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role NULLS FIRST, text) - 1 AS n
+        FROM said),
+    speakers AS (SELECT DISTINCT conv_id, n // 512 AS part, role AS participant FROM ranked WHERE role != 'system'),
+    participants AS (
+        SELECT p.conv_id, part, participant, min(n) AS first_system, max(n) AS last_system
+        FROM speakers p LEFT JOIN (SELECT * FROM ranked WHERE role = 'system') s
+            ON s.conv_id IS NOT DISTINCT FROM p.conv_id AND n < 512 * part
+        GROUP BY ALL),
+    shown AS (
+        SELECT conv_id, part, participant,
+               unnest(list_distinct([first_system, last_system] || range(512 * part - 1, last_n + 1))) AS n
+        FROM (SELECT p.*, last_n FROM participants p
+              JOIN (SELECT conv_id, n // 512 AS part, max(n) AS last_n FROM ranked GROUP BY ALL) e
+                  ON e.conv_id IS NOT DISTINCT FROM p.conv_id AND e.part = p.part)),
     turns AS (
-        SELECT m.*, participant, text || '<|im_end|>' AS body,
+        SELECT m.*, part, participant, role = participant AND m.n >= 512 * part AS is_trained,
+               text || '<|im_end|>' AS body,
                '<|im_start|>' || CASE role WHEN participant THEN 'assistant' WHEN 'system' THEN 'system'
                    ELSE 'user name=' || regexp_replace(coalesce(role, 'unknown'), '\s', '_', 'g') END || chr(10) AS head
-        FROM messages m JOIN participants p ON m.conv_id IS NOT DISTINCT FROM p.conv_id AND m.part = p.part),
+        FROM ranked m JOIN shown s ON m.conv_id IS NOT DISTINCT FROM s.conv_id AND m.n = s.n),
     placed AS (
-        SELECT *, sum(length(head || body) + 1) OVER (
-            PARTITION BY conv_id, part, participant ORDER BY turn NULLS LAST, role NULLS FIRST, text) - 1 AS ends
+        SELECT *, sum(length(head || body) + 1) OVER (PARTITION BY conv_id, part, participant ORDER BY n) - 1 AS ends
         FROM turns)
-    SELECT conv_id, part, 0::BIGINT AS slice, participant, count(*)::INT AS message_count,
+    SELECT conv_id, part, participant, count(*)::INT AS message_count,
            string_agg(head || body || chr(10), '' ORDER BY ends) AS text,
            list({'start': (ends - length(body))::INT, 'end': ends::INT} ORDER BY ends)
-               FILTER (role = participant) AS loss_spans,
-           (sum(length(body)) FILTER (role = participant))::BIGINT AS trained_chars
+               FILTER (is_trained) AS loss_spans,
+           (sum(length(body)) FILTER (is_trained))::BIGINT AS trained_chars
     FROM placed GROUP BY conv_id, part, participant"""
 
 ARCHIVED_PAGES = """
