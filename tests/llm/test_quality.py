@@ -121,6 +121,19 @@ def test_a_language_without_common_words_is_judged_by_its_characters(spark):
     assert [row.text for row in judge_quality(docs, references).collect() if not row.kept] == [rows[-1][0]]
 
 
+def test_a_text_without_a_language_finds_its_own_among_many(spark):
+    def dialect(letter: str, seed: int) -> str:
+        return " ".join(letter + word for word in words_of(prose(seed, 200 + seed)))
+
+    letters = "abcdefghijkl"
+    rows = [(dialect(letter, seed), letter, None) for letter in letters for seed in range(25)]
+    rows += [(prose(seed, 200 + seed).replace(" ", ", "), "without common words", None) for seed in range(30)]
+    rows += [(dialect(letter, 99), None, letter) for letter in letters]
+    docs = spark.createDataFrame(rows, "text string, lang string, actual string")
+    judged = judge_quality(docs.where("lang IS NULL"), language_references(docs)).collect()
+    assert {row.actual: (row.reference_lang, row.kept) for row in judged} == {name: (name, True) for name in letters}
+
+
 def test_words_end_at_ascii_white_space_only(spark):
     texts = [None, "", " \t\n", "a\tb\nc\vd\fe\rf  g ", "a\xa0b\x85c\u2028d\x1ce\x08f\x0eg \0"]
     docs = spark.createDataFrame([(text,) for text in texts], "text string")

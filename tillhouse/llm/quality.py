@@ -88,7 +88,6 @@ def judge_quality(
     rules: Rules = Rules(),
     text_col: str = "text",
     lang_col: str = "lang",
-    guessed_languages: int = 8,
 ) -> DataFrame:
     """Add the base counts, `base_failed`, `kept`, both distances and `reference_lang` to every row.
 
@@ -96,15 +95,14 @@ def judge_quality(
     equal an earlier line) and `n_repeat_words`, for which windows are compared by 64-bit hashes.
     A null text is empty and fails the base rules.
 
-    A row without a language is compared with the nearest of the `guessed_languages` largest. One
+    A row without a language is compared with all references, and diverges only if it fits none. One
     whose language has no reference has null distances and meets only the base rules. Repeated rows
     are judged alike.
     """
     bare_distance = jensen_shannon_distance(F.lit([0, 1]), _pooled(F.col("word_shares")))
     reference = F.struct("lang", "class_shares", "common_words", "word_shares", bare_distance.alias("bare_distance"))
-    largest = references.orderBy(F.desc("documents"), "lang").limit(guessed_languages)
     choices = references.select(F.col("lang").alias("label"), F.array(reference).alias("references"))
-    choices = choices.union(largest.select(F.lit(None), F.collect_list(reference)))
+    choices = choices.union(references.select(F.lit(None), F.collect_list(reference)))
 
     text = or_empty(F.col("row")[text_col])
     packed = pack(docs, lang=F.col(lang_col)).join(broadcast_if_small(choices), F.expr("lang <=> label"), "left")
@@ -205,7 +203,11 @@ def _repeats(items: Column) -> Column:
 
 
 def _distances(found: Column, classes: Column, references: Column, rules: Rules) -> Column:
-    """The distances from that one of `references` whose common words fit best, and whether the text `diverges`."""
+    """The distances from that one of `references` which fits best, and whether the text `diverges` from it.
+
+    Any text is close to a language with hardly any common words. So one that accepts the text goes
+    first, then one whose common words occur in it, and word distances count relative to the bare one.
+    """
 
     def compare(reference: Column) -> Column:
         common, shares = reference["common_words"], reference["word_shares"]
@@ -216,14 +218,17 @@ def _distances(found: Column, classes: Column, references: Column, rules: Rules)
                 jensen_shannon_distance(_pooled(counts), _pooled(shares)).alias("pooled"),
                 jensen_shannon_distance(classes, reference["class_shares"]).alias("chars"),
                 reference["bare_distance"].alias("bare"),
+                (F.element_at(counts, -1) == F.size(found)).alias("is_bare"),
             )
 
         def verdict(distances: Column) -> Column:
             return F.struct(
-                distances["words"].alias("word_distance"),
+                _diverges(distances, F.size(common), F.size(found), total(classes), rules).alias("diverges"),
+                distances["is_bare"].alias("is_bare"),
+                F.when(~distances["is_bare"], F.try_divide(distances["words"], distances["bare"])).alias("relative"),
                 distances["chars"].alias("char_distance"),
+                distances["words"].alias("word_distance"),
                 reference["lang"].alias("reference_lang"),
-                _diverges(distances, F.size(common), F.size(found), total(classes), rules).alias("diverges"),
             )
 
         return let(let(_word_counts(found, common), measure), verdict)
