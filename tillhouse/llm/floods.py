@@ -1,26 +1,59 @@
 """Keep a flood of copies from deciding what a model learns.
 
-Copies and near copies of a text have nearly the same length, while the lengths of different texts
-are spread smoothly. So a flood shows as a spike among narrow bands of length, which is found without
-comparing any texts.
+Copies and near copies of a text have nearly the same length, so a flood shows as a spike among narrow
+bands of length. Different texts can crowd a band too, such as those cut to one size. So the texts of a
+spike are compared by fingerprints, and only those that are mostly alike count as copies.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.storage.scratch import broadcast_if_small
+from tillhouse.llm.columns import let, words
+from tillhouse.storage.scratch import Scratch, broadcast_if_small
 
 # Each band is two percent longer than the one before, so there are about a thousand at most.
 _BAND = "floor(50 * log1p(coalesce(octet_length(text), 0)))"
 
+_PASSAGE_WORDS = 4
+_FINGERPRINT_PASSAGES = 16
+
 
 def with_flood_weights(texts: DataFrame, group: str, max_spike: float = 3) -> DataFrame:
-    """Add each `text`'s `weight`: 1, or as much less as brings its band down to `max_spike` full bands.
+    """Add each `text`'s `weight`: 1, or as much less as brings it and its copies down to `max_spike` full bands.
 
-    A full band is the 90th percentile of those of its `group`.
+    A full band is the 90th percentile of those of its `group`. A text has n copies if most passages
+    of its fingerprint are each in n fingerprints of its band.
     """
-    banded = texts.withColumn("band", F.expr(_BAND))
+    banded = texts.select(group, "text", F.expr(_BAND).alias("band"))
     full_band = F.expr(f"percentile_disc(0.9) WITHIN GROUP (ORDER BY count) OVER (PARTITION BY {group})")
-    bands = banded.groupBy(group, "band").count().withColumn("weight", max_spike * full_band / F.col("count"))
-    spikes = broadcast_if_small(bands.where("weight < 1").drop("count"))
-    return banded.join(spikes, [group, "band"], "left").fillna(1, ["weight"]).drop("band")
+    bands = banded.groupBy(group, "band").count().withColumn("allowed", max_spike * full_band)
+    with Scratch(texts.sparkSession) as scratch:
+        spikes = scratch.lookup(bands.where("count > allowed").drop("count")).rows
+        if spikes.isEmpty():
+            return texts.withColumn("weight", F.lit(1.0))
+        weights = broadcast_if_small(_copy_weights(banded.join(spikes, [group, "band"]), group, scratch))
+    weighed = texts.withColumn("digest", F.xxhash64("text")).join(weights, [group, "digest"], "left")
+    return weighed.fillna(1, ["weight"]).drop("digest")
+
+
+def _copy_weights(suspects: DataFrame, group: str, scratch: Scratch) -> DataFrame:
+    """The `weight` of each `group` and text `digest` that has more copies than its band is `allowed`."""
+    band = [group, "band", "allowed"]
+    prints = suspects.select(*band, F.xxhash64("text").alias("digest"), _fingerprint(F.col("text")).alias("passages"))
+    prints = scratch.materialize(prints.groupBy(*band, "digest", "passages").count())
+    passages = prints.select(*band, "digest", "count", F.size("passages").alias("size"), F.explode("passages"))
+    passages = passages.withColumnRenamed("col", "passage")
+    crowded = passages.groupBy(*band, "passage").agg(F.sum("count").alias("copies")).where("copies > allowed")
+    shared = passages.join(scratch.lookup(crowded).rows, [*band, "passage"])
+    median = F.expr("get(sort_array(collect_list(allowed / copies)), int(max(size) div 2)) AS weight")
+    return shared.groupBy(group, "digest").agg(median).where("weight IS NOT NULL")
+
+
+def _fingerprint(text: Column) -> Column:
+    """The least hashes of a text's passages: a sample that near copies draw nearly alike. A short text is one."""
+
+    def hashes(found: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(found) - _PASSAGE_WORDS + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(found, start, _PASSAGE_WORDS)))
+
+    return F.slice(F.sort_array(F.array_distinct(let(words(text), hashes))), 1, _FINGERPRINT_PASSAGES)
