@@ -1,5 +1,6 @@
 """Ways to look at results: against DuckDB's, as plain Python values, and as plans."""
 
+import re
 from collections import Counter
 from contextlib import redirect_stdout
 from io import StringIO
@@ -59,3 +60,23 @@ def _sorted_rows(table: pa.Table) -> list[tuple[dict, list]]:
     floats = [field.name for field in table.schema if pa.types.is_floating(field.type)]
     split = [(row, [row.pop(name) for name in floats]) for row in table.to_pylist()]
     return sorted(split, key=lambda parts: repr(parts[0]))
+
+
+def rows_broadcast(spark, job) -> int:
+    """The rows that all broadcasts of `job` took through the driver."""
+    statistics = spark._jsparkSession.sharedState().statusStore()
+    items = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def last_execution() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return statistics.executionsList().last().executionId()
+
+    first, total = last_execution() + 1, 0
+    job()
+    for execution in range(first, last_execution() + 1):
+        values = dict(re.findall(r"(\d+) -> ([\d,]+)", statistics.executionMetrics(execution).mkString("\n")))
+        for node in items(statistics.planGraph(execution).allNodes()):
+            if node.name() == "BroadcastExchange":
+                (rows,) = (metric for metric in items(node.metrics()) if metric.name() == "number of output rows")
+                total += int(values.get(str(rows.accumulatorId()), "0").replace(",", ""))
+    return total

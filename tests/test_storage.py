@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.comparison import bag, by_key, physical_plan
+from tests.comparison import bag, by_key, physical_plan, rows_broadcast
 from tillhouse.storage import scratch
 from tillhouse.storage.merge import Match
 from tillhouse.storage.scratch import Scratch
@@ -64,6 +64,33 @@ def test_a_merge_rewrites_only_the_slices_with_a_match(spark, store):
     assert set(before.folders(SLICED)) & set(after.folders(SLICED)) == set(before.folders(SLICED, {0, 2}))
 
 
+def test_a_merge_broadcasts_the_keys_of_new_rows_only_once(spark, store):
+    store.replace(SLICED, spark.range(30))
+    changes = spark.range(28, 128)
+
+    def merge() -> None:
+        with store.publishing() as draft:
+            match = Match(draft, SLICED, draft.scratch.lookup(changes).rows)
+            assert bag(match.rows) == {(28, 0): 1, (29, 0): 1}
+            match.replace_with(changes)
+
+    assert 100 <= rows_broadcast(spark, merge) <= 104
+    assert store.read(SLICED).count() == 128
+
+
+@pytest.mark.parametrize("broadcast_limit", [10**6, 0], ids=["broadcast", "shuffled"])
+def test_a_merge_matches_null_and_repeated_keys_in_any_slice(spark, store, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    table = Table("first", FIELDS, key=("id",), slice_by="amount")
+    store.replace(table, spark.sql("SELECT * FROM VALUES (1, 1), (1, 1), (1, 2), (2, 2), (NULL, 3) AS t(id, amount)"))
+    probe = spark.sql("SELECT * FROM VALUES (1L), (1L), (NULL), (7L) AS t(id)")
+    with store.publishing(per_batch=True) as draft:
+        match = Match(draft, table, draft.scratch.merge_keys(probe))
+        match.replace_with(probe.distinct())
+        assert bag(match.rows) == {(1, 1): 2, (1, 2): 1, (None, 3): 1}
+    assert bag(store.read(table)) == {(1, 0): 1, (2, 2): 1, (None, 0): 1, (7, 0): 1}
+
+
 def test_a_merge_refuses_a_table_without_slices(spark, store):
     store.replace(FIRST, spark.range(3))
     with pytest.raises(ValueError, match="slices"), store.publishing() as draft:
@@ -103,3 +130,12 @@ def test_only_a_measured_small_lookup_is_broadcast(spark, configure, monkeypatch
     with Scratch(spark) as space:
         lookup = space.lookup(spark.range(row_count))
         assert lookup.is_small == ("Broadcast" in physical_plan(spark.range(5).join(lookup.rows, "id"))) == is_small
+
+
+@pytest.mark.parametrize("per_batch", [False, True])
+def test_only_the_merge_keys_of_a_stream_have_a_lower_broadcast_limit(spark, monkeypatch, per_batch):
+    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 1000)
+    with Scratch(spark, per_batch) as space:
+        assert space.lookup(spark.range(50)).is_small
+        joined = spark.range(5).join(space.merge_keys(spark.range(50)), "id")
+        assert ("Broadcast" not in physical_plan(joined)) == per_batch

@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparison import assert_same_table, bag, connect
+from tests.comparison import assert_same_table, bag, connect, rows_broadcast
 from tests.rows import effect, night, raw_table, report, write_csv, write_feed
 from tillhouse.concurrency import run_together
 from tillhouse.plans.screening import file_log
 from tillhouse.schemas import EFFECTS, FEEDS, SESSIONS
+from tillhouse.storage import scratch
 from tillhouse.storage.store import TableStore
 from tillhouse.streaming import expected_sql, hourly, ingest, matches, messages, monitor, orders, reporting, visits
 from tillhouse.streaming.sink import catch_up, publish_batches
@@ -51,6 +52,31 @@ def test_no_result_depends_on_the_order_of_arrival(spark, streams, tmp_path, awk
         assert_same_table(stored.toArrow(), connect(awkward_folder).sql(sql).to_arrow_table())
 
 
+@pytest.mark.parametrize(
+    ("job", "feeds", "table"),
+    [
+        (orders.maintain_daily_orders, [SESSIONS], orders.COUNTED_REPORTS),
+        (reporting.maintain_reporting, FEEDS, reporting.LIVE_SESSIONS),
+        (visits.track_visits, [EFFECTS], visits.VISITS),
+    ],
+    ids=["orders", "reporting", "visits"],
+)
+def test_a_large_batch_broadcasts_only_its_known_keys(spark, streams, store, tmp_path, monkeypatch, job, feeds, table):
+    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 128 * 2**10)
+    writer = job(store, *(streams[FEEDS.index(feed)] for feed in feeds))
+
+    def deliver(numbers: range) -> None:
+        keys = list(map(str, numbers))
+        rows = {SESSIONS: list(map(report, keys)), EFFECTS: [effect(key, customer_profile_fk=key) for key in keys]}
+        for feed in feeds:
+            pq.write_table(raw_table(feed, rows[feed]), tmp_path / feed.name / f"{numbers.start}.parquet")
+        catch_up(writer, spark)
+
+    deliver(range(1000))
+    assert 0 < rows_broadcast(spark, partial(deliver, range(990, 2000))) <= 30
+    assert store.read(table).count() == 2000
+
+
 def pass_distinct_by_state(store, effects):
     new = effects.distinct()
     return publish_batches(new, store, "distinct", lambda draft, rows: draft.append(messages.MESSAGES, rows))

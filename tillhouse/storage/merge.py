@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import week_key_sql
 from tillhouse.storage.store import Draft, Snapshot, is_adopted
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import SLICE, Table
 
 # Adds to some rows the column `goes`, which is true for those to delete.
 Marker = Callable[[DataFrame], DataFrame]
@@ -24,11 +24,7 @@ def folders_for(stored: Snapshot, table: Table, rows: DataFrame) -> list[str]:
 
     Slices are calendar keys, so at most one number per day is collected at any table size.
     """
-    if not stored.folders(table):
-        return []
-    if not stored.is_sliced_like(table):
-        raise ValueError(f"{table.name} is not stored in the slices that a merge needs")
-    return stored.folders(table, {key for (key,) in rows.selectExpr(table.slice_by).distinct().collect()})
+    return _folders_of(stored, table, rows.selectExpr(table.slice_by)) if _has_slices(stored, table) else []
 
 
 class Match:
@@ -36,8 +32,11 @@ class Match:
 
     `on` may name the two sides as `stored` and `probe`; by default rows meet on the table's key,
     null equalling null. Finding them scans only the columns that `on` and the slicing use, and only
-    the folders `within`, if those are given. `probe` should be a `Scratch.lookup` of distinct keys:
+    the folders `within`, if those are given. `probe` should be distinct `Scratch.merge_keys`:
     then no stored row is shuffled unless the keys are too many to broadcast.
+
+    The whole probe is joined only once. Reading and replacing join just those of its rows that met
+    a stored one, so the keys of new rows are not sent around again.
     """
 
     def __init__(
@@ -47,7 +46,12 @@ class Match:
         self._table = table
         self._probe = probe.alias("probe")
         self._on = _same_key(table) if on is None else on
-        self._folders = folders_for(draft, table, self._join(draft.read(table, within), "left_semi"))
+        self._folders: list[str] = []
+        if _has_slices(draft, table):
+            pairs = self._join(draft.read(table, within).withColumn(SLICE, F.expr(table.slice_by)), "inner")
+            hits = draft.scratch.merge_keys(pairs.select("probe.*", f"stored.{SLICE}").distinct())
+            self._probe = hits.drop(SLICE).alias("probe")
+            self._folders = _folders_of(draft, table, hits.select(SLICE))
         self._candidates = draft.read(table, self._folders)
 
     @property
@@ -79,6 +83,19 @@ def delete_rows(draft: Draft, table: Table, mark: Marker) -> DataFrame:
     return table.conform(marked.where("goes"))
 
 
+def _has_slices(stored: Snapshot, table: Table) -> bool:
+    """Whether a table holds any rows. If it does, they must lie in the declared slices."""
+    if not stored.folders(table):
+        return False
+    if not stored.is_sliced_like(table):
+        raise ValueError(f"{table.name} is not stored in the slices that a merge needs")
+    return True
+
+
+def _folders_of(stored: Snapshot, table: Table, slices: DataFrame) -> list[str]:
+    return stored.folders(table, {key for (key,) in slices.distinct().collect()})
+
+
 def _same_key(table: Table) -> Column:
     """Plain equality where nulls cannot occur, which lets later steps reuse the join's partitioning."""
     required = {field.name for field in table.fields if field.required}

@@ -42,7 +42,7 @@ def maintain_daily_orders(store: TableStore, sessions: DataFrame) -> DataStreamW
 
 def _apply(draft: Draft, batch: DataFrame) -> None:
     """Withdraw what the batch's sessions contributed so far, and add what their survivors do now."""
-    known = Match(draft, COUNTED_REPORTS, draft.scratch.lookup(batch.select("session_id").distinct()).rows)
+    known = Match(draft, COUNTED_REPORTS, draft.scratch.merge_keys(batch.select("session_id").distinct()))
     survivors = draft.scratch.materialize(latest_reports(batch.unionByName(known.rows, allowMissingColumns=True)))
     figures = (
         union_all([draft.read(DAILY_ORDERS), _contributions(survivors, sign=1), _contributions(known.rows, sign=-1)])

@@ -51,7 +51,7 @@ def _apply(draft: Draft, batch: DataFrame) -> None:
     arrived = {SESSIONS: _unpack(batch, "report"), EFFECTS: _unpack(batch, "effect")}
 
     def upsert() -> None:
-        known = Match(draft, LIVE_SESSIONS, draft.scratch.lookup(batch.select("session_id").distinct()).rows)
+        known = Match(draft, LIVE_SESSIONS, draft.scratch.merge_keys(batch.select("session_id").distinct()))
         reports = _unpack(known.rows, "report").unionByName(arrived[SESSIONS], allowMissingColumns=True)
         effects = known.rows.select(F.inline("effects")).unionByName(arrived[EFFECTS], allowMissingColumns=True)
         known.replace_with(_derive(reports, effects))

@@ -31,7 +31,7 @@ def publish_batches(
         if number == notes.get(note):
             batch.write.format("noop").mode("append").save()
             return
-        with store.publishing() as draft:
+        with store.publishing(per_batch=True) as draft:
             apply(draft, batch)
             draft.notes |= {note: number, owner: query_id}
 

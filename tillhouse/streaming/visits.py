@@ -46,7 +46,7 @@ def _merge(draft: Draft, batch: DataFrame, gap: timedelta) -> None:
         (F.min("start") - interval(gap)).alias("earliest"), (F.max("end") + interval(gap)).alias("latest")
     )
     weeks = _weeks_in_reach(draft, spans, gap)
-    near = Match(draft, VISITS, draft.scratch.lookup(reach).rows, F.expr(_IN_REACH), weeks)
+    near = Match(draft, VISITS, draft.scratch.merge_keys(reach), F.expr(_IN_REACH), weeks)
     visits = draft.scratch.materialize(merge_spans(spans.union(near.rows), CUSTOMER, gap).toDF(*VISITS.columns))
     near.replace_with(visits)
     longest = visits.agg(F.max(millis_between("visit_start", "visit_end"))).first()[0]
